@@ -1,0 +1,83 @@
+"""Small builders of Spark SQL expression text.
+
+Operators generate several expressions for every column of a table. Built as text, a whole projection
+reaches the JVM in one call, where ``Column`` objects would need a few calls for every operator in it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The dollar sign is escaped because Spark would otherwise substitute ${...} inside a literal.
+_LITERAL_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def quote(name: str) -> str:
+    """A name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    return [quote(name) for name in names]
+
+
+def literal(text: str) -> str:
+    return "'" + text.translate(_LITERAL_ESCAPES) + "'"
+
+
+def one_of(value: str, options: Iterable[str]) -> str:
+    """Whether a text is one of the options."""
+    return f"{value} IN ({', '.join(map(literal, options))})"
+
+
+def lookup(value: str, table: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """Translate a text through a fixed table."""
+    branches = " ".join(f"WHEN {literal(source)} THEN {literal(target)}" for source, target in table.items())
+    return f"CASE {value} {branches} ELSE {otherwise} END" if table else otherwise
+
+
+def struct_of(names: Iterable[str]) -> str:
+    return f"struct({', '.join(quoted(names))})"
+
+
+def fields_of(struct: str, names: Iterable[str]) -> list[str]:
+    """Select items that unpack some fields of a struct."""
+    return [f"{struct}.{name} AS {name}" for name in quoted(names)]
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
+def any_null(names: Iterable[str]) -> str:
+    return any_of(f"{name} IS NULL" for name in quoted(names))
+
+
+def names_where(conditions: Mapping[str, str]) -> str:
+    """The comma-separated names whose condition holds, or the empty string."""
+    items = [f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items()]
+    return f"concat_ws(',', {', '.join(items)})" if items else "''"
+
+
+def let(bindings: Mapping[str, str], result: str) -> str:
+    """Name intermediate values inside an expression. Each is computed once and may use the earlier ones."""
+    for name, value in reversed(bindings.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
+def summarize(rows: DataFrame, by: Iterable[str], *aggregates: str) -> DataFrame:
+    """``groupBy`` on column names, with the aggregates given as ``expression AS name``."""
+    return rows.groupBy(*quoted(by)).agg(*map(F.expr, aggregates))
+
+
+def greatest_per_key(rows: DataFrame, key: list[str], order: str, columns: list[str]) -> DataFrame:
+    """The ``columns`` of each key's row with the greatest ``order``.
+
+    This is an aggregate, so every task reduces its share of a hot key to one row before the shuffle.
+    """
+    winners = summarize(rows, key, f"max_by({struct_of(columns)}, {order}) AS __row")
+    return winners.selectExpr(*(quote(name) if name in key else f"__row.{quote(name)}" for name in columns))

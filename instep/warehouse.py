@@ -1,0 +1,288 @@
+"""Destination tables as Parquet tables in Spark's catalog.
+
+A table's schema, key and sync progress are kept in one of its table properties, so they change together with
+its rows. Parquet cannot be updated in place: new rows are written to a staged table, which then takes over the
+name. Each table must have one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+import math
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from enum import StrEnum
+
+from pyspark.sql import DataFrame, SparkSession
+
+from instep.errors import InvalidRequest, SwitchFailed, SyncError, TableExists, TableNotFound
+from instep.functions.cells import constant
+from instep.functions.sql import literal, quote, quoted
+from instep.routing import TableName
+from instep.schema import ColumnSpec, Table, TableSpec
+from instep.session import run_together, scratch_path, shuffle_partitions
+
+log = logging.getLogger(__name__)
+
+STATE_PROPERTY = "instep.state"
+MAX_BUCKETS = 100_000
+
+_COMPANION_MARK = "__instep_"
+_CATALOG_NAME = re.compile(r"[A-Za-z0-9_]+")
+
+# Buckets may be this many times smaller or larger than their target size.
+_BUCKET_SIZE_SLACK = 4
+
+
+class Report(StrEnum):
+    """Side tables that belong to a table, and are renamed and dropped with it."""
+
+    REJECTED = "rejected"
+    SKIPPED = "skipped"
+    SEVERAL_ACTIVE = "several_active"
+    TOTALS = "totals"
+    HELD = "held"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What a table's rows reflect: the last batch, the scheduled steps done, and the last numbered request."""
+
+    last_batch: int | None = None
+    steps: Sequence[str] = ()
+    request: str | None = None
+
+
+@dataclass(frozen=True, eq=False)
+class StoredTable:
+    """A table as it was when opened. Its rows cannot be read once it has been replaced."""
+
+    name: TableName
+    table: Table
+    progress: Progress
+    adopted: bool
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The destination's databases.
+
+    New databases are created under ``location``, or where the catalog puts them. ``prefix`` goes before every
+    database name, which keeps several warehouses apart in one catalog. ``request`` is recorded in every table
+    that this warehouse changes, so that a request that is sent again can be recognised.
+    """
+
+    spark: SparkSession
+    location: str | None = None
+    prefix: str = ""
+    bucket_bytes: int = 256 * 2**20
+    request: str | None = None
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse in the cluster's shared folder, which no other run can collide with."""
+        return cls(spark, scratch_path(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+
+    def identifier(self, name: TableName, companion: str | None = None) -> str:
+        """The catalog name of a table, or of one of its staging or report tables."""
+        if not all(map(_CATALOG_NAME.fullmatch, name)) or _COMPANION_MARK in name.table:
+            raise InvalidRequest(f"{name} must consist of letters, digits and _, without {_COMPANION_MARK!r}")
+        return f"{self.prefix}{name}" + (f"{_COMPANION_MARK}{companion}" if companion else "")
+
+    def exists(self, name: TableName) -> bool:
+        """Whether the table exists. If its last writer stopped during a switch, this restores the original."""
+        if self._has(name):
+            return True
+        if not self._has(name, "retired"):
+            return False
+        log.warning("Restoring %s, whose replacement was interrupted.", name)
+        self._move(self._sql_name(name, "retired"), self._sql_name(name))
+        self._discard(name, "staged")
+        return True
+
+    def open(self, name: TableName) -> StoredTable:
+        if not self.exists(name):
+            raise TableNotFound(f"{name} does not exist")
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name(name)}").collect())
+        if STATE_PROPERTY not in properties:
+            raise SyncError(f"{name} has no recorded schema: it was not made by this library")
+        state = json.loads(properties[STATE_PROPERTY])
+        table = Table(self.spark.table(self._sql_name(name)), TableSpec.from_dict(state["spec"]), state["buckets"])
+        return StoredTable(name, table.project(), Progress(**state["progress"]), state["adopted"])
+
+    def rows(self, name: TableName) -> DataFrame:
+        return self.open(name).table.rows
+
+    def describe(self, name: TableName) -> TableSpec | None:
+        """The stored schema in the source's terms, or None if there is no such table."""
+        if not self.exists(name):
+            return None
+        spec = self.open(name).table.spec
+        return spec.with_columns(replace(column, type=column.type.described) for column in spec.columns)
+
+    def create(self, name: TableName, spec: TableSpec) -> None:
+        """Create an empty table, and its database if that is missing."""
+        for column in spec.columns:
+            constant(self.spark, column.default, column.type)
+        self._claim(name)
+        self._define(self._sql_name(name), spec, self._state(spec, None, Progress()))
+
+    def store(self, name: TableName, table: Table, alongside: Sequence[Callable[[], None]] = ()) -> None:
+        """Create a table with rows. It appears only once they are all written, and ``alongside`` has run."""
+        self._claim(name)
+        self._stage(name, table, Progress(), alongside)
+        self._move(self._sql_name(name, "staged"), self._sql_name(name))
+
+    def adopt(self, name: TableName, spec: TableSpec, path: str) -> None:
+        """Start a table from existing Parquet data without copying it. That data is never changed or removed."""
+        self._claim(name)
+        state = self._state(spec, None, Progress(), adopted=True)
+        self._define(self._sql_name(name), spec, state, f"LOCATION {literal(path)}")
+
+    def publish(
+        self,
+        stored: StoredTable,
+        table: Table,
+        progress: Progress | None = None,
+        alongside: Sequence[Callable[[], None]] = (),
+    ) -> None:
+        """Replace a table with rows that may be computed from it. After a failure it is as it was.
+
+        The ``alongside`` jobs run while the rows are written, and must succeed for the switch to happen.
+        """
+        name = stored.name
+        live, staged, retired = (self._sql_name(name, companion) for companion in (None, "staged", "retired"))
+        self._discard(name, "retired")
+        self._stage(name, table, progress or stored.progress, alongside)
+        try:
+            self._move(live, retired)
+            self._move(staged, live)
+        except Exception as error:
+            raise SwitchFailed(
+                f"{name} was not replaced. The new rows are in {staged}. The original is in "
+                f"{live if self._has(name) else retired}, and is what the next use of the table will find."
+            ) from error
+        self._discard(name, "retired")
+
+    def amend(self, stored: StoredTable, spec: TableSpec, progress: Progress | None = None) -> None:
+        """Record a schema that only appends columns or moves the key, without rewriting any rows."""
+        target = self._sql_name(stored.name)
+        if added := spec.columns[len(stored.table.spec.columns) :]:
+            self.spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(map(self._definition, added))})")
+        state = self._state(spec, stored.table.buckets, progress or stored.progress, stored.adopted)
+        self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({state})")
+
+    def can_amend(self, stored: StoredTable) -> bool:
+        """False if the table's files may hold unrecorded columns: adopted data, or an amendment that was cut short."""
+        return not stored.adopted and self.spark.table(self._sql_name(stored.name)).columns == stored.table.spec.names
+
+    def append(self, stored: StoredTable, rows: DataFrame) -> None:
+        """Add rows to a table without a key. The existing rows are rewritten only if they must be."""
+        rows = rows.select(*quoted(stored.table.spec.names))
+        if self.request is None and self.can_amend(stored):
+            rows.write.insertInto(self._sql_name(stored.name))
+        else:
+            self.publish(stored, stored.table.with_rows(stored.table.rows.union(rows)))
+
+    def rename(self, name: TableName, to: str) -> None:
+        """Rename a table, and its reports, inside its database."""
+        stored, target = self.open(name), name.sibling(to)
+        self._claim(target)
+        self.amend(stored, stored.table.spec)
+        self._discard(name, "staged")
+        self._discard(name, "retired")
+        for companion in [*Report, None]:
+            if self._has(name, companion):
+                self._move(self._sql_name(name, companion), self._sql_name(target, companion))
+
+    def drop(self, name: TableName) -> None:
+        """Drop a table and its reports from the catalog. A missing table is fine."""
+        for companion in [*Report, "staged", "retired", None]:
+            self._discard(name, companion)
+
+    def record(self, name: TableName, report: Report, rows: DataFrame, by: Sequence[str] = ("batch_no",)) -> None:
+        """Write rows to a report in place of those with the same ``by`` values, so that a rerun repeats none."""
+        target = self._sql_name(name, report)
+        rows = rows.select(*quoted([*(column for column in rows.columns if column not in by), *by]))
+        if not self._has(name, report):
+            self._create_database(name)
+            columns = ", ".join(f"{quote(column)} {spark_type}" for column, spark_type in rows.dtypes)
+            self.spark.sql(
+                f"CREATE TABLE {target} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                + (f"PARTITIONED BY ({', '.join(quoted(by))})" if by else "")
+            )
+        rows.write.insertInto(target, overwrite=True)
+
+    def report(self, name: TableName, report: Report) -> DataFrame | None:
+        return self.spark.table(self._sql_name(name, report)) if self._has(name, report) else None
+
+    def clear(self, name: TableName, report: Report) -> None:
+        self._discard(name, report)
+
+    def bucketed(self, stored: StoredTable) -> Table:
+        """The table, laid out for merging changes into it.
+
+        Once it is large enough to give every shuffle partition a sizeable file, it is put in buckets of its key.
+        That is the shuffle which this merge needs anyway, and later merges need none. History tables are left
+        alone, because one business key could fill a bucket.
+        """
+        table, target = stored.table, self._sql_name(stored.name)
+        if table.spec.history or not table.spec.key:
+            return table
+        self.spark.sql(f"ANALYZE TABLE {target} COMPUTE STATISTICS NOSCAN")
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {target} AS JSON").first()[0])
+        full_buckets = details["statistics"]["size_in_bytes"] / self.bucket_bytes
+        partitions = shuffle_partitions(self.spark)
+        needed = table.buckets * _BUCKET_SIZE_SLACK if table.buckets else partitions / _BUCKET_SIZE_SLACK
+        buckets = min(MAX_BUCKETS, max(partitions, math.ceil(full_buckets)))
+        if full_buckets < needed or buckets == table.buckets:
+            return table
+        return Table(table.rows.repartition(buckets, *quoted(table.spec.key)), table.spec, buckets)
+
+    def _stage(self, name: TableName, table: Table, progress: Progress, alongside: Sequence[Callable[[], None]]) -> None:
+        staged, spec = self._sql_name(name, "staged"), table.spec
+        layout = f"CLUSTERED BY ({', '.join(quoted(spec.key))}) INTO {table.buckets} BUCKETS" if table.buckets else ""
+        self._discard(name, "staged")
+        self._define(staged, spec, self._state(spec, table.buckets, progress), layout)
+        try:
+            run_together(self.spark, lambda: table.project().rows.write.insertInto(staged), *alongside)
+        except Exception:
+            self._discard(name, "staged")
+            raise
+
+    def _state(self, spec: TableSpec, buckets: int | None, progress: Progress, adopted: bool = False) -> str:
+        progress = replace(progress, request=self.request or progress.request)
+        state = {"spec": spec.to_dict(), "buckets": buckets, "progress": asdict(progress), "adopted": adopted}
+        return f"{literal(STATE_PROPERTY)} = {literal(json.dumps(state))}"
+
+    def _definition(self, column: ColumnSpec) -> str:
+        default = "" if column.default is None else f" DEFAULT {constant(self.spark, column.default, column.type)}"
+        return f"{quote(column.name)} {column.type.spark}{default}"
+
+    def _define(self, target: str, spec: TableSpec, state: str, clause: str = "") -> None:
+        self.spark.sql(f"CREATE TABLE {target} ({spec.ddl}) USING parquet {clause} TBLPROPERTIES ({state})")
+
+    def _claim(self, name: TableName) -> None:
+        if self.exists(name):
+            raise TableExists(f"{name} already exists")
+        self._create_database(name)
+
+    def _create_database(self, name: TableName) -> None:
+        where = f" LOCATION {literal(f'{self.location}/{name.database.lower()}')}" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.prefix + name.database)}{where}")
+
+    def _sql_name(self, name: TableName, companion: str | None = None) -> str:
+        return ".".join(quoted(self.identifier(name, companion).split(".")))
+
+    def _has(self, name: TableName, companion: str | None = None) -> bool:
+        return self.spark.catalog.tableExists(self._sql_name(name, companion))
+
+    def _move(self, source: str, target: str) -> None:
+        self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+
+    def _discard(self, name: TableName, companion: str | None) -> None:
+        if self._has(name, companion):
+            self.spark.sql(f"DROP TABLE {self._sql_name(name, companion)}")
