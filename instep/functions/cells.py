@@ -81,13 +81,13 @@ def convert(value: str, source: ColumnType, target: ColumnType) -> str:
 
     Text is read by the cell forms, except that text and bytes convert through UTF-8.
     """
+    cast = f"try_cast({value} AS {target.spark})"
     if source.spark == "binary" and target.spark != "binary":
         return parse_cell(f"try_validate_utf8(CAST({value} AS string))", target)
     if source.spark == "string" and target.spark != "binary":
         return parse_cell(value, target)
     if target.spark == "string":
-        return parse_cell(time_text(value) if source.spark == "timestamp_ntz" else f"CAST({value} AS string)", target)
-    cast = f"try_cast({value} AS {target.spark})"
+        return parse_cell(time_text(value) if source.spark == "timestamp_ntz" else cast, target)
     if (source.spark, target.spark) == ("double", "float"):
         return f"IF({_finite(value)} IS NULL, {cast}, {_finite(cast)})"
     return cast

@@ -91,7 +91,7 @@ def append_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse, name = Warehouse.scratch(spark), routed("accounts")
     warehouse.store(name, Table(inputs.table("accounts").rows, ACCOUNTS.with_key([])))
-    load_extract(warehouse, name, inputs.account_extract())
+    load_extract(warehouse, name, inputs.account_extract(), source_key=ACCOUNTS.key)
     return warehouse.rows(name)
 
 

@@ -25,7 +25,6 @@ The table is shuffled once per pass, in slices of its keys, and nothing gathers
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -48,7 +47,7 @@ from instep.functions.sql import let, one_of, quote, quoted, struct_of, summariz
 from instep.functions.times import OPEN_END, just_before, time_literal
 from instep.operators.skew import KeySlices, last_before, next_after
 from instep.schema import Table, TableSpec
-from instep.session import checkpoint, write_scratch
+from instep.session import checkpoint, run_together, write_scratch
 
 # These two bound the marks and cohorts of one key. Beyond them the work is split into more passes.
 BATCHES_PER_PASS = 32
@@ -82,13 +81,17 @@ def apply_batches(table: Table, changes: DataFrame, keep_rewound_updates: bool =
     A rewind leaves no active version, so a key loses the updates of the batch that rewinds it. With
     ``keep_rewound_updates`` they instead carry on from the key's latest surviving version, with an open end.
     """
-    table.spec.require_key()
+    key, start = table.spec.require_key(), quote(table.spec.require_history().start)
     events = checkpoint(_effective_events(changes, table.spec))
+    starts = table.rows.select(*quoted(key), start).union(events.select(*quoted(key), start))
+    slices, passes = run_together(
+        events.sparkSession, lambda: KeySlices.measure(starts, key, start), lambda: _plan_passes(events, key)
+    )
     skipped = []
-    for span, crowded in _plan_passes(events, table.spec):
+    for span, crowded in passes:
         if skipped:
             table = table.with_rows(write_scratch(table.rows))
-        replay = _Pass(table, events.where(span), keep_rewound_updates, crowded)
+        replay = _Pass(table, events.where(span), slices, keep_rewound_updates, crowded)
         table = replay.versions()
         skipped.append(replay.skipped(changes.where(span)))
     return Replayed(table, reduce(DataFrame.unionByName, skipped))
@@ -134,43 +137,35 @@ def _effective_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _plan_passes(events: DataFrame, spec: TableSpec) -> Iterator[tuple[str, int | None]]:
+def _plan_passes(events: DataFrame, key: list[str]) -> list[tuple[str, int | None]]:
     """Split the batches into passes: a filter for each, and its first batch if that one is *crowded*.
 
     In a crowded batch some key has too many stops to list. It opens a new pass, where the stored table alone
     tells which of them counts.
     """
-    per_key = summarize(
-        events, [*spec.business_key, "__batch"], f"count_if(__kind = '{UPDATE}' AND NOT __born_active) AS __stops"
-    )
+    per_key = summarize(events, [*key, "__batch"], f"count_if(__kind = '{UPDATE}' AND NOT __born_active) AS __stops")
     crowded = dict(summarize(per_key, ["__batch"], f"max(__stops) > {STOPS_PER_STEP}").collect())
     passes: list[list[int]] = []
     for batch in sorted(crowded):
         if not passes or crowded[batch] or len(passes[-1]) == BATCHES_PER_PASS:
             passes.append([])
         passes[-1].append(batch)
-    if not passes:
-        yield "true", None
-    for batches in passes:
-        yield f"__batch BETWEEN {batches[0]} AND {batches[-1]}", batches[0] if crowded[batches[0]] else None
+    planned = [(f"__batch BETWEEN {run[0]} AND {run[-1]}", run[0] if crowded[run[0]] else None) for run in passes]
+    return planned or [("true", None)]
 
 
 class _Pass:
     """One pass over the table. Building it settles the marks and verdicts; the rows follow lazily."""
 
-    def __init__(self, table: Table, events: DataFrame, keep_rewound_updates: bool, crowded_batch: int | None) -> None:
-        self.table, self.events = table, events
-        self.key = table.spec.business_key
+    def __init__(
+        self, table: Table, events: DataFrame, slices: KeySlices, keep_rewound_updates: bool, crowded_batch: int | None
+    ) -> None:
+        self.table, self.events, self.slices, self.key = table, events, slices, slices.key
         self.start, self.end, self.active = quoted(table.spec.history.names)
-
-        candidates = self._candidates()
-        self.slices = KeySlices.measure(candidates, self.key, self.start)
-        self.candidates = self._with_overwrites(self.slices.label(candidates, self.start))
-
-        marks = self._marks()
-        cohorts = self._cohorts(marks.where("__has_updates"), crowded_batch)
+        by_slice = slices.label(self._candidates(), self.start).repartition(*quoted(slices.columns))
+        self.candidates = self._with_overwrites(by_slice)
         self.rulings = checkpoint(
-            marks.join(cohorts, self.key, "left").selectExpr(
+            self._cohorts(crowded_batch).selectExpr(
                 *quoted(self.key), "__marks", f"{_verdicts(keep_rewound_updates)} AS __verdicts"
             )
         )
@@ -209,16 +204,11 @@ class _Pass:
         mark = f"""CASE __kind
             WHEN '{REWIND}' THEN struct(__step AS step, __cut AS cut, {just_before(self.start)} AS ends)
             WHEN '{DELETE}' THEN struct(__step AS step, NULL AS cut, {self.end} AS ends) END"""
-        return summarize(
-            self.events,
-            self.key,
-            f"sort_array(collect_list({mark})) AS __marks",
-            f"bool_or(__kind = '{UPDATE}') AS __has_updates",
-        )
+        return summarize(self.events, self.key, f"sort_array(collect_list({mark})) AS __marks")
 
-    def _cohorts(self, marks: DataFrame, crowded_batch: int | None) -> DataFrame:
-        """For each key of ``marks``, the cohorts of versions that are ``__given`` and of those only ``__proposed``."""
-        candidates = self._with_removals(marks, "inner")
+    def _cohorts(self, crowded_batch: int | None) -> DataFrame:
+        """Each changed key with its marks, its cohorts of ``__given`` versions, and those ``__proposed`` by updates."""
+        candidates = self._with_removals(self._marks(), "inner")
         stop = f"IF(__kind = '{UPDATE}' AND NOT __born_active, {self.start}, NULL)"
         stops = f"collect_list({stop})"
         if crowded_batch is not None:
@@ -230,6 +220,7 @@ class _Pass:
         cohorts = summarize(
             candidates,
             [*self.key, "__step", "__kind", "__born_active", "__removed", "__overwritten"],
+            "first(__marks) AS __marks",
             "count(*) AS __size",
             f"max({self.start}) AS __newest",
             f"{stops} AS __stops",
@@ -240,6 +231,7 @@ class _Pass:
         return summarize(
             cohorts,
             self.key,
+            "first(__marks) AS __marks",
             f"collect_list(IF(__kind = '{UPDATE}', NULL, {given})) AS __given",
             f"collect_list(IF(__kind = '{UPDATE}', struct({fate}, __stops AS stops), NULL)) AS __proposed",
         )

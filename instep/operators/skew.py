@@ -174,5 +174,6 @@ class KeySlices:
         rows = rows.withColumn(name, F.expr(_LOWEST_SLICE))
         for bit in reversed(range(self.most_bounds.bit_length())):
             step = 1 << bit
-            rows = rows.withColumn(name, F.expr(f"{name} + IF(get(__bounds, {name} + {step - 1}) {comparison}, {step}, 0)"))
+            bound = f"try_element_at(__bounds, {name} + {step - 1})"
+            rows = rows.withColumn(name, F.expr(f"{name} + IF({bound} {comparison}, {step}, 0)"))
         return rows

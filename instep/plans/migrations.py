@@ -79,11 +79,10 @@ def _add_column_with_default(warehouse: Warehouse, name: TableName, **arguments:
 
 
 def _store_evolved(warehouse: Warehouse, stored: StoredTable, evolved: Table) -> None:
-    change = evolve.compare_schemas(stored.table.spec, evolved.spec, drop_columns=True)
-    if change.retyped or change.dropped or evolved.buckets != stored.table.buckets or not warehouse.can_amend(stored):
-        warehouse.publish(stored, evolved)
-    else:
+    if warehouse.can_amend(stored, evolved.spec):
         warehouse.amend(stored, evolved.spec)
+    else:
+        warehouse.publish(stored, evolved)
 
 
 _ON_CATALOG = {

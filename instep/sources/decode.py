@@ -2,88 +2,111 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from instep.changes import ENVELOPE, REPLACE, UPDATE, Changes, kinds_of, modified_flags, needed_columns
 from instep.functions.cells import accepts_any_text, parse_cell
-from instep.functions.sql import any_of, literal, names_where, one_of, quote, struct_of
+from instep.functions.sql import any_of, literal, names_where, one_of, quote, quoted, struct_of
 from instep.schema import ColumnSpec, TableSpec
 
 
 class _Reading(NamedTuple):
-    """How one column is read, as SQL. ``parsed`` is a select item that the other expressions rest on."""
+    """How one column is read, as SQL: its value, and when that is modified, spelled out in the cell, and needed."""
 
+    name: str
     value: str
-    modified: str = "true"
-    invalid: str = "false"
-    parsed: str | None = None
+    modified: str
+    spelled: str | None
+    needed: str | None
 
+    def fault(self, value: str) -> str:
+        return f"{self.expected} AND {value} IS NULL"
 
-def decode_cells(cells: DataFrame, spec: TableSpec, typed: Collection[str] = (), keep: Collection[str] = ()) -> Changes:
-    """Decode rows that hold the change envelope, ``__null_marker``, ``__same_marker`` and a cell per column.
+    @property
+    def expected(self) -> str:
+        return any_of(filter(None, [self.spelled, self.needed]))
 
-    The null marker gives null. In an update, the same marker and a null cell leave the column unmodified;
-    in a replace, a null cell gives the column's default. Columns named in ``typed`` already hold values, and
-    those in ``keep`` are passed through.
 
-    A row is bad if the table has no such kind of change, a cell that its kind reads is invalid, or its key
-    or needed bound is missing.
-    """
-    readings = {
-        column.name: _Reading(quote(column.name)) if column.name in typed else _reading(spec, column, f"__value{slot}")
-        for slot, column in enumerate(spec.columns)
-    }
-    if parsed := [reading.parsed for reading in readings.values() if reading.parsed]:
-        # Behind a generator each cell is parsed once. As a plain projection, Catalyst would copy the parsing
-        # into every filter on good rows.
-        cells = cells.selectExpr("*", f"inline(array(struct({', '.join(parsed)})))")
-
-    known_kind = f"({one_of('__kind', kinds_of(spec))}) IS TRUE"
-    faults = {name: _fault(spec, name, reading) for name, reading in readings.items()}
-    good = f"({known_kind} AND NOT {any_of(faults.values())})"
-    checked = cells.selectExpr(
-        *ENVELOPE,
-        *keep,
-        *(f"{reading.value} AS {quote(name)}" for name, reading in readings.items()),
-        modified_flags(spec, {name: reading.modified for name, reading in readings.items()}),
-        f"{good} AS __good",
-    )
-    rejected = cells.where(f"NOT {good}").selectExpr(
-        "__batch AS batch_no",
-        "__file AS file_id",
-        "__seq AS seq",
-        "__kind AS kind",
-        f"""CASE WHEN NOT ({known_kind}) THEN 'unknown_kind'
-                 WHEN {any_of(reading.invalid for reading in readings.values())} THEN 'invalid_cell'
-                 ELSE 'missing_key' END AS cause""",
-        f"IF({known_kind}, {names_where(faults)}, 'kind') AS bad_columns",
-        f"to_json({struct_of(spec.names)}) AS cells",
-    )
-    return Changes(checked, rejected.distinct())
+def decode_cells(
+    cells: DataFrame, spec: TableSpec, typed: Collection[str] = (), keep: Collection[str] = ()
+) -> Changes:
+    """Decode rows that hold the change envelope, ``__null_marker``, ``__same_marker`` and a cell per column.
 
+    The null marker gives null. In an update, the same marker and a null cell leave the column unmodified; in a
+    replace, a null cell gives the column's default. Columns named in ``typed`` already hold values, and those in
+    ``keep`` are passed through.
 
-def _kinds_needing(spec: TableSpec, name: str) -> list[str]:
-    return [kind for kind in kinds_of(spec) if name in needed_columns(spec, kind)]
+    A row is bad if the table has no such kind of change, a cell that its kind reads is invalid, or its key or
+    needed bound is missing.
+    """
+    readings = [_reading(spec, column, column.name in typed) for column in spec.columns]
+    return Changes(_checked(cells, spec, readings, keep), _rejected(cells, spec, readings))
 
 
-def _reading(spec: TableSpec, column: ColumnSpec, slot: str) -> _Reading:
+def _reading(spec: TableSpec, column: ColumnSpec, is_typed: bool) -> _Reading:
     cell = quote(column.name)
-    is_read = one_of("__kind", dict.fromkeys([REPLACE, UPDATE, *_kinds_needing(spec, column.name)]))
-    modified = f"(__kind != '{UPDATE}' OR ({cell} != __same_marker) IS TRUE)"
-    spells_value = f"(({cell} != __null_marker) IS TRUE AND {is_read} AND {modified})"
+    needing = [kind for kind in kinds_of(spec) if column.name in needed_columns(spec, kind)]
+    needed = one_of("__kind", needing) if needing else None
+    if is_typed:
+        return _Reading(column.name, cell, "true", None, needed)
 
-    value = f"WHEN {spells_value} THEN {parse_cell(cell, column.type)}"
+    modified = f"(__kind != '{UPDATE}' OR ({cell} != __same_marker) IS TRUE)"
+    spelled = f"({modified} AND ({cell} != __null_marker) IS TRUE AND {one_of('__kind', [UPDATE, REPLACE, *needing])})"
+    value = f"WHEN {spelled} THEN {parse_cell(cell, column.type)}"
     if column.default is not None:
-        value += f" WHEN __kind = '{REPLACE}' AND {cell} IS NULL THEN {parse_cell(literal(column.default), column.type)}"
-    if accepts_any_text(column.type):
-        return _Reading(f"CASE {value} END", modified)
-    return _Reading(slot, modified, f"{slot} IS NULL AND {spells_value}", f"CASE {value} END AS {slot}")
+        default = parse_cell(literal(column.default), column.type)
+        value += f" WHEN __kind = '{REPLACE}' AND {cell} IS NULL THEN {default}"
+    return _Reading(column.name, f"CASE {value} END", modified, None if accepts_any_text(column.type) else spelled, needed)
+
 
+def _has_known_kind(spec: TableSpec) -> str:
+    """Written with a lambda to keep the operator that parses cells out of whole-stage code generation.
 
-def _fault(spec: TableSpec, name: str, reading: _Reading) -> str:
-    if kinds := _kinds_needing(spec, name):
-        return any_of([reading.invalid, f"{reading.value} IS NULL AND {one_of('__kind', kinds)}"])
-    return reading.invalid
+    That would put the parsers of all columns into one method, too long for the JVM to compile, and several
+    times slower than the separate methods that the operator gets on its own.
+    """
+    return f"exists(array({', '.join(map(literal, kinds_of(spec)))}), __known -> __known <=> __kind)"
+
+
+def _checked(cells: DataFrame, spec: TableSpec, readings: Sequence[_Reading], keep: Collection[str]) -> DataFrame:
+    fallible = [reading for reading in readings if reading.spelled or reading.needed]
+    parsed = [
+        f"{_has_known_kind(spec)} AS __known_kind",
+        *(f"{reading.value} AS {quote(reading.name)}" for reading in fallible),
+        *(f"{reading.expected} AS __expected{slot}" for slot, reading in enumerate(fallible)),
+    ]
+    faults = (f"__expected{slot} AND {quote(reading.name)} IS NULL" for slot, reading in enumerate(fallible))
+    # Behind the generator each cell is parsed once. Otherwise Catalyst copies the parsers into filters on good rows.
+    return (
+        cells.selectExpr(
+            *ENVELOPE,
+            *keep,
+            *(f"{reading.value} AS {quote(reading.name)}" for reading in readings if reading not in fallible),
+            modified_flags(spec, {reading.name: reading.modified for reading in readings}),
+            f"array(struct({', '.join(parsed)})) AS __parsed",
+        )
+        .selectExpr("*", "inline_outer(__parsed)")
+        .selectExpr(*ENVELOPE, *keep, *quoted(spec.names), "__modified", f"__known_kind AND NOT {any_of(faults)} AS __good")
+    )
+
+
+def _rejected(cells: DataFrame, spec: TableSpec, readings: Sequence[_Reading]) -> DataFrame:
+    known_kind = _has_known_kind(spec)
+    faults = {reading.name: reading.fault(reading.value) for reading in readings}
+    invalid = any_of(f"{reading.spelled} AND {reading.value} IS NULL" for reading in readings if reading.spelled)
+    return (
+        cells.where(f"NOT {known_kind} OR {any_of(faults.values())}")
+        .selectExpr(
+            "__batch AS batch_no",
+            "__file AS file_id",
+            "__seq AS seq",
+            "__kind AS kind",
+            f"CASE WHEN NOT {known_kind} THEN 'unknown_kind' WHEN {invalid} THEN 'invalid_cell' ELSE 'incomplete' END AS cause",
+            f"IF({known_kind}, {names_where(faults)}, 'kind') AS bad_columns",
+            f"to_json({struct_of(spec.names)}) AS cells",
+        )
+        .distinct()
+    )

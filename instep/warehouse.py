@@ -88,7 +88,7 @@ class Warehouse:
 
     def identifier(self, name: TableName, companion: str | None = None) -> str:
         """The catalog name of a table, or of one of its staging or report tables."""
-        if not all(map(_CATALOG_NAME.fullmatch, name)) or _COMPANION_MARK in name.table:
+        if not all(map(_CATALOG_NAME.fullmatch, name)) or _COMPANION_MARK in name.table.lower():
             raise InvalidRequest(f"{name} must consist of letters, digits and _, without {_COMPANION_MARK!r}")
         return f"{self.prefix}{name}" + (f"{_COMPANION_MARK}{companion}" if companion else "")
 
@@ -168,21 +168,33 @@ class Warehouse:
         self._discard(name, "retired")
 
     def amend(self, stored: StoredTable, spec: TableSpec, progress: Progress | None = None) -> None:
-        """Record a schema that only appends columns or moves the key, without rewriting any rows."""
+        """Record progress, or a schema that :meth:`can_amend` allows, without rewriting any rows."""
         target = self._sql_name(stored.name)
         if added := spec.columns[len(stored.table.spec.columns) :]:
             self.spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(map(self._definition, added))})")
         state = self._state(spec, stored.table.buckets, progress or stored.progress, stored.adopted)
         self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({state})")
 
-    def can_amend(self, stored: StoredTable) -> bool:
-        """False if the table's files may hold unrecorded columns: adopted data, or an amendment that was cut short."""
-        return not stored.adopted and self.spark.table(self._sql_name(stored.name)).columns == stored.table.spec.names
+    def can_amend(self, stored: StoredTable, spec: TableSpec) -> bool:
+        """Whether the table's present files can be read under ``spec``, which may append columns and move the key.
+
+        They cannot if they might hold unrecorded columns, as adopted data and an interrupted amendment do, if they
+        are in buckets of another key, or if a new column has a binary default, which Spark's reader cannot fill in.
+        """
+        old = stored.table.spec
+        kept, added = spec.columns[: len(old.columns)], spec.columns[len(old.columns) :]
+        return (
+            [(column.name, column.type) for column in kept] == [(column.name, column.type) for column in old.columns]
+            and not stored.adopted
+            and not (stored.table.buckets and spec.key != old.key)
+            and not any(column.type.spark == "binary" and column.default is not None for column in added)
+            and self.spark.table(self._sql_name(stored.name)).columns == old.names
+        )
 
     def append(self, stored: StoredTable, rows: DataFrame) -> None:
         """Add rows to a table without a key. The existing rows are rewritten only if they must be."""
         rows = rows.select(*quoted(stored.table.spec.names))
-        if self.request is None and self.can_amend(stored):
+        if self.request is None and self.can_amend(stored, stored.table.spec):
             rows.write.insertInto(self._sql_name(stored.name))
         else:
             self.publish(stored, stored.table.with_rows(stored.table.rows.union(rows)))

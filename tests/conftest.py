@@ -5,6 +5,7 @@ import pytest
 
 from instep.operators.skew import HOT_KEY_ROWS_SETTING
 from instep.session import local_session
+from instep.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,16 @@ def slicing(request, spark):
         spark.conf.set(HOT_KEY_ROWS_SETTING, "2")
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    """The regular tables, and their copy with nulls and repeated rows where that is provided."""
+    if request.param == "odd" and not (data_root / "odd").is_dir():
+        pytest.skip("this data folder has no odd tables")
+    return str(data_root / request.param)
+
+
+@pytest.fixture
+def warehouse(spark):
+    return Warehouse.scratch(spark)

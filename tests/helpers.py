@@ -1,15 +1,20 @@
 """Builders of small tables and feeds, and comparisons that ignore row order."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from unittest import mock
 
 from instep.functions.sql import quote
+from instep.routing import TableName
 from instep.schema import HistoryColumns, Table, TableSpec
 from instep.session import local_rows
 from instep.sources.feeds import Feed
 
 NULL, SAME = "~null~", "~same~"
 
+NAME = TableName("db", "t")
 PAIRS = TableSpec.of({"id": "INT", "a": "INT", "b": "STRING"}, key=["id"])
 VERSIONS = TableSpec.of(
     {"id": "INT", "data": "STRING", "valid_from": "UTC_DATETIME", "valid_to": "UTC_DATETIME", "is_active": "BOOLEAN"},
@@ -18,7 +23,26 @@ VERSIONS = TableSpec.of(
 )
 
 
+class Stop(BaseException):
+    """The process ends here: no handler for ordinary errors gets to clean up."""
+
+
+def stop_at(owner, method, error=Stop):
+    return mock.patch.object(owner, method, side_effect=error)
+
+
+def catalog_tables(warehouse):
+    return sorted(row.tableName for row in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.prefix}{NAME.database}").collect())
+
+
+def plan_of(rows, mode="simple"):
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain(mode=mode)
+    return shown.getvalue()
+
+
 def day(number):
+    """Day 9 falls into the hour that the test session's time zone skips."""
     return datetime(2024, 3, 1, 2, 30) + timedelta(days=number)
 
 
