@@ -1,25 +1,28 @@
 """The shape of decoded changes, which sources produce and operators apply.
 
-A change has the target table's columns, typed, and these working columns:
+A change has the target table's columns, typed, and some working columns. Working columns start with two
+underscores throughout the library, which no table column may.
 
 ``__batch``, ``__kind``
     The batch number, and ``replace``, ``update``, ``delete`` or ``earliest_start``.
 ``__file``, ``__seq``
     The arrival order: the file (null in a feed), then the position. Changes equal in both are copies.
-``__modified``
-    A struct with one flag per column, which tells "set to null" from "leave as it is" in an update.
+``__sets_<column>``
+    A flag for each column outside the key, which tells "set to null" from "leave as it is" in an update.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.sql import names_where, one_of, quote
+from instep.functions.columns import col, names_where
 from instep.schema import TableSpec
+from instep.session import checkpoint
 
 REPLACE, UPDATE, DELETE, REWIND = "replace", "update", "delete", "earliest_start"
 
@@ -27,31 +30,37 @@ REPLACE, UPDATE, DELETE, REWIND = "replace", "update", "delete", "earliest_start
 LIVE_KINDS = (REPLACE, UPDATE, DELETE)
 HISTORY_KINDS = (REWIND, UPDATE, REPLACE, DELETE)
 
-ENVELOPE = ("__batch", "__kind", "__file", "__seq")
-ARRIVAL = "struct(__file, __seq)"
+BATCH, KIND, FILE, SEQ = ENVELOPE = ("__batch", "__kind", "__file", "__seq")
+GOOD, FAULT = "__good", "__fault"
 
 
 @dataclass(frozen=True, eq=False)
 class Changes:
-    """A decoded delivery.
-
-    ``checked`` holds every change row with a flag ``__good``. ``rejected`` lists what cannot be applied,
-    copies once: ``batch_no, file_id, seq, kind, cause, bad_columns`` and the original ``cells`` as JSON.
-    """
+    """A decoded delivery. ``checked`` holds all its rows, each with a flag ``__good`` or else its ``__fault``."""
 
     checked: DataFrame
-    rejected: DataFrame
+    is_stored: bool = False
 
     @property
     def good(self) -> DataFrame:
-        return self.checked.where("__good").drop("__good")
+        return self.checked.where(GOOD).drop(GOOD, FAULT)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """What cannot be applied, copies once, with its ``cause``, ``bad_columns`` and original ``cells`` as JSON."""
+        bad = self.checked.where(~F.col(GOOD)).select(BATCH, FILE, SEQ, KIND, f"{FAULT}.*")
+        return with_public_envelope(bad.distinct())
+
+    def stored(self) -> Changes:
+        """The same changes, decoded once for all later readers."""
+        return self if self.is_stored else Changes(checkpoint(self.checked), is_stored=True)
 
 
 class ChangeSource(Protocol):
     """Numbered batches of changes for one table, not yet decoded."""
 
-    def last_batch(self) -> int | None:
-        """The greatest batch number, or None if there is no batch."""
+    def batches(self) -> list[int]:
+        """The batch numbers, in ascending order."""
 
     def between(self, after: int | None, through: int | None = None) -> ChangeSource:
         """The batches above ``after`` and up to ``through``. None leaves that side open."""
@@ -71,36 +80,46 @@ def needed_columns(spec: TableSpec, kind: str) -> list[str]:
     return [*spec.business_key, spec.history.end if kind == DELETE else spec.history.start]
 
 
-def step_of(kinds: tuple[str, ...]) -> str:
-    """A number that orders changes by batch, then by the turn of their kind."""
-    turns = " ".join(f"WHEN '{kind}' THEN {turn}" for turn, kind in enumerate(kinds))
-    return f"(CAST(__batch AS bigint) * {len(kinds)} + CASE __kind {turns} END)"
+def flag(name: str) -> str:
+    """The name of the flag that tells whether a change sets this column."""
+    return f"__sets_{name}"
+
 
+def unmodified_names(spec: TableSpec) -> Column:
+    """The columns that an update leaves alone, as readable text."""
+    return names_where({name: ~col(flag(name)) for name in spec.values})
+
+
+def arrival() -> Column:
+    return F.struct(FILE, SEQ)
 
-def batch_range(batch: str, after: int | None, through: int | None) -> str:
-    """Whether a batch number is above ``after`` and up to ``through``."""
-    lower = "true" if after is None else f"{batch} > {after}"
-    return lower if through is None else f"{lower} AND {batch} <= {through}"
+
+def step_of(kinds: Sequence[str]) -> Column:
+    """A number that orders changes by batch, then by the turn of their kind."""
+    kind = F.col(KIND)
+    turn = F.coalesce(*(F.when(kind == name, number) for number, name in enumerate(kinds)))
+    return F.col(BATCH).cast("bigint") * len(kinds) + turn
 
 
 def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
-    return changes.where(one_of("__kind", kinds))
+    return changes.where(F.col(KIND).isin(*kinds))
 
 
 def as_one_batch(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("__batch", F.lit(0))
+    return changes.withColumn(BATCH, F.lit(0))
 
 
-def modified(name: str) -> str:
-    return f"__modified.{quote(name)}"
+def with_public_envelope(changes: DataFrame) -> DataFrame:
+    """Give the envelope the names that it has in reports."""
+    return changes.withColumnsRenamed({BATCH: "batch_no", KIND: "kind", FILE: "file_id", SEQ: "seq"})
 
 
-def modified_flags(spec: TableSpec, flags: dict[str, str]) -> str:
-    """The ``__modified`` column. Columns without an entry in ``flags`` count as modified."""
-    fields = ", ".join(f"{flags.get(name, 'true')} AS {quote(name)}" for name in spec.names)
-    return f"struct({fields}) AS __modified"
+def batch_numbers(rows: DataFrame, batch_column: str) -> list[int]:
+    return sorted(number for (number,) in rows.select(col(batch_column)).distinct().collect() if number is not None)
 
 
-def unmodified_names(spec: TableSpec) -> str:
-    """The columns that an update leaves alone, as readable text."""
-    return names_where({name: f"NOT {modified(name)}" for name in spec.values})
+def batches_between(rows: DataFrame, batch_column: str, after: int | None, through: int | None = None) -> DataFrame:
+    """The rows of the batches above ``after`` and up to ``through``. None leaves that side open."""
+    if after is not None:
+        rows = rows.where(col(batch_column) > after)
+    return rows if through is None else rows.where(col(batch_column) <= through)

@@ -1 +1 @@
-"""Builders of Spark SQL expressions: names and literals, times, and the text forms of values."""
+"""Column expressions that the operators share: names and conditions, times, and the text forms of values."""

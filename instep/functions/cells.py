@@ -6,12 +6,16 @@ whether that sets a row aside or fails a request.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
-from instep.functions.sql import literal
+from instep.functions.columns import null
 from instep.functions.times import time_text
+from instep.session import evaluate
 
 # The text that stands for null in the value of a migration request.
 NULL_WORD = "NULL"
@@ -26,68 +30,64 @@ _DATETIME = _DATE + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?Z?"
 _BASE64 = r"[A-Za-z0-9+/]*={0,2}"
 
 
-def _has_form(cell: str, form: str) -> str:
-    return rf"{cell} RLIKE r'\A{form}\z'"
-
-
-def _if_form(cell: str, form: str, value: str) -> str:
-    return f"IF({_has_form(cell, form)}, {value}, NULL)"
-
-
-def _finite(number: str) -> str:
-    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
-
-
 def accepts_any_text(column_type: ColumnType) -> bool:
     return column_type.spark == "string" and column_type.logical != "DECIMAL"
 
 
-def parse_cell(cell: str, column_type: ColumnType) -> str:
+def parse_cell(cell: Column, column_type: ColumnType) -> Column:
     """The value that a text cell spells, or null if the whole cell does not have the type's form."""
-    cast = f"try_cast({cell} AS {column_type.spark})"
+
+    def has_form(form: str) -> Column:
+        return F.rlike(cell, F.lit(rf"\A{form}\z"))
+
+    def cast_if(form: str, text: Column = cell) -> Column:
+        return F.when(has_form(form), text.try_cast(column_type.spark))
+
     match column_type.logical:
         case "SHORT" | "INT" | "LONG":
-            return _if_form(cell, _INTEGER, cast)
+            return cast_if(_INTEGER)
         case "DECIMAL":
-            return _if_form(cell, _DECIMAL, cast)
+            return cast_if(_DECIMAL)
         case "FLOAT" | "DOUBLE":
-            return _if_form(cell, _FLOATING, _finite(cast))
+            return _finite(cast_if(_FLOATING))
         case "BOOLEAN":
-            return f"IF({_has_form(cell, _TRUTH)}, {cast}, {parse_cell(cell, ColumnType('SHORT'))} != 0)"
+            return F.coalesce(cast_if(_TRUTH), parse_cell(cell, ColumnType("SHORT")) != 0)
         case "NAIVE_DATE":
-            return _if_form(cell, _DATE, cast)
+            return cast_if(_DATE)
         case "NAIVE_DATETIME" | "UTC_DATETIME":
-            return _if_form(cell, _DATETIME, f"try_cast(substring_index({cell}, 'Z', 1) AS timestamp_ntz)")
+            return cast_if(_DATETIME, F.substring_index(cell, "Z", 1))
         case "BINARY":
-            return _if_form(cell, _BASE64, f"IF(octet_length({cell}) % 4 = 0, unbase64({cell}), NULL)")
+            return F.when(has_form(_BASE64) & (F.octet_length(cell) % 4 == 0), F.unbase64(cell))
         case _:
             return cell
 
 
-def constant(spark: SparkSession, text: str | None, column_type: ColumnType) -> str:
-    """A value given in a request, as an expression. Text that the type cannot read is refused at once."""
+def constant(spark: SparkSession, text: str | None, column_type: ColumnType) -> Column:
+    """A value given in a request. Text that the type cannot read is refused at once."""
     if text is None or text == NULL_WORD:
-        return f"CAST(NULL AS {column_type.spark})"
-    value = parse_cell(literal(text), column_type)
-    if not accepts_any_text(column_type):
-        trial = spark.sql(f"SELECT {parse_cell('cell', column_type)} IS NULL FROM VALUES ({literal(text)}) AS t(cell)")
-        if trial.first()[0]:
-            raise InvalidRequest(f"{text!r} is not a valid {column_type}")
+        return null(column_type.spark)
+    value = parse_cell(F.lit(text), column_type)
+    if not accepts_any_text(column_type) and evaluate(spark, F.isnull(value)):
+        raise InvalidRequest(f"{text!r} is not a valid {column_type}")
     return value
 
 
-def convert(value: str, source: ColumnType, target: ColumnType) -> str:
+def convert(value: Column, source: ColumnType, target: ColumnType) -> Column:
     """A stored value in another type, or null if it has no counterpart there.
 
     Text is read by the cell forms, except that text and bytes convert through UTF-8.
     """
-    cast = f"try_cast({value} AS {target.spark})"
     if source.spark == "binary" and target.spark != "binary":
-        return parse_cell(f"try_validate_utf8(CAST({value} AS string))", target)
+        return parse_cell(F.try_validate_utf8(value.cast("string")), target)
     if source.spark == "string" and target.spark != "binary":
         return parse_cell(value, target)
+    cast = value.try_cast(target.spark)
     if target.spark == "string":
         return parse_cell(time_text(value) if source.spark == "timestamp_ntz" else cast, target)
     if (source.spark, target.spark) == ("double", "float"):
-        return f"IF({_finite(value)} IS NULL, {cast}, {_finite(cast)})"
+        return F.when(_finite(value).isNull(), cast).otherwise(_finite(cast))
     return cast
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from instep.functions.sql import quote
+from instep.functions.columns import col
 
 # The end of a version that is still current, and both bounds of a row deleted before history began.
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59, 999999)
@@ -20,29 +21,33 @@ def from_epoch(seconds: int, nanos: int = 0) -> datetime:
     return EPOCH + timedelta(seconds=seconds, microseconds=-(-nanos // 1000))
 
 
-def time_literal(moment: datetime) -> str:
-    """A time as a SQL literal. One without a zone is taken to be UTC."""
+def time_literal(moment: datetime) -> Column:
+    """A fixed time. One without a zone is taken to be UTC, where ``lit`` would take the machine's zone."""
     if moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'"
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def just_before(time: str) -> str:
+def just_before(time: Column) -> Column:
     """The inclusive end of a version whose successor starts at ``time``."""
-    return f"({time} - INTERVAL 1 MICROSECOND)"
+    return time - F.expr("INTERVAL 1 MICROSECOND")
 
 
-def micros_between(earlier: str, later: str) -> str:
-    return f"CAST(CAST({later} - {earlier} AS decimal(18,6)) * 1000000 AS bigint)"
+def micros_between(earlier: Column, later: Column) -> Column:
+    seconds = (later - earlier).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
-def time_text(time: str) -> str:
+def start_of_hour(time: Column) -> Column:
+    """``date_trunc`` would move times that the session's zone skips."""
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
+def time_text(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSSSSS``. ``date_format`` would move times that the session's zone skips."""
-    return f"overlay('0000-00-00 00:00:00.000000' PLACING CAST({time} AS string) FROM 1)"
+    return F.overlay(F.lit("0000-00-00 00:00:00.000000"), time.cast("string"), 1)
 
 
 def times_as_text(rows: DataFrame, *names: str) -> DataFrame:
     """Show the named columns as text, for readers such as pandas that cannot hold the years 1000 and 9999."""
-    return rows.selectExpr(
-        *(f"{time_text(quote(name))} AS {quote(name)}" if name in names else quote(name) for name in rows.columns)
-    )
+    return rows.withColumns({name: time_text(col(name)) for name in names if name in rows.columns})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from instep.changes import DELETE, REPLACE, REWIND, UPDATE, as_one_batch
 from instep.functions.times import BEFORE_HISTORY, times_as_text
 from instep.jobs.inputs import POLICY_HISTORY, Inputs, bounds_as_text
-from instep.operators import history, live, replay
+from instep.operators import dated_columns, history, live, replay
 from instep.plans.migrations import Migration, migrate
 from instep.plans.revision import Revision
 from instep.plans.sync import sync_table
+from instep.schema import Table
 from instep.sources.feeds import Feed
-from instep.warehouse import Report
 
 PROPOSED_CHANGE_TIMES = (
     datetime(2024, 9, 1),
@@ -26,24 +27,21 @@ PROPOSED_CHANGE_TIMES = (
 
 def history_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the feed's rewinds alone: each announced policy is cut back to its restatement."""
-    inputs = Inputs(spark, data_dir)
-    return bounds_as_text(history.rewind(inputs.table("policy_history"), _changes(inputs, REWIND)).rows)
+    return _apply_one_kind(Inputs(spark, data_dir), REWIND, history.rewind)
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the feed's replaces alone: versions are loaded as given, and none is closed."""
-    inputs = Inputs(spark, data_dir)
-    return bounds_as_text(live.upsert(inputs.table("policy_history"), _changes(inputs, REPLACE)).rows)
+    return _apply_one_kind(Inputs(spark, data_dir), REPLACE, live.upsert)
 
 
 def history_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the feed's deletes alone: active versions end, and no row goes."""
-    inputs = Inputs(spark, data_dir)
-    return bounds_as_text(history.delete(inputs.table("policy_history"), _changes(inputs, DELETE)).rows)
+    return _apply_one_kind(Inputs(spark, data_dir), DELETE, history.delete)
 
 
-def _changes(inputs: Inputs, kind: str) -> DataFrame:
-    return inputs.feed("policy_history").of_kind(kind).decode(POLICY_HISTORY).good
+def _apply_one_kind(inputs: Inputs, kind: str, operator: Callable[[Table, DataFrame], Table]) -> DataFrame:
+    return bounds_as_text(operator(inputs.table("policy_history"), inputs.changes("policy_history", kind)).rows)
 
 
 def history_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +58,8 @@ def apply_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _apply_as_one_batch(inputs: Inputs, feed: Feed) -> DataFrame:
     warehouse, name = inputs.adopted("policy_history")
-    changes, revision = feed.decode(POLICY_HISTORY), Revision(warehouse, name)
-    revision.report(Report.REJECTED, changes.rejected)
-    revision.apply_batches(as_one_batch(changes.good))
+    revision = Revision(warehouse, name)
+    revision.apply_batches(as_one_batch(revision.good_changes(feed)))
     revision.publish()
     return bounds_as_text(warehouse.rows(name))
 
@@ -102,7 +99,8 @@ def salvage_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_skipped_history_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that a sync of the history would not apply, with the reason, so that they can be sent again."""
     inputs = Inputs(spark, data_dir)
-    skipped = replay.apply_batches(inputs.table("policy_history"), inputs.changes("policy_history")).skipped
+    changes = inputs.feed("policy_history").decode(POLICY_HISTORY).stored()
+    skipped = replay.apply_batches(inputs.table("policy_history"), changes.good).skipped
     return skipped.select("seq", "batch_no", "key.policy_id", "reason")
 
 
@@ -118,12 +116,12 @@ def history_drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_change(spark: SparkSession, data_dir: str, kind: str, **arguments: str) -> DataFrame:
     warehouse, name = Inputs(spark, data_dir).adopted("policy_history")
-    at = history.latest_start(warehouse.open(name).table) or BEFORE_HISTORY
+    at = dated_columns.latest_start(warehouse.open(name).table) or BEFORE_HISTORY
     migrate(warehouse, name, Migration(kind, at=at, **arguments))
     return bounds_as_text(warehouse.rows(name))
 
 
 def check_history_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell at which of some proposed times a dated column change of the history would be allowed."""
-    verdicts = history.check_cutoffs(Inputs(spark, data_dir).table("policy_history"), PROPOSED_CHANGE_TIMES)
+    verdicts = dated_columns.check_cutoffs(Inputs(spark, data_dir).table("policy_history"), PROPOSED_CHANGE_TIMES)
     return times_as_text(verdicts, "op_time", "max_start")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from instep.changes import unmodified_names
+from instep.changes import unmodified_names, with_public_envelope
 from instep.jobs.inputs import ACCOUNTS, FEEDS, POLICY_HISTORY, SPECS, TICKETS, Inputs, routed
 from instep.operators.live import net_changes
 from instep.schema import Table, TableSpec
@@ -61,20 +62,17 @@ def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good account changes, typed and once each, with the columns that an update leaves ``unmodified``."""
     changes = Inputs(spark, data_dir).feed("accounts").decode(ACCOUNTS)
     Warehouse.scratch(spark).record(routed("accounts"), Report.REJECTED, changes.rejected)
-    return changes.good.selectExpr(
-        "__seq AS seq",
-        "__batch AS batch_no",
-        "__kind AS kind",
-        *ACCOUNTS.names,
-        f"{unmodified_names(ACCOUNTS)} AS unmodified",
-    ).distinct()
+    return _readable(changes.good, ACCOUNTS).select("seq", "batch_no", "kind", *ACCOUNTS.names, "unmodified").distinct()
+
+
+def _readable(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    return with_public_envelope(changes).withColumn("unmodified", unmodified_names(spec))
 
 
 def stage_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the good rows of all sound ticket files in one typed change table, and report the rest."""
     changes = Inputs(spark, data_dir).files().for_table("tickets").decode(TICKETS)
-    envelope = {"file_id": "__file", "row_no": "__seq", "batch_no": "__batch", "kind": "__kind"}
-    staged = Table(changes.good, STAGED_TICKET_CHANGES).project(envelope | {"unmodified": unmodified_names(TICKETS)})
+    staged = Table(_readable(changes.good, TICKETS).withColumnRenamed("seq", "row_no"), STAGED_TICKET_CHANGES)
     warehouse, name = Warehouse.scratch(spark), routed("ticket_changes")
     warehouse.store(name, staged, alongside=[partial(warehouse.record, name, Report.REJECTED, changes.rejected)])
     return warehouse.rows(name)
@@ -89,7 +87,7 @@ def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bad rows of all feeds with their original cells, and list the columns at fault in each."""
     inputs = Inputs(spark, data_dir)
     rejected = (
-        inputs.feed(target).decode(SPECS[target]).rejected.selectExpr("*", f"'{feed}' AS feed")
+        inputs.feed(target).decode(SPECS[target]).rejected.withColumn("feed", F.lit(feed))
         for target, feed in FEEDS.items()
     )
     warehouse, name = Warehouse.scratch(spark), routed("quarantine")
@@ -99,7 +97,7 @@ def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the backlog of account batches as one batch with a single net change per account."""
-    net = Table(net_changes(Inputs(spark, data_dir).changes("accounts"), ACCOUNTS), NET_ACCOUNT_CHANGES)
+    net = net_changes(Inputs(spark, data_dir).changes("accounts"), ACCOUNTS)
     warehouse, name = Warehouse.scratch(spark), routed("net_account_changes")
-    warehouse.store(name, net.project({"kind": "__kind", "unmodified": unmodified_names(ACCOUNTS)}))
+    warehouse.store(name, Table(_readable(net, ACCOUNTS), NET_ACCOUNT_CHANGES))
     return warehouse.rows(name)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep.functions.sql import quote
+from instep.functions.columns import quote
 from instep.functions.times import times_as_text
 from instep.routing import Routing, TableName
 from instep.schema import HistoryColumns, Table, TableSpec
@@ -106,9 +106,10 @@ class Inputs:
     def feed(self, target: str) -> Feed:
         return Feed(self.read(FEEDS[target], feed_schema(target)))
 
-    def changes(self, target: str) -> DataFrame:
-        """The good rows of a table's feed, decoded."""
-        return self.feed(target).decode(SPECS[target]).good
+    def changes(self, target: str, kind: str | None = None) -> DataFrame:
+        """The good rows of a table's feed, or of one kind in it, decoded."""
+        feed = self.feed(target).of_kind(kind) if kind else self.feed(target)
+        return feed.decode(SPECS[target]).good
 
     def account_extract(self) -> Feed:
         return Feed.from_extract(self.read("account_extract", f"seq bigint, {_cell_schema(ACCOUNTS)}"))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from instep.changes import DELETE
 from instep.jobs.inputs import ACCOUNTS, FEEDS, SPECS, Inputs
 from instep.operators import audits, cascade, forecast, monitoring
 
-HOT_SHARE = 0.005
+HOT_SHARE = Decimal("0.005")
 
 
 def reconcile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def audit_batch_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account changes that apply after a newer one, and so may overwrite fresher data."""
     inputs = Inputs(spark, data_dir)
-    return audits.out_of_order_changes(inputs.table("accounts"), inputs.changes("accounts"), "changed_at")
+    stale = audits.out_of_order_changes(inputs.table("accounts"), inputs.changes("accounts"), "changed_at")
+    return stale.select("seq", "batch_no", "account_id", "changed_at", "newest_before")
 
 
 def cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +56,14 @@ def find_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, SKUs and policies that hold at least half a percent of their feed."""
     inputs = Inputs(spark, data_dir)
     per_feed = (
-        monitoring.hot_keys(inputs.feed(target).rows, SPECS[target].key[0], HOT_SHARE).selectExpr(
-            f"'{feed}' AS feed", "key_id", "key_rows AS est_rows", "feed_rows"
-        )
+        monitoring.hot_keys(inputs.feed(target).rows, SPECS[target].key[0], HOT_SHARE).withColumn("feed", F.lit(feed))
         for target, feed in FEEDS.items()
     )
-    return reduce(DataFrame.unionByName, per_feed)
+    hot = reduce(DataFrame.unionByName, per_feed)
+    return hot.select("feed", "key_id", F.col("key_rows").alias("est_rows"), "feed_rows")
 
 
 def predict_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's chance of being touched by the last batch, learned from the batches before it."""
     inputs = Inputs(spark, data_dir)
-    return forecast.predict_changed_keys(inputs.table("accounts"), inputs.feed("accounts").rows)
+    return forecast.predict_changed_keys(inputs.table("accounts"), inputs.feed("accounts"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from instep.functions.sql import summarize
+from instep.changes import DELETE, REPLACE, UPDATE
+from instep.functions.columns import is_true
 from instep.functions.times import from_epoch
 from instep.jobs.inputs import ACCOUNTS, STOCK_LEVELS, TICKETS, Inputs, routed
 from instep.operators import live
@@ -23,19 +25,19 @@ TRUNCATE_BEFORE = from_epoch(1_725_192_000, 250_000_000)
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the feed's replaces alone: the last arrival for a key becomes its whole row."""
     inputs = Inputs(spark, data_dir)
-    return live.upsert(inputs.table("accounts"), inputs.changes("accounts")).rows
+    return live.upsert(inputs.table("accounts"), inputs.changes("accounts", REPLACE)).rows
 
 
 def partial_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the feed's updates alone: each cell takes its last modification."""
     inputs = Inputs(spark, data_dir)
-    return live.partial_update(inputs.table("accounts"), inputs.changes("accounts")).rows
+    return live.partial_update(inputs.table("accounts"), inputs.changes("accounts", UPDATE)).rows
 
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock levels whose composite key no delete in the feed names."""
     inputs = Inputs(spark, data_dir)
-    return live.delete_by_key(inputs.table("stock_levels"), inputs.changes("stock_levels")).rows
+    return live.delete_by_key(inputs.table("stock_levels"), inputs.changes("stock_levels", DELETE)).rows
 
 
 def apply_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +131,12 @@ def soft_truncate_before(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_value_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units in stock and their value per depot, once all waiting batches are applied."""
     inputs = Inputs(spark, data_dir)
-    return summarize(
-        live.apply_batches(inputs.table("stock_levels"), inputs.changes("stock_levels")).rows,
-        ["depot"],
-        "count_if(is_deleted IS NOT TRUE) AS live_rows",
-        "count_if(is_deleted) AS flagged_rows",
-        "coalesce(sum(IF(is_deleted, NULL, on_hand)), 0) AS units",
-        "CAST(coalesce(sum(IF(is_deleted, NULL, on_hand * unit_cost)), 0) AS decimal(38,4)) AS stock_value",
+    stock = live.apply_batches(inputs.table("stock_levels"), inputs.changes("stock_levels")).rows
+    is_live = ~is_true(F.col("is_deleted"))
+    units = F.when(is_live, F.col("on_hand"))
+    return stock.groupBy("depot").agg(
+        F.count_if(is_live).alias("live_rows"),
+        F.count_if(~is_live).alias("flagged_rows"),
+        F.zeroifnull(F.sum(units)).alias("units"),
+        F.zeroifnull(F.sum(units * F.col("unit_cost"))).cast("decimal(38,4)").alias("stock_value"),
     )

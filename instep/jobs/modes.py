@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from instep.jobs.inputs import Inputs, bounds_as_text
 from instep.plans.migrations import Migration, migrate
@@ -60,6 +61,6 @@ def copy_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     migrate(warehouse, name, Migration("copy_to_history", to="plain", at=HISTORY_BEGINS_AT))
     migrate(warehouse, name, Migration("copy_to_history", to="flagged", deleted_column="is_deleted"))
     plain, flagged = (
-        warehouse.rows(name.sibling(copy)).selectExpr(f"'{copy}' AS copy_name", "*") for copy in ("plain", "flagged")
+        warehouse.rows(name.sibling(copy)).select(F.lit(copy).alias("copy_name"), "*") for copy in ("plain", "flagged")
     )
     return bounds_as_text(plain.unionByName(flagged, allowMissingColumns=True))

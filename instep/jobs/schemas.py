@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from instep.errors import KeyConflict
 from instep.jobs.inputs import ACCOUNTS, STOCK_LEVELS, TICKETS, Inputs
@@ -147,7 +148,8 @@ def check_type_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_rekey_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared or missing emails that stop ``email`` from becoming the accounts' key."""
     accounts = Inputs(spark, data_dir).table("accounts").rows
-    return keys.key_conflicts(accounts, ["email"], "min(account_id) AS first_account", "max(account_id) AS last_account")
+    extremes = F.min("account_id").alias("first_account"), F.max("account_id").alias("last_account")
+    return keys.key_conflicts(accounts, ["email"], *extremes)
 
 
 def profile_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

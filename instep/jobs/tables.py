@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from instep.jobs.inputs import SPECS, Inputs, bounds_as_text, routed
 from instep.operators import catalog
@@ -22,11 +23,11 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     run_together(spark, *(partial(warehouse.store, routed(table), inputs.table(table)) for table in SPECS))
     summaries = (
-        stored.table.rows.selectExpr(
-            f"'{stored.name}' AS dest_table",
-            f"'{','.join(stored.table.spec.key)}' AS key_columns",
-            f"{len(stored.table.spec.columns)} AS n_columns",
-            "count(*) AS stored_rows",
+        stored.table.rows.agg(
+            F.lit(str(stored.name)).alias("dest_table"),
+            F.lit(",".join(stored.table.spec.key)).alias("key_columns"),
+            F.lit(len(stored.table.spec.columns)).alias("n_columns"),
+            F.count("*").alias("stored_rows"),
         )
         for stored in map(warehouse.open, map(routed, SPECS))
     )
@@ -78,9 +79,11 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _presence(warehouse: Warehouse, name: TableName) -> DataFrame:
-    if warehouse.exists(name):
-        return warehouse.rows(name).selectExpr(f"'{name.table}' AS dest_table", "true AS present", "count(*) AS stored_rows")
-    return local_rows(warehouse.spark, "dest_table string, present boolean, stored_rows bigint", [(name.table, False, None)])
+    if not warehouse.exists(name):
+        schema = "dest_table string, present boolean, stored_rows bigint"
+        return local_rows(warehouse.spark, schema, [(name.table, False, None)])
+    counted = warehouse.rows(name).agg(F.lit(name.table), F.lit(True), F.count("*"))
+    return counted.toDF("dest_table", "present", "stored_rows")
 
 
 def describe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from instep.jobs.inputs import ACCOUNTS, Inputs, bounds_as_text
+from instep.jobs.inputs import Inputs, bounds_as_text
 from instep.operators import temporal, timelines
 
 POLICY_TERMS = ("cover", "premium", "members")
@@ -28,9 +29,9 @@ def enrich_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policies in force and their premium, per cover, at each midnight of a year."""
     policies = Inputs(spark, data_dir).table("policy_history")
-    return temporal.daily_totals(policies, date(2024, 3, 1), date(2025, 3, 1), "cover", "premium").selectExpr(
-        "day AS as_of_day", "cover", "keys AS policies", "CAST(total AS decimal(38,2)) AS total_premium"
-    )
+    totals = temporal.daily_totals(policies, date(2024, 3, 1), date(2025, 3, 1), "cover", "premium")
+    widened = totals.withColumn("total", F.col("total").cast("decimal(38,2)"))
+    return widened.withColumnsRenamed({"day": "as_of_day", "keys": "policies", "total": "total_premium"})
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,6 @@ def collapse_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_from_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-by-batch history of each account's tier, balance and verification, rebuilt from its live feed."""
     inputs = Inputs(spark, data_dir)
-    feed = inputs.feed("accounts")
-    return timelines.history_from_changes(
-        inputs.table("accounts"),
-        feed.decode(ACCOUNTS).good,
-        feed.rows.selectExpr("batch_no AS __batch"),
-        ["tier", "balance", "verified"],
-    )
+    accounts, batches = inputs.table("accounts"), inputs.feed("accounts").batches()
+    tracked = ["tier", "balance", "verified"]
+    return timelines.history_from_changes(accounts, inputs.changes("accounts"), batches, tracked)

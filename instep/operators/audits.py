@@ -4,97 +4,95 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from instep.changes import DELETE, ENVELOPE, LIVE_KINDS, REPLACE, UPDATE, of_kind, step_of
-from instep.functions.sql import names_where, quote, quoted, struct_of, summarize
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from instep.changes import (
+    BATCH,
+    DELETE,
+    ENVELOPE,
+    FILE,
+    GOOD,
+    KIND,
+    LIVE_KINDS,
+    REPLACE,
+    SEQ,
+    UPDATE,
+    of_kind,
+    step_of,
+    with_public_envelope,
+)
+from instep.functions.columns import col, differ, is_true, names_where, quoted, struct_of
 from instep.operators.live import latest_rows, states_by_batch
-from instep.operators.skew import KeySlices, greatest_before
+from instep.operators.skew import HotKeys, earlier, greatest_before
 from instep.schema import Table
 from instep.session import checkpoint
 
 
 def reconcile(table: Table, extract: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The keys whose ``drift`` from a decoded full extract is ``only_source``, ``only_stored`` or ``changed``."""
-    key = table.spec.require_key()
-    stored = table.rows.selectExpr(*quoted(key), f"{struct_of(compared)} AS __stored")
-    source = latest_rows(extract, table.spec).selectExpr(*quoted(key), f"{struct_of(compared)} AS __source")
-    differing = names_where({name: f"NOT __stored.{quote(name)} <=> __source.{quote(name)}" for name in compared})
-    return (
-        stored.join(source, key, "full")
-        .where("NOT __stored <=> __source")
-        .selectExpr(
-            *quoted(key),
-            """CASE WHEN __stored IS NULL THEN 'only_source'
-                    WHEN __source IS NULL THEN 'only_stored'
-                    ELSE 'changed' END AS drift""",
-            f"IF(__stored IS NULL OR __source IS NULL, NULL, {differing}) AS changed_columns",
-        )
+    key, stored, source = table.spec.require_key(), F.col("__stored"), F.col("__source")
+    both = table.rows.select(*quoted(key), struct_of(compared).alias("__stored")).join(
+        latest_rows(extract, table.spec).select(*quoted(key), struct_of(compared).alias("__source")), key, "full"
+    )
+    drift = F.when(stored.isNull(), "only_source").when(source.isNull(), "only_stored").otherwise("changed")
+    differing = names_where({name: differ(stored[name], source[name]) for name in compared})
+    return both.where(differ(stored, source)).select(
+        *quoted(key), drift.alias("drift"), F.when(drift == "changed", differing).alias("changed_columns")
     )
-
-
-def count_rows(checked: DataFrame) -> DataFrame:
-    """One row with the numbers of ``good_rows`` and ``bad_rows`` among decoded changes, copies once."""
-    once = checked.select("__file", "__seq", "__good").distinct()
-    return once.selectExpr("count_if(__good) AS good_rows", "count_if(NOT __good) AS bad_rows")
 
 
 def batch_effects(table: Table, checked: DataFrame) -> DataFrame:
     """Count, per batch, the changes that found their key and those that hit nothing.
 
     The order of kinds within a batch is fixed, so a key's counts per kind, and whether it existed before the
-    batch, tell the fate of all its changes. Only those counts are put in order, never the changes.
+    batch, tell the fate of all its changes. Only those counts are put in order, never the changes. The stored
+    rows take part as the inserts of a batch before all others.
     """
-    key = table.spec.require_key()
-    counts = summarize(
-        checked.select(*ENVELOPE, *quoted(key), "__good").distinct(),
-        [*key, "__batch"],
-        *(f"count_if(__good AND __kind = '{kind}') AS __{kind}s" for kind in (REPLACE, UPDATE, DELETE)),
-        "count_if(NOT __good) AS __bad",
-    )
-    stored = table.rows.selectExpr(*quoted(key), "1L AS __replaces", "0L AS __deletes")
-    turns = counts.unionByName(stored, allowMissingColumns=True).selectExpr(
-        "*",
-        f"""last(CASE WHEN __deletes > 0 THEN false WHEN __replaces > 0 THEN true END, true) OVER (
-                PARTITION BY {", ".join(quoted(key))} ORDER BY __batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-            ) IS TRUE AS __existed""",
-    )
-    present = "(__existed OR __replaces > 0)"
-    inserted, deleted = "count_if(__replaces > 0 AND NOT __existed)", f"count_if(__deletes > 0 AND {present})"
-    per_batch = summarize(
-        turns,
-        ["__batch"],
-        f"{inserted} AS inserted",
-        f"sum(__replaces) - {inserted} AS overwritten",
-        f"sum(IF({present}, __updates, 0)) AS updated",
-        f"sum(IF({present}, 0, __updates)) AS missed_updates",
-        f"{deleted} AS deleted",
-        f"sum(__deletes) - {deleted} AS missed_deletes",
-        "sum(__bad) AS bad_rows",
+    key = quoted(table.spec.require_key())
+    counts = (
+        checked.select(*ENVELOPE, *key, GOOD)
+        .distinct()
+        .groupBy(*key, BATCH)
+        .agg(
+            *(F.count_if(F.col(GOOD) & (F.col(KIND) == kind)).alias(f"__{kind}s") for kind in LIVE_KINDS),
+            F.count_if(~F.col(GOOD)).alias("__bad"),
+        )
     )
-    return (
-        per_batch.selectExpr("*", "sum(inserted - deleted) OVER (ORDER BY __batch) AS rows_after")
-        .where("__batch IS NOT NULL")
-        .withColumnRenamed("__batch", "batch_no")
+    replaces, updates, deletes = (F.col(f"__{kind}s") for kind in (REPLACE, UPDATE, DELETE))
+    remains = F.when(deletes > 0, False).when(replaces > 0, True)
+    existed = is_true(F.last(remains, ignorenulls=True).over(earlier(Window.partitionBy(*key).orderBy(BATCH))))
+    stored = table.rows.select(*key, F.lit(1).alias("__replaces"))
+    turns = counts.unionByName(stored, allowMissingColumns=True).withColumn("__existed", existed)
+
+    is_present = F.col("__existed") | (replaces > 0)
+    inserted = F.count_if(is_present & ~F.col("__existed"))
+    updated = F.sum(F.when(is_present, updates).otherwise(0))
+    deleted = F.count_if(is_present & (deletes > 0))
+    per_batch = turns.groupBy(F.col(BATCH).alias("batch_no")).agg(
+        inserted.alias("inserted"),
+        (F.sum(replaces) - inserted).alias("overwritten"),
+        updated.alias("updated"),
+        (F.sum(updates) - updated).alias("missed_updates"),
+        deleted.alias("deleted"),
+        (F.sum(deletes) - deleted).alias("missed_deletes"),
+        F.sum("__bad").alias("bad_rows"),
     )
+    # This window sees one row per batch.
+    rows_after = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("batch_no"))
+    return per_batch.withColumn("rows_after", rows_after).where(F.isnotnull("batch_no"))
 
 
 def out_of_order_changes(table: Table, changes: DataFrame, time_column: str) -> DataFrame:
-    """The feed rows that apply after a change with a later source time, and so may overwrite fresher data."""
-    key, time = table.spec.require_key(), quote(time_column)
-    timed = (
-        of_kind(changes, REPLACE, UPDATE)
-        .where(f"{time} IS NOT NULL")
-        .selectExpr(*quoted(key), time, "__batch", "__seq", f"{step_of(LIVE_KINDS)} AS __step")
-    )
-    timed = checkpoint(timed.distinct())
-    slices = KeySlices.measure(timed, key, "__seq")
-    beside_stored = slices.join(slices.label(timed, "__seq"), table.rows.selectExpr(*quoted(key), f"{time} AS __stored"))
-    return (
-        slices.scan(beside_stored, {"__newest": greatest_before(time)}, order=["__seq"], major=["__step"])
-        .selectExpr("__seq AS seq", "__batch AS batch_no", *quoted(key), time, "greatest(__newest, __stored) AS newest_before")
-        .where(f"{time} < newest_before")
-    )
+    """The changes that apply after one with a later source time, ``newest_before``, and may overwrite fresher data."""
+    key, time = table.spec.require_key(), col(time_column)
+    timed = of_kind(changes, REPLACE, UPDATE).where(time.isNotNull())
+    once = checkpoint(timed.select(FILE, SEQ, BATCH, *quoted(key), time, step_of(LIVE_KINDS).alias("__step")).distinct())
+    # Stored rows have no step, so each comes before all changes of its key.
+    timeline = once.unionByName(table.rows.select(*quoted(key), time), allowMissingColumns=True)
+    in_turn = [F.col("__step"), F.col(FILE), F.col(SEQ)]
+    scanned = HotKeys.find(timeline, key).scan(timeline, in_turn, {"newest_before": greatest_before(time)})
+    return with_public_envelope(scanned.where(time < F.col("newest_before")).drop("__step"))
 
 
 def totals_by_batch(table: Table, changes: DataFrame, batches: Sequence[int], group: str, amount: str) -> DataFrame:
@@ -103,26 +101,22 @@ def totals_by_batch(table: Table, changes: DataFrame, batches: Sequence[int], gr
     The table is not rebuilt for each batch. Every change of a row takes the old row out of its group's totals
     and puts the new one in, and the running sums of these differences are the totals.
     """
-    moves = (
-        states_by_batch(table, changes, [group, amount])
-        .where("NOT __state <=> __earlier")
-        .selectExpr("__batch", "stack(2, 1, __state, -1, __earlier) AS (__sign, __row)")
-        .where("__row IS NOT NULL")
-        .selectExpr("__batch", "__sign", f"__row.{quote(group)} AS label", f"__row.{quote(amount)} AS amount")
+    in_and_out = F.stack(F.lit(2), F.lit(1), "__state", F.lit(-1), "__earlier").alias("sign", "row")
+    moves = states_by_batch(table, changes, [group, amount]).select(BATCH, in_and_out).where(F.isnotnull("row"))
+    signed = F.when(F.col("sign") > 0, col("row", amount)).otherwise(-col("row", amount))
+    steps = moves.groupBy(col("row", group).alias("label"), BATCH).agg(
+        F.sum("sign").alias("rows"), F.sum(signed).alias("total")
     )
-    steps = summarize(moves, ["label", "__batch"], "sum(__sign) AS rows", "sum(IF(__sign > 0, amount, -amount)) AS total")
-    in_turn = "OVER (PARTITION BY label ORDER BY __batch)"
-    levels = steps.selectExpr(
-        "label",
-        "__batch",
-        f"lead(__batch) {in_turn} AS __until",
-        f"sum(rows) {in_turn} AS rows",
-        f"coalesce(sum(total) {in_turn}, 0) AS total",
+    in_turn = Window.partitionBy("label").orderBy(BATCH)
+    levels = steps.withColumns(
+        {
+            "until": F.lead(BATCH).over(in_turn),
+            "rows": F.sum("rows").over(in_turn),
+            "total": F.zeroifnull(F.sum("total").over(in_turn)),
+        }
     )
-    numbers = f"CAST(array({', '.join(map(str, batches))}) AS array<int>)"
-    return levels.where("rows > 0").selectExpr(
-        f"explode(filter({numbers}, n -> (n < __batch OR n >= __until) IS NOT TRUE)) AS batch_no",
-        f"label AS {quote(group)}",
-        "rows",
-        "total",
+    numbers = F.lit(list(batches)).cast("array<int>")
+    lasts_for = F.filter(numbers, lambda number: ~is_true((number < F.col(BATCH)) | (number >= F.col("until"))))
+    return levels.where("rows > 0").select(
+        F.explode(lasts_for).alias("batch_no"), F.col("label").alias(group), "rows", "total"
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from instep.functions.sql import quote
-from instep.operators.skew import KeySlices, hot_key_rows
-from instep.session import write_scratch
+from instep.functions.columns import col, is_true
+from instep.operators.skew import HotKeys, hot_key_rows
+from instep.session import checkpoint, loop_storage
 
 
 def cascade_deletes(rows: DataFrame, key_column: str, parent_column: str, deleted: DataFrame) -> DataFrame:
@@ -17,29 +17,40 @@ def cascade_deletes(rows: DataFrame, key_column: str, parent_column: str, delete
     doubles each time and a chain of any depth takes a logarithmic number of joins. Walks drop out at a null or
     missing parent. When a doubling brings no walk to a deleted row, no longer one can, which also ends cycles.
     """
-    hit = deleted.selectExpr(f"{quote(key_column)} AS origin", "true AS arrived").distinct()
-    walks = (
-        rows.selectExpr(f"{quote(key_column)} AS origin", f"{quote(parent_column)} AS parent")
-        .join(hit, "origin", "left")
-        .selectExpr("origin", "IF(arrived, origin, parent) AS reached", "IF(arrived, 0, 1) AS hops", "arrived IS TRUE AS arrived")
-        .where("reached IS NOT NULL")
+    walks, finished = _first_steps(rows, key_column, parent_column, deleted), None
+    has_arrived = F.col("arrived")
+    with loop_storage(rows.sparkSession) as store:
+        while True:
+            tally = Observation()
+            walks = store(walks.observe(tally, F.count_if(has_arrived).alias("arrived"), F.count("*").alias("all")))
+            arrivals, under_way = tally.get["arrived"], tally.get["all"] - tally.get["arrived"]
+            finished = walks.where(has_arrived) if finished is None else finished.union(walks.where(has_arrived))
+            if not arrivals or not under_way:
+                return checkpoint(finished.drop("arrived")).toDF(key_column, "deleted_via", "hops")
+            walks = _extend(walks.where(~has_arrived), finished, under_way)
+
+
+def _first_steps(rows: DataFrame, key_column: str, parent_column: str, deleted: DataFrame) -> DataFrame:
+    """Deleted rows have arrived without a hop. All others stand at their parent."""
+    hit = deleted.select(col(key_column).alias("origin"), F.lit(True).alias("is_hit")).distinct()
+    links = rows.select(col(key_column).alias("origin"), col(parent_column).alias("parent"))
+    is_hit = is_true(F.col("is_hit"))
+    walks = links.join(hit, "origin", "left").select(
+        "origin",
+        F.when(is_hit, F.col("origin")).otherwise(F.col("parent")).alias("reached"),
+        F.when(is_hit, 0).otherwise(1).alias("hops"),
+        is_hit.alias("arrived"),
     )
-    finished = None
-    while True:
-        tally = Observation()
-        walks = write_scratch(walks.observe(tally, F.count_if("arrived").alias("arrived"), F.count("*").alias("all")))
-        arrived, under_way = walks.where("arrived"), tally.get["all"] - tally.get["arrived"]
-        finished = arrived if finished is None else finished.unionByName(arrived)
-        if not tally.get["arrived"] or not under_way:
-            return finished.selectExpr(f"origin AS {quote(key_column)}", "reached AS deleted_via", "hops")
-        walks = _extend(walks.where("NOT arrived"), finished, under_way)
+    return walks.dropna(subset="reached")
 
 
 def _extend(walks: DataFrame, finished: DataFrame, count: int) -> DataFrame:
-    """Join each walk to the one that starts where it stands. Very many walks may stand at the same row."""
+    """Join each of ``count`` walks to the one that starts where it stands. Very many may stand at the same row."""
     may_crowd = count > hot_key_rows(walks.sparkSession)
-    slices = KeySlices.measure(walks, ["reached"], "hash(origin)") if may_crowd else KeySlices(["reached"])
-    onward = walks.unionByName(finished).selectExpr("origin AS reached", "struct(reached, hops, arrived) AS onward")
-    return slices.join(slices.label(walks, "hash(origin)"), onward, "inner").selectExpr(
-        "origin", "onward.reached", "hops + onward.hops AS hops", "onward.arrived"
+    crowded = HotKeys.find(walks, ["reached"]) if may_crowd else HotKeys(["reached"])
+    onward = walks.union(finished).select(
+        F.col("origin").alias("reached"), F.struct("reached", "hops", "arrived").alias("onward")
+    )
+    return crowded.join(walks, onward, salt=F.col("origin"), how="inner").select(
+        "origin", "onward.reached", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.arrived"
     )

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from instep.column_types import (
     DEFAULT_PRECISION,
@@ -18,7 +19,7 @@ from instep.column_types import (
     MAX_SPARK_PRECISION,
     TEXT_TIERS,
 )
-from instep.functions.sql import literal, lookup, one_of, summarize
+from instep.functions.columns import is_true, lookup
 from instep.routing import SCHEMA_SEPARATOR, Routing
 
 # The database types behind each logical type. Any other database type is UNSPECIFIED.
@@ -44,38 +45,41 @@ UNBOUNDED_TEXT_TYPES = ("GEOGRAPHY", "GEOGRAPHYPOINT")
 def describe_columns(stored: DataFrame) -> DataFrame:
     """Restate a database's catalog in logical types, keeping only the parameters that each type has."""
     logical_types = {db_type: logical for logical, db_types in DATABASE_TYPES.items() for db_type in db_types}
-    return stored.selectExpr("*", f"{lookup('db_type', logical_types, literal('UNSPECIFIED'))} AS logical_type").selectExpr(
+    db_type, logical = F.col("db_type"), F.col("logical_type")
+    unbounded_length = F.when(db_type.isin(*UNBOUNDED_TEXT_TYPES), TEXT_TIERS[LARGEST_TIER])
+    return stored.withColumn("logical_type", F.coalesce(lookup(db_type, logical_types), F.lit("UNSPECIFIED"))).select(
         "table_id",
         "col_name",
         "col_no",
         "logical_type",
         "is_key",
-        "IF(logical_type = 'DECIMAL', num_precision, NULL) AS num_precision",
-        "IF(logical_type = 'DECIMAL', num_scale, NULL) AS num_scale",
-        f"""CASE WHEN {one_of("db_type", UNBOUNDED_TEXT_TYPES)} THEN {TEXT_TIERS[LARGEST_TIER]}
-                 WHEN logical_type = 'STRING' THEN byte_length END AS byte_length""",
+        F.when(logical == "DECIMAL", F.col("num_precision")).alias("num_precision"),
+        F.when(logical == "DECIMAL", F.col("num_scale")).alias("num_scale"),
+        unbounded_length.when(logical == "STRING", F.col("byte_length")).alias("byte_length"),
     )
 
 
 def plan_columns(requested: DataFrame) -> DataFrame:
     """The ``stored_type`` and ``spark_type`` of every column, as :class:`ColumnType` gives them for one."""
-    precision, scale = f"coalesce(num_precision, {DEFAULT_PRECISION})", f"least(coalesce(num_scale, 0), {MAX_SCALE})"
-    digits = f"'(' || {precision} || ',' || {scale} || ')'"
-    tiers = " ".join(f"WHEN nullif(byte_length, 0) <= {size} THEN '{tier}'" for tier, size in TEXT_TIERS.items())
-    stored_type = lookup(
-        "logical_type",
-        {logical: stored for logical, (stored, _) in FIXED_TYPES.items()},
-        f"CASE WHEN logical_type = 'DECIMAL' THEN 'DECIMAL' || {digits} {tiers} ELSE '{LARGEST_TIER}' END",
-    )
-    fits_spark = f"{precision} BETWEEN 1 AND {MAX_SPARK_PRECISION} AND {scale} BETWEEN 0 AND {precision}"
-    spark_type = lookup(
-        "logical_type",
-        {logical: spark for logical, (_, spark) in FIXED_TYPES.items()},
-        f"IF(logical_type = 'DECIMAL' AND {fits_spark}, 'decimal' || {digits}, 'string')",
+    logical, length = F.col("logical_type"), F.nullifzero("byte_length")
+    precision = F.coalesce("num_precision", F.lit(DEFAULT_PRECISION))
+    scale = F.least(F.zeroifnull("num_scale"), F.lit(MAX_SCALE))
+    decimal = F.when(logical == "DECIMAL", F.format_string("DECIMAL(%s,%s)", precision, scale))
+    fits_spark = precision.between(1, MAX_SPARK_PRECISION) & scale.between(0, precision)
+
+    stored_type = F.coalesce(
+        lookup(logical, {name: stored for name, (stored, _) in FIXED_TYPES.items()}),
+        decimal,
+        *(F.when(length <= size, tier) for tier, size in TEXT_TIERS.items()),
+        F.lit(LARGEST_TIER),
     )
-    return requested.selectExpr(
-        "table_id", "col_name", "col_no", "is_key", f"{stored_type} AS stored_type", f"{spark_type} AS spark_type"
+    spark_type = F.coalesce(
+        lookup(logical, {name: spark for name, (_, spark) in FIXED_TYPES.items()}),
+        F.when(fits_spark, F.replace(decimal, F.lit("DECIMAL"), F.lit("decimal"))),
+        F.lit("string"),
     )
+    identity = ["table_id", "col_name", "col_no", "is_key"]
+    return requested.select(*identity, stored_type.alias("stored_type"), spark_type.alias("spark_type"))
 
 
 def plan_schema_changes(stored: DataFrame, requested: DataFrame) -> DataFrame:
@@ -84,56 +88,46 @@ def plan_schema_changes(stored: DataFrame, requested: DataFrame) -> DataFrame:
     There are two rows per table, for requests with ``dropping`` off and on.
     """
     old, new = (
-        plan_columns(side).selectExpr("table_id", "col_name", f"struct(is_key, stored_type) AS {name}")
+        plan_columns(side).select("table_id", "col_name", F.struct("is_key", "stored_type").alias(name))
         for side, name in [(describe_columns(stored), "old"), (requested, "new")]
     )
-    retyped = "old.stored_type != new.stored_type"
-    tables = summarize(
-        old.join(new, ["table_id", "col_name"], "full"),
-        ["table_id"],
-        "count(old) AS stored",
-        "count(new) AS requested",
-        "count_if(old IS NULL) AS added",
-        f"count_if({retyped}) AS retyped",
-        "count_if(new IS NULL) AS unlisted",
-        f"bool_or((old.is_key IS TRUE) != (new.is_key IS TRUE) OR old.is_key AND {retyped}) AS rekeyed",
-    )
-    return (
-        tables.where("requested > 0")
-        .selectExpr("*", "explode(array(false, true)) AS dropping")
-        .selectExpr(
-            "table_id",
-            "dropping",
-            """CASE WHEN stored = 0 THEN 'create'
-                    WHEN rekeyed THEN 'rebuild'
-                    WHEN added > 0 OR retyped > 0 OR dropping AND unlisted > 0 THEN 'alter'
-                    ELSE 'none' END AS decision""",
-            "added",
-            "retyped",
-            "unlisted",
+    was_key, is_key = is_true(F.col("old.is_key")), is_true(F.col("new.is_key"))
+    is_retyped = F.col("old.stored_type") != F.col("new.stored_type")
+    tables = (
+        old.join(new, ["table_id", "col_name"], "full")
+        .groupBy("table_id")
+        .agg(
+            F.count("old").alias("stored"),
+            F.count("new").alias("requested"),
+            F.count_if(F.isnull("old")).alias("added"),
+            F.count_if(is_retyped).alias("retyped"),
+            F.count_if(F.isnull("new")).alias("unlisted"),
+            F.bool_or((was_key != is_key) | is_key & is_retyped).alias("rekeyed"),
         )
     )
+    decision = (
+        F.when(F.col("stored") == 0, "create")
+        .when(F.col("rekeyed"), "rebuild")
+        .when(F.expr("added > 0 OR retyped > 0 OR dropping AND unlisted > 0"), "alter")
+        .otherwise("none")
+    )
+    requests = tables.where("requested > 0").withColumn("dropping", F.explode(F.lit([False, True])))
+    return requests.select("table_id", "dropping", decision.alias("decision"), "added", "retyped", "unlisted")
 
 
 def route_tables(sources: DataFrame, setups: Mapping[str, Routing]) -> DataFrame:
     """The destination of each ``src_schema, src_table`` under every setup, and whether another source ``collides``."""
-    routes = ", ".join(f"struct({literal(setup)} AS setup, {_route(routing)})" for setup, routing in setups.items())
-    return (
-        sources.select("src_schema", "src_table")
-        .distinct()
-        .selectExpr("*", f"inline(array({routes}))")
-        .selectExpr(
-            "setup",
-            "src_schema",
-            "src_table",
-            "dest_database",
-            "dest_table",
-            "count(*) OVER (PARTITION BY setup, dest_database, dest_table) > 1 AS collides",
-        )
-    )
+    routes = F.array(*(_route(setup, routing) for setup, routing in setups.items()))
+    routed = sources.select("src_schema", "src_table").distinct().select("*", F.inline(routes))
+    rivals = F.count("*").over(Window.partitionBy("setup", "dest_database", "dest_table"))
+    names = ["setup", "src_schema", "src_table", "dest_database", "dest_table"]
+    return routed.select(*names, (rivals > 1).alias("collides"))
 
 
-def _route(routing: Routing) -> str:
+def _route(setup: str, routing: Routing) -> Column:
+    schema, table = F.col("src_schema"), F.col("src_table")
     if routing.database:
-        return f"{literal(routing.database)} AS dest_database, src_schema || '{SCHEMA_SEPARATOR}' || src_table AS dest_table"
-    return f"{lookup('src_schema', routing.mapping, 'src_schema')} AS dest_database, src_table AS dest_table"
+        database, table = F.lit(routing.database), F.concat(schema, F.lit(SCHEMA_SEPARATOR), table)
+    else:
+        database = F.coalesce(lookup(schema, routing.mapping), schema)
+    return F.struct(F.lit(setup).alias("setup"), database.alias("dest_database"), table.alias("dest_table"))

@@ -1,0 +1,71 @@
+"""Add or retire a column of a history table as a dated event, so that the past keeps what it had."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from instep.column_types import ColumnType
+from instep.errors import InvalidRequest
+from instep.functions.cells import constant
+from instep.functions.columns import col, is_true, null, quoted, struct_of
+from instep.functions.times import just_before, time_literal
+from instep.operators.history import close
+from instep.schema import ColumnSpec, Table
+
+
+def latest_start(table: Table) -> datetime | None:
+    """The start of the newest version of any key, or None for an empty table."""
+    return table.rows.agg(F.max(col(table.spec.require_history().start))).first()[0]
+
+
+def check_cutoffs(table: Table, times: Sequence[datetime]) -> DataFrame:
+    """For each ``op_time``, whether a dated change is ``allowed`` then: no version may start later."""
+    start = col(table.spec.require_history().start)
+    extent = table.rows.agg(F.count("*").alias("versions"), F.max(start).alias("max_start"))
+    per_time = extent.select(F.explode(F.array(*map(time_literal, times))).alias("op_time"), "versions", "max_start")
+    return per_time.withColumn("allowed", ~is_true(F.col("max_start") > F.col("op_time")))
+
+
+def add_column(table: Table, column: str, column_type: str, default: str | None, at: datetime) -> Table:
+    """Add a column: keys with an active version get the default from ``at`` on, and the past is null."""
+    active, added = col(table.spec.require_history().active), ColumnSpec(column, ColumnType.of(column_type))
+    widened = table.project({column: null(added.type.spark)}, table.spec.plus(added))
+    return _set_from(widened, column, constant(table.rows.sparkSession, default, added.type), at, affected=active)
+
+
+def drop_column(table: Table, column: str, at: datetime) -> Table:
+    """Retire a column: it is null from ``at`` on, and stays in the table for its past values."""
+    history, retired = table.spec.require_history(), table.spec[column]
+    if retired.key or column in history.names:
+        raise InvalidRequest(f"{column!r} identifies or bounds versions and cannot be retired")
+    affected = col(history.active) & col(column).isNotNull()
+    return _set_from(table, column, null(retired.type.spark), at, affected)
+
+
+def _set_from(table: Table, column: str, value: Column, at: datetime, affected: Column) -> Table:
+    """Close the affected versions, and give each of their keys a version that starts at ``at`` with the value.
+
+    That version is the key's own if one starts then, and otherwise a copy of its latest affected one. Both
+    are the latest among the affected and those at ``at``, so one aggregate finds it and the past is not shuffled.
+    """
+    spec, moment = table.spec, time_literal(at)
+    start = col(spec.history.start)
+    if not table.rows.where(start > moment).isEmpty():
+        raise InvalidRequest(f"a column cannot change at {at}: some versions start later")
+
+    heads = (
+        table.rows.where(affected | (start == moment))
+        .groupBy(*quoted(spec.business_key))
+        .agg(F.max_by(struct_of(spec.values), start).alias("__head"), F.bool_or(affected).alias("__affected"))
+        .where(F.isnotnull("__head"))
+        .select(*quoted(spec.business_key), "__head.*", "__affected")
+    )
+    present = table.with_rows(heads).project(
+        {spec.history.start: moment, column: F.when(F.col("__affected"), value).otherwise(col(column))}
+    )
+    past = close(table.where(start < moment), affected, just_before(moment))
+    return past.with_rows(past.rows.unionByName(present.rows))

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
 from instep.functions.cells import NULL_WORD, constant, convert
-from instep.functions.sql import literal, quote
+from instep.functions.columns import col, differ
 from instep.operators.keys import require_usable_key
 from instep.schema import ColumnSpec, HistoryColumns, Table, TableSpec
 
@@ -100,12 +101,12 @@ def rename_column(table: Table, column: str, to: str) -> Table:
         to if spec.deleted == column else spec.deleted,
         spec.history and HistoryColumns(*(to if name == column else name for name in spec.history.names)),
     )
-    return table.project({to: quote(column)}, renamed)
+    return table.project({to: col(column)}, renamed)
 
 
 def copy_column(table: Table, column: str, to: str) -> Table:
     """Append a copy with the same type. It is never part of the key, and has no default."""
-    return table.project({to: quote(column)}, table.spec.plus(ColumnSpec(to, table.spec[column].type)))
+    return table.project({to: col(column)}, table.spec.plus(ColumnSpec(to, table.spec[column].type)))
 
 
 def add_column_with_default(table: Table, column: str, column_type: str, default: str | None) -> Table:
@@ -126,18 +127,23 @@ def set_column_value(table: Table, column: str, value: str | None) -> Table:
 
 def check_type_changes(table: Table, types: Mapping[str, str]) -> DataFrame:
     """Try conversions in one scan. Per column: the values that would fail, and those that would not convert back."""
-    counts = []
-    for name, declaration in types.items():
-        value, source, target = quote(name), table.spec[name].type, ColumnType.of(declaration)
-        there = convert(value, source, target)
-        counts.append(
-            f"""struct({literal(name)} AS col_name, count({value}) AS non_null, count({value}) - count({there}) AS failing,
-                       count_if({there} IS NOT NULL AND NOT {convert(there, target, source)} <=> {value}) AS altered)"""
-        )
-    totals = table.rows.selectExpr(f"array({', '.join(counts)}) AS counts")
-    return totals.selectExpr("inline(counts)").selectExpr("*", "failing = 0 AS allowed")
-
-
-def _converted(column: ColumnSpec, target: ColumnType) -> str:
-    value, complaint = quote(column.name), literal(f"a value of the column {column.name} is no valid {target}")
-    return f"IF({value} IS NULL, NULL, coalesce({convert(value, column.type, target)}, raise_error({complaint})))"
+    trials = (_trial(table.spec[name], ColumnType.of(declaration)) for name, declaration in types.items())
+    counts = table.rows.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
+    return counts.withColumn("allowed", F.col("failing") == 0)
+
+
+def _trial(column: ColumnSpec, target: ColumnType) -> Column:
+    value = col(column.name)
+    there = convert(value, column.type, target)
+    back = convert(there, target, column.type)
+    return F.struct(
+        F.lit(column.name).alias("col_name"),
+        F.count(value).alias("non_null"),
+        (F.count(value) - F.count(there)).alias("failing"),
+        F.count_if(there.isNotNull() & differ(back, value)).alias("altered"),
+    )
+
+
+def _converted(column: ColumnSpec, target: ColumnType) -> Column:
+    value, complaint = col(column.name), f"a value of the column {column.name} is no valid {target}"
+    return F.when(value.isNotNull(), F.coalesce(convert(value, column.type, target), F.raise_error(complaint)))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from instep.functions.sql import quoted, summarize
+from instep.functions.columns import col, quoted
 from instep.schema import Table
 from instep.session import checkpoint
+from instep.sources.feeds import Feed
 
 _UNINFORMED_CHANCE = 0.5
 
 
-def predict_changed_keys(table: Table, feed: DataFrame) -> DataFrame:
+def predict_changed_keys(table: Table, feed: Feed) -> DataFrame:
     """Hold out a feed's last batch, and give each stored key the ``chance`` that this batch touches it.
 
     The model is an isotonic regression from a key's changes per batch so far to the share of such keys that the
@@ -20,35 +22,34 @@ def predict_changed_keys(table: Table, feed: DataFrame) -> DataFrame:
     weighted point per distinct count, so the fit does not grow with the table. ``earlier_changes`` and the true
     outcome, ``changed``, come along for judging it.
     """
-    key = table.spec.require_key()
-    batches = sorted(row[0] for row in feed.select("batch_no").distinct().collect())
-    training, held_out = ["NULL", "NULL", *batches][-2:]
-    counts = summarize(
-        feed.select(*quoted(key), "batch_no", "seq").distinct(),
-        key,
-        f"count_if(batch_no < {training}) AS __before_training",
-        f"bool_or(batch_no = {training}) AS __in_training",
-        f"count_if(batch_no < {held_out}) AS earlier_changes",
-        f"bool_or(batch_no = {held_out}) AS changed",
+    batches = feed.batches()
+    training, held_out = [None, None, *batches][-2:]
+    activity = checkpoint(_activity(table, feed, training, held_out))
+    shown = [*quoted(table.spec.require_key()), "earlier_changes", "changed"]
+    if training is None or activity.isEmpty():
+        return activity.select(*shown, F.lit(_UNINFORMED_CHANCE).alias("chance"))
+
+    points = activity.groupBy((F.col("__before_training") / max(len(batches) - 2, 1)).alias("__rate")).agg(
+        F.avg(F.col("__in_training").cast("double")).alias("__share"), F.count("*").alias("__keys")
     )
-    activity = table.rows.select(*quoted(key)).join(counts, key, "left").selectExpr(
-        *quoted(key),
-        "coalesce(__before_training, 0) AS __before_training",
-        "IF(__in_training, 1D, 0D) AS __in_training",
-        "coalesce(earlier_changes, 0) AS earlier_changes",
-        "changed IS TRUE AS changed",
+    model = IsotonicRegression(featuresCol="__rate", labelCol="__share", weightCol="__keys", predictionCol="chance")
+    rates = activity.withColumn("__rate", F.col("earlier_changes") / (len(batches) - 1))
+    return model.fit(points).transform(rates).select(*shown, "chance")
+
+
+def _activity(table: Table, feed: Feed, training: int | None, held_out: int | None) -> DataFrame:
+    """For every stored key: its changes before each of two batches, and whether that batch touches it."""
+    key, batch = table.spec.require_key(), col(feed.batch_column)
+    counts = (
+        feed.rows.select(*quoted(key), batch, col(feed.seq_column))
+        .distinct()
+        .groupBy(*quoted(key))
+        .agg(
+            F.count_if(batch < training).alias("__before_training"),
+            F.bool_or(batch == training).alias("__in_training"),
+            F.count_if(batch < held_out).alias("earlier_changes"),
+            F.bool_or(batch == held_out).alias("changed"),
+        )
     )
-    shown = [*quoted(key), "earlier_changes", "changed"]
-    if len(batches) < 2 or table.rows.isEmpty():
-        return activity.selectExpr(*shown, f"{_UNINFORMED_CHANCE}D AS chance")
-
-    activity = checkpoint(activity)
-    points = summarize(
-        activity.selectExpr("*", f"__before_training / {max(len(batches) - 2, 1)}D AS __rate"),
-        ["__rate"],
-        "avg(__in_training) AS __share",
-        "double(count(*)) AS __keys",
-    )
-    regression = IsotonicRegression(featuresCol="__rate", labelCol="__share", weightCol="__keys", predictionCol="chance")
-    rates = activity.selectExpr(*shown, f"earlier_changes / {len(batches) - 1}D AS __rate")
-    return regression.fit(points).transform(rates).drop("__rate")
+    untouched = {"__before_training": 0, "__in_training": False, "earlier_changes": 0, "changed": False}
+    return table.rows.select(*quoted(key)).join(counts, key, "left").fillna(untouched)

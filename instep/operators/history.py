@@ -1,31 +1,29 @@
-"""Single kinds of change to a history table (a type 2 slowly changing dimension), and dated column changes.
+"""The steps of a batch on a history table (a type 2 slowly changing dimension), each as joins and windows.
 
-A version is *active* if its flag is true. *Closing* it clears the flag and ends it one microsecond before
-its successor starts. Updates, and whole batches, are applied by :mod:`instep.operators.replay`.
+A version is *active* if its flag is true. *Closing* it clears the flag and ends it one microsecond before its
+successor starts. No step gathers the versions of a key in one place, so a key may hold any share of the table.
+Replaces are :func:`instep.operators.live.upsert`, and :mod:`instep.operators.replay` applies whole batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from instep.changes import ARRIVAL, DELETE, REWIND, of_kind
-from instep.column_types import ColumnType
-from instep.errors import InvalidRequest
-from instep.functions.cells import constant
-from instep.functions.sql import fields_of, quote, quoted, struct_of, summarize
-from instep.functions.times import just_before, time_literal
-from instep.operators.skew import KeySlices
-from instep.schema import ColumnSpec, Table
+from instep.changes import BATCH, DELETE, FILE, REWIND, SEQ, UPDATE, arrival, flag, of_kind, with_public_envelope
+from instep.functions.columns import col, is_true, quoted, struct_of
+from instep.functions.times import OPEN_END, just_before, time_literal
+from instep.operators.skew import HotKeys, Lookup, last_before, next_after, one_per_key
+from instep.schema import Table, TableSpec
 
 
-def sliced_versions(table: Table) -> tuple[KeySlices, DataFrame]:
-    """The table's versions, labelled so that joins and windows by business key survive a hot key."""
-    start = quote(table.spec.require_history().start)
-    slices = KeySlices.measure(table.rows, table.spec.require_key(), start)
-    return slices, slices.label(table.rows, start)
+class Updated(NamedTuple):
+    """A table after the updates of one batch, and the ``verdicts`` from which :func:`skipped_updates` works."""
+
+    table: Table
+    verdicts: DataFrame
 
 
 def rewind(table: Table, changes: DataFrame) -> Table:
@@ -34,90 +32,138 @@ def rewind(table: Table, changes: DataFrame) -> Table:
     Versions from the least announced start on are removed. Active survivors are closed by the first
     announcement to arrive. Inactive survivors are not trimmed, even if they reach past it.
     """
-    history = table.spec.require_history()
-    start = quote(history.start)
-    announced = summarize(
-        of_kind(changes, REWIND),
-        table.spec.require_key(),
-        f"min({start}) AS __cut",
-        f"{just_before(f'min_by({start}, {ARRIVAL})')} AS __end",
+    key, start = table.spec.require_key(), col(table.spec.require_history().start)
+    announced = (
+        of_kind(changes, REWIND)
+        .groupBy(*quoted(key))
+        .agg(F.min(start).alias("__cut"), just_before(F.min_by(start, arrival())).alias("__end"))
     )
-    slices, versions = sliced_versions(table)
-    return _end_active(table.with_rows(slices.join(versions, announced)).where(f"__cut IS NULL OR {start} < __cut"))
+    versions = Lookup.of(announced, key).join_to(table.rows, salt=start)
+    return _end_active(table.with_rows(versions.where(~is_true(start >= F.col("__cut")))))
 
 
 def delete(table: Table, changes: DataFrame) -> Table:
     """Record deletions: active versions end exactly when the first delete of their key says. No row is removed."""
-    end = quote(table.spec.require_history().end)
-    ends = summarize(of_kind(changes, DELETE), table.spec.require_key(), f"min_by({end}, {ARRIVAL}) AS __end")
-    slices, versions = sliced_versions(table)
-    return _end_active(table.with_rows(slices.join(versions, ends)))
+    key, history = table.spec.require_key(), table.spec.require_history()
+    ends = of_kind(changes, DELETE).groupBy(*quoted(key)).agg(F.min_by(col(history.end), arrival()).alias("__end"))
+    return _end_active(table.with_rows(Lookup.of(ends, key).join_to(table.rows, salt=col(history.start))))
 
 
-def _end_active(table: Table) -> Table:
-    history = table.spec.history
-    return _close(table, f"{quote(history.active)} AND __end IS NOT NULL", "__end")
+def update(table: Table, batch: DataFrame, keep_rewound_updates: bool = False) -> Updated:
+    """Turn the updates of one batch, by start and then arrival, into versions that inherit their unmodified cells.
+
+    An update needs its key to have exactly one active version, which it closes, and all versions to start earlier.
+    So a key takes a *chain* of updates: the first of each start after its newest version, up to the first that
+    clears the flag. With ``keep_rewound_updates``, a key that the batch has rewound, and so left without an active
+    version, takes a chain too. That one inherits from its newest version and has an open end.
+    """
+    spec, start = table.spec, col(table.spec.require_history().start)
+    updates = _first_at_each_start(of_kind(batch, UPDATE), spec).withColumn(spec.history.active, born_active(spec))
+    verdicts = Lookup.of(_judge(updates, _heads(table, batch, keep_rewound_updates), spec), spec.business_key)
+    versions = verdicts.join_to(table.rows, salt=start)
+    applied = verdicts.join_to(updates, salt=start).where(_in_chain(start))
+    added = _fill_chains(versions.where(start == F.col("__base")), applied, spec)
+    closed = _end_active(table.with_rows(versions))
+    return Updated(closed.with_rows(closed.rows.unionByName(added)), verdicts.rows)
+
+
+def skipped_updates(changes: DataFrame, verdicts: DataFrame, spec: TableSpec) -> DataFrame:
+    """The updates of any number of batches that are in no chain, as :func:`skip_report` lists them."""
+    start, identity = col(spec.history.start), quoted([*spec.business_key, spec.history.start, BATCH, FILE, SEQ])
+    sent = of_kind(changes, UPDATE).select(*identity).withColumn("__first", F.lit(False))
+    firsts = _first_at_each_start(sent, spec).withColumn("__first", F.lit(True))
+    once = sent.unionByName(firsts).groupBy(*identity).agg(F.bool_or("__first").alias("__first"))
+    judged = Lookup.of(verdicts, [*spec.business_key, BATCH]).join_to(once, salt=arrival())
+    reason = (
+        F.when(~_follows_base(start), F.coalesce("__refusal", F.lit("not_later")))
+        .when(start >= F.col("__stop"), "no_active")
+        .otherwise("not_later")
+    )
+    return skip_report(judged.where(~(F.col("__first") & _in_chain(start))), spec, reason)
+
+
+def skip_report(updates: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
+    """``batch_no``, ``file_id``, ``seq``, the business ``key`` as a struct, and the ``reason``."""
+    key = struct_of(spec.business_key).alias("key")
+    return with_public_envelope(updates.select(BATCH, FILE, SEQ, key, reason.alias("reason")))
+
 
+def born_active(spec: TableSpec) -> Column:
+    """The flag of the version that a change adds. An update that leaves it alone inherits it from an active one."""
+    return F.when(col(flag(spec.history.active)), col(spec.history.active)).otherwise(True)
 
-def _close(table: Table, condition: str, end: str) -> Table:
+
+def close(table: Table, condition: Column, end: Column) -> Table:
+    """Clear the flag of the versions that meet a condition, and end them at ``end``."""
     history = table.spec.history
     return table.project(
         {
-            history.end: f"IF({condition}, {end}, {quote(history.end)})",
-            history.active: f"IF({condition}, false, {quote(history.active)})",
+            history.end: F.when(condition, end).otherwise(col(history.end)),
+            history.active: F.when(condition, False).otherwise(col(history.active)),
         }
     )
 
 
-def latest_start(table: Table) -> datetime | None:
-    """The start of the newest version of any key, or None for an empty table."""
-    return table.rows.selectExpr(f"max({quote(table.spec.require_history().start)})").first()[0]
-
-
-def check_cutoffs(table: Table, times: Sequence[datetime]) -> DataFrame:
-    """For each time, whether a dated column change is allowed then: no version may start later."""
-    start = quote(table.spec.require_history().start)
-    extent = table.rows.selectExpr("count(*) AS versions", f"max({start}) AS max_start")
-    per_time = extent.selectExpr(f"explode(array({', '.join(map(time_literal, times))})) AS op_time", "*")
-    return per_time.selectExpr("*", "max_start IS NULL OR max_start <= op_time AS allowed")
+def _end_active(table: Table) -> Table:
+    end = F.col("__end")
+    return close(table, col(table.spec.history.active) & end.isNotNull(), end)
+
+
+def _first_at_each_start(updates: DataFrame, spec: TableSpec) -> DataFrame:
+    return one_per_key(updates, [*spec.require_key(), BATCH, spec.history.start], arrival(), pick=F.min_by)
+
+
+def _heads(table: Table, batch: DataFrame, keep_rewound_updates: bool) -> Lookup:
+    """Per key: its ``__newest`` start, the start of the ``__base`` that a chain would inherit from, and any ``__refusal``."""
+    key, history = quoted(table.spec.business_key), table.spec.history
+    start, active = col(history.start), col(history.active)
+    rewinds = of_kind(batch, REWIND).select(*key, F.lit(True).alias("__rewound"))
+    per_key = table.rows.select(*key, start, active).unionByName(rewinds, allowMissingColumns=True).groupBy(*key)
+
+    actives, rewound = F.count_if(active), F.bool_or("__rewound")
+    base = F.when(actives == 1, F.max(F.when(active, start))).when(rewound & keep_rewound_updates, F.max(start))
+    refusal = F.when(rewound, "rewound").when(actives > 1, "many_active")
+    heads = per_key.agg(F.max(start).alias("__newest"), base.alias("__base"), refusal.alias("__refusal"))
+    return Lookup.of(heads, table.spec.business_key)
+
+
+def _judge(updates: DataFrame, heads: Lookup, spec: TableSpec) -> DataFrame:
+    """Add to the head of every updated key the ``__end`` that its chain gives the base, and the chain's ``__stop``."""
+    start = col(spec.history.start)
+    chained = F.when(_follows_base(start), start)
+    verdicts = (
+        heads.join_to(updates, salt=start)
+        .groupBy(*quoted(spec.business_key), BATCH, "__newest", "__base", "__refusal")
+        .agg(
+            just_before(F.min(chained)).alias("__end"),
+            F.min(F.when(~is_true(col(spec.history.active)), chained)).alias("__stop"),
+        )
+    )
+    return verdicts.withColumn("__refusal", F.coalesce("__refusal", F.when(F.isnull("__base"), "no_active")))
 
 
-def add_column(table: Table, column: str, column_type: str, default: str | None, at: datetime) -> Table:
-    """Add a column as an event: keys with an active version get the default from ``at`` on, the past is null."""
-    added = ColumnSpec(column, ColumnType.of(column_type))
-    value = constant(table.rows.sparkSession, default, added.type)
-    widened = table.project({column: f"CAST(NULL AS {added.type.spark})"}, table.spec.plus(added))
-    return _set_from(widened, column, value, at, affected=quote(table.spec.require_history().active))
+def _follows_base(start: Column) -> Column:
+    return F.isnotnull("__base") & (start > F.col("__newest"))
 
 
-def drop_column(table: Table, column: str, at: datetime) -> Table:
-    """Retire a column as an event: it is null from ``at`` on, and stays in the table for its past values."""
-    history = table.spec.require_history()
-    if table.spec[column].key or column in history.names:
-        raise InvalidRequest(f"{column!r} identifies or bounds versions and cannot be retired")
-    null = f"CAST(NULL AS {table.spec[column].type.spark})"
-    return _set_from(table, column, null, at, affected=f"{quote(history.active)} AND {quote(column)} IS NOT NULL")
+def _in_chain(start: Column) -> Column:
+    return _follows_base(start) & ~is_true(start > F.col("__stop"))
 
 
-def _set_from(table: Table, column: str, value: str, at: datetime, affected: str) -> Table:
-    """Close the affected versions, and give each of their keys a version that starts at ``at`` with the value.
+def _fill_chains(bases: DataFrame, updates: DataFrame, spec: TableSpec) -> DataFrame:
+    """The updates as versions: unmodified cells come down the chain, and each is closed by the next."""
+    start, end, active = map(col, spec.history.names)
+    heritable = [name for name in spec.values if name not in (spec.history.start, spec.history.active)]
+    roots = bases.withColumns(
+        {spec.history.end: F.when(active, end).otherwise(time_literal(OPEN_END))}
+        | {flag(name): F.lit(True) for name in heritable}
+    )
+    columns = quoted([*spec.names, *map(flag, heritable), "__base"])
+    links = roots.select(*columns).union(updates.select(*columns))
 
-    That version is the key's own if one starts then, and otherwise a copy of its latest affected one. Both
-    are the latest among the affected and those at ``at``, so one aggregate finds it and the past is not shuffled.
-    """
-    spec, moment = table.spec, time_literal(at)
-    start = quote(spec.history.start)
-    if not check_cutoffs(table, [at]).first().allowed:
-        raise InvalidRequest(f"a column cannot change at {at}: some versions start later")
-
-    past = _close(table.where(f"{start} < {moment}"), affected, just_before(moment))
-    heads = summarize(
-        table.rows.where(f"({affected}) OR {start} = {moment}"),
-        spec.business_key,
-        f"max_by({struct_of(spec.values)}, {start}) AS __head",
-        f"bool_or({affected}) AS __affected",
-    ).where("__head IS NOT NULL")
-    present = table.with_rows(
-        heads.selectExpr(*quoted(spec.business_key), *fields_of("__head", spec.values), "__affected")
-    ).project({spec.history.start: moment, column: f"IF(__affected, {value}, {quote(column)})"})
-    return past.with_rows(past.rows.unionByName(present.rows))
+    neighbours = {f"__had_{name}": last_before(F.when(col(flag(name)), struct_of([name]))) for name in heritable}
+    chains = HotKeys.find(links, spec.business_key).scan(links, [start], neighbours | {"__next": next_after(start)})
+    filled = chains.where(start > F.col("__base")).withColumns(
+        {name: F.when(col(flag(name)), col(name)).otherwise(col(f"__had_{name}", name)) for name in heritable}
+    )
+    return close(Table(filled, spec), F.isnotnull("__next"), just_before(F.col("__next"))).rows

@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from instep.errors import KeyConflict
-from instep.functions.sql import any_null, literal, quoted, summarize
+from instep.functions.columns import any_null, quoted
 
 # A sketch of 2^16 registers has a standard error of 0.4%. A true key stays far inside the 3% and 3 rows allowed.
 _SKETCH_BITS = 16
-_LEAST_DISTINCT_SHARE = 0.97
+_LEAST_DISTINCT_PERCENT = 97
 _SLACK_ROWS = 3
 
 
-def key_conflicts(rows: DataFrame, key: Sequence[str], *details: str) -> DataFrame:
+def key_conflicts(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """The values that are ``repeated`` or hold a ``null_key``, with their number of ``holders``.
 
     ``details`` are further aggregates over the holders, such as the least id.
     """
-    groups = summarize(rows, key, "count(*) AS holders", *details)
-    return groups.where(f"holders > 1 OR {any_null(key)}").selectExpr(
-        *quoted(key), f"IF({any_null(key)}, 'null_key', 'repeated') AS reason", *quoted(groups.columns[len(key) :])
-    )
+    reason = F.when(any_null(key), "null_key").when(F.count("*") > 1, "repeated")
+    groups = rows.groupBy(*quoted(key)).agg(reason.alias("reason"), F.count("*").alias("holders"), *details)
+    return groups.where(F.isnotnull("reason"))
 
 
 def require_usable_key(rows: DataFrame, key: Sequence[str]) -> None:
@@ -37,20 +37,17 @@ def require_usable_key(rows: DataFrame, key: Sequence[str]) -> None:
 
 def profile_key_candidates(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
     """Screen column sets in one scan, without a shuffle of the rows. A true key is always ``plausible``."""
-    profiles = (
-        f"""struct(
-            {literal(",".join(columns))} AS candidate,
-            count(*) AS total_rows,
-            count_if({any_null(columns)}) AS null_rows,
-            hll_sketch_estimate(hll_sketch_agg(
-                IF({any_null(columns)}, NULL, xxhash64({", ".join(quoted(columns))})), {_SKETCH_BITS}
-            )) AS est_distinct)"""
-        for columns in candidates
-    )
-    return (
-        rows.selectExpr(f"array({', '.join(profiles)}) AS profiles")
-        .selectExpr("inline(profiles)")
-        .selectExpr(
-            "*", f"null_rows = 0 AND est_distinct >= {_LEAST_DISTINCT_SHARE} * total_rows - {_SLACK_ROWS} AS plausible"
-        )
+    profiles = rows.agg(F.array(*map(_profile, candidates)).alias("profiles")).select(F.inline("profiles"))
+    looks_unique = (F.col("est_distinct") + _SLACK_ROWS) * 100 >= F.col("total_rows") * _LEAST_DISTINCT_PERCENT
+    return profiles.withColumn("plausible", (F.col("null_rows") == 0) & looks_unique)
+
+
+def _profile(columns: Sequence[str]) -> Column:
+    has_null = any_null(columns)
+    sketch = F.hll_sketch_agg(F.when(~has_null, F.xxhash64(*quoted(columns))), _SKETCH_BITS)
+    return F.struct(
+        F.lit(",".join(columns)).alias("candidate"),
+        F.count("*").alias("total_rows"),
+        F.count_if(has_null).alias("null_rows"),
+        F.hll_sketch_estimate(sketch).alias("est_distinct"),
     )

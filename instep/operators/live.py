@@ -10,22 +10,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from instep.changes import (
-    ARRIVAL,
+    BATCH,
     DELETE,
+    FILE,
+    KIND,
     LIVE_KINDS,
     REPLACE,
+    SEQ,
     UPDATE,
+    arrival,
     as_one_batch,
-    modified,
-    modified_flags,
+    flag,
     of_kind,
     step_of,
 )
-from instep.functions.sql import greatest_per_key, quote, quoted, summarize
+from instep.functions.columns import col, differ, is_true, null, quote, quoted, struct_of
 from instep.functions.times import time_literal
+from instep.operators.skew import one_per_key
 from instep.schema import Table, TableSpec
 
 
@@ -33,31 +38,39 @@ def net_changes(changes: DataFrame, spec: TableSpec, per: Sequence[str] = ()) ->
     """One change per key (and per ``per`` column) that has the same effect on any table as all of them in turn.
 
     Changes apply by batch; within a batch replaces come first, then updates, then deletes, each in arrival
-    order. The last replace or delete decides the kind. A replace modifies every column, so each column
-    simply takes its last modification.
+    order. The last replace or delete decides the kind. A replace sets every column, so each column simply
+    takes the value that was set last.
     """
-    key = spec.require_key()
-    folded = summarize(
-        changes.selectExpr("*", f"struct({step_of(LIVE_KINDS)}, __file, __seq) AS __turn"),
-        [*key, *per],
-        f"coalesce(max_by(__kind, IF(__kind != '{UPDATE}', __turn, NULL)), '{UPDATE}') AS __kind",
-        *(f"max_by({quote(name)}, IF({modified(name)}, __turn, NULL)) AS {quote(name)}" for name in spec.values),
-        modified_flags(spec, {name: f"bool_or({modified(name)})" for name in spec.values}),
+    groups = quoted([*spec.require_key(), *per])
+
+    def last(name: str, among: Column) -> Column:
+        return F.max(F.when(among, F.struct("__step", FILE, SEQ, quote(name)))).alias(name)
+
+    folded = (
+        changes.withColumn("__step", step_of(LIVE_KINDS))
+        .groupBy(*groups)
+        .agg(last(KIND, F.col(KIND) != UPDATE), *(last(name, col(flag(name))) for name in spec.values))
+    )
+    kind = F.coalesce(col(KIND, KIND), F.lit(UPDATE))
+    has_values = kind != DELETE
+    return folded.withColumns(
+        {KIND: kind}
+        | {name: F.when(has_values, col(name, name)) for name in spec.values}
+        | {flag(name): F.isnotnull(quote(name)) for name in spec.values}
     )
-    values = (f"IF(__kind = '{DELETE}', NULL, {name}) AS {name}" for name in quoted(spec.values))
-    return folded.selectExpr(*quoted([*key, *per]), "__kind", *values, "__modified")
 
 
 def merge(table: Table, net: DataFrame) -> Table:
     """Apply at most one change per key. Updates and deletes of absent keys do nothing."""
     key, values = table.spec.require_key(), table.spec.values
-    change = ", ".join(["__kind", "__modified", *quoted(values)])
-    joined = table.rows.selectExpr("*", "true AS __stored").join(
-        _beside(table, net).selectExpr(*quoted(key), f"struct({change}) AS __change"), key, "full"
-    )
-    remaining = joined.where(f"__change.__kind = '{REPLACE}' OR __stored AND NOT __change.__kind <=> '{DELETE}'")
+    change = struct_of([KIND, *values, *map(flag, values)]).alias("__change")
+    stored = table.rows.withColumn("__stored", F.lit(True))
+    joined = stored.join(_beside(table, net).select(*quoted(key), change), key, "full")
+
+    kind = col("__change", KIND)
+    remaining = joined.where((kind == REPLACE) | F.col("__stored") & ~is_true(kind == DELETE))
     return table.with_rows(remaining).project(
-        {name: f"IF(__change.{modified(name)}, __change.{quote(name)}, {quote(name)})" for name in values}
+        {name: F.when(col("__change", flag(name)), col("__change", name)).otherwise(col(name)) for name in values}
     )
 
 
@@ -81,23 +94,23 @@ def upsert(table: Table, changes: DataFrame) -> Table:
 
     On a history table the primary key includes the start, so this loads versions as they are given.
     """
-    table.spec.require_key()
-    key, names = table.spec.key, table.spec.names
-    latest = _beside(table, latest_rows(changes, table.spec))
-    joined = table.rows.join(latest.selectExpr(*quoted(key), "struct(*) AS __new"), key, "full")
-    return table.with_rows(joined).project(
-        {name: f"IF(__new IS NULL, {quote(name)}, __new.{quote(name)})" for name in names if name not in key}
+    spec = table.spec
+    spec.require_key()
+    latest = _beside(table, latest_rows(changes, spec)).select(*quoted(spec.key), struct_of(spec.names).alias("__new"))
+    return table.with_rows(table.rows.join(latest, spec.key, "full")).project(
+        {name: F.nvl2("__new", col("__new", name), quote(name)) for name in spec.names if name not in spec.key}
     )
 
 
 def latest_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The last replace to arrive for each primary key, as a row of the table."""
-    return greatest_per_key(of_kind(changes, REPLACE), spec.key, ARRIVAL, spec.names)
+    replaces = of_kind(changes, REPLACE).select(FILE, SEQ, *quoted(spec.names))
+    return one_per_key(replaces, spec.key, arrival()).select(*quoted(spec.names))
 
 
 def distinct_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Every replace as a row, for a table without a key. Only redelivered copies are left out."""
-    return of_kind(changes, REPLACE).select("__file", "__seq", *quoted(spec.names)).distinct().drop("__file", "__seq")
+    return of_kind(changes, REPLACE).select(FILE, SEQ, *quoted(spec.names)).distinct().drop(FILE, SEQ)
 
 
 def delete_by_key(table: Table, changes: DataFrame) -> Table:
@@ -110,40 +123,39 @@ def delete_by_key(table: Table, changes: DataFrame) -> Table:
 def truncate_before(table: Table, synced_column: str, cutoff: datetime) -> Table:
     """Remove the rows whose time is strictly before the cutoff. Rows without a time stay."""
     synced = _time_column(table.spec, synced_column)
-    return table.where(f"{synced} IS NULL OR {synced} >= {time_literal(cutoff)}")
+    return table.where(synced.isNull() | (synced >= time_literal(cutoff)))
 
 
 def soft_truncate_before(table: Table, synced_column: str, cutoff: datetime, deleted_column: str) -> Table:
     """Flag the rows that :func:`truncate_before` would remove. Other rows keep their flag, even a null one."""
     table.spec.require_type(deleted_column, "boolean")
-    synced = _time_column(table.spec, synced_column)
-    return table.project({deleted_column: f"IF({synced} < {time_literal(cutoff)}, true, {quote(deleted_column)})"})
+    is_stale = _time_column(table.spec, synced_column) < time_literal(cutoff)
+    return table.project({deleted_column: F.when(is_stale, True).otherwise(col(deleted_column))})
 
 
 def states_by_batch(table: Table, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each key's state at the outset (``__batch`` null) and after every batch that touches it.
+    """Each key's state at the outset (``__batch`` null) and after every batch that alters it.
 
     ``__state`` is a struct of ``columns``, or null while the key is absent; ``__earlier`` is the state before.
     Changes are folded per batch first, so the window over a key holds at most one row per batch.
     """
     key = table.spec.require_key()
     spec = table.spec.with_columns(table.spec[name] for name in dict.fromkeys([*key, *columns]))
-    outset = table.rows.selectExpr(
-        *quoted(spec.names), "CAST(NULL AS int) AS __batch", f"'{REPLACE}' AS __kind", modified_flags(spec, {})
-    )
-    in_turn = f"PARTITION BY {', '.join(quoted(key))} ORDER BY __batch"
-    so_far = f"OVER ({in_turn} ROWS UNBOUNDED PRECEDING)"
-    cells = (
-        f"(last(IF({modified(name)}, struct({quote(name)} AS value), NULL), true) {so_far}).value AS {quote(name)}"
-        for name in columns
+    outset = table.project(spec=spec).rows.withColumns(
+        {BATCH: null("int"), KIND: F.lit(REPLACE)} | {flag(name): F.lit(True) for name in spec.values}
     )
-    states = outset.unionByName(net_changes(changes, spec, per=["__batch"])).selectExpr(
-        *quoted(key),
-        "__batch",
-        f"""IF(last(nullif(__kind, '{UPDATE}'), true) {so_far} = '{REPLACE}', struct({", ".join(cells)}), NULL)
-            AS __state""",
+    in_turn = Window.partitionBy(*quoted(key)).orderBy(BATCH)
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def last(name: str, among: Column) -> Column:
+        return F.last(F.when(among, struct_of([name])), ignorenulls=True).over(so_far)[name]
+
+    current = outset.unionByName(net_changes(changes, spec, per=[BATCH])).withColumns(
+        {KIND: last(KIND, F.col(KIND) != UPDATE)} | {name: last(name, col(flag(name))) for name in spec.values}
     )
-    return states.selectExpr("*", f"lag(__state) OVER ({in_turn}) AS __earlier")
+    states = current.select(*quoted(key), BATCH, F.when(F.col(KIND) == REPLACE, struct_of(columns)).alias("__state"))
+    steps = states.withColumn("__earlier", F.lag("__state").over(in_turn))
+    return steps.where(differ(F.col("__state"), F.col("__earlier")))
 
 
 def _beside(table: Table, per_key: DataFrame) -> DataFrame:
@@ -151,7 +163,7 @@ def _beside(table: Table, per_key: DataFrame) -> DataFrame:
     return per_key.repartition(table.buckets, *quoted(table.spec.key)) if table.buckets else per_key
 
 
-def _time_column(spec: TableSpec, name: str) -> str:
+def _time_column(spec: TableSpec, name: str) -> Column:
     if spec[name].type.spark != "date":
         spec.require_type(name, "timestamp_ntz")
-    return quote(name)
+    return col(name)

@@ -3,71 +3,77 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
-from instep.functions.sql import greatest_per_key, quote, struct_of, summarize
+from instep.functions.columns import col, is_true, quoted, struct_of
 from instep.functions.times import BEFORE_HISTORY, OPEN_END, time_literal
+from instep.operators.skew import one_per_key
 from instep.schema import ColumnSpec, HistoryColumns, Table, TableSpec
 
 
+def is_current(spec: TableSpec) -> Column:
+    """Whether a row exists in the source now, whichever form its table has."""
+    if spec.history:
+        return is_true(col(spec.history.active))
+    return ~_is_flagged(spec, spec.deleted) if spec.deleted else F.lit(True)
+
+
 def live_to_soft_delete(table: Table, deleted_column: str) -> Table:
     """Append the flag, false in every row."""
-    return table.project({deleted_column: "false"}, _with_flag(table.spec, deleted_column))
+    return table.project({deleted_column: F.lit(False)}, _with_flag(table.spec, deleted_column))
 
 
 def soft_delete_to_live(table: Table, deleted_column: str) -> Table:
     """Remove the flagged rows, then the flag. A null flag keeps the row."""
-    kept = table.where(f"NOT {_is_flagged(table.spec, deleted_column)}")
-    return kept.project(spec=table.spec.without(deleted_column))
+    return table.where(~_is_flagged(table.spec, deleted_column)).project(spec=table.spec.without(deleted_column))
 
 
 def live_to_history(table: Table, at: datetime | None = None, history: HistoryColumns = HistoryColumns()) -> Table:
     """Make each row its key's first version, active from ``at``: by default the time of this call."""
-    bounds = [time_literal(at or datetime.now(timezone.utc)), time_literal(OPEN_END), "true"]
-    return _begin_history(table, table.spec, history, bounds)
+    start = time_literal(at or datetime.now(UTC))
+    return _begin_history(table, table.spec, history, start, time_literal(OPEN_END), F.lit(True))
 
 
 def soft_delete_to_history(
     table: Table, deleted_column: str, synced_column: str = "synced_at", history: HistoryColumns = HistoryColumns()
 ) -> Table:
     """Make each row one version: active since the table's last sync, or, if flagged, ended before history began."""
-    flagged = _is_flagged(table.spec, deleted_column)
+    is_flagged = _is_flagged(table.spec, deleted_column)
     table.spec.require_type(synced_column, "timestamp_ntz")
-    last_sync, needed = table.rows.selectExpr(f"max({quote(synced_column)})", f"bool_or(NOT {flagged})").first()
-    if needed and last_sync is None:
+    last_sync, is_needed = table.rows.agg(F.max(col(synced_column)), F.bool_or(~is_flagged)).first()
+    if is_needed and last_sync is None:
         raise InvalidRequest(f"no row has a {synced_column!r} time for history to begin at")
-    long_ago = time_literal(BEFORE_HISTORY)
-    bounds = [
-        f"IF({flagged}, {long_ago}, {time_literal(last_sync or BEFORE_HISTORY)})",
-        f"IF({flagged}, {long_ago}, {time_literal(OPEN_END)})",
-        f"NOT {flagged}",
-    ]
-    return _begin_history(table, table.spec.without(deleted_column), history, bounds)
+
+    long_ago = F.when(is_flagged, time_literal(BEFORE_HISTORY))
+    start = long_ago.otherwise(time_literal(last_sync or BEFORE_HISTORY))
+    end = long_ago.otherwise(time_literal(OPEN_END))
+    return _begin_history(table, table.spec.without(deleted_column), history, start, end, ~is_flagged)
 
 
 def history_to_soft_delete(table: Table, deleted_column: str) -> Table:
     """Keep each key's latest version, flagged unless it is active."""
     history = table.spec.require_history()
     spec = _with_flag(table.spec.without(*history.names), deleted_column)
-    return _latest_versions(table).project({deleted_column: f"{quote(history.active)} IS NOT TRUE"}, spec)
+    return _latest_versions(table).project({deleted_column: ~is_true(col(history.active))}, spec)
 
 
 def history_to_live(table: Table, keep_deleted_rows: bool = False) -> Table:
     """Keep each key's latest active version or, with ``keep_deleted_rows``, its latest version of any kind."""
     history = table.spec.require_history()
-    eligible = table if keep_deleted_rows else table.where(quote(history.active))
+    eligible = table if keep_deleted_rows else table.where(col(history.active))
     return _latest_versions(eligible).project(spec=table.spec.without(*history.names))
 
 
 def keys_with_several_active(table: Table) -> DataFrame:
     """The keys for which :func:`history_to_live` has to choose, with their number of ``active_versions``."""
-    active = table.rows.where(quote(table.spec.require_history().active))
-    keys = active.selectExpr(f"{struct_of(table.spec.require_key())} AS key")
-    return summarize(keys, ["key"], "count(*) AS active_versions").where("active_versions > 1")
+    key, active = table.spec.require_key(), col(table.spec.require_history().active)
+    counts = table.rows.where(active).groupBy(*quoted(key)).agg(F.count("*").alias("__count"))
+    return counts.where("__count > 1").select(struct_of(key).alias("key"), F.col("__count").alias("active_versions"))
 
 
 def _latest_versions(table: Table) -> Table:
@@ -75,20 +81,23 @@ def _latest_versions(table: Table) -> Table:
     spec = table.spec
     if not spec.business_key:
         return table
-    return Table(greatest_per_key(table.rows, spec.business_key, quote(spec.history.start), spec.names), spec)
+    return Table(one_per_key(table.rows, spec.business_key, col(spec.history.start)), spec)
 
 
-def _begin_history(table: Table, kept: TableSpec, history: HistoryColumns, bounds: list[str]) -> Table:
+def _begin_history(
+    table: Table, kept: TableSpec, history: HistoryColumns, start: Column, end: Column, active: Column
+) -> Table:
     if table.spec.history:
         raise InvalidRequest("the table already keeps history")
     spec = TableSpec(kept.columns + history.columns, history=history)
-    return Table(table.project(dict(zip(history.names, bounds)), spec).rows, spec)
+    versions = table.project({history.start: start, history.end: end, history.active: active}, spec)
+    return Table(versions.rows, spec)
 
 
 def _with_flag(spec: TableSpec, deleted_column: str) -> TableSpec:
     return replace(spec.plus(ColumnSpec(deleted_column, ColumnType("BOOLEAN"))), deleted=deleted_column)
 
 
-def _is_flagged(spec: TableSpec, deleted_column: str) -> str:
+def _is_flagged(spec: TableSpec, deleted_column: str) -> Column:
     spec.require_type(deleted_column, "boolean")
-    return f"({quote(deleted_column)} IS TRUE)"
+    return is_true(col(deleted_column))

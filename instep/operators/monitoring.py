@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
 
-from instep.changes import ENVELOPE, REPLACE, UPDATE, of_kind
-from instep.functions.sql import quote, summarize
-from instep.functions.times import micros_between
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from instep.changes import BATCH, ENVELOPE, FILE, KIND, REPLACE, SEQ, UPDATE, of_kind
+from instep.functions.columns import col
+from instep.functions.times import micros_between, start_of_hour
+
+QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # Quantiles are off by at most 1/_QUANTILE_ACCURACY in rank. Distinct counts have a standard error of 0.8%.
 _QUANTILE_ACCURACY = 2000
@@ -14,57 +19,53 @@ _SKETCH_BITS = 14
 
 
 def lag_quantiles(changes: DataFrame, changed_column: str, synced_column: str) -> DataFrame:
-    """Per batch, the microseconds from the source's change to the load: count, p50, p95, p99 and maximum."""
-    lags = (
-        of_kind(changes, REPLACE, UPDATE)
-        .selectExpr("__batch AS batch_no", "__file", "__seq", f"{quote(synced_column)} - {quote(changed_column)} AS lag")
-        .where("lag IS NOT NULL")
-        .distinct()
-        .selectExpr("batch_no", f"{micros_between('INTERVAL 0 SECOND', 'lag')} AS lag")
+    """Per batch, the microseconds from the source's change to the load: count, :data:`QUANTILES` and maximum."""
+    lag = micros_between(col(changed_column), col(synced_column)).alias("lag")
+    lags = of_kind(changes, REPLACE, UPDATE).select(BATCH, FILE, SEQ, lag).dropna(subset="lag").distinct()
+    per_batch = lags.groupBy(F.col(BATCH).alias("batch_no")).agg(
+        F.count("*").alias("lag_rows"),
+        F.percentile_approx("lag", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+        F.max("lag").alias("max_lag"),
     )
-    return summarize(
-        lags,
-        ["batch_no"],
-        "count(*) AS lag_rows",
-        f"percentile_approx(lag, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS at",
-        "max(lag) AS max_lag",
-    ).selectExpr("batch_no", "lag_rows", "at[0] AS p50", "at[1] AS p95", "at[2] AS p99", "max_lag")
+    quantiles = (F.col("quantiles")[position].alias(name) for position, name in enumerate(QUANTILES))
+    return per_batch.select("batch_no", "lag_rows", *quantiles, "max_lag")
 
 
 def hourly_volume(changes: DataFrame, changed_column: str, synced_column: str) -> DataFrame:
     """Replaces and updates per hour of source time, and how many of them took over an hour to load."""
-    changed, synced = quote(changed_column), quote(synced_column)
-    timed = of_kind(changes, REPLACE, UPDATE).where(f"{changed} IS NOT NULL")
-    once = timed.selectExpr(
-        *ENVELOPE,
-        f"CAST(CAST({changed} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({changed})) AS hour_start",
-        f"{synced} > {changed} + INTERVAL 1 HOUR AS late",
-    ).distinct()
-    counts = summarize(once, ["hour_start", "__kind"], "count(*) AS changes", "count_if(late) AS late_changes")
-    return counts.withColumnRenamed("__kind", "kind")
+    changed = col(changed_column)
+    is_late = col(synced_column) > changed + F.expr("INTERVAL 1 HOUR")
+    timed = of_kind(changes, REPLACE, UPDATE).where(changed.isNotNull())
+    once = timed.select(*ENVELOPE, start_of_hour(changed).alias("hour_start"), is_late.alias("late")).distinct()
+    return once.groupBy("hour_start", F.col(KIND).alias("kind")).agg(
+        F.count("*").alias("changes"), F.count_if("late").alias("late_changes")
+    )
 
 
 def estimate_changed_keys(feed: DataFrame, batch_column: str, key_column: str) -> DataFrame:
     """Per batch: its rows, and estimates of the keys that it touches alone and with all earlier batches.
 
-    Each batch is reduced to a sketch of fixed size, so the keys are never shuffled.
+    Each batch is reduced to a sketch of fixed size, so keys are never shuffled and the window sees one row per batch.
     """
-    sketches = summarize(
-        feed, [batch_column], "count(*) AS delivered_rows", f"hll_sketch_agg({quote(key_column)}, {_SKETCH_BITS}) AS keys"
+    batch = col(batch_column)
+    sketches = feed.groupBy(batch).agg(
+        F.count("*").alias("delivered_rows"), F.hll_sketch_agg(col(key_column), _SKETCH_BITS).alias("keys")
     )
-    return sketches.selectExpr(
-        quote(batch_column),
+    so_far = F.hll_union_agg("keys").over(Window.orderBy(batch))
+    return sketches.select(
+        batch,
         "delivered_rows",
-        "hll_sketch_estimate(keys) AS batch_keys",
-        f"hll_sketch_estimate(hll_union_agg(keys) OVER (ORDER BY {quote(batch_column)})) AS keys_so_far",
+        F.hll_sketch_estimate("keys").alias("batch_keys"),
+        F.hll_sketch_estimate(so_far).alias("keys_so_far"),
     )
 
 
-def hot_keys(feed: DataFrame, key_column: str, share: float) -> DataFrame:
+def hot_keys(feed: DataFrame, key_column: str, share: Decimal) -> DataFrame:
     """The keys that hold at least ``share`` of the rows with a key: ``key_id``, its ``key_rows``, and ``feed_rows``."""
-    keys = feed.selectExpr(f"{quote(key_column)} AS key_id").where("key_id IS NOT NULL")
+    keys = feed.select(col(key_column).alias("key_id")).dropna()
     return (
-        summarize(keys, ["key_id"], "count(*) AS key_rows")
-        .withColumn("feed_rows", keys.selectExpr("count(*)").scalar())
-        .where(f"key_rows >= {share} * feed_rows")
+        keys.groupBy("key_id")
+        .agg(F.count("*").alias("key_rows"))
+        .withColumn("feed_rows", keys.agg(F.count("*")).scalar())
+        .where(F.col("key_rows") >= F.col("feed_rows") * share)
     )

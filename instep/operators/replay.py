@@ -1,66 +1,61 @@
-"""Apply whole batches to a history table, many batches per pass over it.
+"""Apply whole batches to a history table.
 
-A batch has four *steps*:
+A batch has four steps:
 
 1. ``earliest_start`` removes the key's versions from that time on and closes its remaining active ones.
-2. ``update``, by start, then arrival, adds a version that inherits unmodified cells from the active version,
-   and closes that one. It is skipped unless the key has exactly one active version and all its versions start
-   earlier. An update that clears the flag leaves nothing active, so it *stops* the step.
+2. ``update``, by start, then arrival, adds a version that inherits unmodified cells from the active version, and
+   closes that one. It is skipped unless the key has exactly one active version and all its versions start earlier.
 3. ``replace`` inserts or overwrites the version with that start.
 4. ``delete`` ends the key's active versions.
 
-Only updates depend on what came before them, and each update step applies one range of starts or nothing. So
-instead of rewriting the table for every step, a pass does this:
+Whether an update applies depends on every step before it, so a backlog cannot be folded by an aggregate, and
+taking it step by step would rewrite the table once per batch. Keys are therefore counted and sent two ways:
 
-* The rewinds and deletes of a key become a short list of *marks*.
-* Stored versions, replaces and updates all become *candidates*. The marks tell at which step a candidate is
-  removed, and the replaces with its start tell at which step it is overwritten.
-* Candidates with the same birth and fate are counted into *cohorts*. A key has a bounded number of cohorts,
-  however many rows it has, and folding over them gives a *verdict* on each update step.
-* The verdicts join back to the candidates, and one window along each chain of updates fills in inherited
-  cells and closes predecessors.
+* *Ordinary* keys are shuffled once, into small groups, where :mod:`instep.operators.replay_task` runs all batches.
+* *Heavy* keys, too large for one task, go batch by batch through the joins of :mod:`instep.operators.history`.
 
-The table is shuffled once per pass, in slices of its keys, and nothing gathers all rows of one key.
+If only a few keys change, the rest of the table takes neither way and is not shuffled at all.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from instep.changes import (
-    ARRIVAL,
+    BATCH,
     DELETE,
+    FILE,
     HISTORY_KINDS,
+    KIND,
     REPLACE,
     REWIND,
+    SEQ,
     UPDATE,
     as_one_batch,
-    modified,
-    modified_flags,
+    flag,
     of_kind,
     step_of,
 )
-from instep.functions.sql import let, one_of, quote, quoted, struct_of, summarize
-from instep.functions.times import OPEN_END, just_before, time_literal
-from instep.operators.skew import KeySlices, last_before, next_after
-from instep.schema import Table, TableSpec
-from instep.session import checkpoint, run_together, write_scratch
-
-# These two bound the marks and cohorts of one key. Beyond them the work is split into more passes.
-BATCHES_PER_PASS = 32
-STOPS_PER_STEP = 10_000
-
-# Steps before and after those of any batch.
-_STORED = f"{-(2**40)}L"
-_NEVER = f"{2**40}L"
-
-_VERDICT_TYPE = (
-    "struct<step: bigint, refusal: string, above: timestamp_ntz, stop: timestamp_ntz,"
-    " chain: struct<step: bigint, start: timestamp_ntz>>"
-)
+from instep.functions.columns import col, quoted
+from instep.functions.times import OPEN_END, time_literal
+from instep.operators import history, live, replay_task
+from instep.operators.skew import Lookup, broadcast_rows
+from instep.schema import Table
+from instep.session import checkpoint, loop_storage, run_together
+
+cloudpickle.register_pickle_by_value(replay_task)
+
+# A key with more versions and changes than this is heavy. A task holds all rows of an ordinary key in memory.
+HEAVY_KEY_ROWS_SETTING, DEFAULT_HEAVY_KEY_ROWS = "spark.instep.heavyKeyRows", 500_000
+
+_ROWS_PER_GROUP = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,27 +69,48 @@ class Replayed:
     table: Table
     skipped: DataFrame
 
+    def plus(self, other: Replayed) -> Replayed:
+        versions = self.table.rows.unionByName(other.table.rows)
+        return Replayed(self.table.with_rows(versions), self.skipped.unionByName(other.skipped))
+
 
 def apply_batches(table: Table, changes: DataFrame, keep_rewound_updates: bool = False) -> Replayed:
-    """Apply numbered batches in ascending order.
+    """Apply numbered batches in ascending order. The changes are read several times, so store them first.
 
     A rewind leaves no active version, so a key loses the updates of the batch that rewinds it. With
     ``keep_rewound_updates`` they instead carry on from the key's latest surviving version, with an open end.
     """
-    key, start = table.spec.require_key(), quote(table.spec.require_history().start)
-    events = checkpoint(_effective_events(changes, table.spec))
-    starts = table.rows.select(*quoted(key), start).union(events.select(*quoted(key), start))
-    slices, passes = run_together(
-        events.sparkSession, lambda: KeySlices.measure(starts, key, start), lambda: _plan_passes(events, key)
+    spark, key, start = changes.sparkSession, table.spec.require_key(), col(table.spec.require_history().start)
+    sizes, size, is_changed = _key_sizes(table, changes), F.col("__rows"), F.col("__changed")
+    is_heavy = size > int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    rows, changed_rows, changed_keys, heavy_keys = (
+        sizes.agg(F.sum(size), F.sum(F.when(is_changed, size)), F.count_if(is_changed), F.count_if(is_heavy))
+        .fillna(0)
+        .first()
     )
-    skipped = []
-    for span, crowded in passes:
-        if skipped:
-            table = table.with_rows(write_scratch(table.rows))
-        replay = _Pass(table, events.where(span), slices, keep_rewound_updates, crowded)
-        table = replay.versions()
-        skipped.append(replay.skipped(changes.where(span)))
-    return Replayed(table, reduce(DataFrame.unionByName, skipped))
+
+    untouched = None
+    if changed_keys <= broadcast_rows(spark) and changed_rows < rows / 2:
+        changed = Lookup(key, changes.select(*quoted(key)).distinct(), is_small=True)
+        untouched = changed.join_to(table.rows, start, "left_anti")
+        table, rows = table.with_rows(changed.join_to(table.rows, start, "left_semi")), changed_rows
+
+    in_groups = partial(_in_groups, rows=rows, keep_rewound_updates=keep_rewound_updates)
+    if heavy_keys:
+        heavy = Lookup.of(sizes.where(is_heavy).select(*quoted(key)), key)
+
+        def share(how: str) -> tuple[Table, DataFrame]:
+            return table.with_rows(heavy.join_to(table.rows, start, how)), heavy.join_to(changes, F.col(SEQ), how)
+
+        replayed, rest = run_together(
+            spark,
+            partial(in_groups, *share("left_anti")),
+            partial(_batch_by_batch, *share("left_semi"), keep_rewound_updates),
+        )
+        replayed = replayed.plus(rest)
+    else:
+        replayed = in_groups(table, changes)
+    return replayed if untouched is None else replayed.plus(Replayed(table.with_rows(untouched), replayed.skipped.limit(0)))
 
 
 def apply_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool = False) -> Replayed:
@@ -107,231 +123,56 @@ def update(table: Table, changes: DataFrame) -> Replayed:
     return apply_batch(table, of_kind(changes, UPDATE))
 
 
-def _effective_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key and step: the first rewind or delete, and for each start the first update or the last replace."""
-    history = spec.require_history()
-    start = quote(history.start)
-    placed = changes.selectExpr(
-        *quoted(spec.business_key),
-        "__batch",
-        "__kind",
-        start,
-        f"IF({one_of('__kind', [UPDATE, REPLACE])}, {start}, NULL) AS __place",
-        f"IF(__kind = '{REPLACE}', struct(~__file AS __file, ~__seq AS __seq), {ARRIVAL}) AS __precedence",
-        f"{struct_of([*spec.values, '__modified', '__file', '__seq'])} AS __change",
-    )
-    winners = summarize(
-        placed,
-        [*spec.business_key, "__batch", "__kind", "__place"],
-        "min_by(__change, __precedence) AS __change",
-        f"min({start}) AS __cut",
-    )
-    return winners.selectExpr(
-        *quoted(spec.business_key),
-        "__batch",
-        "__kind",
-        "__cut",
-        "__change.*",
-        f"{step_of(HISTORY_KINDS)} AS __step",
-        f"NOT __change.{modified(history.active)} OR __change.{quote(history.active)} IS TRUE AS __born_active",
-    )
-
-
-def _plan_passes(events: DataFrame, key: list[str]) -> list[tuple[str, int | None]]:
-    """Split the batches into passes: a filter for each, and its first batch if that one is *crowded*.
-
-    In a crowded batch some key has too many stops to list. It opens a new pass, where the stored table alone
-    tells which of them counts.
-    """
-    per_key = summarize(events, [*key, "__batch"], f"count_if(__kind = '{UPDATE}' AND NOT __born_active) AS __stops")
-    crowded = dict(summarize(per_key, ["__batch"], f"max(__stops) > {STOPS_PER_STEP}").collect())
-    passes: list[list[int]] = []
-    for batch in sorted(crowded):
-        if not passes or crowded[batch] or len(passes[-1]) == BATCHES_PER_PASS:
-            passes.append([])
-        passes[-1].append(batch)
-    planned = [(f"__batch BETWEEN {run[0]} AND {run[-1]}", run[0] if crowded[run[0]] else None) for run in passes]
-    return planned or [("true", None)]
-
-
-class _Pass:
-    """One pass over the table. Building it settles the marks and verdicts; the rows follow lazily."""
-
-    def __init__(
-        self, table: Table, events: DataFrame, slices: KeySlices, keep_rewound_updates: bool, crowded_batch: int | None
-    ) -> None:
-        self.table, self.events, self.slices, self.key = table, events, slices, slices.key
-        self.start, self.end, self.active = quoted(table.spec.history.names)
-        by_slice = slices.label(self._candidates(), self.start).repartition(*quoted(slices.columns))
-        self.candidates = self._with_overwrites(by_slice)
-        self.rulings = checkpoint(
-            self._cohorts(crowded_batch).selectExpr(
-                *quoted(self.key), "__marks", f"{_verdicts(keep_rewound_updates)} AS __verdicts"
-            )
-        )
-
-    def _candidates(self) -> DataFrame:
-        stored = self.table.rows.selectExpr(
-            *quoted(self.table.spec.names),
-            modified_flags(self.table.spec, {}),
-            "CAST(NULL AS int) AS __batch",
-            f"'{REPLACE}' AS __kind",
-            f"{_STORED} AS __step",
-            f"{self.active} IS TRUE AS __born_active",
-        )
-        return stored.unionByName(of_kind(self.events, UPDATE, REPLACE).select(*quoted(stored.columns)))
-
-    def _with_overwrites(self, candidates: DataFrame) -> DataFrame:
-        """Add the step that overwrites each candidate. A start has at most two candidates per batch."""
-        same_start = ", ".join([*quoted(self.slices.columns), self.start])
-        return candidates.selectExpr(
-            "*",
-            f"""coalesce(min(IF(__kind = '{REPLACE}', __step, NULL)) OVER (
-                    PARTITION BY {same_start} ORDER BY __step DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-                ), {_NEVER}) AS __overwritten""",
-        )
-
-    def _with_removals(self, per_key: DataFrame, how: str) -> DataFrame:
-        """Join the candidates to their key's marks, and add the step that removes each."""
-        return self.slices.join(self.candidates, per_key, how).selectExpr(
-            "*",
-            f"""coalesce(get(filter(__marks, m -> m.step > __step AND m.cut <= {self.start}), 0).step, {_NEVER})
-                AS __removed""",
-        )
-
-    def _marks(self) -> DataFrame:
-        """For every changed key, its rewinds and deletes in order: where each cuts, and where it ends versions."""
-        mark = f"""CASE __kind
-            WHEN '{REWIND}' THEN struct(__step AS step, __cut AS cut, {just_before(self.start)} AS ends)
-            WHEN '{DELETE}' THEN struct(__step AS step, NULL AS cut, {self.end} AS ends) END"""
-        return summarize(self.events, self.key, f"sort_array(collect_list({mark})) AS __marks")
-
-    def _cohorts(self, crowded_batch: int | None) -> DataFrame:
-        """Each changed key with its marks, its cohorts of ``__given`` versions, and those ``__proposed`` by updates."""
-        candidates = self._with_removals(self._marks(), "inner")
-        stop = f"IF(__kind = '{UPDATE}' AND NOT __born_active, {self.start}, NULL)"
-        stops = f"collect_list({stop})"
-        if crowded_batch is not None:
-            standing = candidates.where(f"__step = {_STORED} AND __removed > {crowded_batch * len(HISTORY_KINDS)}")
-            candidates = self.slices.join(candidates, summarize(standing, self.key, f"max({self.start}) AS __newest"))
-            stops = f"""array_compact(array_append(
-                collect_list(IF(__batch = {crowded_batch}, NULL, {stop})),
-                min(IF(__batch != {crowded_batch} OR {self.start} <= __newest, NULL, {stop}))))"""
-        cohorts = summarize(
-            candidates,
-            [*self.key, "__step", "__kind", "__born_active", "__removed", "__overwritten"],
-            "first(__marks) AS __marks",
-            "count(*) AS __size",
-            f"max({self.start}) AS __newest",
-            f"{stops} AS __stops",
-        )
-        fate = "__newest AS newest, __step AS step, __removed AS removed, __overwritten AS overwritten"
-        given = f"""struct({fate}, IF(__born_active, __size, 0) AS actives,
-                           struct(__step AS step, __newest AS start) AS chain)"""
-        return summarize(
-            cohorts,
-            self.key,
-            "first(__marks) AS __marks",
-            f"collect_list(IF(__kind = '{UPDATE}', NULL, {given})) AS __given",
-            f"collect_list(IF(__kind = '{UPDATE}', struct({fate}, __stops AS stops), NULL)) AS __proposed",
-        )
-
-    def versions(self) -> Table:
-        spec, history = self.table.spec, self.table.spec.history
-        born = (
-            self._with_removals(self.rulings, "left")
-            .selectExpr("*", f"{_OWN_VERDICT} AS __verdict")
-            .where(f"__kind != '{UPDATE}' OR {self._refusal('true')} IS NULL")
-            .selectExpr(
-                "*",
-                f"coalesce(__verdict.chain, struct(__step AS step, {self.start} AS start)) AS __chain",
-                "array_max(filter(__marks.step, step -> step < __step)) AS __last_mark",
-                "get(filter(__marks, m -> m.step > __step), 0) AS __next_mark",
-            )
-        )
-        heritable = [name for name in spec.values if name not in (history.start, history.active)]
-        inherited = {name: f"__inherited{slot}" for slot, name in enumerate(heritable)}
-        neighbours = {
-            slot: last_before(
-                f"IF({modified(name)} AND __removed = {_NEVER}, struct({quote(name)} AS value, __step AS step), NULL)"
-            )
-            for name, slot in inherited.items()
-        }
-        neighbours["__heir"] = next_after(f"struct(__step AS step, {just_before(self.start)} AS ends)")
-        chained = self.slices.scan(born, neighbours, order=[self.start], major=["__step"], within=["__chain"])
-
-        cells = {name: f"IF({modified(name)}, {quote(name)}, {slot}.value)" for name, slot in inherited.items()}
-        closed = "__born_active AND (__heir IS NOT NULL OR __next_mark IS NOT NULL)"
-        cells[history.active] = f"IF(__born_active, NOT ({closed}), {self.active})"
-        # A chain only reaches across a mark when it carries on after a rewind, and its end is then open again.
-        cells[history.end] = f"""CASE
-            WHEN {closed} THEN IF(__heir.step < coalesce(__next_mark.step, {_NEVER}), __heir.ends, __next_mark.ends)
-            WHEN NOT {modified(history.end)} AND {inherited[history.end]}.step < __last_mark
-            THEN {time_literal(OPEN_END)}
-            ELSE {cells[history.end]} END"""
-        return self.table.with_rows(chained).where(f"least(__removed, __overwritten) = {_NEVER}").project(cells)
-
-    def skipped(self, changes: DataFrame) -> DataFrame:
-        identity = [*self.key, self.table.spec.history.start, "__batch", "__kind", "__file", "__seq"]
-        sent = of_kind(changes, UPDATE).selectExpr(*quoted(identity), "false AS __first")
-        effective = of_kind(self.events, UPDATE).selectExpr(*quoted(identity), "true AS __first")
-        updates = summarize(sent.unionByName(effective), identity, "bool_or(__first) AS __first")
-        labelled = self.slices.label(updates.selectExpr("*", f"{step_of(HISTORY_KINDS)} AS __step"), self.start)
-        judged = self.slices.join(labelled, self.rulings).selectExpr("*", f"{_OWN_VERDICT} AS __verdict")
-        return judged.selectExpr(
-            "__batch AS batch_no",
-            "__file AS file_id",
-            "__seq AS seq",
-            f"{struct_of(self.key)} AS key",
-            f"{self._refusal('__first')} AS reason",
-        ).where("reason IS NOT NULL")
-
-    def _refusal(self, first_at_its_start: str) -> str:
-        """Why an update with a ``__verdict`` is skipped, or null if it applies."""
-        return f"""CASE
-            WHEN {self.start} <= __verdict.above OR __verdict.chain IS NULL THEN coalesce(__verdict.refusal, 'not_later')
-            WHEN {self.start} > __verdict.stop THEN 'no_active'
-            WHEN NOT {first_at_its_start} THEN IF({self.start} = __verdict.stop, 'no_active', 'not_later') END"""
-
-
-_OWN_VERDICT = "get(filter(__verdicts, v -> v.step = __step), 0)"
-
-
-def _verdicts(keep_rewound_updates: bool) -> str:
-    """Fold one key's cohorts into a verdict for each of its update steps.
-
-    A step applies its updates that start after ``above`` and up to ``stop``, adding them to ``chain``: the
-    line of versions that descend from one stored or replaced version. Without a chain it applies none.
-    The state is the cohorts that have come into being, and the last step that added versions.
-    """
-    resumed = "array_max(present).chain" if keep_rewound_updates else "NULL"
-    judge_step = let(
-        {
-            "present": "filter(state.cohorts, c -> c.step < turn AND c.removed > turn)",
-            "last_closing": "greatest(state.last_added, array_max(filter(__marks.step, step -> step < turn)))",
-            "still_active": "filter(present, c -> c.actives > 0 AND c.step >= last_closing AND c.overwritten > turn)",
-            "refusal": """CASE WHEN last_closing = turn - 1 THEN 'rewound'
-                               WHEN size(still_active) = 0 THEN 'no_active'
-                               WHEN still_active.actives != array(1L) THEN 'many_active' END""",
-            "chain": f"CASE WHEN refusal IS NULL THEN still_active[0].chain WHEN refusal = 'rewound' THEN {resumed} END",
-            "above": "array_max(present.newest)",
-            "later": "filter(__proposed, c -> c.step = turn AND c.newest > above AND chain IS NOT NULL)",
-            "stop": "array_min(filter(flatten(later.stops), start -> start > above))",
-        },
-        """struct(
-            concat(state.cohorts, transform(later, c -> struct(
-                least(c.newest, stop) AS newest, c.step AS step, c.removed AS removed, c.overwritten AS overwritten,
-                IF(stop IS NULL AND c.newest = array_max(later.newest), 1L, 0L) AS actives, chain AS chain
-            ))) AS cohorts,
-            IF(size(later) > 0, turn, state.last_added) AS last_added,
-            array_append(
-                state.verdicts, struct(turn AS step, refusal AS refusal, above AS above, stop AS stop, chain AS chain)
-            ) AS verdicts
-        )""",
-    )
-    return f"""aggregate(
-        sort_array(array_distinct(__proposed.step)),
-        struct(__given AS cohorts, {_STORED} AS last_added, CAST(array() AS array<{_VERDICT_TYPE}>) AS verdicts),
-        (state, turn) -> {judge_step},
-        state -> state.verdicts
-    )"""
+def _key_sizes(table: Table, changes: DataFrame) -> DataFrame:
+    key = quoted(table.spec.business_key)
+    both = table.rows.select(*key, F.lit(False).alias("__changed")).union(changes.select(*key, F.lit(True)))
+    return both.groupBy(*key).agg(F.count("*").alias("__rows"), F.bool_or("__changed").alias("__changed"))
+
+
+def _in_groups(table: Table, changes: DataFrame, rows: int, keep_rewound_updates: bool) -> Replayed:
+    """Hash about ``rows`` versions and changes into groups of whole keys, and replay each group in a task."""
+    spec, (start, end, active) = table.spec, table.spec.history.names
+    key = {name: f"key{number}" for number, name in enumerate(spec.business_key)}
+    cells = {name: f"cell{number}" for number, name in enumerate(spec.values) if name not in (start, active)}
+    cells[end] = "end"
+    roles = key | cells | {start: "start", active: "active", BATCH: "batch", "__step": "step", FILE: "file", SEQ: "seq"}
+    flags = {flag(name): f"sets_{role}" for name, role in cells.items()}
+
+    stored = table.rows.withColumns({"__step": F.lit(replay_task.STORED_STEP)} | dict.fromkeys(flags, F.lit(True)))
+    # An unmodified end is inherited. Its own value only counts in an update that carries on after a rewind.
+    own_end = F.when(col(flag(end)), col(end)).otherwise(time_literal(OPEN_END))
+    sent = changes.withColumns({"__step": step_of(HISTORY_KINDS), active: history.born_active(spec), end: own_end})
+    events = stored.unionByName(sent, allowMissingColumns=True).select(*quoted(roles | flags)).toDF(*(roles | flags).values())
+
+    def replay_group(group: pa.Table) -> pa.Table:
+        return replay_task.replay(group.drop_columns("group"), list(key.values()), keep_rewound_updates)
+
+    schema = events.select(*roles.values()).schema.toNullable().add("reason", "string")
+    groups = events.withColumn("group", F.pmod(F.xxhash64(*key.values()), math.ceil((rows + 1) / _ROWS_PER_GROUP)))
+    outcome = checkpoint(groups.groupBy("group").applyInArrow(replay_group, schema)).toDF(*roles, "__reason")
+    reason = F.col("__reason")
+    versions = table.with_rows(outcome.where(reason.isNull())).project()
+    return Replayed(versions, history.skip_report(outcome.where(reason.isNotNull()), spec, reason))
+
+
+def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool) -> Replayed:
+    changes, verdicts = checkpoint(changes), []
+    batches = sorted(changes.groupBy(BATCH).agg(F.collect_set(KIND)).collect())
+    with loop_storage(changes.sparkSession) as store:
+        for position, (number, kinds) in enumerate(batches):
+            batch = changes.where(F.col(BATCH) == number)
+            if position:
+                table = table.with_rows(store(table.rows))
+            if REWIND in kinds:
+                table = history.rewind(table, batch)
+            if UPDATE in kinds:
+                table, judged = history.update(table, batch, keep_rewound_updates)
+                verdicts.append(judged)
+            if REPLACE in kinds:
+                table = live.upsert(table, batch)
+            if DELETE in kinds:
+                table = history.delete(table, batch)
+        table = table.with_rows(checkpoint(table.rows))
+    if not verdicts:
+        return Replayed(table, history.skip_report(changes.limit(0), table.spec, F.lit("")))
+    return Replayed(table, history.skipped_updates(changes, reduce(DataFrame.unionByName, verdicts), table.spec))

@@ -1,0 +1,160 @@
+"""Replay batches on one group of whole keys, inside a Spark task.
+
+Each step of each batch is a few array operations over all keys of the group at once. They only move row numbers
+about; cells are gathered once, at the end. This module is sent to the workers by value, so it must not import
+the rest of the package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A change's step is its batch number times four, plus its turn. Stored versions come before every batch.
+REWIND, UPDATE, REPLACE, DELETE = TURNS = range(4)
+STORED_STEP = -(2**40) * len(TURNS) + REPLACE
+
+_REASONS = pa.array([None, "rewound", "no_active", "many_active", "not_later"])
+_APPLIED, _REWOUND, _NO_ACTIVE, _MANY_ACTIVE, _NOT_LATER = range(len(_REASONS))
+
+_NO_ROW = -1
+_EARLIEST, _LATEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+
+
+def replay(rows: pa.Table, key: Sequence[str], keep_rewound_updates: bool) -> pa.Table:
+    """The versions that remain, with a null ``reason``, and the updates that were skipped, with theirs.
+
+    ``rows`` holds stored versions and changes: the ``key``, ``step``, ``file``, ``seq``, ``start``, ``end``,
+    ``active`` and any further cells. Updates inherit the cells whose flag ``sets_<cell>`` is false.
+    """
+    rows = rows.take(np.unique(_ranks(rows, ["step", "file", "seq", *key, "start"]), return_index=True)[1])
+    keys = _Timelines(rows, key)
+    steps, firsts = np.unique(rows["step"].to_numpy(), return_index=True)
+    for step, changes in zip(steps, np.split(np.arange(len(rows)), firsts[1:]), strict=True):
+        turn = step % len(TURNS)
+        if turn == REWIND:
+            keys.rewind(changes, step)
+        elif turn == UPDATE:
+            keys.update(changes, step, keep_rewound_updates)
+        elif turn == REPLACE:
+            keys.replace(changes)
+        else:
+            keys.close_active(changes)
+    return _gather(rows, keys)
+
+
+class _Timelines:
+    """The state of every row, as arrays. Rows are in the order in which they apply, and steps get their numbers."""
+
+    def __init__(self, rows: pa.Table, key: Sequence[str]) -> None:
+        count = len(rows)
+        self.key = _ranks(rows, key)
+        self.place = _ranks(rows, [*key, "start"])
+        self.start = rows["start"].cast(pa.int64()).fill_null(0).to_numpy()
+        self.active = rows["active"].fill_null(False).to_numpy().copy()
+        self.present = np.zeros(count, bool)
+        self.closed_by = np.full(count, _NO_ROW)
+        self.parent = np.arange(count)
+        self.reopens = np.zeros(count, bool)
+        self.reason = np.full(count, _APPLIED)
+        self.rewound_at = np.full(self.key.max() + 1, _EARLIEST)
+
+    def rewind(self, changes: np.ndarray, step: int) -> None:
+        cut = self._per_key(np.minimum, changes, self.start[changes], _LATEST)
+        self.present &= self.start < cut[self.key]
+        self.close_active(changes)
+        self.rewound_at[self.key[changes]] = step
+
+    def replace(self, changes: np.ndarray) -> None:
+        last = np.full(self.place.max() + 1, _NO_ROW)
+        np.maximum.at(last, self.place[changes], changes)
+        self.present &= last[self.place] == _NO_ROW
+        self.present[last[last != _NO_ROW]] = True
+
+    def close_active(self, changes: np.ndarray) -> None:
+        """The first of a key's changes closes its active versions."""
+        closer = self._per_key(np.minimum, changes, changes, _LATEST)[self.key]
+        closing = np.flatnonzero(self.present & self.active & (closer != _LATEST))
+        self._close(closing, closer[closing])
+
+    def update(self, changes: np.ndarray, step: int, keep_rewound_updates: bool) -> None:
+        changes = changes[np.argsort(self.place[changes], kind="stable")]
+        key, start = self.key[changes], self.start[changes]
+        versions = np.flatnonzero(self.present)
+        newest = self._per_key(np.maximum, versions, self.start[versions], _EARLIEST)
+        actives = self._per_key(np.add, versions[self.active[versions]], 1, 0)
+        rewound = self.rewound_at == step - 1
+
+        owner = self.key[versions]
+        resumed = keep_rewound_updates & rewound[owner] & (self.start[versions] == newest[owner])
+        bases = versions[self.active[versions] & (actives[owner] == 1) | resumed]
+        base = self._per_key(np.maximum, bases, bases, _NO_ROW)
+
+        follows_base = (base[key] != _NO_ROW) & (start > newest[key])
+        chained = follows_base & _starts_run(self.place[changes])
+        stops = changes[chained & ~self.active[changes]]
+        stop = self._per_key(np.minimum, stops, self.start[stops], _LATEST)[key]
+        applied = chained & (start <= stop)
+        self.reason[changes] = np.select(
+            [applied, start >= stop, follows_base, rewound[key], actives[key] == 0, actives[key] > 1],
+            [_APPLIED, _NO_ACTIVE, _NOT_LATER, _REWOUND, _NO_ACTIVE, _MANY_ACTIVE],
+            _NOT_LATER,
+        )
+        self._add_chains(changes[applied], base)
+
+    def _add_chains(self, added: np.ndarray, base: np.ndarray) -> None:
+        """Each added version inherits from the one before it, and closes that one if it is active."""
+        parents = np.where(_starts_run(self.key[added]), base[self.key[added]], np.roll(added, 1))
+        closing = self.active[parents]
+        self.present[added], self.parent[added], self.reopens[added] = True, parents, ~closing
+        self._close(parents[closing], added[closing])
+
+    def _close(self, versions: np.ndarray, changes: np.ndarray) -> None:
+        self.active[versions], self.closed_by[versions] = False, changes
+
+    def _per_key(self, reduction: np.ufunc, rows: np.ndarray, values: np.ndarray | int, empty: int) -> np.ndarray:
+        reduced = np.full(len(self.rewound_at), empty)
+        reduction.at(reduced, self.key[rows], values)
+        return reduced
+
+
+def _gather(rows: pa.Table, keys: _Timelines) -> pa.Table:
+    kept = np.flatnonzero(keys.present | (keys.reason != _APPLIED))
+    cells = {}
+    for name in rows.column_names:
+        if f"sets_{name}" in rows.column_names:
+            has_own = rows[f"sets_{name}"].to_numpy() | (keys.reopens if name == "end" else False)
+            cells[name] = rows[name].take(_nearest_ancestors(keys.parent, has_own)[kept])
+        elif not name.startswith("sets_"):
+            cells[name] = rows[name].take(kept)
+
+    closers = rows.select(["step", "start", "end"]).take(pa.array(keys.closed_by[kept], mask=keys.closed_by[kept] == _NO_ROW))
+    is_delete = pc.equal(pc.bit_wise_and(closers["step"], len(TURNS) - 1), DELETE)
+    closed_at = pc.if_else(is_delete, closers["end"], pc.subtract(closers["start"], pa.scalar(1, pa.duration("us"))))
+    cells["end"] = pc.coalesce(closed_at, cells["end"])
+    cells["active"] = pc.if_else(closed_at.is_valid(), False, cells["active"])
+    return pa.table(cells | {"reason": _REASONS.take(keys.reason[kept])})
+
+
+def _nearest_ancestors(parent: np.ndarray, qualifies: np.ndarray) -> np.ndarray:
+    """For each row, itself or its nearest ancestor that qualifies. Every jump doubles the distance covered."""
+    reached = np.where(qualifies, np.arange(len(parent)), parent)
+    while not np.array_equal(further := reached[reached], reached):
+        reached = further
+    return reached
+
+
+def _ranks(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """Numbers from 1 without gaps that sort as the named columns do, and are equal where those are."""
+    ranks = np.zeros(len(rows), np.int64)
+    for name in names:
+        own = pc.rank(rows[name].combine_chunks(), tiebreaker="dense").to_numpy().astype(np.int64)
+        ranks = np.unique(ranks * (len(rows) + 1) + own, return_inverse=True)[1] + 1
+    return ranks
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=_NO_ROW) != 0

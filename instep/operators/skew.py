@@ -1,179 +1,173 @@
-"""Joins and ordered windows by key that stay balanced when one key holds much of the table.
+"""Reductions, joins and ordered windows by key that stay balanced when one key holds much of the table.
 
-A history table has one row per version, so a single busy key can outgrow any task. :class:`KeySlices` cuts
-such keys into ranges of their sort position. Windows run within a slice, and each slice hands one summary
-value on to its neighbours, which gives exactly the result of a window over the whole key. When no key is
-hot, every method is the plain join or window.
+A history table has one row per version, so a single busy key can outgrow any task. Adaptive execution cannot
+help here: it splits neither a window nor a join with an aggregate on one side. Everything in this module gives
+exactly the rows that the plain operation gives, and is the plain operation when no key is hot.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from instep.functions.sql import quoted, summarize
+from instep.functions.columns import col, quoted, struct_of
 from instep.session import checkpoint, shuffle_partitions
 
-HOT_KEY_ROWS_SETTING = "spark.instep.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+# A key with up to this many rows is never split.
+HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS = "spark.instep.hotKeyRows", 100_000
 
-# A hot key holds more than 1/MAX_SLICES of the rows, so there are fewer than MAX_SLICES hot keys, with fewer
-# than 2 * MAX_SLICES bounds between them. That is all that is ever broadcast.
-MAX_SLICES = 8192
-_SLICES_PER_PARTITION = 4
+# Up to this many narrow rows, a key and a few times each, are broadcast.
+BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS = "spark.instep.broadcastRows", 500_000
 
-_LOWEST_SLICE = "IF(__bounds IS NULL, 0, 1)"
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# A hot key holds more than 1/MAX_HOT_KEYS of all rows, which bounds the list of hot keys that is broadcast.
+MAX_HOT_KEYS = 4096
 
+# Parts land in partitions by hash. Several small ones per partition even out better than one.
+_PARTS_PER_PARTITION = 4
 
-class Neighbour(NamedTuple):
-    """A value taken from other rows of the key: its window, what a whole slice contributes, and how they combine."""
 
-    value: str
-    window: str
-    summary: str
-    combine: str
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Column, pick: Callable[[Column, Column], Column] = F.max_by
+) -> DataFrame:
+    """Each key's row with the greatest ``order``, or with ``min_by`` as ``pick`` the least.
+
+    Unlike a ranking window this is an aggregate, so every task reduces its share of a hot key to one row.
+    """
+    others = [name for name in rows.columns if name not in key]
+    if not others:
+        return rows.distinct()
+    return rows.groupBy(*quoted(key)).agg(pick(struct_of(others), order).alias("__row")).select(*quoted(key), "__row.*")
+
+
+class Neighbour(NamedTuple):
+    """A ``value`` taken from other rows of the same key.
 
-    def over(self, partition: Sequence[str], order: Sequence[str], value: str | None = None) -> str:
-        window = f"PARTITION BY {', '.join(quoted(partition))} ORDER BY {', '.join(order)}"
-        return self.window.format(value=value or self.value, window=window)
+    ``over`` finds it in an ordered window. For a key cut into slices, ``summary`` is what a whole slice offers to
+    the other slices, and ``combine`` merges what a row finds inside its slice with what those offer.
+    """
 
-    def summed_up(self, order: Sequence[str]) -> str:
-        return self.summary.format(value=self.value, order=f"struct({', '.join(order)})")
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
 
 
-def last_before(value: str) -> Neighbour:
+def last_before(value: Column) -> Neighbour:
     """The nearest non-null value among the earlier rows."""
     return Neighbour(
         value,
-        f"last({{value}}, true) OVER ({{window}} {_EARLIER_ROWS})",
-        "max_by({value}, IF({value} IS NULL, NULL, {order}))",
-        "coalesce",
+        over=lambda value, window: F.last(value, ignorenulls=True).over(earlier(window)),
+        summary=lambda value, order: F.max_by(value, F.when(F.isnotnull(value), order)),
+        combine=F.coalesce,
     )
 
 
-def greatest_before(value: str) -> Neighbour:
+def greatest_before(value: Column) -> Neighbour:
     """The greatest value among the earlier rows."""
-    return Neighbour(value, f"max({{value}}) OVER ({{window}} {_EARLIER_ROWS})", "max({value})", "greatest")
+    return Neighbour(
+        value,
+        over=lambda value, window: F.max(value).over(earlier(window)),
+        summary=lambda value, order: F.max(value),
+        combine=F.greatest,
+    )
 
 
-def next_after(value: str) -> Neighbour:
+def next_after(value: Column) -> Neighbour:
     """The value of the next row. It must never be null."""
-    return Neighbour(value, "lead({value}) OVER ({window})", "min_by({value}, {order})", "coalesce")
+    return Neighbour(value, over=lambda value, window: F.lead(value).over(window), summary=F.min_by, combine=F.coalesce)
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is never cut."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def earlier(window: WindowSpec) -> WindowSpec:
+    """All rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True, eq=False)
-class KeySlices:
-    """How the keys of some rows are cut. ``bounds`` has the hot keys with their sorted cut positions."""
+class HotKeys:
+    """The keys with more rows than one shuffle partition's share. ``hot`` lists each with its number of ``__parts``."""
 
     key: list[str]
-    bounds: DataFrame | None = None
-    most_bounds: int = 0
+    hot: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: list[str], position: str) -> KeySlices:
-        """Find the hot keys of ``rows`` and cut them at quantiles of ``position``, a number or a time."""
-        spark = rows.sparkSession
-        sizes = summarize(rows, key, "count(*) AS __rows")
-        total, largest = sizes.selectExpr("coalesce(sum(__rows), 0)", "coalesce(max(__rows), 0)").first()
-        shares = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-        slice_rows = max(hot_key_rows(spark), math.ceil(total / shares))
-        if largest <= slice_rows:
+    def find(cls, rows: DataFrame, key: list[str]) -> HotKeys:
+        """Count the rows of every key, which reads only the key columns."""
+        spark, size = rows.sparkSession, F.col("__rows")
+        sizes = rows.groupBy(*quoted(key)).agg(F.count("*").alias("__rows"))
+        total, largest = sizes.agg(F.sum(size), F.max(size)).fillna(0).first()
+        share = max(hot_key_rows(spark), math.ceil(total / min(MAX_HOT_KEYS, shuffle_partitions(spark))))
+        if largest <= share:
             return cls(key)
+        parts = F.ceil(size * _PARTS_PER_PARTITION / share).alias("__parts")
+        return cls(key, F.broadcast(checkpoint(sizes.where(size > share).select(*quoted(key), parts))))
+
+    def join(self, rows: DataFrame, per_key: DataFrame, salt: Column, how: str = "left") -> DataFrame:
+        """Join rows to at most one row per key. A hot key's rows are dealt to its parts by the hash of ``salt``."""
+        if self.hot is None:
+            return rows.join(per_key, self.key, how)
+
+        def with_part(side: DataFrame, part: Column) -> DataFrame:
+            return side.join(self.hot, self.key, "left").withColumn("__part", part).drop("__parts")
+
+        parts = F.coalesce("__parts", F.lit(1))
+        dealt = with_part(rows, F.pmod(F.xxhash64(salt), parts) + 1)
+        repeated = with_part(per_key, F.explode(F.sequence(F.lit(1), parts)))
+        return dealt.join(repeated, [*self.key, "__part"], how).drop("__part")
+
+    def scan(self, rows: DataFrame, order: Sequence[Column], neighbours: Mapping[str, Neighbour]) -> DataFrame:
+        """Add a column for each of ``neighbours``, going through each key's rows by ``order``."""
+        whole_key = Window.partitionBy(*quoted(self.key)).orderBy(*order)
+        found = {name: neighbour.over(neighbour.value, whole_key) for name, neighbour in neighbours.items()}
+        if self.hot is None:
+            return rows.withColumns(found)
+        ordinary, hot = (rows.join(self.hot, self.key, how) for how in ("left_anti", "left_semi"))
+        return ordinary.withColumns(found).unionByName(self._scan_in_slices(hot, order, neighbours))
+
+    def _scan_in_slices(self, rows: DataFrame, order: Sequence[Column], neighbours: Mapping[str, Neighbour]) -> DataFrame:
+        """Cut keys into ranges of their order, scan within each, and let each hand one summary to the others."""
+        key, piece = quoted(self.key), [*quoted(self.key), "__slice"]
+        slices = _PARTS_PER_PARTITION * min(MAX_HOT_KEYS, shuffle_partitions(rows.sparkSession))
+        # Spark chooses the ranges anew for every job, so they are fixed by a checkpoint.
+        sliced = checkpoint(rows.repartitionByRange(slices, *key, *order).withColumn("__slice", F.spark_partition_id()))
+
+        position = F.struct(*order)
+        summaries = sliced.groupBy(*piece).agg(*(n.summary(n.value, position).alias(name) for name, n in neighbours.items()))
+        across, within = Window.partitionBy(*key).orderBy("__slice"), Window.partitionBy(*piece).orderBy(*order)
+        offers = F.struct(*(n.over(col(name), across).alias(name) for name, n in neighbours.items()))
+        # There is one summary per slice, and one more wherever a slice holds the start of another hot key.
+        offered = sliced.join(F.broadcast(summaries.select(*piece, offers.alias("__offer"))), [*self.key, "__slice"])
+        found = {name: n.combine(n.over(n.value, within), col("__offer", name)) for name, n in neighbours.items()}
+        return offered.withColumns(found).drop("__slice", "__offer")
+
 
-        count = math.ceil(largest / slice_rows)
-        fractions = ", ".join(f"{cut / count}D" for cut in range(1, count))
-        quantiles = summarize(
-            rows.join(F.broadcast(sizes.where(f"__rows > {slice_rows}")), key),
-            key,
-            f"percentile_approx({position}, array({fractions})) AS __quantiles",
-            f"CAST(ceil(max(__rows) / {slice_rows}) AS int) AS __count",
-        )
-        bounds = quantiles.selectExpr(
-            *quoted(key),
-            f"transform(sequence(1, __count - 1), cut -> __quantiles[cut * {count} DIV __count - 1]) AS __bounds",
-        )
-        return cls(key, checkpoint(bounds), count - 1)
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that labelled rows are partitioned by."""
-        return self.key if self.bounds is None else [*self.key, "__slice"]
-
-    def label(self, rows: DataFrame, position: str, scatter: str | None = None) -> DataFrame:
-        """Give each row its slice: from 1 up within a hot key, and 0 for all other keys.
-
-        If very many rows of a key share one position, several slices hold only that position. ``scatter``,
-        a number, spreads the rows over them; rows for which it is 0 go to the first.
-        """
-        if self.bounds is None:
-            return rows
-        ranked = self._rank(self._with_bounds(rows), "__slice", f"< {position}")
-        if scatter:
-            ranked = self._rank(ranked, "__last_slice", f"<= {position}")
-            ranked = ranked.withColumn("__slice", F.expr(f"__slice + pmod({scatter}, __last_slice - __slice + 1)"))
-        return ranked.drop("__bounds", "__last_slice")
-
-    def spread(self, rows: DataFrame, span: tuple[str, str] | None = None) -> DataFrame:
-        """Repeat each row for every slice of its key, or for those that a span of positions reaches."""
-        if self.bounds is None:
-            return rows
-        rows, reach = self._with_bounds(rows), f"{_LOWEST_SLICE}, coalesce(array_size(__bounds) + 1, 0)"
-        if span:
-            rows = self._rank(self._rank(rows, "__first_slice", f"< {span[0]}"), "__last_slice", f"<= {span[1]}")
-            reach = "__first_slice, __last_slice"
-        repeated = rows.selectExpr("*", f"explode(sequence({reach})) AS __slice")
-        return repeated.drop("__bounds", "__first_slice", "__last_slice")
-
-    def join(self, labelled: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
-        """Join labelled rows to a table that has at most one row per key."""
-        return labelled.join(self.spread(per_key), self.columns, how)
-
-    def scan(
-        self,
-        labelled: DataFrame,
-        neighbours: Mapping[str, Neighbour],
-        order: Sequence[str],
-        major: Sequence[str] = (),
-        within: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add a column for each of ``neighbours``, going through each key's rows by ``major``, then ``order``.
-
-        ``order`` starts with the position that the rows were labelled by. The columns named in ``within``
-        split a key into independent sequences. ``major`` and ``within`` must not be null.
-        """
-        group = [*self.key, *within]
-        whole_keys = (labelled if self.bounds is None else labelled.where("__slice = 0")).selectExpr(
-            "*", *(f"{n.over(group, [*major, *order])} AS {name}" for name, n in neighbours.items())
-        )
-        if self.bounds is None:
-            return whole_keys
-
-        hot, piece = labelled.where("__slice > 0"), [*group, *major, "__slice"]
-        summaries = summarize(hot, piece, *(f"{n.summed_up(order)} AS {name}" for name, n in neighbours.items()))
-        handed_on = (f"{n.over(group, [*major, '__slice'], name)} AS {name}" for name, n in neighbours.items())
-        carried = summaries.selectExpr(*quoted(piece), f"struct({', '.join(handed_on)}) AS __carried")
-        combined = (f"{n.combine}({n.over(piece, order)}, __carried.{name}) AS {name}" for name, n in neighbours.items())
-        return whole_keys.unionByName(hot.join(carried, piece).selectExpr("*", *combined).drop("__carried"))
-
-    def _with_bounds(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.bounds), self.key, "left")
-
-    def _rank(self, rows: DataFrame, name: str, comparison: str) -> DataFrame:
-        """Go up one slice for every bound that passes a comparison, by a binary search unrolled into projections."""
-        rows = rows.withColumn(name, F.expr(_LOWEST_SLICE))
-        for bit in reversed(range(self.most_bounds.bit_length())):
-            step = 1 << bit
-            bound = f"try_element_at(__bounds, {name} + {step - 1})"
-            rows = rows.withColumn(name, F.expr(f"{name} + IF({bound} {comparison}, {step}, 0)"))
-        return rows
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """At most one narrow row per key, computed once, for joining to tables in which a key has many rows."""
+
+    key: list[str]
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, per_key: DataFrame, key: list[str]) -> Lookup:
+        rows = checkpoint(per_key)
+        return cls(key, rows, rows.count() <= broadcast_rows(rows.sparkSession))
+
+    def join_to(self, rows: DataFrame, salt: Column, how: str = "left") -> DataFrame:
+        """A small lookup is broadcast, so that ``rows`` stay where they are. A large one meets them in a salted join."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), self.key, how)
+        return HotKeys.find(rows, self.key).join(rows, self.rows, salt, how)

@@ -9,26 +9,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from instep.functions.sql import any_null, fields_of, greatest_per_key, quote, quoted, struct_of, summarize
+from instep.functions.columns import any_null, col, is_true, quoted, struct_of
 from instep.functions.times import EPOCH, OPEN_END, just_before, micros_between, time_literal
-from instep.operators.skew import KeySlices, greatest_before, last_before
+from instep.operators.skew import HotKeys, earlier, greatest_before, last_before, one_per_key
 from instep.schema import Table
 from instep.session import checkpoint
 
 # Time is cut into aligned blocks of 2^0 to 2^57 microseconds. Two of the largest span 1970 to the year 9999.
-_BLOCK_LEVELS = "sequence(0, 57)"
+_LARGEST_BLOCK_BITS = 57
 
 _DAYS_PER_MASK = 62
 
 
 def as_of(table: Table, moment: datetime) -> DataFrame:
     """The table as it stood at an instant: one version for each key that had one then."""
-    spec, time = table.spec, time_literal(moment)
-    start, end, _ = quoted(spec.require_history().names)
-    covering = table.rows.where(f"{start} <= {time} AND ({end} IS NULL OR {end} >= {time})")
-    return greatest_per_key(covering, spec.require_key(), start, spec.names)
+    start, end, _ = map(col, table.spec.require_history().names)
+    time = time_literal(moment)
+    covering = table.rows.where((start <= time) & (end.isNull() | (end >= time)))
+    return one_per_key(covering, table.spec.require_key(), start).select(*quoted(table.spec.names))
 
 
 def attach_versions(facts: DataFrame, time_column: str, table: Table, columns: Sequence[str]) -> DataFrame:
@@ -39,65 +40,64 @@ def attach_versions(facts: DataFrame, time_column: str, table: Table, columns: S
     version has ended while an older one still runs.
     """
     key = table.spec.require_key()
-    start, end, _ = quoted(table.spec.require_history().names)
-    versions = table.rows.where(f"{end} IS NULL OR {end} >= {start}").selectExpr(
-        *quoted(key),
-        f"{start} AS __time",
-        f"""struct({start} AS starts, coalesce({end}, {time_literal(OPEN_END)}) AS ends, {struct_of(columns)} AS cells)
-            AS __version""",
-    )
-    probes = facts.selectExpr(*quoted(key), f"{quote(time_column)} AS __time", "struct(*) AS __fact")
-    unplaced = any_null([*key, "__time"])
-    timeline = versions.unionByName(probes.where(f"NOT {unplaced}"), allowMissingColumns=True)
-
-    slices = KeySlices.measure(timeline, key, "__time")
-    scanned = slices.scan(
-        slices.label(timeline, "__time", scatter="IF(__fact IS NULL, 0, hash(__fact))"),
-        {"__latest": last_before("__version"), "__reach": greatest_before("__version.ends")},
-        order=["__time", "__fact IS NOT NULL"],
-    )
-    outlasts, hidden = "__latest.ends > __version.ends", "(__latest.ends < __time AND __reach >= __time) IS TRUE"
-    scanned = checkpoint(scanned.where(f"__fact IS NOT NULL OR {outlasts}"))
-    placed = scanned.where("__fact IS NOT NULL")
-    found = (
-        placed.where(f"NOT {hidden}")
-        .selectExpr("__fact", "IF(__latest.ends >= __time, __latest.cells, NULL) AS __cells")
-        .unionByName(_from_outlasting(placed.where(hidden), scanned.where(outlasts), slices))
-        .unionByName(probes.where(unplaced).select("__fact"), allowMissingColumns=True)
-    )
-    return found.selectExpr("__fact.*", *fields_of("__cells", columns))
-
-
-def _from_outlasting(facts: DataFrame, successions: DataFrame, slices: KeySlices) -> DataFrame:
+    time, fact, version, latest = map(F.col, ["__time", "__fact", "__version", "__latest"])
+    probes = facts.select(*quoted(key), col(time_column).alias("__time"), F.struct("*").alias("__fact"))
+    is_unplaced = any_null([*key, "__time"])
+    timeline = _spans(table, columns).unionByName(probes.where(~is_unplaced), allowMissingColumns=True)
+
+    # Versions come before the facts of their first instant. The hash lets very many facts of one instant be split.
+    order = [time, F.when(fact.isNotNull(), F.xxhash64(fact))]
+    neighbours = {"__latest": last_before(version), "__reach": greatest_before(version["ends"])}
+    is_outlasted = latest["ends"] > version["ends"]
+    is_hidden = fact.isNotNull() & is_true((latest["ends"] < time) & (F.col("__reach") >= time))
+    scanned = checkpoint(HotKeys.find(timeline, key).scan(timeline, order, neighbours).where(fact.isNotNull() | is_outlasted))
+
+    settled = scanned.where(fact.isNotNull() & ~is_hidden)
+    found = settled.select(fact, F.when(latest["ends"] >= time, latest["cells"]).alias("__cells"))
+    if not (hidden := scanned.where(is_hidden)).isEmpty():
+        found = found.union(_from_outlasting(hidden, scanned.where(is_outlasted), key))
+    unplaced = probes.where(is_unplaced).select(fact)
+    return found.unionByName(unplaced, allowMissingColumns=True).select("__fact.*", "__cells.*")
+
+
+def _spans(table: Table, columns: Sequence[str]) -> DataFrame:
+    """The versions that cover any time at all, placed at their starts."""
+    start, end, _ = map(col, table.spec.require_history().names)
+    ends = F.coalesce(end, time_literal(OPEN_END))
+    version = F.struct(start.alias("starts"), ends.alias("ends"), struct_of(columns).alias("cells"))
+    key = quoted(table.spec.business_key)
+    return table.rows.where(ends >= start).select(*key, start.alias("__time"), version.alias("__version"))
+
+
+def _from_outlasting(facts: DataFrame, successions: DataFrame, key: list[str]) -> DataFrame:
     """Match facts with the versions (``__latest``) that outlast their successor (``__version``).
 
     The extra time of such a version is tiled with aligned blocks, at most two of each size. A fact lies in
     one block of each size, so an equi-join on blocks finds its version with a fixed number of rows per fact.
     """
-    epoch = time_literal(EPOCH)
-    spans = successions.selectExpr(
-        *quoted(slices.key),
-        "__latest",
-        f"{micros_between(epoch, '__version.ends')} AS __after",
-        f"{micros_between(epoch, '__latest.ends')} AS __through",
-        f"explode({_BLOCK_LEVELS}) AS __level",
-    )
-    first, last = "shiftright(__after, __level) + 1", "shiftright(__through + 1, __level) - 1"
-    tiles = spans.where(f"{first} <= {last}").selectExpr("*", f"explode(array({first}, {last})) AS __block")
-    owners = summarize(tiles, [*slices.key, "__level", "__block"], "max_by(__latest, __latest.starts) AS __owner")
-    block_start, block_end = (f"{epoch} + shiftleft(__block + {n}, __level) * INTERVAL 1 MICROSECOND" for n in (0, 1))
-
-    point = [*slices.columns, "__time"]
-    blocks = (
-        facts.select(*quoted(point))
-        .distinct()
-        .selectExpr("*", f"{micros_between(epoch, '__time')} AS __micros")
-        .selectExpr("*", f"explode({_BLOCK_LEVELS}) AS __level")
-        .selectExpr("*", "shiftright(__micros, __level) AS __block")
+    epoch, point, block = time_literal(EPOCH), [*key, "__time"], [*key, "__bits", "__block"]
+
+    def for_each_size(rows: DataFrame, **times: str) -> DataFrame:
+        in_micros = rows.withColumns({name: micros_between(epoch, F.col(time)) for name, time in times.items()})
+        return in_micros.withColumn("__bits", F.explode(F.sequence(F.lit(0), F.lit(_LARGEST_BLOCK_BITS))))
+
+    first, last = F.expr("shiftright(__after, __bits) + 1"), F.expr("shiftright(__through + 1, __bits) - 1")
+    owners = (
+        for_each_size(successions, __after="__version.ends", __through="__latest.ends")
+        .where(first <= last)
+        .withColumn("__block", F.explode(F.array(first, last)))
+        .groupBy(*quoted(block))
+        .agg(F.max("__latest").alias("__owner"))
     )
-    matches = blocks.join(slices.spread(owners, (block_start, block_end)), [*slices.columns, "__level", "__block"])
-    winners = summarize(matches, point, "max_by(__owner.cells, __owner.starts) AS __cells")
-    return facts.join(winners, point).select("__fact", "__cells")
+    times = facts.select(*quoted(point)).distinct()
+    blocks = for_each_size(times, __at="__time").withColumn("__block", F.expr("shiftright(__at, __bits)"))
+
+    keys = HotKeys.find(facts, key)
+    crowded = HotKeys(block) if keys.hot is None else HotKeys.find(blocks, block)
+    matches = crowded.join(blocks, owners, salt=F.col("__time"), how="inner")
+    winners = matches.groupBy(*quoted(point)).agg(F.max("__owner")["cells"].alias("__cells"))
+    crowded = HotKeys(point) if keys.hot is None else HotKeys.find(facts, point)
+    return crowded.join(facts, winners, salt=F.col("__fact")).select("__fact", "__cells")
 
 
 def daily_totals(table: Table, first_day: date, last_day: date, group: str, amount: str) -> DataFrame:
@@ -107,31 +107,39 @@ def daily_totals(table: Table, first_day: date, last_day: date, group: str, amou
     later versions cover, and only the summed masks are expanded. A key has at most as many distinct masks as
     there are day ranges in one mask, however many versions it has.
     """
-    key = table.spec.require_key()
-    start, end, _ = quoted(table.spec.require_history().names)
-    origin, width = f"DATE '{first_day}'", _DAYS_PER_MASK
-    spans = table.rows.selectExpr(
-        *quoted(key),
-        f"struct({start} AS starts, {quote(group)} AS label, {quote(amount)} AS amount) AS __version",
-        f"greatest(datediff(CAST({just_before(start)} AS date), {origin}) + 1, 0) AS __first",
-        f"least(datediff(CAST({end} AS date), {origin}), {(last_day - first_day).days}) AS __last",
-    ).where("__first <= __last")
-    masks = spans.selectExpr(
-        "*", f"explode(sequence(__first - __first % {width}, __last, {width})) AS __offset"
-    ).selectExpr(
-        "*",
-        f"shiftleft(1L, least(__last - __offset + 1, {width})) - shiftleft(1L, greatest(__first - __offset, 0)) AS __days",
+    key, start = quoted(table.spec.require_key()), col(table.spec.require_history().start)
+    version = F.struct(start.alias("starts"), col(group).alias("label"), col(amount).alias("amount"))
+    masks = _day_masks(table, first_day, last_day).groupBy(*key, "__offset", "__days").agg(F.max(version).alias("__version"))
+
+    later_versions = earlier(Window.partitionBy(*key, "__offset").orderBy(F.desc("__version.starts")))
+    taken = F.zeroifnull(F.bit_or("__days").over(later_versions))
+    won = masks.select("__offset", F.bitwise_not(taken).bitwiseAND(F.col("__days")).alias("__days"), "__version.*")
+    per_mask = won.groupBy("__offset", "__days", "label").agg(F.count("*").alias("keys"), F.sum("amount").alias("total"))
+    return (
+        per_mask.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+        .where(F.getbit("__days", "bit") == 1)
+        .groupBy(F.date_add(F.lit(first_day), F.col("__offset") + F.col("bit")).alias("day"), F.col("label").alias(group))
+        .agg(F.sum("keys").alias("keys"), F.zeroifnull(F.sum("total")).alias("total"))
     )
-    distinct_masks = summarize(masks, [*key, "__offset", "__days"], "max_by(__version, __version.starts) AS __version")
-    taken_by_later = f"""bit_or(__days) OVER (
-        PARTITION BY {", ".join(quoted(key))}, __offset ORDER BY __version.starts DESC
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    won = distinct_masks.selectExpr("__offset", f"__days & ~coalesce({taken_by_later}, 0L) AS __days", "__version.*")
-    per_mask = summarize(won, ["__offset", "__days", "label"], "count(*) AS keys", "sum(amount) AS total")
-    per_day = (
-        per_mask.selectExpr("*", f"explode(sequence(0, {width - 1})) AS __bit")
-        .where("getbit(__days, __bit) = 1")
-        .selectExpr(f"date_add({origin}, __offset + __bit) AS day", "label", "keys", "total")
+
+
+def _day_masks(table: Table, first_day: date, last_day: date) -> DataFrame:
+    """Each version once for every stretch of days in which it covers a midnight.
+
+    The stretch begins ``__offset`` days after ``first_day``, and bit n of ``__days`` stands for its n-th day.
+    """
+    start, end, _ = map(col, table.spec.history.names)
+    origin, width, offset = F.lit(first_day), F.lit(_DAYS_PER_MASK), F.col("__offset")
+    spans = table.rows.withColumns(
+        {
+            "__first": F.greatest(F.datediff(just_before(start).cast("date"), origin) + 1, F.lit(0)),
+            "__last": F.least(F.datediff(end.cast("date"), origin), F.lit((last_day - first_day).days)),
+        }
     )
-    totals = summarize(per_day, ["day", "label"], "sum(keys) AS keys", "coalesce(sum(total), 0) AS total")
-    return totals.withColumnRenamed("label", group)
+    first, last = F.col("__first"), F.col("__last")
+    stretches = spans.where(first <= last).withColumn("__offset", F.explode(F.sequence(first - first % width, last, width)))
+    return stretches.withColumn("__days", _bit(F.least(last - offset + 1, width)) - _bit(F.greatest(first - offset, F.lit(0))))
+
+
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

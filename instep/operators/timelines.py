@@ -4,52 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from instep.functions.sql import literal, quote, quoted, struct_of, summarize
+from instep.changes import BATCH
+from instep.functions.columns import col, differ, quoted, struct_of
 from instep.functions.times import just_before
-from instep.operators.history import sliced_versions
 from instep.operators.live import states_by_batch
-from instep.operators.skew import last_before, next_after
+from instep.operators.skew import HotKeys, last_before, next_after
 from instep.schema import Table
 
 
 def audit(table: Table) -> DataFrame:
     """One row per version and ``finding``: overlaps, gaps, and flags or ends that make no sense."""
-    slices, versions = sliced_versions(table)
-    start, end, active = quoted(table.spec.history.names)
+    key, history = table.spec.require_key(), table.spec.require_history()
+    start, end, active, successor = map(col, [*history.names, "__next"])
     findings = {
-        "overlap": f"{end} >= __next",
-        "gap": f"{end} < {just_before('__next')}",
-        "active_not_last": f"{active} AND __next IS NOT NULL",
-        "inverted": f"{end} < {start}",
-        "null_end": f"{end} IS NULL",
-        "null_flag": f"{active} IS NULL",
+        "overlap": end >= successor,
+        "gap": end < just_before(successor),
+        "active_not_last": active & successor.isNotNull(),
+        "inverted": end < start,
+        "null_end": end.isNull(),
+        "null_flag": active.isNull(),
     }
-    found = ", ".join(f"IF({condition}, '{finding}', NULL)" for finding, condition in findings.items())
-    return (
-        slices.scan(versions, {"__next": next_after(start)}, order=[start])
-        .selectExpr(*quoted(slices.key), start, f"explode(array({found})) AS finding")
-        .where("finding IS NOT NULL")
-    )
+    versions = table.rows.select(*quoted(key), start, end, active)
+    scanned = HotKeys.find(versions, key).scan(versions, [start], {"__next": next_after(start)})
+    found = F.array(*(F.when(condition, finding) for finding, condition in findings.items()))
+    return scanned.select(*quoted(key), start, F.explode(found).alias("finding")).dropna(subset="finding")
 
 
 def column_changes(table: Table, columns: Sequence[str]) -> DataFrame:
     """An audit trail: one row per version and column that differs from the version before, with values as text."""
-    slices, versions = sliced_versions(table)
-    start = quote(table.spec.history.start)
-    comparisons = (
-        f"""struct({literal(name)} AS col_name,
-                   CAST(__previous.{quote(name)} AS string) AS old_value, CAST({quote(name)} AS string) AS new_value,
-                   NOT __previous.{quote(name)} <=> {quote(name)} AS __differs)"""
-        for name in columns
-    )
+    key, start = table.spec.require_key(), col(table.spec.require_history().start)
+
+    def change(name: str) -> Column:
+        old, new = col("__previous", name), col(name)
+        shown = F.lit(name).alias("col_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+        return F.when(differ(old, new), F.struct(*shown))
+
+    versions = table.rows.select(*quoted(key), start, *quoted(columns))
     return (
-        slices.scan(versions, {"__previous": last_before(struct_of(columns))}, order=[start])
-        .where("__previous IS NOT NULL")
-        .selectExpr(*quoted(slices.key), start, f"inline(array({', '.join(comparisons)}))")
-        .where("__differs")
-        .drop("__differs")
+        HotKeys.find(versions, key)
+        .scan(versions, [start], {"__previous": last_before(struct_of(columns))})
+        .dropna(subset="__previous")
+        .select(*quoted(key), start, F.inline(F.array(*map(change, columns))))
+        .dropna(subset="col_name")
     )
 
 
@@ -58,45 +57,40 @@ def collapse(table: Table, compared: Sequence[str]) -> DataFrame:
 
     A run has the start of its first version, all else from its last, and its length in ``versions``.
     """
-    slices, versions = sliced_versions(table)
-    spec = table.spec
-    start, end, active = quoted(spec.history.names)
-    handover = f"struct({struct_of(compared)} AS cells, {end} AS ends, {active} AS active)"
-    continues = f"struct({struct_of(compared)} AS cells, {just_before(start)} AS ends, false AS active) <=> __previous"
-    marked = slices.scan(versions, {"__previous": last_before(handover)}, order=[start]).selectExpr(
-        "*", f"IF({continues}, NULL, {start}) AS __opens"
-    )
-    in_runs = slices.scan(marked, {"__opened": last_before("__opens")}, order=[start]).selectExpr(
-        "*", "coalesce(__opens, __opened) AS __run"
+    spec, key = table.spec, table.spec.require_key()
+    start, end, active = map(col, spec.require_history().names)
+    keys = HotKeys.find(table.rows, key)
+
+    # A version continues the previous one if that one hands over just what this one takes over.
+    hands_over = F.struct(struct_of(compared).alias("cells"), end.alias("ends"), active.alias("active"))
+    takes_over = hands_over.withField("ends", just_before(start)).withField("active", F.lit(False))
+    marked = (
+        keys.scan(table.rows, [start], {"__previous": last_before(hands_over)})
+        .withColumn("__opens", F.when(differ(F.col("__previous"), takes_over), start))
+        .drop("__previous")
     )
-    runs = summarize(
-        in_runs, [*slices.key, "__run"], f"max_by({struct_of(spec.names)}, {start}) AS __last", "count(*) AS versions"
+    runs = (
+        keys.scan(marked, [start], {"__opened": last_before(F.col("__opens"))})
+        .groupBy(*quoted(key), F.coalesce("__opens", "__opened").alias("__run"))
+        .agg(F.max_by(struct_of(spec.names), start).alias("__last"), F.count("*").alias("versions"))
     )
-    cells = (f"__run AS {name}" if name == start else f"__last.{name}" for name in quoted(spec.names))
-    return runs.selectExpr(*cells, "versions")
+    return runs.select("__last.*", "versions", "__run").withColumn(spec.history.start, F.col("__run")).drop("__run")
 
 
-def history_from_changes(table: Table, changes: DataFrame, batches: DataFrame, columns: Sequence[str]) -> DataFrame:
+def history_from_changes(table: Table, changes: DataFrame, batches: Sequence[int], columns: Sequence[str]) -> DataFrame:
     """Rebuild history for a table that was synced in live form, to the grain of whole batches.
 
-    State 0 is ``table``, and state i follows the i-th smallest ``__batch`` of ``batches``. There is one row for
-    each longest run of states in which a key exists with the same ``columns``.
+    State 0 is ``table``, and state i follows the i-th of ``batches``. There is one row for each longest run of
+    states in which a key exists with the same ``columns``.
     """
-    key = table.spec.require_key()
-    numbered = batches.select("__batch").distinct().selectExpr("*", "row_number() OVER (ORDER BY __batch) AS __number")
-    turns = (
-        states_by_batch(table, changes, columns)
-        .where("NOT __state <=> __earlier")
-        .selectExpr("*", f"lead(__batch) OVER (PARTITION BY {', '.join(quoted(key))} ORDER BY __batch) AS __until")
-        .where("__state IS NOT NULL")
-        .join(numbered, "__batch", "left")
-        .join(numbered.toDF("__until", "__until_number"), "__until", "left")
-        .withColumn("__final", numbered.selectExpr("CAST(count(*) AS int)").scalar())
-    )
-    return turns.selectExpr(
-        *quoted(key),
-        "coalesce(__number, 0) AS first_state",
-        "coalesce(__until_number - 1, __final) AS last_state",
+    key, numbers = quoted(table.spec.require_key()), F.lit(list(batches)).cast("array<int>")
+    state = F.zeroifnull(F.array_position(numbers, F.col(BATCH))).cast("int")
+    following = F.lead(state).over(Window.partitionBy(*key).orderBy(BATCH))
+    runs = states_by_batch(table, changes, columns).withColumn("__following", following).dropna(subset="__state")
+    return runs.select(
+        *key,
+        state.alias("first_state"),
+        F.coalesce(F.col("__following") - 1, F.lit(len(batches))).alias("last_state"),
         "__state.*",
-        "__until IS NULL AS is_active",
+        F.isnull("__following").alias("is_active"),
     )

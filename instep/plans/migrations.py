@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from instep.errors import InvalidRequest
-from instep.operators import evolve, history, modes
+from instep.operators import dated_columns, evolve, modes
 from instep.plans.revision import Revision
 from instep.routing import TableName
 from instep.schema import HistoryColumns, Table, TableSpec
@@ -98,8 +98,8 @@ _ON_ROWS = {
     "copy_column": evolve.copy_column,
     "add_column_with_default": evolve.add_column_with_default,
     "set_column_value": evolve.set_column_value,
-    "history_add_column": history.add_column,
-    "history_drop_column": history.drop_column,
+    "history_add_column": dated_columns.add_column,
+    "history_drop_column": dated_columns.drop_column,
     "live_to_soft_delete": modes.live_to_soft_delete,
     "live_to_history": modes.live_to_history,
     "soft_delete_to_live": modes.soft_delete_to_live,

@@ -10,12 +10,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instep.changes import Changes, ChangeSource
 from instep.operators import live, replay
 from instep.routing import TableName
 from instep.schema import Table
 from instep.warehouse import Report, Warehouse
 
 
+def part_after(last_batch: int | None) -> str:
+    """The part of a report for work that starts after a batch. Work that is done again starts at the same place."""
+    return "from_start" if last_batch is None else f"after_{last_batch}"
+
+
 class Revision:
     """A table being worked on. Nothing is stored until :meth:`publish`, which stores everything or nothing."""
 
@@ -25,6 +31,18 @@ class Revision:
         self._reports: dict[Report, list[DataFrame]] = defaultdict(list)
         self.table = self._stored.table
         self.progress = self._stored.progress
+        self.report_part = part_after(self.progress.last_batch)
+
+    def decode(self, source: ChangeSource) -> Changes:
+        """Decode changes by the table's present schema. Those of a history table are read too often to redo that."""
+        changes = source.decode(self.table.spec)
+        return changes.stored() if self.table.spec.history else changes
+
+    def good_changes(self, source: ChangeSource) -> DataFrame:
+        """Decode changes, and set the bad ones aside in the ``REJECTED`` report."""
+        changes = self.decode(source)
+        self.report(Report.REJECTED, changes.rejected)
+        return changes.good
 
     def change(self, operator: Callable[..., Table], *arguments: object, **options: object) -> None:
         """Put the table through an operator."""
@@ -46,7 +64,7 @@ class Revision:
         self.progress = replace(self.progress, **progress)
 
     def report(self, report: Report, rows: DataFrame) -> None:
-        """Add rows to a report. Those with a ``batch_no`` replace that batch's entries, others the whole report."""
+        """Add rows to a report. Together they take the place of its ``report_part``."""
         self._reports[report].append(rows)
 
     def publish(self) -> None:
@@ -62,7 +80,7 @@ class Revision:
 
     def _write_report(self, report: Report) -> None:
         rows = reduce(DataFrame.unionByName, self._reports[report])
-        self._warehouse.record(self._stored.name, report, rows, by=["batch_no"] if "batch_no" in rows.columns else [])
+        self._warehouse.record(self._stored.name, report, rows, self.report_part)
 
     def _for_merging(self) -> Table:
         return self._warehouse.bucketed(self._stored) if self.table is self._stored.table else self.table

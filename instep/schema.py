@@ -6,11 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
-from instep.functions.sql import quote
+from instep.functions.columns import quote, quoted
 
 WORKING_PREFIX = "__"
 
@@ -198,11 +198,10 @@ class Table:
     def with_rows(self, rows: DataFrame) -> Table:
         return replace(self, rows=rows)
 
-    def where(self, condition: str) -> Table:
+    def where(self, condition: Column | str) -> Table:
         return self.with_rows(self.rows.where(condition))
 
-    def project(self, computed: Mapping[str, str] | None = None, spec: TableSpec | None = None) -> Table:
-        """Select the columns of ``spec`` (by default the table's own), taking some from SQL expressions."""
-        computed, spec = computed or {}, spec or self.spec
-        columns = [f"{computed[name]} AS {quote(name)}" if name in computed else quote(name) for name in spec.names]
-        return replace(self, rows=self.rows.selectExpr(*columns), spec=spec)
+    def project(self, computed: dict[str, Column] | None = None, spec: TableSpec | None = None) -> Table:
+        """Select the columns of ``spec`` (by default the table's own), taking those in ``computed`` from there."""
+        rows, spec = self.rows.withColumns(computed) if computed else self.rows, spec or self.spec
+        return replace(self, rows=rows.select(*quoted(spec.names)), spec=spec)

@@ -1,35 +1,42 @@
-"""Spark session helpers: a ready-made session, the shared scratch folder, and side-by-side jobs."""
+"""Spark session helpers: a ready-made session, the cluster's shared folder, and side-by-side jobs."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from itertools import count
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from instep.errors import SyncError
 
-T = TypeVar("T")
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Settings that suit the library. It sets them only in the sessions that it starts, and works without them.
+RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def local_session(cores: int | str = "*", **settings: str) -> SparkSession:
     """A session for one machine, for tests and trials. On a cluster, use the cluster's own session."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.master(f"local[{cores}]").appName("instep").config(map=defaults | settings).getOrCreate()
+    local = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": "8"}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("instep")
+    return builder.config(map=RECOMMENDED_SETTINGS | local | settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,15 +63,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_scratch(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, for loops.
+@contextmanager
+def loop_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the rows of one turn of a loop and reads them back. They last as long as the block.
 
-    A checkpoint keeps the size estimate of the plan behind it, which every further join multiplies.
-    Rows read back from Parquet have their true size.
+    A checkpoint would keep the size estimate of the plan behind it, which every turn's joins multiply until
+    planning stalls. Rows read back from Parquet have their true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder, turns = scratch_path(spark, "loop"), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(turns)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
 def local_rows(spark: SparkSession, schema: str | StructType, rows: Sequence[Sequence]) -> DataFrame:
@@ -74,16 +91,17 @@ def local_rows(spark: SparkSession, schema: str | StructType, rows: Sequence[Seq
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def evaluate(spark: SparkSession, value: Column) -> Any:
+    """The value of an expression that refers to no column."""
+    return spark.sql("VALUES (0)").select(value).first()[0]
+
+
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The rows of a micro-batch, moved from the stream's private session to ``spark`` and its settings."""
     return local_rows(spark, rows.schema, []).union(rows)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def run_together(spark: SparkSession, *jobs: Callable[[], T], at_once: int = 8) -> list[T]:
+def run_together[T](spark: SparkSession, *jobs: Callable[[], T], at_once: int = 8) -> list[T]:
     """Run independent Spark jobs side by side. All of them have ended before the first error is raised."""
     if len(jobs) == 1:
         return [jobs[0]()]

@@ -24,8 +24,9 @@ CODECS = {
     "zstd": lambda data: pa.CompressedInputStream(pa.BufferReader(data), "zstd"),
 }
 
-# Columns of the input that every row of a file inherits.
-CARRIED = ("__file", "__batch", "__kind", "__null_marker", "__same_marker")
+# The columns that describe a file to read, and those that give the verdict on it.
+CODEC, CONTENT = "__codec", "__content"
+STATUS, DETAIL = "__status", "__detail"
 
 CHUNK_ROWS = 4096
 _MAX_CELL_CHARS = 2**31 - 1
@@ -91,26 +92,24 @@ def parse_file(data: bytes | None, codec: str, kind: str, rule: HeaderRule) -> P
 class _Output:
     """Collects the rows of many small files into one Arrow batch."""
 
-    def __init__(self, files: pa.RecordBatch, columns: Sequence[str]) -> None:
-        self._carried = files.select(CARRIED)
-        self._names = ["__status", "__detail", *columns]
+    def __init__(self, carried: pa.RecordBatch, columns: Sequence[str]) -> None:
+        self._carried = carried
+        self._names = [STATUS, DETAIL, *columns]
         self._reset()
 
     def _reset(self) -> None:
         self._sources: list[int] = []
-        self._positions: list[int] = []
+        self._positions: list[int | None] = []
         self._texts: dict[str, list[str | None]] = {name: [] for name in self._names}
 
     def __len__(self) -> int:
         return len(self._sources)
 
-    def add(self, source: int, first_position: int, header: Sequence[str], records: Sequence[Sequence]) -> None:
-        count = len(records)
-        self._sources += [source] * count
-        self._positions += range(first_position, first_position + count)
-        given = dict(zip(header, zip(*records)))
+    def add(self, source: int, positions: Sequence[int | None], given: Mapping[str, Sequence[str | None]]) -> None:
+        self._sources += [source] * len(positions)
+        self._positions += positions
         for name, texts in self._texts.items():
-            texts += given.get(name) or [None] * count
+            texts += given.get(name) or [None] * len(positions)
 
     def flush(self) -> pa.RecordBatch:
         arrays = [
@@ -119,26 +118,28 @@ class _Output:
             *(pa.array(texts, pa.string()) for texts in self._texts.values()),
         ]
         self._reset()
-        return pa.RecordBatch.from_arrays(arrays, [*CARRIED, "__seq", *self._names])
+        return pa.RecordBatch.from_arrays(arrays, [*self._carried.column_names, "__seq", *self._names])
 
 
 def split_files(batches: Iterable[pa.RecordBatch], rule: HeaderRule) -> Iterator[pa.RecordBatch]:
-    """For each file give its verdict at position 0, then its records from position 1 if it is sound.
+    """For each file give a row with its verdict and, if it is sound, its records with ``__seq`` counting from 1.
 
-    Files that already carry a ``__status`` are not opened.
+    Files that already carry a status are not opened. Every row inherits the other columns of its file.
     """
     csv.field_size_limit(_MAX_CELL_CHARS)
+    known = set(rule.columns)
     for files in batches:
-        output = _Output(files, rule.columns)
-        for source, entry in enumerate(files.select(["__status", "__codec", "__kind"]).to_pylist()):
-            if entry["__status"]:
-                parsed = ParsedFile(entry["__status"])
+        output = _Output(files.drop_columns([STATUS, CODEC, CONTENT]), rule.columns)
+        for source, entry in enumerate(files.select([STATUS, CODEC, "__kind"]).to_pylist()):
+            if entry[STATUS]:
+                parsed = ParsedFile(entry[STATUS])
             else:
-                parsed = parse_file(files["__content"][source].as_py(), entry["__codec"], entry["__kind"], rule)
-            output.add(source, 0, ["__status", "__detail"], [(parsed.status, parsed.detail)])
+                parsed = parse_file(files[CONTENT][source].as_py(), entry[CODEC], entry["__kind"], rule)
+            output.add(source, [None], {STATUS: [parsed.status], DETAIL: [parsed.detail]})
             records, position = iter(parsed.records), 1
             while chunk := list(islice(records, CHUNK_ROWS)):
-                output.add(source, position, parsed.header, chunk)
+                cells = {name: column for name, column in zip(parsed.header, zip(*chunk)) if name in known}
+                output.add(source, range(position, position + len(chunk)), cells)
                 position += len(chunk)
                 if len(output) >= CHUNK_ROWS:
                     yield output.flush()

@@ -3,37 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from instep.changes import ENVELOPE, REPLACE, UPDATE, Changes, kinds_of, modified_flags, needed_columns
+from instep.changes import ENVELOPE, FAULT, GOOD, KIND, REPLACE, UPDATE, flag, kinds_of, needed_columns
 from instep.functions.cells import accepts_any_text, parse_cell
-from instep.functions.sql import any_of, literal, names_where, one_of, quote, quoted, struct_of
+from instep.functions.columns import col, is_true, names_where, quote, quoted, struct_of
 from instep.schema import ColumnSpec, TableSpec
 
-
-class _Reading(NamedTuple):
-    """How one column is read, as SQL: its value, and when that is modified, spelled out in the cell, and needed."""
-
-    name: str
-    value: str
-    modified: str
-    spelled: str | None
-    needed: str | None
-
-    def fault(self, value: str) -> str:
-        return f"{self.expected} AND {value} IS NULL"
-
-    @property
-    def expected(self) -> str:
-        return any_of(filter(None, [self.spelled, self.needed]))
+NULL_MARKER, SAME_MARKER = "__null_marker", "__same_marker"
 
 
 def decode_cells(
     cells: DataFrame, spec: TableSpec, typed: Collection[str] = (), keep: Collection[str] = ()
-) -> Changes:
-    """Decode rows that hold the change envelope, ``__null_marker``, ``__same_marker`` and a cell per column.
+) -> DataFrame:
+    """Decode rows with the change envelope, both markers and a cell per column, for :attr:`Changes.checked`.
 
     The null marker gives null. In an update, the same marker and a null cell leave the column unmodified; in a
     replace, a null cell gives the column's default. Columns named in ``typed`` already hold values, and those in
@@ -42,71 +27,67 @@ def decode_cells(
     A row is bad if the table has no such kind of change, a cell that its kind reads is invalid, or its key or
     needed bound is missing.
     """
-    readings = [_reading(spec, column, column.name in typed) for column in spec.columns]
-    return Changes(_checked(cells, spec, readings, keep), _rejected(cells, spec, readings))
-
-
-def _reading(spec: TableSpec, column: ColumnSpec, is_typed: bool) -> _Reading:
-    cell = quote(column.name)
-    needing = [kind for kind in kinds_of(spec) if column.name in needed_columns(spec, kind)]
-    needed = one_of("__kind", needing) if needing else None
-    if is_typed:
-        return _Reading(column.name, cell, "true", None, needed)
-
-    modified = f"(__kind != '{UPDATE}' OR ({cell} != __same_marker) IS TRUE)"
-    spelled = f"({modified} AND ({cell} != __null_marker) IS TRUE AND {one_of('__kind', [UPDATE, REPLACE, *needing])})"
-    value = f"WHEN {spelled} THEN {parse_cell(cell, column.type)}"
-    if column.default is not None:
-        default = parse_cell(literal(column.default), column.type)
-        value += f" WHEN __kind = '{REPLACE}' AND {cell} IS NULL THEN {default}"
-    return _Reading(column.name, f"CASE {value} END", modified, None if accepts_any_text(column.type) else spelled, needed)
-
-
-def _has_known_kind(spec: TableSpec) -> str:
-    """Written with a lambda to keep the operator that parses cells out of whole-stage code generation.
-
-    That would put the parsers of all columns into one method, too long for the JVM to compile, and several
-    times slower than the separate methods that the operator gets on its own.
+    spelled = [column for column in spec.columns if column.name not in typed]
+    fallible = [column for column in spelled if not accepts_any_text(column.type)]
+    checked = _check(_parse(_resolve_markers(cells, spec, spelled), spec, fallible), spec, fallible)
+    return checked.select(*ENVELOPE, *keep, *quoted([*spec.names, *map(flag, spec.values)]), GOOD, FAULT)
+
+
+def _resolve_markers(cells: DataFrame, spec: TableSpec, columns: Sequence[ColumnSpec]) -> DataFrame:
+    """Leave in each cell only the text of a value, and add the flags. The original row is kept in ``__cells``."""
+    kind, null_marker, same_marker = F.col(KIND), F.col(NULL_MARKER), F.col(SAME_MARKER)
+    sets_all, reads_all = kind != UPDATE, kind.isin(REPLACE, UPDATE)
+    resolved = {"__cells": struct_of(spec.names)}
+    for column in columns:
+        cell, needing = col(column.name), _kinds_needing(spec, column.name)
+        is_read = reads_all | kind.isin(needing) if needing else reads_all
+        is_set = sets_all | is_true(cell != same_marker)
+        text = F.when(is_read & is_set, F.nullif(cell, null_marker))
+        if column.default is not None:
+            text = F.when((kind == REPLACE) & cell.isNull(), column.default).otherwise(text)
+        resolved |= {column.name: text, flag(column.name): is_set}
+    return cells.withColumns(resolved)
+
+
+def _parse(texts: DataFrame, spec: TableSpec, columns: Sequence[ColumnSpec]) -> DataFrame:
+    """Put values in place of texts. ``__given_<column>`` remembers that there was a text.
+
+    Two things here are for speed. Values pass through a generator, or Catalyst would copy every parser into the
+    filters on good rows. And ``exists`` keeps this projection out of whole-stage code generation, which would put
+    all parsers into one method, too long for the JVM to compile.
     """
-    return f"exists(array({', '.join(map(literal, kinds_of(spec)))}), __known -> __known <=> __kind)"
-
-
-def _checked(cells: DataFrame, spec: TableSpec, readings: Sequence[_Reading], keep: Collection[str]) -> DataFrame:
-    fallible = [reading for reading in readings if reading.spelled or reading.needed]
-    parsed = [
-        f"{_has_known_kind(spec)} AS __known_kind",
-        *(f"{reading.value} AS {quote(reading.name)}" for reading in fallible),
-        *(f"{reading.expected} AS __expected{slot}" for slot, reading in enumerate(fallible)),
-    ]
-    faults = (f"__expected{slot} AND {quote(reading.name)} IS NULL" for slot, reading in enumerate(fallible))
-    # Behind the generator each cell is parsed once. Otherwise Catalyst copies the parsers into filters on good rows.
-    return (
-        cells.selectExpr(
-            *ENVELOPE,
-            *keep,
-            *(f"{reading.value} AS {quote(reading.name)}" for reading in readings if reading not in fallible),
-            modified_flags(spec, {reading.name: reading.modified for reading in readings}),
-            f"array(struct({', '.join(parsed)})) AS __parsed",
-        )
-        .selectExpr("*", "inline_outer(__parsed)")
-        .selectExpr(*ENVELOPE, *keep, *quoted(spec.names), "__modified", f"__known_kind AND NOT {any_of(faults)} AS __good")
+    kind = F.col(KIND)
+    is_known = F.exists(F.lit(list(kinds_of(spec))), lambda known: known.eqNullSafe(kind))
+    values = F.struct(is_known, *(parse_cell(col(column.name), column.type) for column in columns))
+    names = [column.name for column in columns]
+    given = {_given(name): F.isnotnull(quote(name)) for name in names}
+    parsed = texts.withColumns(given | {"__values": F.array(values)}).drop(*names)
+    return parsed.select("*", F.inline_outer("__values").alias("__known_kind", *names))
+
+
+def _check(parsed: DataFrame, spec: TableSpec, fallible: Sequence[ColumnSpec]) -> DataFrame:
+    invalid = {column.name: col(_given(column.name)) & F.isnull(quote(column.name)) for column in fallible}
+    faults = {}
+    for name in spec.names:
+        if needing := _kinds_needing(spec, name):
+            faults[name] = F.col(KIND).isin(needing) & col(name).isNull() | invalid.get(name, False)
+        elif name in invalid:
+            faults[name] = invalid[name]
+
+    unknown_kind = ~F.col("__known_kind")
+    is_bad = F.greatest(F.lit(False), unknown_kind, *faults.values())
+    cause = F.when(unknown_kind, "unknown_kind").when(names_where(invalid) != "", "invalid_cell")
+    fault = F.struct(
+        cause.otherwise("incomplete").alias("cause"),
+        F.when(unknown_kind, "kind").otherwise(names_where(faults)).alias("bad_columns"),
+        F.to_json("__cells").alias("cells"),
     )
+    return parsed.withColumns({GOOD: ~is_bad, FAULT: F.when(is_bad, fault)})
 
 
-def _rejected(cells: DataFrame, spec: TableSpec, readings: Sequence[_Reading]) -> DataFrame:
-    known_kind = _has_known_kind(spec)
-    faults = {reading.name: reading.fault(reading.value) for reading in readings}
-    invalid = any_of(f"{reading.spelled} AND {reading.value} IS NULL" for reading in readings if reading.spelled)
-    return (
-        cells.where(f"NOT {known_kind} OR {any_of(faults.values())}")
-        .selectExpr(
-            "__batch AS batch_no",
-            "__file AS file_id",
-            "__seq AS seq",
-            "__kind AS kind",
-            f"CASE WHEN NOT {known_kind} THEN 'unknown_kind' WHEN {invalid} THEN 'invalid_cell' ELSE 'incomplete' END AS cause",
-            f"IF({known_kind}, {names_where(faults)}, 'kind') AS bad_columns",
-            f"to_json({struct_of(spec.names)}) AS cells",
-        )
-        .distinct()
-    )
+def _kinds_needing(spec: TableSpec, name: str) -> list[str]:
+    return [kind for kind in kinds_of(spec) if name in needed_columns(spec, kind)]
+
+
+def _given(name: str) -> str:
+    return f"__given_{name}"

@@ -7,11 +7,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.changes import REPLACE, Changes, batch_range, kinds_of, needed_columns
+from instep.changes import (
+    BATCH,
+    FILE,
+    KIND,
+    REPLACE,
+    SEQ,
+    Changes,
+    batch_numbers,
+    batches_between,
+    kinds_of,
+    needed_columns,
+)
 from instep.errors import InvalidRequest
-from instep.functions.sql import literal, quote
+from instep.functions.columns import col, null
 from instep.schema import TableSpec
-from instep.sources.decode import decode_cells
+from instep.sources.decode import NULL_MARKER, SAME_MARKER, decode_cells
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,35 +43,36 @@ class Feed:
     @classmethod
     def from_extract(cls, rows: DataFrame, **options: str) -> Feed:
         """A full read of a source table, as replaces without a batch number."""
-        labelled = rows.withColumns({"__batch": F.lit(None), "__kind": F.lit(REPLACE)})
-        return cls(labelled, batch_column="__batch", kind_column="__kind", **options)
+        labelled = rows.withColumns({BATCH: null("int"), KIND: F.lit(REPLACE)})
+        return cls(labelled, batch_column=BATCH, kind_column=KIND, **options)
 
-    def last_batch(self) -> int | None:
-        return self.rows.agg(F.max(quote(self.batch_column))).first()[0]
+    def batches(self) -> list[int]:
+        return batch_numbers(self.rows, self.batch_column)
 
     def between(self, after: int | None, through: int | None = None) -> Feed:
-        return replace(self, rows=self.rows.where(batch_range(quote(self.batch_column), after, through)))
+        return replace(self, rows=batches_between(self.rows, self.batch_column, after, through))
 
     def of_kind(self, kind: str) -> Feed:
-        return replace(self, rows=self.rows.where(f"{quote(self.kind_column)} = {literal(kind)}"))
+        """The changes of one kind. With the kind a constant, cells that it does not read are not even scanned."""
+        chosen = self.rows.where(col(self.kind_column) == kind)
+        return replace(self, rows=chosen.withColumn(self.kind_column, F.lit(kind)))
 
     def decode(self, spec: TableSpec) -> Changes:
         self._require_needed_columns(spec)
-        present, key = set(self.rows.columns), spec.business_key
-        cells = self.rows.selectExpr(
-            f"CAST({quote(self.batch_column)} AS int) AS __batch",
-            f"{quote(self.kind_column)} AS __kind",
-            "CAST(NULL AS bigint) AS __file",
-            f"CAST({quote(self.seq_column)} AS bigint) AS __seq",
-            f"{literal(self.null_marker)} AS __null_marker",
-            f"{literal(self.same_marker)} AS __same_marker",
-            *(
-                f"CAST({quote(name) if name in present else 'NULL'}"
-                f" AS {spec[name].type.spark if name in key else 'string'}) AS {quote(name)}"
-                for name in spec.names
-            ),
-        )
-        return decode_cells(cells, spec, typed=key)
+        bound = {
+            BATCH: col(self.batch_column).cast("int"),
+            KIND: col(self.kind_column),
+            FILE: null("bigint"),
+            SEQ: col(self.seq_column).cast("bigint"),
+            NULL_MARKER: F.lit(self.null_marker),
+            SAME_MARKER: F.lit(self.same_marker),
+        }
+        present, key = dict(self.rows.dtypes), spec.business_key
+        for name in spec.names:
+            wanted = spec[name].type.spark if name in key else "string"
+            if present.get(name) != wanted:
+                bound[name] = col(name).try_cast(wanted) if name in present else null(wanted)
+        return Changes(decode_cells(self.rows.withColumns(bound), spec, typed=key))
 
     def _require_needed_columns(self, spec: TableSpec) -> None:
         """A feed without the key, or without a bound that its rows need, is refused as a whole."""

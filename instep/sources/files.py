@@ -8,15 +8,30 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.changes import REPLACE, UPDATE, Changes, batch_range, kinds_of, needed_columns
-from instep.functions.sql import literal, one_of, quote, quoted, summarize
+from instep.changes import (
+    BATCH,
+    FAULT,
+    FILE,
+    GOOD,
+    KIND,
+    REPLACE,
+    SEQ,
+    UPDATE,
+    Changes,
+    batch_numbers,
+    batches_between,
+    kinds_of,
+    needed_columns,
+)
+from instep.functions.columns import is_true, null, quote, quoted
 from instep.schema import TableSpec
 from instep.session import checkpoint
 from instep.sources import csv_records
-from instep.sources.decode import decode_cells
+from instep.sources.csv_records import CODEC, CONTENT, DETAIL, STATUS
+from instep.sources.decode import NULL_MARKER, SAME_MARKER, decode_cells
 
 cloudpickle.register_pickle_by_value(csv_records)
 
@@ -43,20 +58,13 @@ class ParsedFiles:
     @property
     def records(self) -> DataFrame:
         """``file_id``, ``row_no`` from 1, and the text of each cell: null where the header lacks the column."""
-        return self.rows.where("__seq > 0").selectExpr("__file AS file_id", "__seq AS row_no", *quoted(self.spec.names))
+        records = self.rows.where(F.isnull(STATUS))
+        return records.select(F.col(FILE).alias("file_id"), F.col(SEQ).alias("row_no"), *quoted(self.spec.names))
 
     @property
     def faulty(self) -> DataFrame:
         """The files that give no rows, with the cause, in the columns of :attr:`Changes.rejected`."""
-        return self.rows.where(f"NOT {one_of('__status', SOUND)}").selectExpr(
-            "__batch AS batch_no",
-            "__file AS file_id",
-            "CAST(NULL AS bigint) AS seq",
-            "__kind AS kind",
-            "concat_ws(': ', __status, __detail) AS cause",
-            "CAST(NULL AS string) AS bad_columns",
-            "CAST(NULL AS string) AS cells",
-        )
+        return Changes(self.rows.withColumns({GOOD: F.col(STATUS).isin(*SOUND), FAULT: _file_fault()})).rejected
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,7 +72,7 @@ class ChangeFiles:
     """A file list (:data:`LISTING_SCHEMA`) and the files' bytes (:data:`BLOB_SCHEMA`).
 
     ``file_id`` gives the order of the files. Each has its own codec, cipher, key, markers and header;
-    its name says nothing about them. Files that are not listed are never read.
+    its name says nothing about them. Files that are not listed are never opened.
     """
 
     listing: DataFrame
@@ -73,41 +81,40 @@ class ChangeFiles:
     @classmethod
     def from_folder(cls, listing: DataFrame, folder: str) -> ChangeFiles:
         """Take the bytes from the files that lie directly in ``folder``, matched by ``file_name``."""
-        spark = listing.sparkSession
+        spark, ids = listing.sparkSession, listing.select("file_name", "file_id")
         found = spark.read.format("binaryFile").load(folder)
+        filled = found.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content"))
         # The scan passes over files of no bytes, which are empty rather than missing. Spark's file index has them.
         uris = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-        names = uris.selectExpr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name")
-        contents = found.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-        blobs = (
-            listing.select("file_id", "file_name")
-            .join(names, "file_name", "left_semi")
-            .join(contents, "file_name", "left")
-            .selectExpr("file_id", "coalesce(content, X'') AS file_bytes")
-        )
-        return cls(listing, blobs)
+        name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+        empty = uris.select(name.alias("file_name"), F.lit(b"").alias("content")).join(filled, "file_name", "left_anti")
+        blobs = filled.union(empty).join(ids, "file_name")
+        return cls(listing, blobs.select("file_id", F.col("content").alias("file_bytes")))
 
-    def where(self, condition: str) -> ChangeFiles:
-        """The files whose list entry meets a SQL condition."""
+    def where(self, condition: Column | str) -> ChangeFiles:
+        """The files whose list entry meets a condition."""
         return replace(self, listing=self.listing.where(condition))
 
     def for_table(self, target_table: str) -> ChangeFiles:
-        return self.where(f"target_table = {literal(target_table)}")
+        return self.where(F.col("target_table") == target_table)
 
-    def last_batch(self) -> int | None:
-        return self.listing.agg(F.max("batch_no")).first()[0]
+    def batches(self) -> list[int]:
+        return batch_numbers(self.listing, "batch_no")
 
     def between(self, after: int | None, through: int | None = None) -> ChangeFiles:
-        return self.where(batch_range("batch_no", after, through))
+        return replace(self, listing=batches_between(self.listing, "batch_no", after, through))
 
     def parse(self, spec: TableSpec) -> ParsedFiles:
         """Decrypt, decompress and split every listed file, once for all later readers."""
         return ParsedFiles(checkpoint(_split(self, spec)), spec)
 
     def decode(self, spec: TableSpec) -> Changes:
-        parsed = self.parse(spec)
-        changes = decode_cells(parsed.rows.where("__seq > 0"), spec)
-        return Changes(changes.checked, changes.rejected.unionByName(parsed.faulty))
+        """Also type the records. A faulty file is rejected as one row without a ``seq``."""
+        rows, status = _decoded(self, spec), F.col(STATUS)
+        judged = rows.where(status.isNull() | ~status.isin(*SOUND)).withColumns(
+            {GOOD: F.col(GOOD) & status.isNull(), FAULT: F.when(status.isNull(), F.col(FAULT)).otherwise(_file_fault())}
+        )
+        return Changes(judged.drop(STATUS, DETAIL)).stored()
 
 
 def check_files(files: ChangeFiles, specs: Mapping[str, TableSpec]) -> DataFrame:
@@ -116,38 +123,47 @@ def check_files(files: ChangeFiles, specs: Mapping[str, TableSpec]) -> DataFrame
     ``status`` is the first of ``unlisted``, ``bad_entry``, ``missing``, ``unreadable``, ``empty``,
     ``bad_header`` and ``ok`` that applies. Sound files also have their ``data_rows`` and ``bad_rows``.
     """
-    unlisted = files.blobs.join(files.listing, "file_id", "left_anti").selectExpr("file_id", "'unlisted' AS status")
-    strays = files.listing.where(f"({one_of('target_table', specs)}) IS NOT TRUE")
+    unlisted = files.blobs.join(files.listing, "file_id", "left_anti")
+    strays = files.listing.where(~is_true(F.col("target_table").isin(*specs)))
     verdicts = [
-        *(_count_rows(_split(files.for_table(target), spec), spec) for target, spec in specs.items()),
-        strays.selectExpr("file_id", "'bad_entry' AS status"),
-        unlisted,
+        *(_count_rows(files.for_table(target), spec) for target, spec in specs.items()),
+        strays.select("file_id", F.lit("bad_entry").alias("status")),
+        unlisted.select("file_id", F.lit("unlisted").alias("status")),
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), verdicts)
 
 
-def _count_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    sound = one_of("max(__status)", SOUND)
-    return summarize(
-        decode_cells(parsed, spec, keep=["__status"]).checked,
-        ["__file"],
-        "max(__status) AS status",
-        f"IF({sound}, max(__seq), NULL) AS data_rows",
-        f"IF({sound}, count_if(__seq > 0 AND NOT __good), NULL) AS bad_rows",
-    ).withColumnRenamed("__file", "file_id")
+def _count_rows(files: ChangeFiles, spec: TableSpec) -> DataFrame:
+    is_sound, is_record = F.max(STATUS).isin(*SOUND), F.isnull(STATUS)
+    per_file = _decoded(files, spec).groupBy(F.col(FILE).alias("file_id"))
+    return per_file.agg(
+        F.max(STATUS).alias("status"),
+        F.when(is_sound, F.count_if(is_record)).alias("data_rows"),
+        F.when(is_sound, F.count_if(is_record & ~F.col(GOOD))).alias("bad_rows"),
+    )
+
+
+def _file_fault() -> Column:
+    cause = F.concat_ws(": ", STATUS, DETAIL)
+    return F.struct(cause.alias("cause"), null("string").alias("bad_columns"), null("string").alias("cells"))
+
+
+def _decoded(files: ChangeFiles, spec: TableSpec) -> DataFrame:
+    return decode_cells(_split(files, spec), spec, keep=[STATUS, DETAIL])
 
 
 def _split(files: ChangeFiles, spec: TableSpec) -> DataFrame:
+    """One row with the ``__status`` of each listed file, and one without for each record of a sound file."""
     rule = csv_records.HeaderRule(
         columns=spec.names,
         needed={kind: needed_columns(spec, kind) for kind in kinds_of(spec)},
         closed_kinds=[REPLACE] if spec.history else [REPLACE, UPDATE],
     )
-    schema = (
-        "__file bigint, __batch int, __kind string, __null_marker string, __same_marker string, "
-        "__seq bigint, __status string, __detail string, " + ", ".join(f"{quote(name)} string" for name in spec.names)
-    )
-    return _decrypt(files, spec).mapInArrow(partial(csv_records.split_files, rule=rule), schema)
+    decrypted = _decrypt(files, spec)
+    carried = [f"{name} {spark_type}" for name, spark_type in decrypted.drop(STATUS, CODEC, CONTENT).dtypes]
+    texts = [f"{quote(name)} string" for name in [STATUS, DETAIL, *spec.names]]
+    schema = ", ".join([*carried, f"{SEQ} bigint", *texts])
+    return decrypted.mapInArrow(partial(csv_records.split_files, rule=rule), schema)
 
 
 def _decrypt(files: ChangeFiles, spec: TableSpec) -> DataFrame:
@@ -155,19 +171,20 @@ def _decrypt(files: ChangeFiles, spec: TableSpec) -> DataFrame:
 
     Keys are only ever data of this projection. They reach no plan text, Python worker or report.
     """
-    entry_is_valid = " AND ".join(
-        [one_of("kind", kinds_of(spec)), one_of("codec", csv_records.CODECS), one_of("cipher", CIPHERS)]
-    )
-    return files.listing.join(files.blobs, "file_id", "left").selectExpr(
-        "CAST(file_id AS bigint) AS __file",
-        "CAST(batch_no AS int) AS __batch",
-        "kind AS __kind",
-        "null_marker AS __null_marker",
-        "same_marker AS __same_marker",
-        "codec AS __codec",
-        f"""CASE WHEN ({entry_is_valid}) IS NOT TRUE THEN 'bad_entry'
-                 WHEN file_bytes IS NULL THEN 'missing' END AS __status""",
-        f"""CASE WHEN cipher = 'none' THEN file_bytes
-                 WHEN octet_length(file_bytes) >= {_MIN_AES_BYTES}
-                 THEN try_aes_decrypt(file_bytes, aes_key, 'CBC', 'PKCS') END AS __content""",
+    # Unlike one outer join, these two let Spark send a short list to the bytes instead of shuffling them.
+    delivered = files.blobs.join(files.listing, "file_id")
+    lost = files.listing.join(files.blobs, "file_id", "left_anti")
+
+    kind, codec, cipher, content = map(F.col, ["kind", "codec", "cipher", "file_bytes"])
+    is_valid = kind.isin(*kinds_of(spec)) & codec.isin(*csv_records.CODECS) & cipher.isin(*CIPHERS)
+    decrypted = F.try_aes_decrypt(content, "aes_key", F.lit("CBC"), F.lit("PKCS"))
+    return delivered.unionByName(lost, allowMissingColumns=True).select(
+        F.col("file_id").cast("bigint").alias(FILE),
+        F.col("batch_no").cast("int").alias(BATCH),
+        kind.alias(KIND),
+        F.col("null_marker").alias(NULL_MARKER),
+        F.col("same_marker").alias(SAME_MARKER),
+        codec.alias(CODEC),
+        F.when(~is_true(is_valid), "bad_entry").when(content.isNull(), "missing").alias(STATUS),
+        F.when(cipher == "none", content).when(F.octet_length(content) >= _MIN_AES_BYTES, decrypted).alias(CONTENT),
     )

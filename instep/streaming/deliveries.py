@@ -14,8 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from instep.session import local_rows
+
 LABEL_SCHEMA = "__delivery string, __follows int, __batch_rows bigint"
-LABEL = ("__delivery", "__follows", "__batch_rows")
+DELIVERY, FOLLOWS, BATCH_ROWS = LABEL = ("__delivery", "__follows", "__batch_rows")
 
 
 class Batch(NamedTuple):
@@ -41,15 +43,10 @@ class Inbox:
     def deliver(self, rows: DataFrame, batches: Sequence[Batch]) -> None:
         """Deliver some whole batches out of ``rows``. Delivering a batch again is harmless."""
         delivery = uuid.uuid4().hex
-        labels = ", ".join(
-            f"{number}, struct(CAST({'NULL' if follows is None else follows} AS int), {size}L)"
-            for number, follows, size in batches
-        )
-        label = f"try_element_at(CAST(map({labels}) AS map<int, struct<follows: int, size: bigint>>), batch_no)"
+        labels = [(batch.number, delivery, batch.follows, batch.rows) for batch in batches]
         chosen = rows.where(rows["batch_no"].isin([batch.number for batch in batches]))
-        chosen.selectExpr(
-            "*", f"'{delivery}' AS __delivery", f"{label}.follows AS __follows", f"{label}.size AS __batch_rows"
-        ).write.parquet(f"{self.folder}/{delivery}")
+        labelled = chosen.join(local_rows(rows.sparkSession, f"batch_no int, {LABEL_SCHEMA}", labels), "batch_no")
+        labelled.write.parquet(f"{self.folder}/{delivery}")
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """The deliveries as a stream. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""

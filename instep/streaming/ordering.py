@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from instep.changes import batch_range
-from instep.functions.sql import one_of
+from instep.changes import batches_between
 from instep.routing import TableName
 from instep.session import in_session
-from instep.streaming.deliveries import LABEL
+from instep.streaming.deliveries import BATCH_ROWS, DELIVERY, FOLLOWS, LABEL
 from instep.warehouse import Report, Warehouse
 
 
@@ -48,24 +48,21 @@ def follow(
     stream_id = hashlib.sha256(subscription.checkpoint.encode()).hexdigest()[:16]
 
     def on_micro_batch(arrived: DataFrame, epoch: int) -> None:
-        arrived, last = in_session(warehouse.spark, arrived), last_applied()
-        pending = arrived
+        part, last = f"{stream_id}_{epoch}", last_applied()
+        pending = arrived = in_session(warehouse.spark, arrived)
         if (held := warehouse.report(name, Report.HELD)) is not None:
-            earlier = held.where(f"stream_id = '{stream_id}' AND epoch < {epoch}").drop("stream_id", "epoch")
-            pending = arrived.unionByName(earlier, allowMissingColumns=True)
-        parts = pending.where(batch_range("batch_no", last, None)).groupBy("batch_no", *LABEL).count().collect()
-        ready = _next_whole_batches(parts, last)
+            earlier = held.where(F.col("part").startswith(stream_id) & (F.col("part") != part))
+            pending = arrived.unionByName(earlier.drop("part"), allowMissingColumns=True)
+        counts = batches_between(pending, "batch_no", last).groupBy("batch_no", *LABEL).count().collect()
+        ready = _next_whole_batches(counts, last)
         last = max(ready, default=last)
 
-        waiting = any(last is None or part.batch_no > last for part in parts)
-        if waiting:
-            early = arrived.where(batch_range("batch_no", last, None))
-            early = early.selectExpr("*", f"'{stream_id}' AS stream_id", f"{epoch}L AS epoch")
-            warehouse.record(name, Report.HELD, early, by=["stream_id", "epoch"])
+        some_must_wait = any(last is None or count.batch_no > last for count in counts)
+        if some_must_wait:
+            warehouse.record(name, Report.HELD, batches_between(arrived, "batch_no", last), part)
         if ready:
-            chosen = one_of("batch_no || '/' || __delivery", (f"{number}/{ready[number]}" for number in ready))
-            apply(pending.where(chosen).drop(*LABEL), list(ready))
-        if not waiting:
+            apply(_rows_of(pending, ready), list(ready))
+        if not some_must_wait:
             warehouse.clear(name, Report.HELD)
 
     trigger = {"processingTime": subscription.every} if subscription.every else {"availableNow": True}
@@ -73,13 +70,20 @@ def follow(
     return writer.foreachBatch(on_micro_batch).trigger(**trigger).start()
 
 
-def _next_whole_batches(parts: Iterable[Row], last: int | None) -> dict[int, str]:
+def _next_whole_batches(counts: Iterable[Row], last: int | None) -> dict[int, str]:
     """The unbroken run of complete batches after ``last``, each with a delivery that holds all of it."""
-    whole = {part.batch_no: part for part in parts if part["count"] >= part["__batch_rows"]}
+    whole = {arrived.batch_no: arrived for arrived in counts if arrived["count"] >= arrived[BATCH_ROWS]}
     ready = {}
     for number in sorted(whole):
-        follows = whole[number]["__follows"]
+        follows = whole[number][FOLLOWS]
         if follows is not None and (last is None or follows > last):
             break
-        ready[number], last = whole[number]["__delivery"], number
+        ready[number], last = whole[number][DELIVERY], number
     return ready
+
+
+def _rows_of(pending: DataFrame, deliveries: dict[int, str]) -> DataFrame:
+    """The rows of some batches, each out of the one delivery named for it."""
+    named = F.map_from_arrays(F.lit(list(deliveries)), F.lit(list(deliveries.values())))
+    batch = F.col("batch_no")
+    return pending.where(batch.isin(*deliveries) & (F.col(DELIVERY) == named[batch])).drop(*LABEL)

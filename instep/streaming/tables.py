@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from instep.changes import ChangeSource
-from instep.functions.sql import summarize
 from instep.operators.audits import totals_by_batch
 from instep.operators.monitoring import hourly_volume
 from instep.plans.revision import Revision
@@ -61,9 +61,8 @@ def stream_changes(
             _take_steps(revision, [step for step in steps if step.after_batch < batches[0]])
             pause = min((step.after_batch for step in steps if step.after_batch >= batches[0]), default=batches[-1])
             through = max(number for number in batches if number <= pause)
-            changes = source.between(revision.progress.last_batch, through).decode(revision.table.spec)
-            revision.report(Report.REJECTED, changes.rejected)
-            revision.apply_batches(changes.good, keep_rewound_updates)
+            changes = revision.good_changes(source.between(revision.progress.last_batch, through))
+            revision.apply_batches(changes, keep_rewound_updates)
             revision.advance(last_batch=through)
             batches = [number for number in batches if number > through]
         _take_steps(revision, [step for step in steps if step.after_batch <= revision.progress.last_batch])
@@ -100,7 +99,7 @@ def stream_totals(
 
     def apply(rows: DataFrame, batches: list[int]) -> None:
         revision = Revision(warehouse, name)
-        changes = as_source(rows).decode(revision.table.spec)
+        changes = revision.decode(as_source(rows)).stored()
         revision.report(Report.REJECTED, changes.rejected)
         revision.report(Report.TOTALS, totals_by_batch(revision.table, changes.good, batches, group, amount))
         revision.apply_batches(changes.good)
@@ -128,10 +127,9 @@ def stream_volume(
 
     def apply(rows: DataFrame, batches: list[int]) -> None:
         revision = Revision(warehouse, name)
-        both = revision.table.rows.unionByName(
-            hourly_volume(as_source(rows).decode(spec).good, changed_column, synced_column)
-        )
-        revision.table = Table(summarize(both, VOLUME.key, *(f"sum({n}) AS {n}" for n in VOLUME.values)), VOLUME)
+        new = hourly_volume(as_source(rows).decode(spec).good, changed_column, synced_column)
+        hours = revision.table.rows.unionByName(new).groupBy(*VOLUME.key)
+        revision.table = Table(hours.agg(*(F.sum(count).alias(count) for count in VOLUME.values)), VOLUME)
         revision.advance(last_batch=batches[-1])
         revision.publish()
 

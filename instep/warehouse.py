@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from instep.errors import InvalidRequest, SwitchFailed, SyncError, TableExists, TableNotFound
 from instep.functions.cells import constant
-from instep.functions.sql import literal, quote, quoted
+from instep.functions.columns import quote, quoted, sql_string
 from instep.routing import TableName
 from instep.schema import ColumnSpec, Table, TableSpec
-from instep.session import run_together, scratch_path, shuffle_partitions
+from instep.session import evaluate, run_together, scratch_path, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +140,7 @@ class Warehouse:
         """Start a table from existing Parquet data without copying it. That data is never changed or removed."""
         self._claim(name)
         state = self._state(spec, None, Progress(), adopted=True)
-        self._define(self._sql_name(name), spec, state, f"LOCATION {literal(path)}")
+        self._define(self._sql_name(name), spec, state, f"LOCATION {sql_string(path)}")
 
     def publish(
         self,
@@ -215,18 +215,14 @@ class Warehouse:
         for companion in [*Report, "staged", "retired", None]:
             self._discard(name, companion)
 
-    def record(self, name: TableName, report: Report, rows: DataFrame, by: Sequence[str] = ("batch_no",)) -> None:
-        """Write rows to a report in place of those with the same ``by`` values, so that a rerun repeats none."""
+    def record(self, name: TableName, report: Report, rows: DataFrame, part: str = "all") -> None:
+        """Write rows to a report in place of those with the same ``part``, so that a rerun repeats none."""
         target = self._sql_name(name, report)
-        rows = rows.select(*quoted([*(column for column in rows.columns if column not in by), *by]))
         if not self._has(name, report):
             self._create_database(name)
             columns = ", ".join(f"{quote(column)} {spark_type}" for column, spark_type in rows.dtypes)
-            self.spark.sql(
-                f"CREATE TABLE {target} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-                + (f"PARTITIONED BY ({', '.join(quoted(by))})" if by else "")
-            )
-        rows.write.insertInto(target, overwrite=True)
+            self.spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet PARTITIONED BY (part string)")
+        self.spark.sql(f"INSERT OVERWRITE {target} PARTITION (part = {sql_string(part)}) TABLE {{rows}}", rows=rows)
 
     def report(self, name: TableName, report: Report) -> DataFrame | None:
         return self.spark.table(self._sql_name(name, report)) if self._has(name, report) else None
@@ -268,11 +264,15 @@ class Warehouse:
     def _state(self, spec: TableSpec, buckets: int | None, progress: Progress, adopted: bool = False) -> str:
         progress = replace(progress, request=self.request or progress.request)
         state = {"spec": spec.to_dict(), "buckets": buckets, "progress": asdict(progress), "adopted": adopted}
-        return f"{literal(STATE_PROPERTY)} = {literal(json.dumps(state))}"
+        return f"{sql_string(STATE_PROPERTY)} = {sql_string(json.dumps(state))}"
 
     def _definition(self, column: ColumnSpec) -> str:
-        default = "" if column.default is None else f" DEFAULT {constant(self.spark, column.default, column.type)}"
-        return f"{quote(column.name)} {column.type.spark}{default}"
+        definition = f"{quote(column.name)} {column.type.spark}"
+        if column.default is None:
+            return definition
+        value = constant(self.spark, column.default, column.type)
+        text = sql_string(evaluate(self.spark, value.cast("string")))
+        return f"{definition} DEFAULT CAST({text} AS {column.type.spark})"
 
     def _define(self, target: str, spec: TableSpec, state: str, clause: str = "") -> None:
         self.spark.sql(f"CREATE TABLE {target} ({spec.ddl}) USING parquet {clause} TBLPROPERTIES ({state})")
@@ -283,7 +283,7 @@ class Warehouse:
         self._create_database(name)
 
     def _create_database(self, name: TableName) -> None:
-        where = f" LOCATION {literal(f'{self.location}/{name.database.lower()}')}" if self.location else ""
+        where = f" LOCATION {sql_string(f'{self.location}/{name.database.lower()}')}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.prefix + name.database)}{where}")
 
     def _sql_name(self, name: TableName, companion: str | None = None) -> str:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from instep.operators.skew import HOT_KEY_ROWS_SETTING
+from instep.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from instep.session import local_session
 from instep.warehouse import Warehouse
 
@@ -27,13 +27,26 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a setting of the session for one test."""
+    changed = []
+
+    def set_for_this_test(setting, value):
+        changed.append(setting)
+        spark.conf.set(setting, value)
+
+    yield set_for_this_test
+    for setting in changed:
+        spark.conf.unset(setting)
+
+
 @pytest.fixture(params=["whole keys", "sliced keys"])
-def slicing(request, spark):
-    """Run a test twice: as it is, and with even small keys treated as hot."""
+def slicing(request, configure):
+    """Run a test twice: as it is, and with even small keys treated as hot and no lookup small enough to broadcast."""
     if request.param == "sliced keys":
-        spark.conf.set(HOT_KEY_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+        configure(HOT_KEY_ROWS_SETTING, 2)
+        configure(BROADCAST_ROWS_SETTING, 0)
 
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])

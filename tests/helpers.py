@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from unittest import mock
 
-from instep.functions.sql import quote
+from instep.functions.columns import quote
 from instep.routing import TableName
 from instep.schema import HistoryColumns, Table, TableSpec
 from instep.session import local_rows

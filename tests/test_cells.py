@@ -4,13 +4,14 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from instep import InvalidRequest
 from instep.column_types import ColumnType
 from instep.functions.cells import constant, convert, parse_cell
-from instep.functions.sql import literal
+from instep.functions.columns import sql_string
 from instep.functions.times import BEFORE_HISTORY, OPEN_END, from_epoch, micros_between, time_literal, time_text
-from instep.session import local_rows
+from instep.session import evaluate, local_rows
 from tests.datasets import parse_value
 
 ALL_BYTES = bytes(range(256))
@@ -49,7 +50,7 @@ def ansi_or_not(request, spark):
 
 def parsed(spark, texts, declaration):
     cells = local_rows(spark, "cell string", [(text,) for text in texts]).repartition(1)
-    return dict(cells.selectExpr("cell", parse_cell("cell", ColumnType.of(declaration))).collect())
+    return dict(cells.select("cell", parse_cell(F.col("cell"), ColumnType.of(declaration))).collect())
 
 
 @pytest.mark.parametrize("declaration", CELLS)
@@ -92,27 +93,26 @@ def test_mangled_cells_are_read_as_plain_python_reads_them(spark, declaration):
 )
 def test_conversions(spark, ansi_or_not, source, target, value, expected):
     source, target = ColumnType.of(source), ColumnType.of(target)
-    assert local_rows(spark, f"v {source.spark}", [(value,)]).selectExpr(convert("v", source, target)).first()[0] == expected
+    stored = local_rows(spark, f"v {source.spark}", [(value,)])
+    assert stored.select(convert(F.col("v"), source, target)).first()[0] == expected
 
 
 def test_constants_are_checked_at_once(spark):
-    assert spark.sql(f"SELECT {constant(spark, 'NULL', ColumnType.of('STRING'))}").first()[0] is None
+    assert evaluate(spark, constant(spark, "NULL", ColumnType.of("STRING"))) is None
     with pytest.raises(InvalidRequest):
         constant(spark, "many", ColumnType.of("INT"))
 
 
 def test_literals_keep_every_character(spark):
     text = "it's \\' ${spark.app.name} %_\\% \"\n\t"
-    assert spark.sql(f"SELECT {literal(text)}").first()[0] == text
+    assert spark.sql(f"SELECT {sql_string(text)}").first()[0] == text
 
 
 def test_times_ignore_the_session_zone(spark):
     skipped_hour = time_literal(datetime(2024, 3, 10, 4, 30, 0, 250000, timezone(timedelta(hours=2))))
     span = micros_between(time_literal(BEFORE_HISTORY), time_literal(OPEN_END))
-    assert tuple(spark.sql(f"SELECT {time_text(skipped_hour)}, {span}").first()) == (
-        "2024-03-10 02:30:00.250000",
-        (OPEN_END - BEFORE_HISTORY) // timedelta(microseconds=1),
-    )
+    assert evaluate(spark, time_text(skipped_hour)) == "2024-03-10 02:30:00.250000"
+    assert evaluate(spark, span) == (OPEN_END - BEFORE_HISTORY) // timedelta(microseconds=1)
 
 
 def test_a_cutoff_between_microseconds_goes_up():

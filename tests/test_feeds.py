@@ -18,7 +18,7 @@ def test_cells_have_three_states(spark):
         (1, "delete", 5, "junk", "junk"),
     ]
     assert_rows(
-        good(spark, PAIRS, changes).selectExpr("id", "a", "b", unmodified_names(PAIRS)),
+        good(spark, PAIRS, changes).select("id", "a", "b", unmodified_names(PAIRS)),
         [(1, None, None, "a"), (2, None, "", "a"), (3, None, SAME, ""), (4, 5, f" {NULL}", ""), (5, None, None, "")],
     )
 
@@ -71,4 +71,4 @@ def test_markers_and_envelope_names_are_parameters(spark):
     spec = TableSpec.of({"seq": "STRING", "kind": "STRING", "desc": "INT"}, ["seq"])
     rows = local_rows(spark, "n int, lot int, op string, seq string, kind string, desc string", [(1, 1, "update", "nil", "nil", "0")])
     source = Feed(rows, null_marker="nil", same_marker="0", seq_column="n", batch_column="lot", kind_column="op")
-    assert_rows(source.decode(spec).good.selectExpr("seq", "kind", unmodified_names(spec)), [("nil", None, "desc")])
+    assert_rows(source.decode(spec).good.select("seq", "kind", unmodified_names(spec)), [("nil", None, "desc")])

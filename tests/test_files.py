@@ -98,7 +98,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
 def test_each_file_has_its_own_header_and_faults_are_reported(spark):
     source = files(spark, entry(b'b,id\n"NULL",+01\n', "update"), entry(b"id,a,b\n2,unm,x\n3,x,x\n", "update"), entry(None))
     changes = source.decode(PAIRS)
-    assert_rows(changes.good.selectExpr("id", "b", unmodified_names(PAIRS)), [(1, None, "a"), (2, "x", "a")])
+    assert_rows(changes.good.select("id", "b", unmodified_names(PAIRS)), [(1, None, "a"), (2, "x", "a")])
     assert_rows(changes.rejected.select("file_id", "seq", "cause"), [(1, 2, "invalid_cell"), (2, None, "missing")])
 
 

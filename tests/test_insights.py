@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from instep import TableSpec
+from instep import Feed, TableSpec
 from instep.operators import keys, monitoring
 from instep.operators.cascade import cascade_deletes
 from instep.operators.forecast import predict_changed_keys
@@ -34,7 +34,7 @@ def test_cascades_follow_long_chains_and_end_on_cycles(spark, slicing):
 def chances(spark, changes):
     rows = local_rows(spark, "seq bigint, batch_no int, id int", [(seq, *change) for seq, change in enumerate(changes)])
     stored = table(spark, IDS, [(n,) for n in range(100)])
-    return dict(predict_changed_keys(stored, rows).select("id", "chance").collect())
+    return dict(predict_changed_keys(stored, Feed(rows)).select("id", "chance").collect())
 
 
 def test_the_held_out_batch_does_not_influence_predictions(spark):

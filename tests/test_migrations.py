@@ -188,4 +188,4 @@ def test_leaving_history_reports_keys_with_several_active_versions(spark, wareho
     name = NAME.sibling("versions")
     warehouse.store(name, table(spark, VERSIONS, [(7, "x", day(n), None, True) for n in range(3)]))
     migrate(warehouse, name, Migration("history_to_live"))
-    assert_rows(warehouse.report(name, Report.SEVERAL_ACTIVE), [('{"id":7}', 3)])
+    assert_rows(warehouse.report(name, Report.SEVERAL_ACTIVE).drop("part"), [('{"id":7}', 3)])

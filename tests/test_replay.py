@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from instep.operators import replay
+from instep.operators import replay, skew
 from instep.schema import HistoryColumns, TableSpec
-from tests.helpers import SAME, VERSIONS, assert_rows, before, day, feed_of, flat, good, table
+from tests.helpers import SAME, VERSIONS, assert_rows, before, day, feed_of, flat, good, plan_of, table
 from tests.models import OPEN_END, Change, apply_history
 
 COMPOSITE = TableSpec.of(
@@ -113,21 +113,37 @@ def assert_matches_model(spark, stored, changes, keep):
 
 
 @pytest.mark.parametrize("keep", [False, True])
-def test_batches_match_row_at_a_time_application(spark, slicing, keep):
+def test_batches_match_row_at_a_time_application(spark, keep):
     assert_matches_model(spark, *random_history(1, [-3, 0, 1, 2, 7, 8, 2**31 - 1]), keep)
 
 
-def test_a_long_backlog_takes_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(replay, "BATCHES_PER_PASS", 2)
-    assert_matches_model(spark, *random_history(2, [1, 2, 3, 5]), keep=False)
+def test_a_long_backlog_matches_too(spark):
+    assert_matches_model(spark, *random_history(2, range(40)), keep=True)
 
 
-def test_a_key_with_too_many_stops_to_list_is_still_exact(spark, slicing, monkeypatch):
-    monkeypatch.setattr(replay, "STOPS_PER_STEP", 4)
-    stored, changes = random_history(3, [1, 2, 3, 4])
+@pytest.mark.parametrize("keep", [False, True])
+def test_heavy_keys_get_the_same_result_step_by_step(spark, configure, keep):
+    configure(replay.HEAVY_KEY_ROWS_SETTING, 6)
+    assert_matches_model(spark, *random_history(1, [-3, 0, 2**31 - 1]), keep)
+
+
+def test_many_heavy_keys_with_many_stops_need_no_broadcast_and_no_whole_key_in_a_task(spark, configure):
+    configure(replay.HEAVY_KEY_ROWS_SETTING, 6)
+    configure(skew.HOT_KEY_ROWS_SETTING, 2)
+    configure(skew.BROADCAST_ROWS_SETTING, 0)
+    configure("spark.sql.shuffle.partitions", 32)
+    stored, changes = random_history(3, [1, 3])
     stops = [
         Change(3, 10**6 + 20 * number + n, "update", (number, "a"), {"valid_from": day(n), "is_active": False})
         for number in range(100)
         for n in range(0, 14, 2)
     ]
     assert_matches_model(spark, stored, changes + stops, keep=True)
+
+
+def test_a_small_batch_leaves_the_other_keys_unshuffled(spark):
+    stored = [(key, "old", day(0), OPEN_END, True) for key in range(50)]
+    changes = good(spark, VERSIONS, [(1, "delete", 0, None, None, day(1), None)])
+    result = replay.apply_batches(table(spark, VERSIONS, stored), changes)
+    assert_rows(result.table, [(0, "old", day(0), day(1), False), *stored[1:]])
+    assert "LeftAnti, BuildRight" in plan_of(result.table.rows)

@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from instep.operators.skew import KeySlices, greatest_before, last_before, next_after
+from instep.operators.skew import HotKeys, greatest_before, last_before, next_after
 
 ROWS = 600_000
 
@@ -17,36 +18,42 @@ def rows(spark):
 
 
 @pytest.fixture(scope="module")
-def slices(rows):
-    return KeySlices.measure(rows, ["key"], "position")
+def keys(rows):
+    return HotKeys.find(rows, ["key"])
 
 
-def largest_group(labelled):
-    return labelled.groupBy("key", "__slice").count().selectExpr("max(count)").first()[0]
+@pytest.fixture(autouse=True)
+def fixed_partitions(configure):
+    """Keep Spark from broadcasting or merging the small test data, so that partitions show how rows were dealt."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
-def test_even_keys_are_not_cut(rows):
-    assert KeySlices.measure(rows.where("key > 0"), ["key"], "position").columns == ["key"]
+def most_hot_rows_in_a_task(result, computed):
+    tasks = result.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
+    return max(row.rows for row in tasks.agg(F.count("*").alias("rows"), F.max(computed)).collect())
 
 
-def test_a_hot_key_is_cut_into_even_slices(rows, slices):
-    assert [row.key for row in slices.bounds.collect()] == [0]
-    assert largest_group(slices.label(rows, "position")) < ROWS / 10
+def test_even_keys_are_not_hot(rows):
+    assert HotKeys.find(rows.where("key > 0"), ["key"]).hot is None
 
 
-def test_rows_that_share_a_position_are_scattered(rows):
-    slices = KeySlices.measure(rows, ["key"], "7")
-    assert largest_group(slices.label(rows, "7", scatter="hash(position)")) < ROWS / 10
+def test_a_hot_key_is_scanned_in_even_slices(rows, keys):
+    assert [row.key for row in keys.hot.collect()] == [0]
+    scanned = keys.scan(rows, [F.col("position")], {"next": next_after(F.col("position"))})
+    assert most_hot_rows_in_a_task(scanned, "next") < ROWS / 10
 
 
-def test_a_sliced_join_neither_loses_nor_repeats_rows(rows, slices):
-    joined = slices.join(slices.label(rows, "position"), rows.selectExpr("key", "-key AS negated").distinct(), "inner")
+def test_a_salted_join_spreads_a_hot_key_and_neither_loses_nor_repeats_rows(rows, keys):
+    joined = keys.join(rows, rows.selectExpr("key", "-key AS negated").distinct(), F.col("position"), "inner")
     assert tuple(joined.selectExpr("count(*)", "count_if(key = -negated)").first()) == (ROWS, ROWS)
+    assert most_hot_rows_in_a_task(joined, "negated") < ROWS / 10
 
 
-def test_a_sliced_scan_equals_a_window_over_whole_keys(rows, slices):
-    neighbours = {"latest": last_before("value"), "most": greatest_before("value"), "next": next_after("position")}
-    scanned = slices.scan(slices.label(rows, "position"), neighbours, order=["position"], major=["phase"]).drop("__slice")
+def test_a_sliced_scan_equals_a_window_over_whole_keys(rows, keys):
+    value, position = F.col("value"), F.col("position")
+    neighbours = {"latest": last_before(value), "most": greatest_before(value), "next": next_after(position)}
+    scanned = keys.scan(rows, [F.col("phase"), position], neighbours)
     window = "PARTITION BY key ORDER BY phase, position"
     plain = rows.selectExpr(
         "*",

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from instep import InvalidRequest, Report, SwitchFailed, Table, TableExists, TableName, TableNotFound, Warehouse, sync_table
 from instep.operators import live
@@ -66,7 +67,7 @@ def test_a_table_is_replaced_by_rows_computed_from_itself(warehouse, stored):
 
 def test_a_failed_load_keeps_the_original_and_leaves_nothing_behind(warehouse, stored):
     with pytest.raises(PySparkException, match="no such luck"):
-        warehouse.publish(stored, stored.table.project({"b": "IF(id = 2, raise_error('no such luck'), b)"}))
+        warehouse.publish(stored, stored.table.project({"b": F.expr("IF(id = 2, raise_error('no such luck'), b)")}))
     with pytest.raises(ZeroDivisionError):
         warehouse.publish(stored, stored.table.where("false"), alongside=[lambda: 1 / 0])
     assert_rows(warehouse.rows(NAME), ROWS)
@@ -96,13 +97,13 @@ def test_a_stop_during_the_switch_is_recovered(warehouse, stored, monkeypatch, m
 
 
 def test_reports_follow_their_table(spark, warehouse, stored):
-    for rows in [[(1, "a"), (2, "b")], [(2, "c"), (None, "d")]]:
-        warehouse.record(NAME, Report.REJECTED, local_rows(spark, "batch_no int, note string", rows))
+    for part, notes in [("1", "a"), ("2", "b"), ("3", "x"), ("2", "cd"), ("3", "")]:
+        warehouse.record(NAME, Report.REJECTED, local_rows(spark, "note string", list(notes)), part)
     warehouse.rename(NAME, "u")
     renamed = NAME.sibling("u")
     assert not warehouse.exists(NAME)
     assert warehouse.open(renamed).table.spec == PAIRS
-    assert_rows(warehouse.report(renamed, Report.REJECTED), [("a", 1), ("c", 2), ("d", None)])
+    assert_rows(warehouse.report(renamed, Report.REJECTED), [("a", "1"), ("c", "2"), ("d", "2")])
 
     warehouse.drop(renamed)
     warehouse.drop(renamed)
