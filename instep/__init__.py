@@ -8,7 +8,7 @@ from instep.plans.sync import SyncResult, TableSync, sync_table, sync_tables
 from instep.routing import Routing, TableName
 from instep.schema import HistoryColumns, Table, TableSpec
 from instep.sources.feeds import Feed
-from instep.sources.files import ChangeFiles
+from instep.sources.files import ChangeFiles, file_list
 from instep.warehouse import Report, Warehouse
 
 __all__ = [
@@ -35,6 +35,7 @@ __all__ = [
     "TableSync",
     "Warehouse",
     "alter_table",
+    "file_list",
     "load_extract",
     "migrate",
     "resync",

@@ -48,7 +48,7 @@ class Changes:
     @property
     def rejected(self) -> DataFrame:
         """What cannot be applied, copies once, with its ``cause``, ``bad_columns`` and original ``cells`` as JSON."""
-        bad = self.checked.where(~F.col(GOOD)).select(BATCH, FILE, SEQ, KIND, f"{FAULT}.*")
+        bad = self.checked.where(~col(GOOD)).select(BATCH, FILE, SEQ, KIND, f"{FAULT}.*")
         return with_public_envelope(bad.distinct())
 
     def stored(self) -> Changes:
@@ -96,13 +96,13 @@ def arrival() -> Column:
 
 def step_of(kinds: Sequence[str]) -> Column:
     """A number that orders changes by batch, then by the turn of their kind."""
-    kind = F.col(KIND)
+    kind = col(KIND)
     turn = F.coalesce(*(F.when(kind == name, number) for number, name in enumerate(kinds)))
-    return F.col(BATCH).cast("bigint") * len(kinds) + turn
+    return col(BATCH).cast("bigint") * len(kinds) + turn
 
 
 def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
-    return changes.where(F.col(KIND).isin(*kinds))
+    return changes.where(col(KIND).isin(*kinds))
 
 
 def as_one_batch(changes: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 from operator import or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,13 +28,32 @@ def sql_string(text: str) -> str:
     return "'" + text.translate(_STRING_ESCAPES) + "'"
 
 
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Reuse the expressions that a function builds, which a stream needs again for every micro-batch.
+
+    Each operator in an expression costs several calls to the JVM. Expressions are immutable, but belong to
+    their Spark context.
+    """
+
+    @lru_cache(maxsize=4096)
+    def remembered(_context: SparkContext, *arguments: Hashable) -> T:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
+@built_once
 def col(name: str, *fields: str) -> Column:
     """The column with exactly this name, or one of its nested fields."""
     return F.col(".".join(quoted([name, *fields])))
 
 
+def cols(names: Iterable[str]) -> list[Column]:
+    return [col(name) for name in names]
+
+
 def struct_of(names: Iterable[str]) -> Column:
-    return F.struct(*quoted(names))
+    return F.struct(*cols(names))
 
 
 def null(spark_type: str) -> Column:

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from instep.changes import DELETE, REPLACE, REWIND, UPDATE, as_one_batch
 from instep.functions.times import BEFORE_HISTORY, times_as_text
-from instep.jobs.inputs import POLICY_HISTORY, Inputs, bounds_as_text
+from instep.jobs.inputs import EXTRACT_STARTED_AT, POLICY_HISTORY, Inputs, bounds_as_text
 from instep.operators import dated_columns, history, live, replay
+from instep.plans.loads import resync
 from instep.plans.migrations import Migration, migrate
 from instep.plans.revision import Revision
 from instep.plans.sync import sync_table
 from instep.schema import Table
 from instep.sources.feeds import Feed
 
+ACCOUNT_HISTORY_BEGINS_AT = datetime(2025, 2, 1)
 PROPOSED_CHANGE_TIMES = (
     datetime(2024, 9, 1),
     datetime(2025, 2, 28, 23, 59, 58, 999999),
@@ -96,6 +98,15 @@ def salvage_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounds_as_text(warehouse.rows(name))
 
 
+def resync_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep history for the accounts, then record a full extract: drifted ones get a new version, vanished ones end."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, name = inputs.adopted("accounts")
+    migrate(warehouse, name, Migration("live_to_history", at=ACCOUNT_HISTORY_BEGINS_AT))
+    resync(warehouse, name, inputs.account_extract(), "synced_at", EXTRACT_STARTED_AT)
+    return bounds_as_text(warehouse.rows(name))
+
+
 def find_skipped_history_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that a sync of the history would not apply, with the reason, so that they can be sent again."""
     inputs = Inputs(spark, data_dir)
@@ -116,7 +127,7 @@ def history_drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_change(spark: SparkSession, data_dir: str, kind: str, **arguments: str) -> DataFrame:
     warehouse, name = Inputs(spark, data_dir).adopted("policy_history")
-    at = dated_columns.latest_start(warehouse.open(name).table) or BEFORE_HISTORY
+    at = dated_columns.latest_start(warehouse.read(name).table) or BEFORE_HISTORY
     migrate(warehouse, name, Migration(kind, at=at, **arguments))
     return bounds_as_text(warehouse.rows(name))
 

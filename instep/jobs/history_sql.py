@@ -1,6 +1,7 @@
 """The results of the single-batch jobs in :mod:`instep.jobs.history`, in DuckDB SQL."""
 
 from instep.jobs.inputs_sql import POLICY_CHANGES, POLICY_COLUMNS, bounds_as_text, time_text
+from instep.jobs.live_sql import LOADED_EXTRACT
 
 _TICK = "INTERVAL 1 MICROSECOND"
 
@@ -26,7 +27,8 @@ def _updated(table: str) -> str:
     filled = ", ".join(f"(last_value({name} IGNORE NULLS) OVER by_start)[1] AS {name}" for name in heritable)
     return f"""
         WITH ready AS (
-            SELECT policy_id, max(valid_from) AS newest FROM {table} GROUP BY policy_id HAVING count(*) FILTER (is_active) = 1),
+            SELECT policy_id, max(valid_from) AS newest FROM {table} GROUP BY policy_id
+            HAVING count(*) FILTER (is_active) = 1),
         later AS (
             SELECT * FROM policy_good JOIN ready USING (policy_id) WHERE kind = 'update' AND valid_from > newest
             QUALIFY seq = min(seq) OVER (PARTITION BY policy_id, valid_from)),
@@ -49,7 +51,8 @@ def _updated(table: str) -> str:
 def _replaced(table: str) -> str:
     return f"""
         SELECT {POLICY_COLUMNS}
-        FROM (SELECT * FROM {table} UNION ALL BY NAME SELECT seq, {POLICY_COLUMNS} FROM policy_good WHERE kind = 'replace')
+        FROM (SELECT * FROM {table}
+              UNION ALL BY NAME SELECT seq, {POLICY_COLUMNS} FROM policy_good WHERE kind = 'replace')
         QUALIFY row_number() OVER (PARTITION BY policy_id, valid_from ORDER BY seq DESC NULLS LAST) = 1"""
 
 
@@ -84,7 +87,8 @@ UPSERTED_HISTORY = bounds_as_text(f"WITH {POLICY_CHANGES} {_replaced('policy_his
 HISTORY_AFTER_DELETES = bounds_as_text(f"WITH {POLICY_CHANGES} {_deleted('policy_history')}")
 HISTORY_AFTER_ONE_BATCH = bounds_as_text(
     f"""WITH {POLICY_CHANGES},
-        rewound AS ({_rewound("policy_history")}), updated AS ({_updated("rewound")}), replaced AS ({_replaced("updated")})
+        rewound AS ({_rewound("policy_history")}), updated AS ({_updated("rewound")}),
+        replaced AS ({_replaced("updated")})
         {_deleted("replaced")}"""
 )
 
@@ -99,4 +103,15 @@ CUTOFF_VERDICTS = f"""
     SELECT {time_text("moment")} AS op_time, (SELECT count(*) FROM policy_history) AS versions,
            (SELECT {time_text("max(valid_from)")} FROM policy_history) AS max_start,
            NOT EXISTS (SELECT 1 FROM policy_history WHERE valid_from > moment) AS allowed
-    FROM unnest(['2024-09-01', '2025-02-28 23:59:58.999999', '2025-02-28 23:59:59', '2025-03-01']::TIMESTAMP[]) t(moment)"""
+    FROM unnest(['2024-09-01', '2025-02-28 23:59:58.999999',
+                 '2025-02-28 23:59:59', '2025-03-01']::TIMESTAMP[]) t(moment)"""
+
+RESYNCED_ACCOUNT_VERSIONS = f"""
+    WITH source AS ({LOADED_EXTRACT}),
+    unchanged AS (SELECT * EXCLUDE (synced_at) FROM accounts INTERSECT SELECT * EXCLUDE (synced_at) FROM source)
+    SELECT *, '2025-02-01 00:00:00.000000' AS valid_from, '9999-12-31 23:59:59.999999' AS valid_to, true AS is_active
+    FROM accounts SEMI JOIN unchanged USING (account_id)
+    UNION ALL SELECT *, '2025-02-01 00:00:00.000000', '2025-02-28 23:59:59.999999', false
+    FROM accounts ANTI JOIN unchanged USING (account_id)
+    UNION ALL SELECT *, '2025-03-01 00:00:00.000000', '9999-12-31 23:59:59.999999', true
+    FROM source ANTI JOIN unchanged USING (account_id)"""

@@ -24,7 +24,7 @@ BAD_CHANGES = f"""
 NET_CHANGES = f"""
     WITH {ACCOUNT_CHANGES},
     judged AS (
-        SELECT *, coalesce(arg_max(kind, turn) FILTER (kind <> 'update') OVER (PARTITION BY account_id), 'update') AS outcome
-        FROM account_good)
+        SELECT *, coalesce(arg_max(kind, turn) FILTER (kind <> 'update') OVER account, 'update') AS outcome
+        FROM account_good WINDOW account AS (PARTITION BY account_id))
     SELECT account_id, outcome AS kind, {_LAST_VALUES}, concat_ws(',', {_NEVER_MODIFIED}) AS unmodified
     FROM judged GROUP BY account_id, outcome"""

@@ -22,7 +22,8 @@ def _typed(cell: str, spark_type: str) -> str:
     if spark_type == "string":
         return cell
     if spark_type == "boolean":
-        return f"CASE lower({cell}) WHEN 'true' THEN true WHEN 'false' THEN false ELSE {_typed(cell, 'smallint')} <> 0 END"
+        number = _typed(cell, "smallint")
+        return f"CASE lower({cell}) WHEN 'true' THEN true WHEN 'false' THEN false ELSE {number} <> 0 END"
     value = f"TRY_CAST({cell} AS {spark_type})"
     if spark_type == "timestamp_ntz":
         value = f"TRY_CAST(left(rtrim({cell}, 'Z'), 26) AS TIMESTAMP)"
@@ -53,7 +54,8 @@ def _with_good(name: str, source: str, spec: TableSpec) -> str:
     return f"""
         {name}_decoded AS {_decoded(source, spec)},
         {name}_good AS (
-            SELECT *, row_number() OVER (ORDER BY batch_no, list_position(['replace', 'update', 'delete'], kind), seq) AS turn
+            SELECT *, row_number() OVER (
+                ORDER BY batch_no, list_position(['replace', 'update', 'delete'], kind), seq) AS turn
             FROM {name}_decoded WHERE bad_columns = '')"""
 
 
@@ -62,7 +64,8 @@ def time_text(time: str) -> str:
 
 
 def bounds_as_text(query: str) -> str:
-    return f"SELECT * REPLACE ({time_text('valid_from')} AS valid_from, {time_text('valid_to')} AS valid_to) FROM ({query})"
+    texts = ", ".join(f"{time_text(bound)} AS {bound}" for bound in ("valid_from", "valid_to"))
+    return f"SELECT * REPLACE ({texts}) FROM ({query})"
 
 
 ACCOUNT_CHANGES = _with_good("account", "account_changes", ACCOUNTS)

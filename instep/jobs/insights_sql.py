@@ -36,17 +36,20 @@ BATCH_EFFECTS = f"""
 
 OUT_OF_ORDER_CHANGES = f"""
     WITH {ACCOUNT_CHANGES}
-    SELECT seq, batch_no, account_id, changed_at, max(changed_at) OVER (PARTITION BY account_id ORDER BY turn) AS newest_before
+    SELECT seq, batch_no, account_id, changed_at,
+           max(changed_at) OVER (PARTITION BY account_id ORDER BY turn) AS newest_before
     FROM (SELECT * FROM account_good UNION ALL BY NAME SELECT 0 AS turn, account_id, changed_at FROM accounts)
     QUALIFY changed_at < newest_before"""
 
 CASCADED_DELETES = """
     WITH RECURSIVE hit AS (
-        SELECT account_id FROM accounts WHERE account_id IN (SELECT account_id FROM account_changes WHERE kind = 'delete')),
+        SELECT account_id FROM accounts
+        WHERE account_id IN (SELECT account_id FROM account_changes WHERE kind = 'delete')),
     taken AS (
         SELECT account_id, account_id AS deleted_via, 0 AS hops FROM hit
         UNION ALL
-        SELECT child.account_id, deleted_via, hops + 1 FROM taken JOIN accounts child ON child.parent_id = taken.account_id
+        SELECT child.account_id, deleted_via, hops + 1 FROM taken JOIN accounts child
+            ON child.parent_id = taken.account_id
         WHERE child.account_id NOT IN (SELECT account_id FROM hit))
     SELECT * FROM taken"""
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.changes import DELETE, REPLACE, UPDATE
 from instep.functions.columns import is_true
 from instep.functions.times import from_epoch
-from instep.jobs.inputs import ACCOUNTS, STOCK_LEVELS, TICKETS, Inputs, routed
+from instep.jobs.inputs import ACCOUNTS, EXTRACT_STARTED_AT, STOCK_LEVELS, TICKETS, Inputs, routed
 from instep.operators import live
 from instep.plans.loads import load_extract, resync, truncate
 from instep.plans.migrations import Migration, migrate
@@ -18,7 +16,6 @@ from instep.plans.sync import sync_table
 from instep.schema import Table
 from instep.warehouse import Report, Warehouse
 
-EXTRACT_STARTED_AT = datetime(2025, 3, 1)
 TRUNCATE_BEFORE = from_epoch(1_725_192_000, 250_000_000)
 
 

@@ -31,8 +31,12 @@ def _accounts_after(changes: str) -> str:
     return f"WITH {ACCOUNT_CHANGES}, chosen AS ({changes}) {applied('accounts', 'chosen', ACCOUNTS)}"
 
 
-UPSERTED_ACCOUNTS = _accounts_after("SELECT * REPLACE (rank() OVER (ORDER BY seq) AS turn) FROM account_good WHERE kind = 'replace'")
-UPDATED_ACCOUNTS = _accounts_after("SELECT * REPLACE (rank() OVER (ORDER BY seq) AS turn) FROM account_good WHERE kind = 'update'")
+UPSERTED_ACCOUNTS = _accounts_after(
+    "SELECT * REPLACE (rank() OVER (ORDER BY seq) AS turn) FROM account_good WHERE kind = 'replace'"
+)
+UPDATED_ACCOUNTS = _accounts_after(
+    "SELECT * REPLACE (rank() OVER (ORDER BY seq) AS turn) FROM account_good WHERE kind = 'update'"
+)
 ACCOUNTS_AFTER_ONE_BATCH = _accounts_after(
     "SELECT * REPLACE (rank() OVER (ORDER BY kind = 'delete', kind = 'update', seq) AS turn) FROM account_good"
 )
@@ -50,7 +54,8 @@ STOCK_VALUE_BY_DEPOT = f"""
            count(*) FILTER (is_deleted IS NOT TRUE) AS live_rows,
            count(*) FILTER (is_deleted) AS flagged_rows,
            coalesce(sum(on_hand) FILTER (is_deleted IS NOT TRUE), 0)::BIGINT AS units,
-           coalesce(sum(on_hand * unit_cost::DECIMAL(24,4)) FILTER (is_deleted IS NOT TRUE), 0)::DECIMAL(38,4) AS stock_value
+           coalesce(sum(on_hand * unit_cost::DECIMAL(24,4)) FILTER (is_deleted IS NOT TRUE), 0)
+               ::DECIMAL(38,4) AS stock_value
     FROM ({SYNCED_STOCK}) GROUP BY depot"""
 
 LOADED_EXTRACT = f"""
@@ -58,8 +63,10 @@ LOADED_EXTRACT = f"""
 APPENDED_EXTRACT = f"WITH {EXTRACT} SELECT * FROM accounts UNION ALL SELECT {ACCOUNT_COLUMNS} FROM extract_good"
 RELOADED_ACCOUNTS = f"WITH {EXTRACT} {applied('accounts', 'extract_good', ACCOUNTS)}"
 RESYNCED_ACCOUNTS = f"SELECT * FROM ({RELOADED_ACCOUNTS}) WHERE (synced_at < TIMESTAMP '2025-03-01') IS NOT TRUE"
-RESYNCED_FLAGGED_ACCOUNTS = f"SELECT *, (synced_at < TIMESTAMP '2025-03-01') IS TRUE AS is_deleted FROM ({RELOADED_ACCOUNTS})"
+RESYNCED_FLAGGED_ACCOUNTS = f"""
+    SELECT *, (synced_at < TIMESTAMP '2025-03-01') IS TRUE AS is_deleted FROM ({RELOADED_ACCOUNTS})"""
 
 _STALE = "synced_at < TIMESTAMP '2024-09-01 12:00:00.25'"
 TRUNCATED_ACCOUNTS = f"SELECT * FROM accounts WHERE ({_STALE}) IS NOT TRUE"
-SOFT_TRUNCATED_STOCK = f"SELECT * REPLACE (CASE WHEN {_STALE} THEN true ELSE is_deleted END AS is_deleted) FROM stock_levels"
+SOFT_TRUNCATED_STOCK = f"""
+    SELECT * REPLACE (CASE WHEN {_STALE} THEN true ELSE is_deleted END AS is_deleted) FROM stock_levels"""

@@ -50,14 +50,14 @@ def history_to_live_keep_deleted(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _converted(spark: SparkSession, data_dir: str, table: str, migration: Migration) -> DataFrame:
-    warehouse, name = Inputs(spark, data_dir).stored(table)
+    warehouse, name = Inputs(spark, data_dir).adopted(table)
     migrate(warehouse, name, migration)
     return bounds_as_text(warehouse.rows(name))
 
 
 def copy_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two history copies of the stock levels: ``plain`` takes the flag for data, and ``flagged`` honours it."""
-    warehouse, name = Inputs(spark, data_dir).stored("stock_levels")
+    warehouse, name = Inputs(spark, data_dir).adopted("stock_levels")
     migrate(warehouse, name, Migration("copy_to_history", to="plain", at=HISTORY_BEGINS_AT))
     migrate(warehouse, name, Migration("copy_to_history", to="flagged", deleted_column="is_deleted"))
     plain, flagged = (

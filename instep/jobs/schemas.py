@@ -34,7 +34,7 @@ def alter_table(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         key=["depot", "sku_id"],
     )
-    warehouse, name = Inputs(spark, data_dir).stored("stock_levels")
+    warehouse, name = Inputs(spark, data_dir).adopted("stock_levels")
     migrations.alter_table(warehouse, name, desired, drop_columns=True)
     return warehouse.rows(name)
 
@@ -57,7 +57,7 @@ def change_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
         "due_on": "NAIVE_DATETIME",
         "opened_at": "NAIVE_DATE",
     }
-    warehouse, name = Inputs(spark, data_dir).stored("tickets")
+    warehouse, name = Inputs(spark, data_dir).adopted("tickets")
     migrations.alter_table(warehouse, name, TICKETS.with_types(types))
     return warehouse.rows(name)
 
@@ -65,7 +65,7 @@ def change_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request the tickets without their bulky columns. They go only when the request opts in to dropping."""
     desired = TICKETS.without("thumb", "form_xml", "body")
-    warehouse, name = Inputs(spark, data_dir).stored("tickets")
+    warehouse, name = Inputs(spark, data_dir).adopted("tickets")
     migrations.alter_table(warehouse, name, desired)
     migrations.alter_table(warehouse, name, desired, drop_columns=True)
     return warehouse.rows(name)
@@ -75,7 +75,7 @@ def rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stock levels with a text ``sku_id``, then make it the whole key if no SKU is in two depots."""
     lot = TableSpec.of({"lot_no": "LONG"})
     desired = STOCK_LEVELS.with_types({"sku_id": "STRING"}).without("weight_kg").plus(*lot.columns)
-    warehouse, name = Inputs(spark, data_dir).stored("stock_levels")
+    warehouse, name = Inputs(spark, data_dir).adopted("stock_levels")
     migrations.alter_table(warehouse, name, desired, drop_columns=True)
     try:
         migrations.alter_table(warehouse, name, desired.with_key(["sku_id"]), drop_columns=True)
@@ -94,14 +94,14 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename the accounts' ``note`` to ``remark``."""
-    warehouse, name = Inputs(spark, data_dir).stored("accounts")
+    warehouse, name = Inputs(spark, data_dir).adopted("accounts")
     migrate(warehouse, name, Migration("rename_column", column="note", to="remark"))
     return warehouse.rows(name)
 
 
 def copy_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stock levels copies of their cost and depot, in one rewrite."""
-    warehouse, name = Inputs(spark, data_dir).stored("stock_levels")
+    warehouse, name = Inputs(spark, data_dir).adopted("stock_levels")
     migrate(
         warehouse,
         name,
@@ -134,7 +134,7 @@ def set_column_value(spark: SparkSession, data_dir: str) -> DataFrame:
         "thumb": "AAH/",
         "body": "NULL",
     }
-    warehouse, name = Inputs(spark, data_dir).stored("tickets")
+    warehouse, name = Inputs(spark, data_dir).adopted("tickets")
     migrate(warehouse, name, *(Migration("set_column_value", column=column, value=values[column]) for column in values))
     return warehouse.rows(name)
 

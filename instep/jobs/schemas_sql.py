@@ -7,16 +7,19 @@ ALTERED_STOCK = """
            counted_on::TIMESTAMP AS counted_on, bin_code, synced_at, is_deleted, NULL::INT AS reorder_level
     FROM stock_levels"""
 
-WIDENED_ACCOUNTS = "SELECT *, NULL::VARCHAR AS locale, NULL::DECIMAL(38,30) AS credit, NULL::DATE AS closed_on FROM accounts"
+WIDENED_ACCOUNTS = """
+    SELECT *, NULL::VARCHAR AS locale, NULL::DECIMAL(38,30) AS credit, NULL::DATE AS closed_on FROM accounts"""
 
 RETYPED_TICKETS = """
-    SELECT * REPLACE (severity::VARCHAR AS severity, replies::BIGINT AS replies, round(refund, 1)::DECIMAL(12,1) AS refund,
-                      mood::DOUBLE AS mood, due_on::TIMESTAMP AS due_on, opened_at::DATE AS opened_at)
+    SELECT * REPLACE (severity::VARCHAR AS severity, replies::BIGINT AS replies,
+                      round(refund, 1)::DECIMAL(12,1) AS refund, mood::DOUBLE AS mood,
+                      due_on::TIMESTAMP AS due_on, opened_at::DATE AS opened_at)
     FROM tickets"""
 
 NARROWED_TICKETS = "SELECT * EXCLUDE (thumb, form_xml, body) FROM tickets"
 
-REKEYED_STOCK = "SELECT * EXCLUDE (weight_kg) REPLACE (sku_id::VARCHAR AS sku_id), NULL::BIGINT AS lot_no FROM stock_levels"
+REKEYED_STOCK = """
+    SELECT * EXCLUDE (weight_kg) REPLACE (sku_id::VARCHAR AS sku_id), NULL::BIGINT AS lot_no FROM stock_levels"""
 
 EVOLVED_ACCOUNTS = """
     SELECT * EXCLUDE (note)
@@ -28,10 +31,12 @@ ACCOUNTS_WITH_REMARK = "SELECT * RENAME (note AS remark) FROM accounts"
 
 STOCK_WITH_COPIES = "SELECT *, unit_cost AS list_cost, depot AS home_depot FROM stock_levels"
 
-ACCOUNTS_WITH_DEFAULTS = f"SELECT *, 250 AS credit_limit, TIMESTAMP '2025-06-30 08:15:00.5' AS review_at FROM ({RELOADED_ACCOUNTS})"
+ACCOUNTS_WITH_DEFAULTS = f"""
+    SELECT *, 250 AS credit_limit, TIMESTAMP '2025-06-30 08:15:00.5' AS review_at FROM ({RELOADED_ACCOUNTS})"""
 
 BACKFILLED_TICKETS = """
-    SELECT * REPLACE (true AS urgent, 12.5::DECIMAL(12,3) AS refund, TIMESTAMP '2025-03-01 06:30:00.123456' AS opened_at,
+    SELECT * REPLACE (true AS urgent, 12.5::DECIMAL(12,3) AS refund,
+                      TIMESTAMP '2025-03-01 06:30:00.123456' AS opened_at,
                       unhex('0001FF') AS thumb, NULL::VARCHAR AS body)
     FROM tickets"""
 
@@ -46,7 +51,8 @@ TYPE_CHANGE_COUNTS = r"""
         FROM stock_levels
         UNION ALL
         SELECT 'bin_code', count(bin_code), count(bin_code) - count(code), count(*) FILTER (code::VARCHAR <> bin_code)
-        FROM (SELECT bin_code, CASE WHEN regexp_full_match(bin_code, '[+-]?\d+') THEN TRY_CAST(bin_code AS INT) END AS code
+        FROM (SELECT bin_code,
+                     CASE WHEN regexp_full_match(bin_code, '[+-]?\d+') THEN TRY_CAST(bin_code AS INT) END AS code
               FROM stock_levels))
     SELECT *, failing = 0 AS allowed FROM trials"""
 

@@ -6,7 +6,8 @@ from instep.jobs.live_sql import LOADED_EXTRACT, applied
 
 ACCOUNTS_AFTER_SESSION = f"""
     WITH {ACCOUNT_CHANGES}, loaded AS ({LOADED_EXTRACT})
-    SELECT * FROM ({applied("loaded", "account_good", ACCOUNTS)}) WHERE (changed_at < TIMESTAMP '2024-06-01') IS NOT TRUE"""
+    SELECT * FROM ({applied("loaded", "account_good", ACCOUNTS)})
+    WHERE (changed_at < TIMESTAMP '2024-06-01') IS NOT TRUE"""
 
 MIGRATED_STOCK = """
     SELECT sku_id, depot, 0 AS on_hand, unit_cost, weight_kg, counted_on, bin_code AS shelf, synced_at,

@@ -29,7 +29,7 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(len(stored.table.spec.columns)).alias("n_columns"),
             F.count("*").alias("stored_rows"),
         )
-        for stored in map(warehouse.open, map(routed, SPECS))
+        for stored in map(warehouse.read, map(routed, SPECS))
     )
     return reduce(DataFrame.unionByName, summaries)
 

@@ -3,7 +3,8 @@
 from instep.jobs.inputs_sql import bounds_as_text
 
 CREATED_TABLES = """
-    SELECT 'lake.crm__accounts' AS dest_table, 'account_id' AS key_columns, 9 AS n_columns, count(*) AS stored_rows FROM accounts
+    SELECT 'lake.crm__accounts' AS dest_table, 'account_id' AS key_columns, 9 AS n_columns, count(*) AS stored_rows
+    FROM accounts
     UNION ALL SELECT 'lake.crm__stock_levels', 'sku_id,depot', 9, count(*) FROM stock_levels
     UNION ALL SELECT 'lake.crm__policy_history', 'policy_id,valid_from', 8, count(*) FROM policy_history
     UNION ALL SELECT 'lake.crm__tickets', 'ticket_id', 15, count(*) FROM tickets"""
@@ -52,7 +53,8 @@ def _planned(columns: str) -> str:
                     WHEN byte_length > 255 THEN 'TEXT'
                     ELSE 'TINYTEXT' END AS stored_type,
                CASE WHEN logical_type IN ('BOOLEAN', 'BINARY') THEN lower(logical_type)
-                    WHEN logical_type IN ('SHORT', 'INT', 'LONG', 'FLOAT', 'DOUBLE', 'NAIVE_DATE') THEN lower(stored_type)
+                    WHEN logical_type IN ('SHORT', 'INT', 'LONG', 'FLOAT', 'DOUBLE', 'NAIVE_DATE')
+                    THEN lower(stored_type)
                     WHEN logical_type = 'DECIMAL' AND p BETWEEN 1 AND 38 AND s BETWEEN 0 AND p THEN lower(stored_type)
                     WHEN stored_type = 'DATETIME(6)' THEN 'timestamp_ntz'
                     ELSE 'string' END AS spark_type
@@ -80,7 +82,8 @@ SCHEMA_DECISIONS = f"""
 
 ROUTED_NAMES = """
     SELECT *, count(*) OVER (PARTITION BY setup, dest_database, dest_table) > 1 AS collides
-    FROM (SELECT 'fixed' AS setup, src_schema, src_table, 'lake' AS dest_database, src_schema || '__' || src_table AS dest_table
+    FROM (SELECT 'fixed' AS setup, src_schema, src_table, 'lake' AS dest_database,
+                 src_schema || '__' || src_table AS dest_table
           FROM requested_columns
           UNION
           SELECT 'mapped', src_schema, src_table,

@@ -20,7 +20,8 @@ TICKETS_WITH_VERSIONS = f"""
     QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY h.valid_from DESC) = 1"""
 
 DAILY_TOTALS = f"""
-    SELECT midnight::DATE AS as_of_day, cover, count(*) AS policies, coalesce(sum(premium), 0)::DECIMAL(38,2) AS total_premium
+    SELECT midnight::DATE AS as_of_day, cover, count(*) AS policies,
+           coalesce(sum(premium), 0)::DECIMAL(38,2) AS total_premium
     FROM (SELECT * FROM generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2025-03-01', INTERVAL 1 DAY) days(midnight)
           JOIN policy_history ON {_covers("midnight")}
           QUALIFY valid_from = max(valid_from) OVER (PARTITION BY policy_id, midnight))
@@ -50,7 +51,8 @@ COLUMN_CHANGES = f"""
 COLLAPSED_HISTORY = bounds_as_text(
     f"""WITH marked AS (
             SELECT *, (NOT lag(is_active) OVER w AND lag(valid_to) OVER w + INTERVAL 1 MICROSECOND = valid_from
-                       AND lag(cover) OVER w IS NOT DISTINCT FROM cover AND lag(premium) OVER w IS NOT DISTINCT FROM premium
+                       AND lag(cover) OVER w IS NOT DISTINCT FROM cover
+                       AND lag(premium) OVER w IS NOT DISTINCT FROM premium
                        AND lag(members) OVER w IS NOT DISTINCT FROM members) IS NOT TRUE AS opens
             FROM policy_history WINDOW w AS {_BY_START}),
         runs AS (SELECT *, count(*) FILTER (opens) OVER {_BY_START} AS run FROM marked)
@@ -64,9 +66,11 @@ ACCOUNT_STATES = f"""
     {ACCOUNT_CHANGES},
     moments AS (
         SELECT 0 AS state, NULL AS batch_no
-        UNION ALL SELECT rank() OVER (ORDER BY batch_no), batch_no FROM (SELECT DISTINCT batch_no FROM account_changes)),
+        UNION ALL SELECT rank() OVER (ORDER BY batch_no), batch_no
+                  FROM (SELECT DISTINCT batch_no FROM account_changes)),
     events AS (
-        SELECT 0 AS since, 0 AS turn, 'replace' AS kind, true AS sets_tier, true AS sets_balance, true AS sets_verified, *
+        SELECT 0 AS since, 0 AS turn, 'replace' AS kind,
+               true AS sets_tier, true AS sets_balance, true AS sets_verified, *
         FROM accounts
         UNION ALL BY NAME SELECT state AS since, account_good.* FROM account_good JOIN moments USING (batch_no)),
     states AS (
@@ -82,5 +86,6 @@ ACCOUNT_HISTORY = f"""
     WITH {ACCOUNT_STATES}
     SELECT account_id, min(state)::INT AS first_state, max(state)::INT AS last_state, tier, balance, verified,
            max(state) = (SELECT max(state) FROM moments) AS is_active
-    FROM (SELECT *, state - rank() OVER (PARTITION BY account_id, tier, balance, verified ORDER BY state) AS run FROM states)
+    FROM (SELECT *, state - rank() OVER (PARTITION BY account_id, tier, balance, verified ORDER BY state) AS run
+          FROM states)
     GROUP BY account_id, tier, balance, verified, run"""

@@ -22,7 +22,7 @@ from instep.changes import (
     step_of,
     with_public_envelope,
 )
-from instep.functions.columns import col, differ, is_true, names_where, quoted, struct_of
+from instep.functions.columns import col, cols, differ, is_true, names_where, struct_of
 from instep.operators.live import latest_rows, states_by_batch
 from instep.operators.skew import HotKeys, earlier, greatest_before
 from instep.schema import Table
@@ -31,14 +31,14 @@ from instep.session import checkpoint
 
 def reconcile(table: Table, extract: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The keys whose ``drift`` from a decoded full extract is ``only_source``, ``only_stored`` or ``changed``."""
-    key, stored, source = table.spec.require_key(), F.col("__stored"), F.col("__source")
-    both = table.rows.select(*quoted(key), struct_of(compared).alias("__stored")).join(
-        latest_rows(extract, table.spec).select(*quoted(key), struct_of(compared).alias("__source")), key, "full"
+    key, stored, source = table.spec.require_key(), col("__stored"), col("__source")
+    both = table.rows.select(*cols(key), struct_of(compared).alias("__stored")).join(
+        latest_rows(extract, table.spec).select(*cols(key), struct_of(compared).alias("__source")), key, "full"
     )
     drift = F.when(stored.isNull(), "only_source").when(source.isNull(), "only_stored").otherwise("changed")
     differing = names_where({name: differ(stored[name], source[name]) for name in compared})
     return both.where(differ(stored, source)).select(
-        *quoted(key), drift.alias("drift"), F.when(drift == "changed", differing).alias("changed_columns")
+        *cols(key), drift.alias("drift"), F.when(drift == "changed", differing).alias("changed_columns")
     )
 
 
@@ -49,14 +49,14 @@ def batch_effects(table: Table, checked: DataFrame) -> DataFrame:
     batch, tell the fate of all its changes. Only those counts are put in order, never the changes. The stored
     rows take part as the inserts of a batch before all others.
     """
-    key = quoted(table.spec.require_key())
+    key = cols(table.spec.require_key())
     counts = (
         checked.select(*ENVELOPE, *key, GOOD)
         .distinct()
         .groupBy(*key, BATCH)
         .agg(
-            *(F.count_if(F.col(GOOD) & (F.col(KIND) == kind)).alias(f"__{kind}s") for kind in LIVE_KINDS),
-            F.count_if(~F.col(GOOD)).alias("__bad"),
+            *(F.count_if(col(GOOD) & (col(KIND) == kind)).alias(f"__{kind}s") for kind in LIVE_KINDS),
+            F.count_if(~col(GOOD)).alias("__bad"),
         )
     )
     replaces, updates, deletes = (F.col(f"__{kind}s") for kind in (REPLACE, UPDATE, DELETE))
@@ -65,11 +65,11 @@ def batch_effects(table: Table, checked: DataFrame) -> DataFrame:
     stored = table.rows.select(*key, F.lit(1).alias("__replaces"))
     turns = counts.unionByName(stored, allowMissingColumns=True).withColumn("__existed", existed)
 
-    is_present = F.col("__existed") | (replaces > 0)
-    inserted = F.count_if(is_present & ~F.col("__existed"))
+    is_present = col("__existed") | (replaces > 0)
+    inserted = F.count_if(is_present & ~col("__existed"))
     updated = F.sum(F.when(is_present, updates).otherwise(0))
     deleted = F.count_if(is_present & (deletes > 0))
-    per_batch = turns.groupBy(F.col(BATCH).alias("batch_no")).agg(
+    per_batch = turns.groupBy(col(BATCH).alias("batch_no")).agg(
         inserted.alias("inserted"),
         (F.sum(replaces) - inserted).alias("overwritten"),
         updated.alias("updated"),
@@ -79,7 +79,7 @@ def batch_effects(table: Table, checked: DataFrame) -> DataFrame:
         F.sum("__bad").alias("bad_rows"),
     )
     # This window sees one row per batch.
-    rows_after = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("batch_no"))
+    rows_after = F.sum(col("inserted") - col("deleted")).over(Window.orderBy("batch_no"))
     return per_batch.withColumn("rows_after", rows_after).where(F.isnotnull("batch_no"))
 
 
@@ -87,12 +87,12 @@ def out_of_order_changes(table: Table, changes: DataFrame, time_column: str) ->
     """The changes that apply after one with a later source time, ``newest_before``, and may overwrite fresher data."""
     key, time = table.spec.require_key(), col(time_column)
     timed = of_kind(changes, REPLACE, UPDATE).where(time.isNotNull())
-    once = checkpoint(timed.select(FILE, SEQ, BATCH, *quoted(key), time, step_of(LIVE_KINDS).alias("__step")).distinct())
+    once = checkpoint(timed.select(FILE, SEQ, BATCH, *cols(key), time, step_of(LIVE_KINDS).alias("__step")).distinct())
     # Stored rows have no step, so each comes before all changes of its key.
-    timeline = once.unionByName(table.rows.select(*quoted(key), time), allowMissingColumns=True)
-    in_turn = [F.col("__step"), F.col(FILE), F.col(SEQ)]
+    timeline = once.unionByName(table.rows.select(*cols(key), time), allowMissingColumns=True)
+    in_turn = [col("__step"), col(FILE), col(SEQ)]
     scanned = HotKeys.find(timeline, key).scan(timeline, in_turn, {"newest_before": greatest_before(time)})
-    return with_public_envelope(scanned.where(time < F.col("newest_before")).drop("__step"))
+    return with_public_envelope(scanned.where(time < col("newest_before")).drop("__step"))
 
 
 def totals_by_batch(table: Table, changes: DataFrame, batches: Sequence[int], group: str, amount: str) -> DataFrame:
@@ -103,7 +103,7 @@ def totals_by_batch(table: Table, changes: DataFrame, batches: Sequence[int], gr
     """
     in_and_out = F.stack(F.lit(2), F.lit(1), "__state", F.lit(-1), "__earlier").alias("sign", "row")
     moves = states_by_batch(table, changes, [group, amount]).select(BATCH, in_and_out).where(F.isnotnull("row"))
-    signed = F.when(F.col("sign") > 0, col("row", amount)).otherwise(-col("row", amount))
+    signed = F.when(col("sign") > 0, col("row", amount)).otherwise(-col("row", amount))
     steps = moves.groupBy(col("row", group).alias("label"), BATCH).agg(
         F.sum("sign").alias("rows"), F.sum(signed).alias("total")
     )
@@ -116,7 +116,7 @@ def totals_by_batch(table: Table, changes: DataFrame, batches: Sequence[int], gr
         }
     )
     numbers = F.lit(list(batches)).cast("array<int>")
-    lasts_for = F.filter(numbers, lambda number: ~is_true((number < F.col(BATCH)) | (number >= F.col("until"))))
+    lasts_for = F.filter(numbers, lambda number: ~is_true((number < col(BATCH)) | (number >= col("until"))))
     return levels.where("rows > 0").select(
-        F.explode(lasts_for).alias("batch_no"), F.col("label").alias(group), "rows", "total"
+        F.explode(lasts_for).alias("batch_no"), col("label").alias(group), "rows", "total"
     )

@@ -18,7 +18,7 @@ def cascade_deletes(rows: DataFrame, key_column: str, parent_column: str, delete
     missing parent. When a doubling brings no walk to a deleted row, no longer one can, which also ends cycles.
     """
     walks, finished = _first_steps(rows, key_column, parent_column, deleted), None
-    has_arrived = F.col("arrived")
+    has_arrived = col("arrived")
     with loop_storage(rows.sparkSession) as store:
         while True:
             tally = Observation()
@@ -34,10 +34,10 @@ def _first_steps(rows: DataFrame, key_column: str, parent_column: str, deleted:
     """Deleted rows have arrived without a hop. All others stand at their parent."""
     hit = deleted.select(col(key_column).alias("origin"), F.lit(True).alias("is_hit")).distinct()
     links = rows.select(col(key_column).alias("origin"), col(parent_column).alias("parent"))
-    is_hit = is_true(F.col("is_hit"))
+    is_hit = is_true(col("is_hit"))
     walks = links.join(hit, "origin", "left").select(
         "origin",
-        F.when(is_hit, F.col("origin")).otherwise(F.col("parent")).alias("reached"),
+        F.when(is_hit, col("origin")).otherwise(col("parent")).alias("reached"),
         F.when(is_hit, 0).otherwise(1).alias("hops"),
         is_hit.alias("arrived"),
     )
@@ -49,8 +49,8 @@ def _extend(walks: DataFrame, finished: DataFrame, count: int) -> DataFrame:
     may_crowd = count > hot_key_rows(walks.sparkSession)
     crowded = HotKeys.find(walks, ["reached"]) if may_crowd else HotKeys(["reached"])
     onward = walks.union(finished).select(
-        F.col("origin").alias("reached"), F.struct("reached", "hops", "arrived").alias("onward")
+        col("origin").alias("reached"), F.struct("reached", "hops", "arrived").alias("onward")
     )
-    return crowded.join(walks, onward, salt=F.col("origin"), how="inner").select(
-        "origin", "onward.reached", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.arrived"
+    return crowded.join(walks, onward, salt=col("origin"), how="inner").select(
+        "origin", "onward.reached", (col("hops") + F.col("onward.hops")).alias("hops"), "onward.arrived"
     )

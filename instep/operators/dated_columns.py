@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
 from instep.functions.cells import constant
-from instep.functions.columns import col, is_true, null, quoted, struct_of
+from instep.functions.columns import col, cols, is_true, null, struct_of
 from instep.functions.times import just_before, time_literal
-from instep.operators.history import close
+from instep.operators.history import close, require_nothing_later
 from instep.schema import ColumnSpec, Table
 
 
@@ -27,7 +27,7 @@ def check_cutoffs(table: Table, times: Sequence[datetime]) -> DataFrame:
     start = col(table.spec.require_history().start)
     extent = table.rows.agg(F.count("*").alias("versions"), F.max(start).alias("max_start"))
     per_time = extent.select(F.explode(F.array(*map(time_literal, times))).alias("op_time"), "versions", "max_start")
-    return per_time.withColumn("allowed", ~is_true(F.col("max_start") > F.col("op_time")))
+    return per_time.withColumn("allowed", ~is_true(col("max_start") > col("op_time")))
 
 
 def add_column(table: Table, column: str, column_type: str, default: str | None, at: datetime) -> Table:
@@ -54,18 +54,16 @@ def _set_from(table: Table, column: str, value: Column, at: datetime, affected:
     """
     spec, moment = table.spec, time_literal(at)
     start = col(spec.history.start)
-    if not table.rows.where(start > moment).isEmpty():
-        raise InvalidRequest(f"a column cannot change at {at}: some versions start later")
+    require_nothing_later(table, at)
 
     heads = (
         table.rows.where(affected | (start == moment))
-        .groupBy(*quoted(spec.business_key))
+        .groupBy(*cols(spec.business_key))
         .agg(F.max_by(struct_of(spec.values), start).alias("__head"), F.bool_or(affected).alias("__affected"))
         .where(F.isnotnull("__head"))
-        .select(*quoted(spec.business_key), "__head.*", "__affected")
+        .select(*cols(spec.business_key), "__head.*", "__affected")
     )
     present = table.with_rows(heads).project(
-        {spec.history.start: moment, column: F.when(F.col("__affected"), value).otherwise(col(column))}
+        {spec.history.start: moment, column: F.when(col("__affected"), value).otherwise(col(column))}
     )
-    past = close(table.where(start < moment), affected, just_before(moment))
-    return past.with_rows(past.rows.unionByName(present.rows))
+    return close(table.where(start < moment), affected, just_before(moment)).plus(present.rows)

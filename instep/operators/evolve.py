@@ -129,7 +129,7 @@ def check_type_changes(table: Table, types: Mapping[str, str]) -> DataFrame:
     """Try conversions in one scan. Per column: the values that would fail, and those that would not convert back."""
     trials = (_trial(table.spec[name], ColumnType.of(declaration)) for name, declaration in types.items())
     counts = table.rows.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
-    return counts.withColumn("allowed", F.col("failing") == 0)
+    return counts.withColumn("allowed", col("failing") == 0)
 
 
 def _trial(column: ColumnSpec, target: ColumnType) -> Column:

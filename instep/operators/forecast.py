@@ -6,7 +6,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import col, quoted
+from instep.functions.columns import col, cols
 from instep.schema import Table
 from instep.session import checkpoint
 from instep.sources.feeds import Feed
@@ -25,15 +25,15 @@ def predict_changed_keys(table: Table, feed: Feed) -> DataFrame:
     batches = feed.batches()
     training, held_out = [None, None, *batches][-2:]
     activity = checkpoint(_activity(table, feed, training, held_out))
-    shown = [*quoted(table.spec.require_key()), "earlier_changes", "changed"]
+    shown = [*cols(table.spec.require_key()), "earlier_changes", "changed"]
     if training is None or activity.isEmpty():
         return activity.select(*shown, F.lit(_UNINFORMED_CHANCE).alias("chance"))
 
-    points = activity.groupBy((F.col("__before_training") / max(len(batches) - 2, 1)).alias("__rate")).agg(
-        F.avg(F.col("__in_training").cast("double")).alias("__share"), F.count("*").alias("__keys")
+    points = activity.groupBy((col("__before_training") / max(len(batches) - 2, 1)).alias("__rate")).agg(
+        F.avg(col("__in_training").cast("double")).alias("__share"), F.count("*").alias("__keys")
     )
     model = IsotonicRegression(featuresCol="__rate", labelCol="__share", weightCol="__keys", predictionCol="chance")
-    rates = activity.withColumn("__rate", F.col("earlier_changes") / (len(batches) - 1))
+    rates = activity.withColumn("__rate", col("earlier_changes") / (len(batches) - 1))
     return model.fit(points).transform(rates).select(*shown, "chance")
 
 
@@ -41,9 +41,9 @@ def _activity(table: Table, feed: Feed, training: int | None, held_out: int | No
     """For every stored key: its changes before each of two batches, and whether that batch touches it."""
     key, batch = table.spec.require_key(), col(feed.batch_column)
     counts = (
-        feed.rows.select(*quoted(key), batch, col(feed.seq_column))
+        feed.rows.select(*cols(key), batch, col(feed.seq_column))
         .distinct()
-        .groupBy(*quoted(key))
+        .groupBy(*cols(key))
         .agg(
             F.count_if(batch < training).alias("__before_training"),
             F.bool_or(batch == training).alias("__in_training"),
@@ -52,4 +52,4 @@ def _activity(table: Table, feed: Feed, training: int | None, held_out: int | No
         )
     )
     untouched = {"__before_training": 0, "__in_training": False, "earlier_changes": 0, "changed": False}
-    return table.rows.select(*quoted(key)).join(counts, key, "left").fillna(untouched)
+    return table.rows.select(*cols(key)).join(counts, key, "left").fillna(untouched)

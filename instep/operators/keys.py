@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.errors import KeyConflict
-from instep.functions.columns import any_null, quoted
+from instep.functions.columns import any_null, col, cols
 
 # A sketch of 2^16 registers has a standard error of 0.4%. A true key stays far inside the 3% and 3 rows allowed.
 _SKETCH_BITS = 16
@@ -22,7 +22,7 @@ def key_conflicts(rows: DataFrame, key: Sequence[str], *details: Column) -> Data
     ``details`` are further aggregates over the holders, such as the least id.
     """
     reason = F.when(any_null(key), "null_key").when(F.count("*") > 1, "repeated")
-    groups = rows.groupBy(*quoted(key)).agg(reason.alias("reason"), F.count("*").alias("holders"), *details)
+    groups = rows.groupBy(*cols(key)).agg(reason.alias("reason"), F.count("*").alias("holders"), *details)
     return groups.where(F.isnotnull("reason"))
 
 
@@ -31,23 +31,24 @@ def require_usable_key(rows: DataFrame, key: Sequence[str]) -> None:
     if not key:
         return
     slots = [f"__key{slot}" for slot in range(len(key))]
-    if conflict := key_conflicts(rows.select(*quoted(key)).toDF(*slots), slots).first():
+    if conflict := key_conflicts(rows.select(*cols(key)).toDF(*slots), slots).first():
         raise KeyConflict(f"{list(key)} cannot be the key: {conflict.holders} rows hold {conflict[: len(key)]}")
 
 
 def profile_key_candidates(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
     """Screen column sets in one scan, without a shuffle of the rows. A true key is always ``plausible``."""
-    profiles = rows.agg(F.array(*map(_profile, candidates)).alias("profiles")).select(F.inline("profiles"))
-    looks_unique = (F.col("est_distinct") + _SLACK_ROWS) * 100 >= F.col("total_rows") * _LEAST_DISTINCT_PERCENT
-    return profiles.withColumn("plausible", (F.col("null_rows") == 0) & looks_unique)
+    hashes = rows.select(
+        *(F.when(~any_null(columns), F.xxhash64(*cols(columns))).alias(",".join(columns)) for columns in candidates)
+    )
+    profiles = hashes.agg(F.array(*map(_profile, hashes.columns)).alias("profiles")).select(F.inline("profiles"))
+    looks_unique = (col("est_distinct") + _SLACK_ROWS) * 100 >= col("total_rows") * _LEAST_DISTINCT_PERCENT
+    return profiles.withColumn("plausible", (col("null_rows") == 0) & looks_unique)
 
 
-def _profile(columns: Sequence[str]) -> Column:
-    has_null = any_null(columns)
-    sketch = F.hll_sketch_agg(F.when(~has_null, F.xxhash64(*quoted(columns))), _SKETCH_BITS)
+def _profile(candidate: str) -> Column:
     return F.struct(
-        F.lit(",".join(columns)).alias("candidate"),
+        F.lit(candidate).alias("candidate"),
         F.count("*").alias("total_rows"),
-        F.count_if(has_null).alias("null_rows"),
-        F.hll_sketch_estimate(sketch).alias("est_distinct"),
+        F.count_if(col(candidate).isNull()).alias("null_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(col(candidate), _SKETCH_BITS)).alias("est_distinct"),
     )

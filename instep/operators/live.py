@@ -28,7 +28,7 @@ from instep.changes import (
     of_kind,
     step_of,
 )
-from instep.functions.columns import col, differ, is_true, null, quote, quoted, struct_of
+from instep.functions.columns import col, cols, differ, is_true, null, struct_of
 from instep.functions.times import time_literal
 from instep.operators.skew import one_per_key
 from instep.schema import Table, TableSpec
@@ -41,22 +41,22 @@ def net_changes(changes: DataFrame, spec: TableSpec, per: Sequence[str] = ()) ->
     order. The last replace or delete decides the kind. A replace sets every column, so each column simply
     takes the value that was set last.
     """
-    groups = quoted([*spec.require_key(), *per])
+    groups = cols([*spec.require_key(), *per])
 
     def last(name: str, among: Column) -> Column:
-        return F.max(F.when(among, F.struct("__step", FILE, SEQ, quote(name)))).alias(name)
+        return F.max(F.when(among, struct_of(["__step", FILE, SEQ, name]))).alias(name)
 
     folded = (
         changes.withColumn("__step", step_of(LIVE_KINDS))
         .groupBy(*groups)
-        .agg(last(KIND, F.col(KIND) != UPDATE), *(last(name, col(flag(name))) for name in spec.values))
+        .agg(last(KIND, col(KIND) != UPDATE), *(last(name, col(flag(name))) for name in spec.values))
     )
     kind = F.coalesce(col(KIND, KIND), F.lit(UPDATE))
     has_values = kind != DELETE
     return folded.withColumns(
         {KIND: kind}
         | {name: F.when(has_values, col(name, name)) for name in spec.values}
-        | {flag(name): F.isnotnull(quote(name)) for name in spec.values}
+        | {flag(name): F.isnotnull(col(name)) for name in spec.values}
     )
 
 
@@ -65,10 +65,10 @@ def merge(table: Table, net: DataFrame) -> Table:
     key, values = table.spec.require_key(), table.spec.values
     change = struct_of([KIND, *values, *map(flag, values)]).alias("__change")
     stored = table.rows.withColumn("__stored", F.lit(True))
-    joined = stored.join(_beside(table, net).select(*quoted(key), change), key, "full")
+    joined = stored.join(_beside(table, net).select(*cols(key), change), key, "full")
 
     kind = col("__change", KIND)
-    remaining = joined.where((kind == REPLACE) | F.col("__stored") & ~is_true(kind == DELETE))
+    remaining = joined.where((kind == REPLACE) | col("__stored") & ~is_true(kind == DELETE))
     return table.with_rows(remaining).project(
         {name: F.when(col("__change", flag(name)), col("__change", name)).otherwise(col(name)) for name in values}
     )
@@ -96,27 +96,27 @@ def upsert(table: Table, changes: DataFrame) -> Table:
     """
     spec = table.spec
     spec.require_key()
-    latest = _beside(table, latest_rows(changes, spec)).select(*quoted(spec.key), struct_of(spec.names).alias("__new"))
+    latest = _beside(table, latest_rows(changes, spec)).select(*cols(spec.key), struct_of(spec.names).alias("__new"))
     return table.with_rows(table.rows.join(latest, spec.key, "full")).project(
-        {name: F.nvl2("__new", col("__new", name), quote(name)) for name in spec.names if name not in spec.key}
+        {name: F.nvl2("__new", col("__new", name), col(name)) for name in spec.names if name not in spec.key}
     )
 
 
 def latest_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The last replace to arrive for each primary key, as a row of the table."""
-    replaces = of_kind(changes, REPLACE).select(FILE, SEQ, *quoted(spec.names))
-    return one_per_key(replaces, spec.key, arrival()).select(*quoted(spec.names))
+    replaces = of_kind(changes, REPLACE).select(FILE, SEQ, *cols(spec.names))
+    return one_per_key(replaces, spec.key, arrival()).select(*cols(spec.names))
 
 
 def distinct_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Every replace as a row, for a table without a key. Only redelivered copies are left out."""
-    return of_kind(changes, REPLACE).select(FILE, SEQ, *quoted(spec.names)).distinct().drop(FILE, SEQ)
+    return of_kind(changes, REPLACE).select(FILE, SEQ, *cols(spec.names)).distinct().drop(FILE, SEQ)
 
 
 def delete_by_key(table: Table, changes: DataFrame) -> Table:
     """Apply the deletes alone. Rows are removed, not flagged, in soft-delete tables too."""
     key = table.spec.require_key()
-    doomed = of_kind(changes, DELETE).select(*quoted(key)).distinct()
+    doomed = of_kind(changes, DELETE).select(*cols(key)).distinct()
     return table.with_rows(table.rows.join(_beside(table, doomed), key, "left_anti")).project()
 
 
@@ -144,23 +144,23 @@ def states_by_batch(table: Table, changes: DataFrame, columns: Sequence[str]) ->
     outset = table.project(spec=spec).rows.withColumns(
         {BATCH: null("int"), KIND: F.lit(REPLACE)} | {flag(name): F.lit(True) for name in spec.values}
     )
-    in_turn = Window.partitionBy(*quoted(key)).orderBy(BATCH)
+    in_turn = Window.partitionBy(*cols(key)).orderBy(BATCH)
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def last(name: str, among: Column) -> Column:
         return F.last(F.when(among, struct_of([name])), ignorenulls=True).over(so_far)[name]
 
     current = outset.unionByName(net_changes(changes, spec, per=[BATCH])).withColumns(
-        {KIND: last(KIND, F.col(KIND) != UPDATE)} | {name: last(name, col(flag(name))) for name in spec.values}
+        {KIND: last(KIND, col(KIND) != UPDATE)} | {name: last(name, col(flag(name))) for name in spec.values}
     )
-    states = current.select(*quoted(key), BATCH, F.when(F.col(KIND) == REPLACE, struct_of(columns)).alias("__state"))
+    states = current.select(*cols(key), BATCH, F.when(col(KIND) == REPLACE, struct_of(columns)).alias("__state"))
     steps = states.withColumn("__earlier", F.lag("__state").over(in_turn))
-    return steps.where(differ(F.col("__state"), F.col("__earlier")))
+    return steps.where(differ(col("__state"), col("__earlier")))
 
 
 def _beside(table: Table, per_key: DataFrame) -> DataFrame:
     """Bring rows into a bucketed table's buckets, so that joining them leaves the table where it is."""
-    return per_key.repartition(table.buckets, *quoted(table.spec.key)) if table.buckets else per_key
+    return per_key.repartition(table.buckets, *cols(table.spec.key)) if table.buckets else per_key
 
 
 def _time_column(spec: TableSpec, name: str) -> Column:

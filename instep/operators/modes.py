@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
-from instep.functions.columns import col, is_true, quoted, struct_of
+from instep.functions.columns import col, cols, is_true, struct_of
 from instep.functions.times import BEFORE_HISTORY, OPEN_END, time_literal
 from instep.operators.skew import one_per_key
 from instep.schema import ColumnSpec, HistoryColumns, Table, TableSpec
@@ -72,8 +72,8 @@ def history_to_live(table: Table, keep_deleted_rows: bool = False) -> Table:
 def keys_with_several_active(table: Table) -> DataFrame:
     """The keys for which :func:`history_to_live` has to choose, with their number of ``active_versions``."""
     key, active = table.spec.require_key(), col(table.spec.require_history().active)
-    counts = table.rows.where(active).groupBy(*quoted(key)).agg(F.count("*").alias("__count"))
-    return counts.where("__count > 1").select(struct_of(key).alias("key"), F.col("__count").alias("active_versions"))
+    counts = table.rows.where(active).groupBy(*cols(key)).agg(F.count("*").alias("__count"))
+    return counts.where("__count > 1").select(struct_of(key).alias("key"), col("__count").alias("active_versions"))
 
 
 def _latest_versions(table: Table) -> Table:

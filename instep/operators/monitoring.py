@@ -22,12 +22,12 @@ def lag_quantiles(changes: DataFrame, changed_column: str, synced_column: str) -
     """Per batch, the microseconds from the source's change to the load: count, :data:`QUANTILES` and maximum."""
     lag = micros_between(col(changed_column), col(synced_column)).alias("lag")
     lags = of_kind(changes, REPLACE, UPDATE).select(BATCH, FILE, SEQ, lag).dropna(subset="lag").distinct()
-    per_batch = lags.groupBy(F.col(BATCH).alias("batch_no")).agg(
+    per_batch = lags.groupBy(col(BATCH).alias("batch_no")).agg(
         F.count("*").alias("lag_rows"),
         F.percentile_approx("lag", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
         F.max("lag").alias("max_lag"),
     )
-    quantiles = (F.col("quantiles")[position].alias(name) for position, name in enumerate(QUANTILES))
+    quantiles = (col("quantiles")[position].alias(name) for position, name in enumerate(QUANTILES))
     return per_batch.select("batch_no", "lag_rows", *quantiles, "max_lag")
 
 
@@ -37,7 +37,7 @@ def hourly_volume(changes: DataFrame, changed_column: str, synced_column: str) -
     is_late = col(synced_column) > changed + F.expr("INTERVAL 1 HOUR")
     timed = of_kind(changes, REPLACE, UPDATE).where(changed.isNotNull())
     once = timed.select(*ENVELOPE, start_of_hour(changed).alias("hour_start"), is_late.alias("late")).distinct()
-    return once.groupBy("hour_start", F.col(KIND).alias("kind")).agg(
+    return once.groupBy("hour_start", col(KIND).alias("kind")).agg(
         F.count("*").alias("changes"), F.count_if("late").alias("late_changes")
     )
 
@@ -67,5 +67,5 @@ def hot_keys(feed: DataFrame, key_column: str, share: Decimal) -> DataFrame:
         keys.groupBy("key_id")
         .agg(F.count("*").alias("key_rows"))
         .withColumn("feed_rows", keys.agg(F.count("*")).scalar())
-        .where(F.col("key_rows") >= F.col("feed_rows") * share)
+        .where(col("key_rows") >= col("feed_rows") * share)
     )

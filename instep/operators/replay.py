@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,11 +44,11 @@ from instep.changes import (
     of_kind,
     step_of,
 )
-from instep.functions.columns import col, quoted
+from instep.functions.columns import col, cols
 from instep.functions.times import OPEN_END, time_literal
 from instep.operators import history, live, replay_task
 from instep.operators.skew import Lookup, broadcast_rows
-from instep.schema import Table
+from instep.schema import Table, TableSpec
 from instep.session import checkpoint, loop_storage, run_together
 
 cloudpickle.register_pickle_by_value(replay_task)
@@ -69,9 +70,14 @@ class Replayed:
     table: Table
     skipped: DataFrame
 
-    def plus(self, other: Replayed) -> Replayed:
-        versions = self.table.rows.unionByName(other.table.rows)
-        return Replayed(self.table.with_rows(versions), self.skipped.unionByName(other.skipped))
+
+class _Census(NamedTuple):
+    """How many versions and changes there are, how many of them belong to changed keys, and the heavy keys if any."""
+
+    rows: int
+    changed_rows: int
+    changed_keys: int
+    heavy: Lookup | None
 
 
 def apply_batches(table: Table, changes: DataFrame, keep_rewound_updates: bool = False) -> Replayed:
@@ -80,37 +86,15 @@ def apply_batches(table: Table, changes: DataFrame, keep_rewound_updates: bool =
     A rewind leaves no active version, so a key loses the updates of the batch that rewinds it. With
     ``keep_rewound_updates`` they instead carry on from the key's latest surviving version, with an open end.
     """
-    spark, key, start = changes.sparkSession, table.spec.require_key(), col(table.spec.require_history().start)
-    sizes, size, is_changed = _key_sizes(table, changes), F.col("__rows"), F.col("__changed")
-    is_heavy = size > int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    rows, changed_rows, changed_keys, heavy_keys = (
-        sizes.agg(F.sum(size), F.sum(F.when(is_changed, size)), F.count_if(is_changed), F.count_if(is_heavy))
-        .fillna(0)
-        .first()
-    )
-
-    untouched = None
-    if changed_keys <= broadcast_rows(spark) and changed_rows < rows / 2:
-        changed = Lookup(key, changes.select(*quoted(key)).distinct(), is_small=True)
-        untouched = changed.join_to(table.rows, start, "left_anti")
-        table, rows = table.with_rows(changed.join_to(table.rows, start, "left_semi")), changed_rows
+    key, spark = table.spec.require_key(), changes.sparkSession
+    census = _take_census(table, changes)
+    if census.changed_keys > broadcast_rows(spark) or census.changed_rows * 2 >= census.rows:
+        return _replay(table, changes, census.rows, census.heavy, keep_rewound_updates)
 
-    in_groups = partial(_in_groups, rows=rows, keep_rewound_updates=keep_rewound_updates)
-    if heavy_keys:
-        heavy = Lookup.of(sizes.where(is_heavy).select(*quoted(key)), key)
-
-        def share(how: str) -> tuple[Table, DataFrame]:
-            return table.with_rows(heavy.join_to(table.rows, start, how)), heavy.join_to(changes, F.col(SEQ), how)
-
-        replayed, rest = run_together(
-            spark,
-            partial(in_groups, *share("left_anti")),
-            partial(_batch_by_batch, *share("left_semi"), keep_rewound_updates),
-        )
-        replayed = replayed.plus(rest)
-    else:
-        replayed = in_groups(table, changes)
-    return replayed if untouched is None else replayed.plus(Replayed(table.with_rows(untouched), replayed.skipped.limit(0)))
+    changed = F.broadcast(changes.select(*cols(key)).distinct())
+    touched, untouched = (table.rows.join(changed, key, how) for how in ("left_semi", "left_anti"))
+    replayed = _replay(table.with_rows(touched), changes, census.changed_rows, census.heavy, keep_rewound_updates)
+    return Replayed(replayed.table.plus(untouched), replayed.skipped)
 
 
 def apply_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool = False) -> Replayed:
@@ -123,44 +107,83 @@ def update(table: Table, changes: DataFrame) -> Replayed:
     return apply_batch(table, of_kind(changes, UPDATE))
 
 
-def _key_sizes(table: Table, changes: DataFrame) -> DataFrame:
-    key = quoted(table.spec.business_key)
-    both = table.rows.select(*key, F.lit(False).alias("__changed")).union(changes.select(*key, F.lit(True)))
-    return both.groupBy(*key).agg(F.count("*").alias("__rows"), F.bool_or("__changed").alias("__changed"))
+def _take_census(table: Table, changes: DataFrame) -> _Census:
+    table.spec.require_history()
+    key, size, is_changed = table.spec.business_key, col("__rows"), col("__changed")
+    sizes = (
+        table.rows.select(*cols(key), F.lit(False).alias("__changed"))
+        .union(changes.select(*cols(key), F.lit(True)))
+        .groupBy(*cols(key))
+        .agg(F.count("*").alias("__rows"), F.bool_or(is_changed).alias("__changed"))
+    )
+    is_heavy = size > int(changes.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    totals = sizes.agg(F.sum(size), F.sum(F.when(is_changed, size)), F.count_if(is_changed), F.count_if(is_heavy))
+    rows, changed_rows, changed_keys, heavy_keys = totals.fillna(0).first()
+    heavy = Lookup.of(sizes.where(is_heavy).select(*cols(key)), key) if heavy_keys else None
+    return _Census(rows, changed_rows, changed_keys, heavy)
+
+
+def _replay(table: Table, changes: DataFrame, rows: int, heavy: Lookup | None, keep_rewound_updates: bool) -> Replayed:
+    if heavy is None:
+        return _in_groups(table, changes, rows, keep_rewound_updates)
+
+    def side(how: str) -> tuple[Table, DataFrame]:
+        versions = heavy.join_to(table.rows, col(table.spec.history.start), how)
+        return table.with_rows(versions), heavy.join_to(changes, col(SEQ), how)
+
+    in_groups, by_batch = run_together(
+        changes.sparkSession,
+        lambda: _in_groups(*side("left_anti"), rows, keep_rewound_updates),
+        lambda: _batch_by_batch(*side("left_semi"), keep_rewound_updates),
+    )
+    return Replayed(in_groups.table.plus(by_batch.table.rows), in_groups.skipped.unionByName(by_batch.skipped))
 
 
 def _in_groups(table: Table, changes: DataFrame, rows: int, keep_rewound_updates: bool) -> Replayed:
     """Hash about ``rows`` versions and changes into groups of whole keys, and replay each group in a task."""
-    spec, (start, end, active) = table.spec, table.spec.history.names
-    key = {name: f"key{number}" for number, name in enumerate(spec.business_key)}
-    cells = {name: f"cell{number}" for number, name in enumerate(spec.values) if name not in (start, active)}
-    cells[end] = "end"
-    roles = key | cells | {start: "start", active: "active", BATCH: "batch", "__step": "step", FILE: "file", SEQ: "seq"}
-    flags = {flag(name): f"sets_{role}" for name, role in cells.items()}
-
-    stored = table.rows.withColumns({"__step": F.lit(replay_task.STORED_STEP)} | dict.fromkeys(flags, F.lit(True)))
-    # An unmodified end is inherited. Its own value only counts in an update that carries on after a rewind.
-    own_end = F.when(col(flag(end)), col(end)).otherwise(time_literal(OPEN_END))
-    sent = changes.withColumns({"__step": step_of(HISTORY_KINDS), active: history.born_active(spec), end: own_end})
-    events = stored.unionByName(sent, allowMissingColumns=True).select(*quoted(roles | flags)).toDF(*(roles | flags).values())
+    spec, roles = table.spec, _roles(table.spec)
+    key = [roles[name] for name in spec.business_key]
+    events = _versions_and_changes(table, changes).select(*cols(roles)).toDF(*roles.values())
+    returned = {name: role for name, role in roles.items() if not role.startswith(replay_task.FLAG_PREFIX)}
 
     def replay_group(group: pa.Table) -> pa.Table:
-        return replay_task.replay(group.drop_columns("group"), list(key.values()), keep_rewound_updates)
+        return replay_task.replay(group.drop_columns("group"), key, keep_rewound_updates)
 
-    schema = events.select(*roles.values()).schema.toNullable().add("reason", "string")
-    groups = events.withColumn("group", F.pmod(F.xxhash64(*key.values()), math.ceil((rows + 1) / _ROWS_PER_GROUP)))
-    outcome = checkpoint(groups.groupBy("group").applyInArrow(replay_group, schema)).toDF(*roles, "__reason")
-    reason = F.col("__reason")
+    schema = events.select(*returned.values()).schema.toNullable().add("reason", "string")
+    groups = events.withColumn("group", F.pmod(F.xxhash64(*key), math.ceil((rows + 1) / _ROWS_PER_GROUP)))
+    outcome = checkpoint(groups.groupBy("group").applyInArrow(replay_group, schema)).toDF(*returned, "__reason")
+    reason = col("__reason")
     versions = table.with_rows(outcome.where(reason.isNull())).project()
     return Replayed(versions, history.skip_report(outcome.where(reason.isNotNull()), spec, reason))
 
 
+def _roles(spec: TableSpec) -> dict[str, str]:
+    """The names under which a task sees the columns. Arrow functions cannot take every name that a source can."""
+    start, end, active = spec.history.names
+    key = {name: f"key{number}" for number, name in enumerate(spec.business_key)}
+    cells = {name: f"cell{number}" for number, name in enumerate(history.heritable_columns(spec))} | {end: "end"}
+    flags = {flag(name): replay_task.FLAG_PREFIX + role for name, role in cells.items()}
+    placing = {start: "start", active: "active", BATCH: "batch", "__step": "step", FILE: "file", SEQ: "seq"}
+    return key | cells | flags | placing
+
+
+def _versions_and_changes(table: Table, changes: DataFrame) -> DataFrame:
+    """Stored versions take part as the replaces of a batch before all others."""
+    spec, (_, end, active) = table.spec, table.spec.history.names
+    all_set = {flag(name): F.lit(True) for name in spec.values}
+    stored = table.rows.withColumns({"__step": F.lit(replay_task.STORED_STEP)} | all_set)
+    # An unmodified end is inherited. Its own value only counts in an update that carries on after a rewind.
+    own_end = F.when(col(flag(end)), col(end)).otherwise(time_literal(OPEN_END))
+    sent = changes.withColumns({"__step": step_of(HISTORY_KINDS), active: history.born_active(spec), end: own_end})
+    return stored.unionByName(sent, allowMissingColumns=True)
+
+
 def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool) -> Replayed:
     changes, verdicts = checkpoint(changes), []
     batches = sorted(changes.groupBy(BATCH).agg(F.collect_set(KIND)).collect())
     with loop_storage(changes.sparkSession) as store:
         for position, (number, kinds) in enumerate(batches):
-            batch = changes.where(F.col(BATCH) == number)
+            batch = changes.where(col(BATCH) == number)
             if position:
                 table = table.with_rows(store(table.rows))
             if REWIND in kinds:

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 REWIND, UPDATE, REPLACE, DELETE = TURNS = range(4)
 STORED_STEP = -(2**40) * len(TURNS) + REPLACE
 
+FLAG_PREFIX = "sets_"
+
 _REASONS = pa.array([None, "rewound", "no_active", "many_active", "not_later"])
 _APPLIED, _REWOUND, _NO_ACTIVE, _MANY_ACTIVE, _NOT_LATER = range(len(_REASONS))
 
@@ -30,7 +32,7 @@ def replay(rows: pa.Table, key: Sequence[str], keep_rewound_updates: bool) -> pa
     ``rows`` holds stored versions and changes: the ``key``, ``step``, ``file``, ``seq``, ``start``, ``end``,
     ``active`` and any further cells. Updates inherit the cells whose flag ``sets_<cell>`` is false.
     """
-    rows = rows.take(np.unique(_ranks(rows, ["step", "file", "seq", *key, "start"]), return_index=True)[1])
+    rows = _in_turn(rows)
     keys = _Timelines(rows, key)
     steps, firsts = np.unique(rows["step"].to_numpy(), return_index=True)
     for step, changes in zip(steps, np.split(np.arange(len(rows)), firsts[1:]), strict=True):
@@ -46,14 +48,26 @@ def replay(rows: pa.Table, key: Sequence[str], keep_rewound_updates: bool) -> pa
     return _gather(rows, keys)
 
 
+def _in_turn(rows: pa.Table) -> pa.Table:
+    """The rows in the order in which they apply, without copies."""
+    step, file, seq = (_numbers(rows[name]) for name in ("step", "file", "seq"))
+    position = np.where(step == STORED_STEP, np.arange(len(rows)), seq)
+    return rows.take(np.unique(_ranks(step, file, position), return_index=True)[1])
+
+
 class _Timelines:
-    """The state of every row, as arrays. Rows are in the order in which they apply, and steps get their numbers."""
+    """The state of a group, as arrays with one entry per row. Each step is given the row numbers of its changes.
+
+    Any stored row, replace or update may be a version of the table, and ``present`` tells which are now. Rows with
+    the same ``place`` have the same key and start. ``parent`` is the version that an applied update inherits from,
+    and ``reopens`` tells that this one was not active. ``closed_by`` is the change that ended a version.
+    """
 
     def __init__(self, rows: pa.Table, key: Sequence[str]) -> None:
         count = len(rows)
-        self.key = _ranks(rows, key)
-        self.place = _ranks(rows, [*key, "start"])
-        self.start = rows["start"].cast(pa.int64()).fill_null(0).to_numpy()
+        self.key = _ranks(*(pc.rank(rows[name], tiebreaker="dense").to_numpy() for name in key))
+        self.start = _numbers(rows["start"])
+        self.place = _ranks(self.key, self.start)
         self.active = rows["active"].fill_null(False).to_numpy().copy()
         self.present = np.zeros(count, bool)
         self.closed_by = np.full(count, _NO_ROW)
@@ -122,23 +136,27 @@ class _Timelines:
 
 
 def _gather(rows: pa.Table, keys: _Timelines) -> pa.Table:
-    kept = np.flatnonzero(keys.present | (keys.reason != _APPLIED))
-    cells = {}
+    kept, cells = np.flatnonzero(keys.present | (keys.reason != _APPLIED)), {}
     for name in rows.column_names:
-        if f"sets_{name}" in rows.column_names:
-            has_own = rows[f"sets_{name}"].to_numpy() | (keys.reopens if name == "end" else False)
+        if FLAG_PREFIX + name in rows.column_names:
+            has_own = rows[FLAG_PREFIX + name].to_numpy() | (keys.reopens if name == "end" else False)
             cells[name] = rows[name].take(_nearest_ancestors(keys.parent, has_own)[kept])
-        elif not name.startswith("sets_"):
+        elif not name.startswith(FLAG_PREFIX):
             cells[name] = rows[name].take(kept)
 
-    closers = rows.select(["step", "start", "end"]).take(pa.array(keys.closed_by[kept], mask=keys.closed_by[kept] == _NO_ROW))
-    is_delete = pc.equal(pc.bit_wise_and(closers["step"], len(TURNS) - 1), DELETE)
-    closed_at = pc.if_else(is_delete, closers["end"], pc.subtract(closers["start"], pa.scalar(1, pa.duration("us"))))
-    cells["end"] = pc.coalesce(closed_at, cells["end"])
-    cells["active"] = pc.if_else(closed_at.is_valid(), False, cells["active"])
+    is_closed = keys.closed_by[kept] != _NO_ROW
+    closers = pa.array(keys.closed_by[kept], mask=~is_closed)
+    cells["end"] = pc.if_else(is_closed, _closing_times(rows).take(closers), cells["end"])
+    cells["active"] = pc.if_else(is_closed, False, cells["active"])
     return pa.table(cells | {"reason": _REASONS.take(keys.reason[kept])})
 
 
+def _closing_times(changes: pa.Table) -> pa.ChunkedArray:
+    """A delete ends versions at its own end. Other changes end them just before their start."""
+    just_before = pc.subtract(changes["start"], pa.scalar(1, pa.duration("us")))
+    return pc.if_else(_numbers(changes["step"]) % len(TURNS) == DELETE, changes["end"], just_before)
+
+
 def _nearest_ancestors(parent: np.ndarray, qualifies: np.ndarray) -> np.ndarray:
     """For each row, itself or its nearest ancestor that qualifies. Every jump doubles the distance covered."""
     reached = np.where(qualifies, np.arange(len(parent)), parent)
@@ -147,12 +165,15 @@ def _nearest_ancestors(parent: np.ndarray, qualifies: np.ndarray) -> np.ndarray:
     return reached
 
 
-def _ranks(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
-    """Numbers from 1 without gaps that sort as the named columns do, and are equal where those are."""
-    ranks = np.zeros(len(rows), np.int64)
-    for name in names:
-        own = pc.rank(rows[name].combine_chunks(), tiebreaker="dense").to_numpy().astype(np.int64)
-        ranks = np.unique(ranks * (len(rows) + 1) + own, return_inverse=True)[1] + 1
+def _numbers(values: pa.ChunkedArray) -> np.ndarray:
+    return values.cast(pa.int64()).fill_null(0).to_numpy()
+
+
+def _ranks(*columns: np.ndarray) -> np.ndarray:
+    """Numbers from 0 without gaps that sort as the columns together do, and are equal where all of those are."""
+    order = np.lexsort(columns[::-1])
+    ranks = np.zeros(len(order), np.int64)
+    ranks[order[1:]] = np.any([np.diff(column[order]) != 0 for column in columns], axis=0).cumsum()
     return ranks
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from instep.functions.columns import col, quoted, struct_of
+from instep.functions.columns import col, cols, struct_of
 from instep.session import checkpoint, shuffle_partitions
 
 # A key with up to this many rows is never split.
@@ -49,7 +49,7 @@ def one_per_key(
     others = [name for name in rows.columns if name not in key]
     if not others:
         return rows.distinct()
-    return rows.groupBy(*quoted(key)).agg(pick(struct_of(others), order).alias("__row")).select(*quoted(key), "__row.*")
+    return rows.groupBy(*cols(key)).agg(pick(struct_of(others), order).alias("__row")).select(*cols(key), "__row.*")
 
 
 class Neighbour(NamedTuple):
@@ -65,6 +65,9 @@ class Neighbour(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
+Neighbours = Mapping[str, Neighbour]
+
+
 def last_before(value: Column) -> Neighbour:
     """The nearest non-null value among the earlier rows."""
     return Neighbour(
@@ -105,14 +108,14 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: list[str]) -> HotKeys:
         """Count the rows of every key, which reads only the key columns."""
-        spark, size = rows.sparkSession, F.col("__rows")
-        sizes = rows.groupBy(*quoted(key)).agg(F.count("*").alias("__rows"))
+        spark, size = rows.sparkSession, col("__rows")
+        sizes = rows.groupBy(*cols(key)).agg(F.count("*").alias("__rows"))
         total, largest = sizes.agg(F.sum(size), F.max(size)).fillna(0).first()
         share = max(hot_key_rows(spark), math.ceil(total / min(MAX_HOT_KEYS, shuffle_partitions(spark))))
         if largest <= share:
             return cls(key)
         parts = F.ceil(size * _PARTS_PER_PARTITION / share).alias("__parts")
-        return cls(key, F.broadcast(checkpoint(sizes.where(size > share).select(*quoted(key), parts))))
+        return cls(key, F.broadcast(checkpoint(sizes.where(size > share).select(*cols(key), parts))))
 
     def join(self, rows: DataFrame, per_key: DataFrame, salt: Column, how: str = "left") -> DataFrame:
         """Join rows to at most one row per key. A hot key's rows are dealt to its parts by the hash of ``salt``."""
@@ -127,24 +130,25 @@ class HotKeys:
         repeated = with_part(per_key, F.explode(F.sequence(F.lit(1), parts)))
         return dealt.join(repeated, [*self.key, "__part"], how).drop("__part")
 
-    def scan(self, rows: DataFrame, order: Sequence[Column], neighbours: Mapping[str, Neighbour]) -> DataFrame:
+    def scan(self, rows: DataFrame, order: Sequence[Column], neighbours: Neighbours) -> DataFrame:
         """Add a column for each of ``neighbours``, going through each key's rows by ``order``."""
-        whole_key = Window.partitionBy(*quoted(self.key)).orderBy(*order)
+        whole_key = Window.partitionBy(*cols(self.key)).orderBy(*order)
         found = {name: neighbour.over(neighbour.value, whole_key) for name, neighbour in neighbours.items()}
         if self.hot is None:
             return rows.withColumns(found)
         ordinary, hot = (rows.join(self.hot, self.key, how) for how in ("left_anti", "left_semi"))
         return ordinary.withColumns(found).unionByName(self._scan_in_slices(hot, order, neighbours))
 
-    def _scan_in_slices(self, rows: DataFrame, order: Sequence[Column], neighbours: Mapping[str, Neighbour]) -> DataFrame:
+    def _scan_in_slices(self, rows: DataFrame, order: Sequence[Column], neighbours: Neighbours) -> DataFrame:
         """Cut keys into ranges of their order, scan within each, and let each hand one summary to the others."""
-        key, piece = quoted(self.key), [*quoted(self.key), "__slice"]
+        key, piece = cols(self.key), [*cols(self.key), "__slice"]
         slices = _PARTS_PER_PARTITION * min(MAX_HOT_KEYS, shuffle_partitions(rows.sparkSession))
         # Spark chooses the ranges anew for every job, so they are fixed by a checkpoint.
         sliced = checkpoint(rows.repartitionByRange(slices, *key, *order).withColumn("__slice", F.spark_partition_id()))
 
-        position = F.struct(*order)
-        summaries = sliced.groupBy(*piece).agg(*(n.summary(n.value, position).alias(name) for name, n in neighbours.items()))
+        summaries = sliced.groupBy(*piece).agg(
+            *(n.summary(n.value, F.struct(*order)).alias(name) for name, n in neighbours.items())
+        )
         across, within = Window.partitionBy(*key).orderBy("__slice"), Window.partitionBy(*piece).orderBy(*order)
         offers = F.struct(*(n.over(col(name), across).alias(name) for name, n in neighbours.items()))
         # There is one summary per slice, and one more wherever a slice holds the start of another hot key.
@@ -167,7 +171,7 @@ class Lookup:
         return cls(key, rows, rows.count() <= broadcast_rows(rows.sparkSession))
 
     def join_to(self, rows: DataFrame, salt: Column, how: str = "left") -> DataFrame:
-        """A small lookup is broadcast, so that ``rows`` stay where they are. A large one meets them in a salted join."""
+        """A small lookup is broadcast, so that ``rows`` stay where they are. A large one takes a salted join."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
         return HotKeys.find(rows, self.key).join(rows, self.rows, salt, how)

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.functions.columns import any_null, col, is_true, quoted, struct_of
+from instep.functions.columns import any_null, col, cols, is_true, struct_of
 from instep.functions.times import EPOCH, OPEN_END, just_before, micros_between, time_literal
 from instep.operators.skew import HotKeys, earlier, greatest_before, last_before, one_per_key
 from instep.schema import Table
@@ -26,10 +26,10 @@ _DAYS_PER_MASK = 62
 
 def as_of(table: Table, moment: datetime) -> DataFrame:
     """The table as it stood at an instant: one version for each key that had one then."""
-    start, end, _ = map(col, table.spec.require_history().names)
+    start, end, _ = cols(table.spec.require_history().names)
     time = time_literal(moment)
     covering = table.rows.where((start <= time) & (end.isNull() | (end >= time)))
-    return one_per_key(covering, table.spec.require_key(), start).select(*quoted(table.spec.names))
+    return one_per_key(covering, table.spec.require_key(), start).select(*cols(table.spec.names))
 
 
 def attach_versions(facts: DataFrame, time_column: str, table: Table, columns: Sequence[str]) -> DataFrame:
@@ -40,8 +40,8 @@ def attach_versions(facts: DataFrame, time_column: str, table: Table, columns: S
     version has ended while an older one still runs.
     """
     key = table.spec.require_key()
-    time, fact, version, latest = map(F.col, ["__time", "__fact", "__version", "__latest"])
-    probes = facts.select(*quoted(key), col(time_column).alias("__time"), F.struct("*").alias("__fact"))
+    time, fact, version, latest = cols(["__time", "__fact", "__version", "__latest"])
+    probes = facts.select(*cols(key), col(time_column).alias("__time"), F.struct("*").alias("__fact"))
     is_unplaced = any_null([*key, "__time"])
     timeline = _spans(table, columns).unionByName(probes.where(~is_unplaced), allowMissingColumns=True)
 
@@ -49,33 +49,34 @@ def attach_versions(facts: DataFrame, time_column: str, table: Table, columns: S
     order = [time, F.when(fact.isNotNull(), F.xxhash64(fact))]
     neighbours = {"__latest": last_before(version), "__reach": greatest_before(version["ends"])}
     is_outlasted = latest["ends"] > version["ends"]
-    is_hidden = fact.isNotNull() & is_true((latest["ends"] < time) & (F.col("__reach") >= time))
-    scanned = checkpoint(HotKeys.find(timeline, key).scan(timeline, order, neighbours).where(fact.isNotNull() | is_outlasted))
+    is_hidden = fact.isNotNull() & is_true((latest["ends"] < time) & (col("__reach") >= time))
+    keys = HotKeys.find(timeline, key)
+    scanned = checkpoint(keys.scan(timeline, order, neighbours).where(fact.isNotNull() | is_outlasted))
 
     settled = scanned.where(fact.isNotNull() & ~is_hidden)
     found = settled.select(fact, F.when(latest["ends"] >= time, latest["cells"]).alias("__cells"))
     if not (hidden := scanned.where(is_hidden)).isEmpty():
-        found = found.union(_from_outlasting(hidden, scanned.where(is_outlasted), key))
+        found = found.union(_from_outlasting(hidden, scanned.where(is_outlasted), keys))
     unplaced = probes.where(is_unplaced).select(fact)
     return found.unionByName(unplaced, allowMissingColumns=True).select("__fact.*", "__cells.*")
 
 
 def _spans(table: Table, columns: Sequence[str]) -> DataFrame:
     """The versions that cover any time at all, placed at their starts."""
-    start, end, _ = map(col, table.spec.require_history().names)
+    start, end, _ = cols(table.spec.require_history().names)
     ends = F.coalesce(end, time_literal(OPEN_END))
     version = F.struct(start.alias("starts"), ends.alias("ends"), struct_of(columns).alias("cells"))
-    key = quoted(table.spec.business_key)
+    key = cols(table.spec.business_key)
     return table.rows.where(ends >= start).select(*key, start.alias("__time"), version.alias("__version"))
 
 
-def _from_outlasting(facts: DataFrame, successions: DataFrame, key: list[str]) -> DataFrame:
+def _from_outlasting(facts: DataFrame, successions: DataFrame, keys: HotKeys) -> DataFrame:
     """Match facts with the versions (``__latest``) that outlast their successor (``__version``).
 
     The extra time of such a version is tiled with aligned blocks, at most two of each size. A fact lies in
     one block of each size, so an equi-join on blocks finds its version with a fixed number of rows per fact.
     """
-    epoch, point, block = time_literal(EPOCH), [*key, "__time"], [*key, "__bits", "__block"]
+    epoch, point, block = time_literal(EPOCH), [*keys.key, "__time"], [*keys.key, "__bits", "__block"]
 
     def for_each_size(rows: DataFrame, **times: str) -> DataFrame:
         in_micros = rows.withColumns({name: micros_between(epoch, F.col(time)) for name, time in times.items()})
@@ -86,18 +87,18 @@ def _from_outlasting(facts: DataFrame, successions: DataFrame, key: list[str]) -
         for_each_size(successions, __after="__version.ends", __through="__latest.ends")
         .where(first <= last)
         .withColumn("__block", F.explode(F.array(first, last)))
-        .groupBy(*quoted(block))
+        .groupBy(*cols(block))
         .agg(F.max("__latest").alias("__owner"))
     )
-    times = facts.select(*quoted(point)).distinct()
+    times = facts.select(*cols(point)).distinct()
     blocks = for_each_size(times, __at="__time").withColumn("__block", F.expr("shiftright(__at, __bits)"))
 
-    keys = HotKeys.find(facts, key)
-    crowded = HotKeys(block) if keys.hot is None else HotKeys.find(blocks, block)
-    matches = crowded.join(blocks, owners, salt=F.col("__time"), how="inner")
-    winners = matches.groupBy(*quoted(point)).agg(F.max("__owner")["cells"].alias("__cells"))
-    crowded = HotKeys(point) if keys.hot is None else HotKeys.find(facts, point)
-    return crowded.join(facts, winners, salt=F.col("__fact")).select("__fact", "__cells")
+    def hot(rows: DataFrame, by: list[str]) -> HotKeys:
+        return HotKeys(by) if keys.hot is None else HotKeys.find(rows, by)
+
+    matches = hot(blocks, block).join(blocks, owners, salt=col("__time"), how="inner")
+    winners = matches.groupBy(*cols(point)).agg(F.max("__owner")["cells"].alias("__cells"))
+    return hot(facts, point).join(facts, winners, salt=col("__fact")).select("__fact", "__cells")
 
 
 def daily_totals(table: Table, first_day: date, last_day: date, group: str, amount: str) -> DataFrame:
@@ -107,18 +108,21 @@ def daily_totals(table: Table, first_day: date, last_day: date, group: str, amou
     later versions cover, and only the summed masks are expanded. A key has at most as many distinct masks as
     there are day ranges in one mask, however many versions it has.
     """
-    key, start = quoted(table.spec.require_key()), col(table.spec.require_history().start)
+    key, start = cols(table.spec.require_key()), col(table.spec.require_history().start)
     version = F.struct(start.alias("starts"), col(group).alias("label"), col(amount).alias("amount"))
-    masks = _day_masks(table, first_day, last_day).groupBy(*key, "__offset", "__days").agg(F.max(version).alias("__version"))
+    stretch = [*key, "__offset"]
+    masks = _day_masks(table, first_day, last_day).groupBy(*stretch, "__days").agg(F.max(version).alias("__version"))
 
-    later_versions = earlier(Window.partitionBy(*key, "__offset").orderBy(F.desc("__version.starts")))
-    taken = F.zeroifnull(F.bit_or("__days").over(later_versions))
-    won = masks.select("__offset", F.bitwise_not(taken).bitwiseAND(F.col("__days")).alias("__days"), "__version.*")
-    per_mask = won.groupBy("__offset", "__days", "label").agg(F.count("*").alias("keys"), F.sum("amount").alias("total"))
+    later_versions = earlier(Window.partitionBy(*stretch).orderBy(F.desc("__version.starts")))
+    still_free = F.bitwise_not(F.zeroifnull(F.bit_or("__days").over(later_versions)))
+    day = F.date_add(F.lit(first_day), col("__offset") + col("bit"))
     return (
-        per_mask.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+        masks.select("__offset", col("__days").bitwiseAND(still_free).alias("__days"), "__version.*")
+        .groupBy("__offset", "__days", "label")
+        .agg(F.count("*").alias("keys"), F.sum("amount").alias("total"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
         .where(F.getbit("__days", "bit") == 1)
-        .groupBy(F.date_add(F.lit(first_day), F.col("__offset") + F.col("bit")).alias("day"), F.col("label").alias(group))
+        .groupBy(day.alias("day"), col("label").alias(group))
         .agg(F.sum("keys").alias("keys"), F.zeroifnull(F.sum("total")).alias("total"))
     )
 
@@ -128,17 +132,18 @@ def _day_masks(table: Table, first_day: date, last_day: date) -> DataFrame:
 
     The stretch begins ``__offset`` days after ``first_day``, and bit n of ``__days`` stands for its n-th day.
     """
-    start, end, _ = map(col, table.spec.history.names)
-    origin, width, offset = F.lit(first_day), F.lit(_DAYS_PER_MASK), F.col("__offset")
+    start, end, _ = cols(table.spec.history.names)
+    origin, width, offset = F.lit(first_day), F.lit(_DAYS_PER_MASK), col("__offset")
     spans = table.rows.withColumns(
         {
             "__first": F.greatest(F.datediff(just_before(start).cast("date"), origin) + 1, F.lit(0)),
             "__last": F.least(F.datediff(end.cast("date"), origin), F.lit((last_day - first_day).days)),
         }
     )
-    first, last = F.col("__first"), F.col("__last")
-    stretches = spans.where(first <= last).withColumn("__offset", F.explode(F.sequence(first - first % width, last, width)))
-    return stretches.withColumn("__days", _bit(F.least(last - offset + 1, width)) - _bit(F.greatest(first - offset, F.lit(0))))
+    first, last = col("__first"), col("__last")
+    offsets = F.sequence(first - first % width, last, width)
+    days = _bit(F.least(last - offset + 1, width)) - _bit(F.greatest(first - offset, F.lit(0)))
+    return spans.where(first <= last).withColumn("__offset", F.explode(offsets)).withColumn("__days", days)
 
 
 def _bit(position: Column) -> Column:

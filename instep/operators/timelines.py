@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instep.changes import BATCH
-from instep.functions.columns import col, differ, quoted, struct_of
+from instep.functions.columns import col, cols, differ, struct_of
 from instep.functions.times import just_before
 from instep.operators.live import states_by_batch
 from instep.operators.skew import HotKeys, last_before, next_after
 from instep.schema import Table
+from instep.session import checkpoint
 
 
 def audit(table: Table) -> DataFrame:
     """One row per version and ``finding``: overlaps, gaps, and flags or ends that make no sense."""
     key, history = table.spec.require_key(), table.spec.require_history()
-    start, end, active, successor = map(col, [*history.names, "__next"])
+    start, end, active, successor = cols([*history.names, "__next"])
     findings = {
         "overlap": end >= successor,
         "gap": end < just_before(successor),
@@ -27,10 +28,10 @@ def audit(table: Table) -> DataFrame:
         "null_end": end.isNull(),
         "null_flag": active.isNull(),
     }
-    versions = table.rows.select(*quoted(key), start, end, active)
+    versions = table.rows.select(*cols(key), start, end, active)
     scanned = HotKeys.find(versions, key).scan(versions, [start], {"__next": next_after(start)})
     found = F.array(*(F.when(condition, finding) for finding, condition in findings.items()))
-    return scanned.select(*quoted(key), start, F.explode(found).alias("finding")).dropna(subset="finding")
+    return scanned.select(*cols(key), start, F.explode(found).alias("finding")).dropna(subset="finding")
 
 
 def column_changes(table: Table, columns: Sequence[str]) -> DataFrame:
@@ -39,15 +40,15 @@ def column_changes(table: Table, columns: Sequence[str]) -> DataFrame:
 
     def change(name: str) -> Column:
         old, new = col("__previous", name), col(name)
-        shown = F.lit(name).alias("col_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
-        return F.when(differ(old, new), F.struct(*shown))
+        texts = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+        return F.when(differ(old, new), F.struct(F.lit(name).alias("col_name"), *texts))
 
-    versions = table.rows.select(*quoted(key), start, *quoted(columns))
+    versions = table.rows.select(*cols(key), start, *cols(columns))
     return (
         HotKeys.find(versions, key)
         .scan(versions, [start], {"__previous": last_before(struct_of(columns))})
         .dropna(subset="__previous")
-        .select(*quoted(key), start, F.inline(F.array(*map(change, columns))))
+        .select(*cols(key), start, F.inline(F.array(*map(change, columns))))
         .dropna(subset="col_name")
     )
 
@@ -58,7 +59,7 @@ def collapse(table: Table, compared: Sequence[str]) -> DataFrame:
     A run has the start of its first version, all else from its last, and its length in ``versions``.
     """
     spec, key = table.spec, table.spec.require_key()
-    start, end, active = map(col, spec.require_history().names)
+    start, end, active = cols(spec.require_history().names)
     keys = HotKeys.find(table.rows, key)
 
     # A version continues the previous one if that one hands over just what this one takes over.
@@ -66,15 +67,17 @@ def collapse(table: Table, compared: Sequence[str]) -> DataFrame:
     takes_over = hands_over.withField("ends", just_before(start)).withField("active", F.lit(False))
     marked = (
         keys.scan(table.rows, [start], {"__previous": last_before(hands_over)})
-        .withColumn("__opens", F.when(differ(F.col("__previous"), takes_over), start))
+        .withColumn("__opens", F.when(differ(col("__previous"), takes_over), start))
         .drop("__previous")
     )
+    if keys.hot is not None:
+        marked = checkpoint(marked)
     runs = (
-        keys.scan(marked, [start], {"__opened": last_before(F.col("__opens"))})
-        .groupBy(*quoted(key), F.coalesce("__opens", "__opened").alias("__run"))
+        keys.scan(marked, [start], {"__opened": last_before(col("__opens"))})
+        .groupBy(*cols(key), F.coalesce("__opens", "__opened").alias("__run"))
         .agg(F.max_by(struct_of(spec.names), start).alias("__last"), F.count("*").alias("versions"))
     )
-    return runs.select("__last.*", "versions", "__run").withColumn(spec.history.start, F.col("__run")).drop("__run")
+    return runs.select("__last.*", "versions", "__run").withColumn(spec.history.start, col("__run")).drop("__run")
 
 
 def history_from_changes(table: Table, changes: DataFrame, batches: Sequence[int], columns: Sequence[str]) -> DataFrame:
@@ -83,14 +86,14 @@ def history_from_changes(table: Table, changes: DataFrame, batches: Sequence[int
     State 0 is ``table``, and state i follows the i-th of ``batches``. There is one row for each longest run of
     states in which a key exists with the same ``columns``.
     """
-    key, numbers = quoted(table.spec.require_key()), F.lit(list(batches)).cast("array<int>")
-    state = F.zeroifnull(F.array_position(numbers, F.col(BATCH))).cast("int")
+    key, numbers = cols(table.spec.require_key()), F.lit(list(batches)).cast("array<int>")
+    state = F.zeroifnull(F.array_position(numbers, col(BATCH))).cast("int")
     following = F.lead(state).over(Window.partitionBy(*key).orderBy(BATCH))
     runs = states_by_batch(table, changes, columns).withColumn("__following", following).dropna(subset="__state")
     return runs.select(
         *key,
         state.alias("first_state"),
-        F.coalesce(F.col("__following") - 1, F.lit(len(batches))).alias("last_state"),
+        F.coalesce(col("__following") - 1, F.lit(len(batches))).alias("last_state"),
         "__state.*",
         F.isnull("__following").alias("is_active"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ class Migration:
     def __init__(self, kind: str, **arguments: object) -> None:
         if kind not in MIGRATION_KINDS:
             raise InvalidRequest(f"{kind!r} is not a migration; the kinds are {', '.join(MIGRATION_KINDS)}")
+        function = (_ON_CATALOG | _ON_ROWS)[kind]
+        subject = ["table"] if kind in _ON_ROWS else ["warehouse", "name"]
+        try:
+            inspect.signature(function).bind(*subject, **arguments)
+        except TypeError as error:
+            raise InvalidRequest(f"{kind}: {error}") from None
         self.kind, self.arguments = kind, arguments
 
 

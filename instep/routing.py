@@ -15,6 +15,14 @@ class TableName(NamedTuple):
     database: str
     table: str
 
+    @classmethod
+    def parse(cls, text: str) -> TableName:
+        """Read ``database.table``."""
+        database, _, table = text.partition(".")
+        if not database or not table:
+            raise InvalidRequest(f"{text!r} is not of the form database.table")
+        return cls(database, table)
+
     def __str__(self) -> str:
         return f"{self.database}.{self.table}"
 

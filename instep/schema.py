@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
-from instep.functions.columns import quote, quoted
+from instep.functions.columns import cols, quote
 
 WORKING_PREFIX = "__"
 
@@ -198,10 +198,13 @@ class Table:
     def with_rows(self, rows: DataFrame) -> Table:
         return replace(self, rows=rows)
 
+    def plus(self, rows: DataFrame) -> Table:
+        return Table(self.rows.unionByName(rows), self.spec)
+
     def where(self, condition: Column | str) -> Table:
         return self.with_rows(self.rows.where(condition))
 
     def project(self, computed: dict[str, Column] | None = None, spec: TableSpec | None = None) -> Table:
         """Select the columns of ``spec`` (by default the table's own), taking those in ``computed`` from there."""
         rows, spec = self.rows.withColumns(computed) if computed else self.rows, spec or self.spec
-        return replace(self, rows=rows.select(*quoted(spec.names)), spec=spec)
+        return replace(self, rows=rows.select(*cols(spec.names)), spec=spec)

@@ -22,9 +22,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Settings that suit the library. It sets them only in the sessions that it starts, and works without them.
 RECOMMENDED_SETTINGS = {
+    # Remove checkpoints once nothing refers to them. A stream makes new ones for every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Decoding about twenty columns or more generates a method that is too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One sync generates more classes than the default cache holds, so the next would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of some rows. For a scan, it comes from the sizes of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.changes import ENVELOPE, FAULT, GOOD, KIND, REPLACE, UPDATE, flag, kinds_of, needed_columns
 from instep.functions.cells import accepts_any_text, parse_cell
-from instep.functions.columns import col, is_true, names_where, quote, quoted, struct_of
-from instep.schema import ColumnSpec, TableSpec
+from instep.functions.columns import built_once, col, cols, is_true, names_where, struct_of
+from instep.schema import TableSpec
 
 NULL_MARKER, SAME_MARKER = "__null_marker", "__same_marker"
 
@@ -27,54 +27,55 @@ def decode_cells(
     A row is bad if the table has no such kind of change, a cell that its kind reads is invalid, or its key or
     needed bound is missing.
     """
-    spelled = [column for column in spec.columns if column.name not in typed]
-    fallible = [column for column in spelled if not accepts_any_text(column.type)]
-    checked = _check(_parse(_resolve_markers(cells, spec, spelled), spec, fallible), spec, fallible)
-    return checked.select(*ENVELOPE, *keep, *quoted([*spec.names, *map(flag, spec.values)]), GOOD, FAULT)
+    spelled = tuple(name for name in spec.names if name not in typed)
+    fallible = tuple(name for name in spelled if not accepts_any_text(spec[name].type))
+    return (
+        cells.withColumns(_texts_and_flags(spec, spelled))
+        .withColumns(_parsed(spec, fallible))
+        .drop(*fallible)
+        # Behind a generator each cell is parsed once. Otherwise Catalyst copies the parsers into every later filter.
+        .select("*", F.inline_outer("__values").alias("__known_kind", *fallible))
+        .withColumns(_verdict(spec, fallible))
+        .select(*cols([*ENVELOPE, *keep, *spec.names, *map(flag, spec.values), GOOD, FAULT]))
+    )
 
 
-def _resolve_markers(cells: DataFrame, spec: TableSpec, columns: Sequence[ColumnSpec]) -> DataFrame:
-    """Leave in each cell only the text of a value, and add the flags. The original row is kept in ``__cells``."""
-    kind, null_marker, same_marker = F.col(KIND), F.col(NULL_MARKER), F.col(SAME_MARKER)
+@built_once
+def _texts_and_flags(spec: TableSpec, names: tuple[str, ...]) -> dict[str, Column]:
+    """Leave in each cell only the text of a value, and add its flag. The original row is kept in ``__cells``."""
+    kind = col(KIND)
     sets_all, reads_all = kind != UPDATE, kind.isin(REPLACE, UPDATE)
     resolved = {"__cells": struct_of(spec.names)}
-    for column in columns:
-        cell, needing = col(column.name), _kinds_needing(spec, column.name)
+    for name in names:
+        cell, needing = col(name), _kinds_needing(spec, name)
         is_read = reads_all | kind.isin(needing) if needing else reads_all
-        is_set = sets_all | is_true(cell != same_marker)
-        text = F.when(is_read & is_set, F.nullif(cell, null_marker))
-        if column.default is not None:
-            text = F.when((kind == REPLACE) & cell.isNull(), column.default).otherwise(text)
-        resolved |= {column.name: text, flag(column.name): is_set}
-    return cells.withColumns(resolved)
-
+        is_set = sets_all | is_true(cell != col(SAME_MARKER))
+        text = F.when(is_read & is_set, F.nullif(cell, col(NULL_MARKER)))
+        if spec[name].default is not None:
+            text = F.when((kind == REPLACE) & cell.isNull(), spec[name].default).otherwise(text)
+        resolved |= {name: text, flag(name): is_set}
+    return resolved
 
-def _parse(texts: DataFrame, spec: TableSpec, columns: Sequence[ColumnSpec]) -> DataFrame:
-    """Put values in place of texts. ``__given_<column>`` remembers that there was a text.
 
-    Two things here are for speed. Values pass through a generator, or Catalyst would copy every parser into the
-    filters on good rows. And ``exists`` keeps this projection out of whole-stage code generation, which would put
-    all parsers into one method, too long for the JVM to compile.
-    """
-    kind = F.col(KIND)
-    is_known = F.exists(F.lit(list(kinds_of(spec))), lambda known: known.eqNullSafe(kind))
-    values = F.struct(is_known, *(parse_cell(col(column.name), column.type) for column in columns))
-    names = [column.name for column in columns]
-    given = {_given(name): F.isnotnull(quote(name)) for name in names}
-    parsed = texts.withColumns(given | {"__values": F.array(values)}).drop(*names)
-    return parsed.select("*", F.inline_outer("__values").alias("__known_kind", *names))
+@built_once
+def _parsed(spec: TableSpec, names: tuple[str, ...]) -> dict[str, Column]:
+    """``__values`` holds whether the kind is known, then the value of each text. Flags tell where there was one."""
+    is_known = is_true(col(KIND).isin(*kinds_of(spec)))
+    values = F.struct(is_known, *(parse_cell(col(name), spec[name].type) for name in names))
+    return {"__values": F.array(values)} | {f"__given_{name}": col(name).isNotNull() for name in names}
 
 
-def _check(parsed: DataFrame, spec: TableSpec, fallible: Sequence[ColumnSpec]) -> DataFrame:
-    invalid = {column.name: col(_given(column.name)) & F.isnull(quote(column.name)) for column in fallible}
+@built_once
+def _verdict(spec: TableSpec, parsed: tuple[str, ...]) -> dict[str, Column]:
+    invalid = {name: col(f"__given_{name}") & col(name).isNull() for name in parsed}
     faults = {}
     for name in spec.names:
         if needing := _kinds_needing(spec, name):
-            faults[name] = F.col(KIND).isin(needing) & col(name).isNull() | invalid.get(name, False)
+            faults[name] = col(name).isNull() & col(KIND).isin(needing) | invalid.get(name, False)
         elif name in invalid:
             faults[name] = invalid[name]
 
-    unknown_kind = ~F.col("__known_kind")
+    unknown_kind = ~col("__known_kind")
     is_bad = F.greatest(F.lit(False), unknown_kind, *faults.values())
     cause = F.when(unknown_kind, "unknown_kind").when(names_where(invalid) != "", "invalid_cell")
     fault = F.struct(
@@ -82,12 +83,8 @@ def _check(parsed: DataFrame, spec: TableSpec, fallible: Sequence[ColumnSpec]) -
         F.when(unknown_kind, "kind").otherwise(names_where(faults)).alias("bad_columns"),
         F.to_json("__cells").alias("cells"),
     )
-    return parsed.withColumns({GOOD: ~is_bad, FAULT: F.when(is_bad, fault)})
+    return {GOOD: ~is_bad, FAULT: F.when(is_bad, fault)}
 
 
 def _kinds_needing(spec: TableSpec, name: str) -> list[str]:
     return [kind for kind in kinds_of(spec) if name in needed_columns(spec, kind)]
-
-
-def _given(name: str) -> str:
-    return f"__given_{name}"

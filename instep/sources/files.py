@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.changes import (
@@ -26,12 +25,14 @@ from instep.changes import (
     kinds_of,
     needed_columns,
 )
-from instep.functions.columns import is_true, null, quote, quoted
+from instep.functions.columns import col, cols, is_true, null, quote
 from instep.schema import TableSpec
-from instep.session import checkpoint
+from instep.session import checkpoint, local_rows
 from instep.sources import csv_records
 from instep.sources.csv_records import CODEC, CONTENT, DETAIL, STATUS
 from instep.sources.decode import NULL_MARKER, SAME_MARKER, decode_cells
+from instep.sources.feeds import Feed
+from instep.sources.folders import read_listed_files
 
 cloudpickle.register_pickle_by_value(csv_records)
 
@@ -59,44 +60,35 @@ class ParsedFiles:
     def records(self) -> DataFrame:
         """``file_id``, ``row_no`` from 1, and the text of each cell: null where the header lacks the column."""
         records = self.rows.where(F.isnull(STATUS))
-        return records.select(F.col(FILE).alias("file_id"), F.col(SEQ).alias("row_no"), *quoted(self.spec.names))
+        return records.select(col(FILE).alias("file_id"), col(SEQ).alias("row_no"), *cols(self.spec.names))
 
     @property
     def faulty(self) -> DataFrame:
         """The files that give no rows, with the cause, in the columns of :attr:`Changes.rejected`."""
-        return Changes(self.rows.withColumns({GOOD: F.col(STATUS).isin(*SOUND), FAULT: _file_fault()})).rejected
+        return Changes(self.rows.withColumns({GOOD: col(STATUS).isin(*SOUND), FAULT: _file_fault()})).rejected
 
 
 @dataclass(frozen=True, eq=False)
 class ChangeFiles:
-    """A file list (:data:`LISTING_SCHEMA`) and the files' bytes (:data:`BLOB_SCHEMA`).
+    """A file list (:data:`LISTING_SCHEMA`), and the ``store`` of the bytes: a folder or a table (:data:`BLOB_SCHEMA`).
 
     ``file_id`` gives the order of the files. Each has its own codec, cipher, key, markers and header;
     its name says nothing about them. Files that are not listed are never opened.
     """
 
     listing: DataFrame
-    blobs: DataFrame
-
-    @classmethod
-    def from_folder(cls, listing: DataFrame, folder: str) -> ChangeFiles:
-        """Take the bytes from the files that lie directly in ``folder``, matched by ``file_name``."""
-        spark, ids = listing.sparkSession, listing.select("file_name", "file_id")
-        found = spark.read.format("binaryFile").load(folder)
-        filled = found.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content"))
-        # The scan passes over files of no bytes, which are empty rather than missing. Spark's file index has them.
-        uris = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-        name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-        empty = uris.select(name.alias("file_name"), F.lit(b"").alias("content")).join(filled, "file_name", "left_anti")
-        blobs = filled.union(empty).join(ids, "file_name")
-        return cls(listing, blobs.select("file_id", F.col("content").alias("file_bytes")))
+    store: DataFrame | str
+
+    @property
+    def blobs(self) -> DataFrame:
+        return read_listed_files(self.listing, self.store) if isinstance(self.store, str) else self.store
 
     def where(self, condition: Column | str) -> ChangeFiles:
         """The files whose list entry meets a condition."""
         return replace(self, listing=self.listing.where(condition))
 
     def for_table(self, target_table: str) -> ChangeFiles:
-        return self.where(F.col("target_table") == target_table)
+        return self.where(col("target_table") == target_table)
 
     def batches(self) -> list[int]:
         return batch_numbers(self.listing, "batch_no")
@@ -110,13 +102,36 @@ class ChangeFiles:
 
     def decode(self, spec: TableSpec) -> Changes:
         """Also type the records. A faulty file is rejected as one row without a ``seq``."""
-        rows, status = _decoded(self, spec), F.col(STATUS)
+        rows, status = _decoded(self, spec), col(STATUS)
         judged = rows.where(status.isNull() | ~status.isin(*SOUND)).withColumns(
-            {GOOD: F.col(GOOD) & status.isNull(), FAULT: F.when(status.isNull(), F.col(FAULT)).otherwise(_file_fault())}
+            {GOOD: col(GOOD) & status.isNull(), FAULT: F.when(status.isNull(), col(FAULT)).otherwise(_file_fault())}
         )
         return Changes(judged.drop(STATUS, DETAIL)).stored()
 
 
+def file_list(
+    spark: SparkSession,
+    batch_no: int,
+    files: Mapping[str, Sequence[str]],
+    *,
+    codec: str = "off",
+    keys: Mapping[str, bytes] | None = None,
+    null_marker: str = Feed.null_marker,
+    same_marker: str = Feed.same_marker,
+) -> DataFrame:
+    """The list for one table's batch, from the ordered file names of each kind of change.
+
+    With ``keys``, which maps names to AES keys, all files are taken to be encrypted.
+    """
+    named = [(kind, name) for kind, names in files.items() for name in names]
+    cipher, keys = ("none", {}) if keys is None else ("aes", keys)
+    entries = [
+        (file_id, batch_no, None, kind, name, codec, cipher, keys.get(name), null_marker, same_marker)
+        for file_id, (kind, name) in enumerate(named, start=1)
+    ]
+    return local_rows(spark, LISTING_SCHEMA, entries)
+
+
 def check_files(files: ChangeFiles, specs: Mapping[str, TableSpec]) -> DataFrame:
     """Judge a delivery for the tables in ``specs`` without loading it: one row per listed or delivered file.
 
@@ -124,7 +139,7 @@ def check_files(files: ChangeFiles, specs: Mapping[str, TableSpec]) -> DataFrame
     ``bad_header`` and ``ok`` that applies. Sound files also have their ``data_rows`` and ``bad_rows``.
     """
     unlisted = files.blobs.join(files.listing, "file_id", "left_anti")
-    strays = files.listing.where(~is_true(F.col("target_table").isin(*specs)))
+    strays = files.listing.where(~is_true(col("target_table").isin(*specs)))
     verdicts = [
         *(_count_rows(files.for_table(target), spec) for target, spec in specs.items()),
         strays.select("file_id", F.lit("bad_entry").alias("status")),
@@ -135,11 +150,11 @@ def check_files(files: ChangeFiles, specs: Mapping[str, TableSpec]) -> DataFrame
 
 def _count_rows(files: ChangeFiles, spec: TableSpec) -> DataFrame:
     is_sound, is_record = F.max(STATUS).isin(*SOUND), F.isnull(STATUS)
-    per_file = _decoded(files, spec).groupBy(F.col(FILE).alias("file_id"))
+    per_file = _decoded(files, spec).groupBy(col(FILE).alias("file_id"))
     return per_file.agg(
         F.max(STATUS).alias("status"),
         F.when(is_sound, F.count_if(is_record)).alias("data_rows"),
-        F.when(is_sound, F.count_if(is_record & ~F.col(GOOD))).alias("bad_rows"),
+        F.when(is_sound, F.count_if(is_record & ~col(GOOD))).alias("bad_rows"),
     )
 
 
@@ -149,7 +164,9 @@ def _file_fault() -> Column:
 
 
 def _decoded(files: ChangeFiles, spec: TableSpec) -> DataFrame:
-    return decode_cells(_split(files, spec), spec, keep=[STATUS, DETAIL])
+    """A compressed file can only be split by one task. Its records are then dealt out, in case it is a large one."""
+    records = _split(files, spec).repartition(col(FILE), F.floor(col(SEQ) / csv_records.CHUNK_ROWS))
+    return decode_cells(records, spec, keep=[STATUS, DETAIL])
 
 
 def _split(files: ChangeFiles, spec: TableSpec) -> DataFrame:
@@ -169,21 +186,21 @@ def _split(files: ChangeFiles, spec: TableSpec) -> DataFrame:
 def _decrypt(files: ChangeFiles, spec: TableSpec) -> DataFrame:
     """Each listed file with its decrypted bytes, or with the status that rules it out unread.
 
-    Keys are only ever data of this projection. They reach no plan text, Python worker or report.
+    Keys are only ever data of this projection. They reach no plan text, Python worker or result.
     """
     # Unlike one outer join, these two let Spark send a short list to the bytes instead of shuffling them.
-    delivered = files.blobs.join(files.listing, "file_id")
-    lost = files.listing.join(files.blobs, "file_id", "left_anti")
+    listing, blobs = files.listing, files.blobs
+    delivered, lost = blobs.join(listing, "file_id"), listing.join(blobs, "file_id", "left_anti")
 
-    kind, codec, cipher, content = map(F.col, ["kind", "codec", "cipher", "file_bytes"])
+    kind, codec, cipher, content = cols(["kind", "codec", "cipher", "file_bytes"])
     is_valid = kind.isin(*kinds_of(spec)) & codec.isin(*csv_records.CODECS) & cipher.isin(*CIPHERS)
     decrypted = F.try_aes_decrypt(content, "aes_key", F.lit("CBC"), F.lit("PKCS"))
     return delivered.unionByName(lost, allowMissingColumns=True).select(
-        F.col("file_id").cast("bigint").alias(FILE),
-        F.col("batch_no").cast("int").alias(BATCH),
+        col("file_id").cast("bigint").alias(FILE),
+        col("batch_no").cast("int").alias(BATCH),
         kind.alias(KIND),
-        F.col("null_marker").alias(NULL_MARKER),
-        F.col("same_marker").alias(SAME_MARKER),
+        col("null_marker").alias(NULL_MARKER),
+        col("same_marker").alias(SAME_MARKER),
         codec.alias(CODEC),
         F.when(~is_true(is_valid), "bad_entry").when(content.isNull(), "missing").alias(STATUS),
         F.when(cipher == "none", content).when(F.octet_length(content) >= _MIN_AES_BYTES, decrypted).alias(CONTENT),

@@ -19,6 +19,9 @@ from instep.session import local_rows
 LABEL_SCHEMA = "__delivery string, __follows int, __batch_rows bigint"
 DELIVERY, FOLLOWS, BATCH_ROWS = LABEL = ("__delivery", "__follows", "__batch_rows")
 
+# Decoding is costly per byte and a row group is read by one task, so deliveries have small row groups.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class Batch(NamedTuple):
     number: int
@@ -46,7 +49,7 @@ class Inbox:
         labels = [(batch.number, delivery, batch.follows, batch.rows) for batch in batches]
         chosen = rows.where(rows["batch_no"].isin([batch.number for batch in batches]))
         labelled = chosen.join(local_rows(rows.sparkSession, f"batch_no int, {LABEL_SCHEMA}", labels), "batch_no")
-        labelled.write.parquet(f"{self.folder}/{delivery}")
+        labelled.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self.folder}/{delivery}")
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """The deliveries as a stream. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from instep.errors import explain
 from instep.plans.request_json import request_from_json
 from instep.plans.requests import Journal, Outcome
+from instep.session import local_rows
+from instep.streaming.deliveries import Inbox, list_batches
 from instep.streaming.ordering import Subscription, follow
 
 # A request is a batch of one row: its number, and its JSON text.
 REQUEST_SCHEMA = "batch_no int, request string"
 
 
+def send_requests(spark: SparkSession, inbox: Inbox, texts: Sequence[str], after: int = 0) -> int:
+    """Deliver JSON requests, numbered on from the last one sent. Returns the number to pass next time."""
+    requests = local_rows(spark, REQUEST_SCHEMA, list(enumerate(texts, start=after + 1)))
+    inbox.deliver(requests, list_batches(requests, follows=after or None))
+    return after + len(texts)
+
+
 def serve_requests(subscription: Subscription, journal: Journal) -> StreamingQuery:
     """Run arriving requests in the order of their numbers, and answer each once in the journal.
 

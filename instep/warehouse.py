@@ -23,22 +23,30 @@ from instep.functions.cells import constant
 from instep.functions.columns import quote, quoted, sql_string
 from instep.routing import TableName
 from instep.schema import ColumnSpec, Table, TableSpec
-from instep.session import evaluate, run_together, scratch_path, shuffle_partitions
+from instep.session import estimated_bytes, evaluate, run_together, scratch_path, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 STATE_PROPERTY = "instep.state"
 MAX_BUCKETS = 100_000
 
+# A table's companions carry its name, this mark and their role: a report, its new rows, or its old rows.
 _COMPANION_MARK = "__instep_"
+_STAGED, _RETIRED = "staged", "retired"
 _CATALOG_NAME = re.compile(r"[A-Za-z0-9_]+")
 
 # Buckets may be this many times smaller or larger than their target size.
 _BUCKET_SIZE_SLACK = 4
 
+SideJobs = Sequence[Callable[[], None]]
+
 
 class Report(StrEnum):
-    """Side tables that belong to a table, and are renamed and dropped with it."""
+    """Side tables that belong to a table, and are renamed and dropped with it.
+
+    They hold its bad rows and faulty files, its history updates that did not apply, the keys that had several
+    active versions when it left history form, its totals after each batch, and streamed rows that wait their turn.
+    """
 
     REJECTED = "rejected"
     SKIPPED = "skipped"
@@ -93,34 +101,36 @@ class Warehouse:
         return f"{self.prefix}{name}" + (f"{_COMPANION_MARK}{companion}" if companion else "")
 
     def exists(self, name: TableName) -> bool:
-        """Whether the table exists. If its last writer stopped during a switch, this restores the original."""
-        if self._has(name):
-            return True
-        if not self._has(name, "retired"):
-            return False
-        log.warning("Restoring %s, whose replacement was interrupted.", name)
-        self._move(self._sql_name(name, "retired"), self._sql_name(name))
-        self._discard(name, "staged")
-        return True
+        return self._has(name) or self._has(name, _RETIRED)
 
-    def open(self, name: TableName) -> StoredTable:
-        if not self.exists(name):
+    def read(self, name: TableName) -> StoredTable:
+        """Look at a table without touching it. During a switch, or after an interrupted one, this is the original."""
+        if not (is_in_place := self._has(name)) and not self._has(name, _RETIRED):
             raise TableNotFound(f"{name} does not exist")
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name(name)}").collect())
+        source = self._sql_name(name, None if is_in_place else _RETIRED)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {source}").collect())
         if STATE_PROPERTY not in properties:
             raise SyncError(f"{name} has no recorded schema: it was not made by this library")
         state = json.loads(properties[STATE_PROPERTY])
-        table = Table(self.spark.table(self._sql_name(name)), TableSpec.from_dict(state["spec"]), state["buckets"])
+        table = Table(self.spark.table(source), TableSpec.from_dict(state["spec"]), state["buckets"])
         return StoredTable(name, table.project(), Progress(**state["progress"]), state["adopted"])
 
+    def open(self, name: TableName) -> StoredTable:
+        """Take up a table as its writer. If the last one stopped during a switch, this first restores the original."""
+        if self._has(name, _RETIRED) and not self._has(name):
+            log.warning("Restoring %s, whose replacement was interrupted.", name)
+            self._move(self._sql_name(name, _RETIRED), self._sql_name(name))
+            self._discard(name, _STAGED)
+        return self.read(name)
+
     def rows(self, name: TableName) -> DataFrame:
-        return self.open(name).table.rows
+        return self.read(name).table.rows
 
     def describe(self, name: TableName) -> TableSpec | None:
         """The stored schema in the source's terms, or None if there is no such table."""
         if not self.exists(name):
             return None
-        spec = self.open(name).table.spec
+        spec = self.read(name).table.spec
         return spec.with_columns(replace(column, type=column.type.described) for column in spec.columns)
 
     def create(self, name: TableName, spec: TableSpec) -> None:
@@ -130,11 +140,11 @@ class Warehouse:
         self._claim(name)
         self._define(self._sql_name(name), spec, self._state(spec, None, Progress()))
 
-    def store(self, name: TableName, table: Table, alongside: Sequence[Callable[[], None]] = ()) -> None:
+    def store(self, name: TableName, table: Table, alongside: SideJobs = ()) -> None:
         """Create a table with rows. It appears only once they are all written, and ``alongside`` has run."""
         self._claim(name)
         self._stage(name, table, Progress(), alongside)
-        self._move(self._sql_name(name, "staged"), self._sql_name(name))
+        self._move(self._sql_name(name, _STAGED), self._sql_name(name))
 
     def adopt(self, name: TableName, spec: TableSpec, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is never changed or removed."""
@@ -143,19 +153,15 @@ class Warehouse:
         self._define(self._sql_name(name), spec, state, f"LOCATION {sql_string(path)}")
 
     def publish(
-        self,
-        stored: StoredTable,
-        table: Table,
-        progress: Progress | None = None,
-        alongside: Sequence[Callable[[], None]] = (),
+        self, stored: StoredTable, table: Table, progress: Progress | None = None, alongside: SideJobs = ()
     ) -> None:
         """Replace a table with rows that may be computed from it. After a failure it is as it was.
 
         The ``alongside`` jobs run while the rows are written, and must succeed for the switch to happen.
         """
         name = stored.name
-        live, staged, retired = (self._sql_name(name, companion) for companion in (None, "staged", "retired"))
-        self._discard(name, "retired")
+        live, staged, retired = (self._sql_name(name, companion) for companion in (None, _STAGED, _RETIRED))
+        self._discard(name, _RETIRED)
         self._stage(name, table, progress or stored.progress, alongside)
         try:
             self._move(live, retired)
@@ -165,7 +171,7 @@ class Warehouse:
                 f"{name} was not replaced. The new rows are in {staged}. The original is in "
                 f"{live if self._has(name) else retired}, and is what the next use of the table will find."
             ) from error
-        self._discard(name, "retired")
+        self._discard(name, _RETIRED)
 
     def amend(self, stored: StoredTable, spec: TableSpec, progress: Progress | None = None) -> None:
         """Record progress, or a schema that :meth:`can_amend` allows, without rewriting any rows."""
@@ -204,15 +210,15 @@ class Warehouse:
         stored, target = self.open(name), name.sibling(to)
         self._claim(target)
         self.amend(stored, stored.table.spec)
-        self._discard(name, "staged")
-        self._discard(name, "retired")
+        self._discard(name, _STAGED)
+        self._discard(name, _RETIRED)
         for companion in [*Report, None]:
             if self._has(name, companion):
                 self._move(self._sql_name(name, companion), self._sql_name(target, companion))
 
     def drop(self, name: TableName) -> None:
         """Drop a table and its reports from the catalog. A missing table is fine."""
-        for companion in [*Report, "staged", "retired", None]:
+        for companion in [*Report, _STAGED, _RETIRED, None]:
             self._discard(name, companion)
 
     def record(self, name: TableName, report: Report, rows: DataFrame, part: str = "all") -> None:
@@ -237,12 +243,10 @@ class Warehouse:
         That is the shuffle which this merge needs anyway, and later merges need none. History tables are left
         alone, because one business key could fill a bucket.
         """
-        table, target = stored.table, self._sql_name(stored.name)
+        table = stored.table
         if table.spec.history or not table.spec.key:
             return table
-        self.spark.sql(f"ANALYZE TABLE {target} COMPUTE STATISTICS NOSCAN")
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {target} AS JSON").first()[0])
-        full_buckets = details["statistics"]["size_in_bytes"] / self.bucket_bytes
+        full_buckets = estimated_bytes(table.rows) / self.bucket_bytes
         partitions = shuffle_partitions(self.spark)
         needed = table.buckets * _BUCKET_SIZE_SLACK if table.buckets else partitions / _BUCKET_SIZE_SLACK
         buckets = min(MAX_BUCKETS, max(partitions, math.ceil(full_buckets)))
@@ -250,15 +254,15 @@ class Warehouse:
             return table
         return Table(table.rows.repartition(buckets, *quoted(table.spec.key)), table.spec, buckets)
 
-    def _stage(self, name: TableName, table: Table, progress: Progress, alongside: Sequence[Callable[[], None]]) -> None:
-        staged, spec = self._sql_name(name, "staged"), table.spec
+    def _stage(self, name: TableName, table: Table, progress: Progress, alongside: SideJobs) -> None:
+        staged, spec = self._sql_name(name, _STAGED), table.spec
         layout = f"CLUSTERED BY ({', '.join(quoted(spec.key))}) INTO {table.buckets} BUCKETS" if table.buckets else ""
-        self._discard(name, "staged")
+        self._discard(name, _STAGED)
         self._define(staged, spec, self._state(spec, table.buckets, progress), layout)
         try:
             run_together(self.spark, lambda: table.project().rows.write.insertInto(staged), *alongside)
         except Exception:
-            self._discard(name, "staged")
+            self._discard(name, _STAGED)
             raise
 
     def _state(self, spec: TableSpec, buckets: int | None, progress: Progress, adopted: bool = False) -> str:

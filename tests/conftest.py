@@ -30,15 +30,18 @@ def data_root():
 @pytest.fixture
 def configure(spark):
     """A function that changes a setting of the session for one test."""
-    changed = []
+    before = {}
 
     def set_for_this_test(setting, value):
-        changed.append(setting)
+        before.setdefault(setting, spark.conf.get(setting, None))
         spark.conf.set(setting, value)
 
     yield set_for_this_test
-    for setting in changed:
-        spark.conf.unset(setting)
+    for setting, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
 
 
 @pytest.fixture(params=["whole keys", "sliced keys"])

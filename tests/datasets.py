@@ -124,7 +124,9 @@ def feed_changes(folder, table):
     """A table's feed, copies once: a change for each good row, and None for each bad one."""
     spec = SPECS[table]
     return [
-        to_change(spec, row["batch_no"], row["seq"], row["kind"], row, (NULL, SAME), tuple(map(row.get, spec.business_key)))
+        to_change(
+            spec, row["batch_no"], row["seq"], row["kind"], row, (NULL, SAME), tuple(map(row.get, spec.business_key))
+        )
         for row in records(folder, FEEDS[table])
     ]
 
@@ -170,7 +172,9 @@ def open_file(entry):
     if entry.file_bytes is None:
         return "missing", []
     try:
-        rows = split_csv(decompress(entry.decrypted if entry.cipher == "aes" else entry.file_bytes, entry.codec).decode())
+        rows = split_csv(
+            decompress(entry.decrypted if entry.cipher == "aes" else entry.file_bytes, entry.codec).decode()
+        )
     except (ValueError, OSError, EOFError, zlib.error, zstandard.ZstdError):
         return "unreadable", []
     if not rows:
@@ -187,7 +191,9 @@ def open_file(entry):
 def delivered_files(spark, folder):
     """Every file as (list entry, status, records, a change or None for each record). Spark only does the AES."""
     listing, blobs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("batch_files", "file_blobs"))
-    entries = listing.join(blobs, "file_id", "full").selectExpr("*", "try_aes_decrypt(file_bytes, aes_key, 'CBC') AS decrypted")
+    entries = listing.join(blobs, "file_id", "full").selectExpr(
+        "*", "try_aes_decrypt(file_bytes, aes_key, 'CBC') AS decrypted"
+    )
     files = []
     for entry in entries.collect():
         status, rows = open_file(entry)
@@ -203,6 +209,8 @@ def delivered_files(spark, folder):
 def file_changes(spark, folder, table, strict=False):
     """The good changes in a table's files; with ``strict``, only those before the first damaged batch."""
     files = [file for file in delivered_files(spark, folder) if file[0].target_table == table]
-    damaged = [entry.batch_no for entry, status, _, changes in files if status not in ("ok", "empty") or None in changes]
+    damaged = [
+        entry.batch_no for entry, status, _, changes in files if status not in ("ok", "empty") or None in changes
+    ]
     stop = min(damaged) if strict and damaged else math.inf
     return [change for *_, changes in files for change in changes if change and change.batch < stop]

@@ -32,7 +32,9 @@ def stop_at(owner, method, error=Stop):
 
 
 def catalog_tables(warehouse):
-    return sorted(row.tableName for row in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.prefix}{NAME.database}").collect())
+    return sorted(
+        row.tableName for row in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.prefix}{NAME.database}").collect()
+    )
 
 
 def plan_of(rows, mode="simple"):
@@ -64,7 +66,12 @@ def feed(spark, spec, rows):
     """A feed of (batch, kind, cells...) rows in arrival order. Cells outside the key are turned into text."""
     key = spec.business_key
     numbered = [
-        (seq, batch, kind, *(cell if cell is None or name in key else str(cell) for name, cell in zip(spec.names, cells)))
+        (
+            seq,
+            batch,
+            kind,
+            *(cell if cell is None or name in key else str(cell) for name, cell in zip(spec.names, cells)),
+        )
         for seq, (batch, kind, *cells) in enumerate(rows, start=1)
     ]
     return Feed(local_rows(spark, feed_schema(spec), numbered))

@@ -18,7 +18,16 @@ ALL_BYTES = bytes(range(256))
 WIDE = "12345678901234567890123456789012345.123456789012345678901234567891"
 
 CELLS = {
-    "BOOLEAN": {"TRUE": True, "fAlse": False, "0": False, "-128": True, "32768": None, "yes": None, "t": None, "": None},
+    "BOOLEAN": {
+        "TRUE": True,
+        "fAlse": False,
+        "0": False,
+        "-128": True,
+        "32768": None,
+        "yes": None,
+        "t": None,
+        "": None,
+    },
     "SHORT": {"-32768": -32768, "+32767": 32767, "32768": None},
     "INT": {"007": 7, "-2147483648": -(2**31), " 12": None, "12\n": None, "1.0": None, "١٢": None, "": None},
     "LONG": {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "0" * 50 + "1": 1},
@@ -36,16 +45,20 @@ CELLS = {
         "2024-01-01T00:00:00+02:00": None,
         "2024-01-01": None,
     },
-    "BINARY": {base64.b64encode(ALL_BYTES * 999).decode(): ALL_BYTES * 999, "": b"", "YQ": None, "Y===": None, "Y Q=": None},
+    "BINARY": {
+        base64.b64encode(ALL_BYTES * 999).decode(): ALL_BYTES * 999,
+        "": b"",
+        "YQ": None,
+        "Y===": None,
+        "Y Q=": None,
+    },
     "JSON": {"{not json": "{not json", "": ""},
 }
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
-def ansi_or_not(request, spark):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+def ansi_or_not(request, configure):
+    configure("spark.sql.ansi.enabled", request.param)
 
 
 def parsed(spark, texts, declaration):

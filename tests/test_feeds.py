@@ -24,7 +24,9 @@ def test_cells_have_three_states(spark):
 
 
 def test_bad_rows_are_rejected_once_with_their_cause_and_cells(spark):
-    bad = feed(spark, PAIRS, [(1, "Replace", None, "x", "b"), (2, "replace", None, SAME, "b"), (3, "delete", None, "x", "")])
+    bad = feed(
+        spark, PAIRS, [(1, "Replace", None, "x", "b"), (2, "replace", None, SAME, "b"), (3, "delete", None, "x", "")]
+    )
     changes = replace(bad, rows=bad.rows.union(bad.rows)).decode(PAIRS)
     assert changes.good.isEmpty()
     assert_rows(
@@ -52,7 +54,11 @@ def test_history_changes_need_their_bound_and_read_no_more_than_they_need(spark)
 
 @pytest.mark.parametrize(
     ("kind", "needed", "spare"),
-    [("earliest_start", "valid_from", "valid_to"), ("update", "valid_from", "valid_to"), ("delete", "valid_to", "valid_from")],
+    [
+        ("earliest_start", "valid_from", "valid_to"),
+        ("update", "valid_from", "valid_to"),
+        ("delete", "valid_to", "valid_from"),
+    ],
 )
 def test_a_feed_without_a_needed_column_is_refused(spark, kind, needed, spare):
     rows = feed(spark, VERSIONS, [(1, kind, 1, "x", day(1), day(2), True)]).rows
@@ -69,6 +75,8 @@ def test_a_default_fills_only_replaces_that_leave_the_column_out(spark):
 
 def test_markers_and_envelope_names_are_parameters(spark):
     spec = TableSpec.of({"seq": "STRING", "kind": "STRING", "desc": "INT"}, ["seq"])
-    rows = local_rows(spark, "n int, lot int, op string, seq string, kind string, desc string", [(1, 1, "update", "nil", "nil", "0")])
+    rows = local_rows(
+        spark, "n int, lot int, op string, seq string, kind string, desc string", [(1, 1, "update", "nil", "nil", "0")]
+    )
     source = Feed(rows, null_marker="nil", same_marker="0", seq_column="n", batch_column="lot", kind_column="op")
     assert_rows(source.decode(spec).good.select("seq", "kind", unmodified_names(spec)), [("nil", None, "desc")])

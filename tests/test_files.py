@@ -1,18 +1,21 @@
 """All keys and damaged files here are made up for the tests."""
 
+import base64
 import gzip
+import json
 from itertools import product
 
 import pytest
 import zstandard
 
-from instep import ChangeFiles
+from instep import ChangeFiles, Destination
 from instep.changes import unmodified_names
 from instep.operators import live
+from instep.plans.request_json import request_from_json
 from instep.session import local_rows
 from instep.sources import csv_records
-from instep.sources.files import BLOB_SCHEMA, LISTING_SCHEMA, check_files
-from tests.helpers import PAIRS, VERSIONS, assert_rows, plan_of, table
+from instep.sources.files import BLOB_SCHEMA, LISTING_SCHEMA, check_files, file_list
+from tests.helpers import NAME, PAIRS, VERSIONS, assert_rows, plan_of, table
 
 KEY = bytes(range(32))
 COMPRESS = {"off": bytes, "gzip": gzip.compress, "zstd": zstandard.compress}
@@ -27,7 +30,9 @@ def encrypt(spark, content, key=KEY):
     return local_rows(spark, "c binary, k binary", [(content, key)]).selectExpr("aes_encrypt(c, k, 'CBC')").first()[0]
 
 
-def entry(content, kind="replace", codec="off", cipher="none", key=None, batch=1, target="pairs", name="misleading.csv.gz"):
+def entry(
+    content, kind="replace", codec="off", cipher="none", key=None, batch=1, target="pairs", name="misleading.csv.gz"
+):
     return (batch, target, kind, name, codec, cipher, key, "NULL", "unm"), content
 
 
@@ -41,7 +46,11 @@ def test_text_survives_every_codec_and_key_length(spark):
     entries = []
     for codec, key in product(COMPRESS, [None, KEY[:16], KEY[:24], KEY]):
         packed = COMPRESS[codec](AWKWARD)
-        entries.append(entry(encrypt(spark, packed, key), codec=codec, cipher="aes", key=key) if key else entry(packed, codec=codec))
+        entries.append(
+            entry(
+                encrypt(spark, packed, key), codec=codec, cipher="aes", key=key
+            ) if key else entry(packed, codec=codec)
+        )
     expected = [(file, n, str(n), None, cell) for file in range(12) for n, cell in enumerate(AWKWARD_CELLS, start=1)]
     assert_rows(files(spark, *entries).parse(PAIRS).records, expected)
 
@@ -96,7 +105,9 @@ def test_each_file_gets_the_first_status_that_applies(spark):
 
 
 def test_each_file_has_its_own_header_and_faults_are_reported(spark):
-    source = files(spark, entry(b'b,id\n"NULL",+01\n', "update"), entry(b"id,a,b\n2,unm,x\n3,x,x\n", "update"), entry(None))
+    source = files(
+        spark, entry(b'b,id\n"NULL",+01\n', "update"), entry(b"id,a,b\n2,unm,x\n3,x,x\n", "update"), entry(None)
+    )
     changes = source.decode(PAIRS)
     assert_rows(changes.good.select("id", "b", unmodified_names(PAIRS)), [(1, None, "a"), (2, "x", "a")])
     assert_rows(changes.rejected.select("file_id", "seq", "cause"), [(1, 2, "invalid_cell"), (2, None, "missing")])
@@ -106,7 +117,9 @@ def test_long_files_keep_all_rows_in_order(spark):
     load = b"id,a\n" + b"".join(b"%d,%d\n" % (n % 20_000, n) for n in range(40_000))
     deletes = b"id\n" + b"".join(b"%d\n" % n for n in range(10_000))
     changes = files(spark, entry(deletes, "delete"), entry(gzip.compress(load), codec="gzip")).decode(PAIRS)
-    assert_rows(live.apply_batch(table(spark, PAIRS, []), changes.good), [(n, n + 20_000, None) for n in range(10_000, 20_000)])
+    assert_rows(
+        live.apply_batch(table(spark, PAIRS, []), changes.good), [(n, n + 20_000, None) for n in range(10_000, 20_000)]
+    )
 
 
 def test_files_are_also_read_from_a_folder(spark, tmp_path):
@@ -120,11 +133,36 @@ def test_files_are_also_read_from_a_folder(spark, tmp_path):
         if content is not None:
             (tmp_path / name).write_bytes(content)
     listing = [(number, *listed[:3], name, *listed[4:]) for number, (name, (listed, _)) in enumerate(entries.items())]
-    parsed = ChangeFiles.from_folder(local_rows(spark, LISTING_SCHEMA, listing), str(tmp_path)).parse(PAIRS)
+    parsed = ChangeFiles(local_rows(spark, LISTING_SCHEMA, listing), str(tmp_path)).parse(PAIRS)
     assert_rows(parsed.records.select("file_id", "id"), [(0, "1"), (1, "2")])
     assert_rows(parsed.faulty.select("file_id", "cause"), [(3, "missing")])
 
 
+def test_other_files_in_a_folder_are_not_opened(spark, configure, tmp_path):
+    configure("spark.sql.sources.binaryFile.maxLength", 10)
+    (tmp_path / "wanted").write_text("id\n1\n")
+    (tmp_path / "too long to open").write_text("id\n" + "2\n" * 99)
+    listing = file_list(spark, 1, {"replace": ["too long to open"]}).union(file_list(spark, 2, {"replace": ["wanted"]}))
+    assert_rows(ChangeFiles(listing, str(tmp_path)).between(after=1).decode(PAIRS).good.select("id"), [(1,)])
+
+
+def test_a_request_can_name_the_files_and_keys_of_its_batch(spark, warehouse, tmp_path):
+    texts = {"z": b"id,a\n1,1\n2,2\n", "a": b"id,a\n1,3\n", "gone": b"id\n2\n", "patch": b"id,a,b\n1,-,x\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(encrypt(spark, zstandard.compress(text)))
+    source = {
+        "folder": str(tmp_path),
+        "batch_no": 4,
+        "files": {"delete": ["gone"], "update": ["patch"], "replace": ["z", "a"]},
+        "codec": "zstd",
+        "keys": dict.fromkeys(texts, base64.b64encode(KEY).decode()),
+        "same_marker": "-",
+    }
+    text = json.dumps({"kind": "batch", "schema": "db", "table": "t", "spec": PAIRS.to_dict(), "source": source})
+    assert Destination(warehouse).handle(request_from_json(spark, text)).message == "at batch 4"
+    assert_rows(warehouse.rows(NAME), [(1, 3, "x")])
+
+
 def test_keys_stay_out_of_plans_and_reports(spark):
     source = files(spark, entry(encrypt(spark, AWKWARD, KEY[::-1]), cipher="aes", key=KEY))
     shown = plan_of(check_files(source, {"pairs": PAIRS}), "extended") + str(source.decode(PAIRS).rejected.collect())

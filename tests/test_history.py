@@ -34,7 +34,10 @@ def test_the_first_delete_ends_the_active_version_exactly(spark, slicing):
 
 
 def test_upsert_loads_versions_as_given(spark):
-    changes = [(1, "replace", 3, "x", day(24).isoformat() + ".000Z", None, None), (1, "replace", 1, "y", day(30), OPEN_END, 1)]
+    changes = [
+        (1, "replace", 3, "x", day(24).isoformat() + ".000Z", None, None),
+        (1, "replace", 1, "y", day(30), OPEN_END, 1),
+    ]
     assert_rows(
         live.upsert(table(spark, VERSIONS, SEED), good(spark, VERSIONS, changes)),
         [*SEED[:5], (3, "x", day(24), None, None), (1, "y", day(30), OPEN_END, True)],

@@ -51,7 +51,9 @@ def test_predictions_need_no_history(spark, changes):
 
 
 def test_a_true_key_is_plausible_and_others_are_not(spark):
-    rows = spark.range(200_000).selectExpr("id DIV 4 AS a", "id % 4 AS b", "nullif(id, 7) AS c", "CAST(NULL AS int) AS d")
+    rows = spark.range(200_000).selectExpr(
+        "id DIV 4 AS a", "id % 4 AS b", "nullif(id, 7) AS c", "CAST(NULL AS int) AS d"
+    )
     profile = keys.profile_key_candidates(rows, [["a", "b"], ["a"], ["c"], ["d"]])
     assert_rows(
         profile.select("candidate", "null_rows", "plausible"),

@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from instep.jobs import history, ingest, insights, live, schemas, sessions, tables
-from instep.jobs.inputs import POLICY_HISTORY, TICKETS
+from instep.jobs.inputs import FEEDS, POLICY_HISTORY, TICKETS
 from tests.datasets import delivered_files, feed_changes, file_changes, query, stored_rows
 from tests.helpers import assert_rows, flat
 from tests.models import MICROSECOND, apply_history, apply_live
@@ -62,7 +63,14 @@ def test_stage_file_changes(spark, data_dir):
         return ",".join(name for name in TICKETS.values if change.kind == "update" and name not in change.values)
 
     expected = [
-        (*change.seq, change.batch, change.kind, *change.key, *map(change.values.get, TICKETS.values), unmodified(change))
+        (
+            *change.seq,
+            change.batch,
+            change.kind,
+            *change.key,
+            *map(change.values.get, TICKETS.values),
+            unmodified(change),
+        )
         for change in file_changes(spark, data_dir, "tickets")
     ]
     assert_rows(ingest.stage_file_changes(spark, data_dir), expected)
@@ -73,12 +81,18 @@ def test_write_batch_files(spark, data_dir):
     assert_rows(live.write_batch_files(spark, data_dir), expected_tickets(data_dir, changes))
 
 
-@pytest.mark.parametrize(("job", "strict"), [(history.write_history_batch_files, True), (history.salvage_history_files, False)])
+@pytest.mark.parametrize(
+    ("job", "strict"), [(history.write_history_batch_files, True), (history.salvage_history_files, False)]
+)
 def test_history_from_files(spark, data_dir, job, strict):
-    assert_rows(job(spark, data_dir), expected_history(data_dir, file_changes(spark, data_dir, "policy_history", strict)))
+    assert_rows(
+        job(spark, data_dir), expected_history(data_dir, file_changes(spark, data_dir, "policy_history", strict))
+    )
 
 
-@pytest.mark.parametrize(("job", "keep"), [(history.sync_history_table, False), (history.sync_history_keep_rewound_updates, True)])
+@pytest.mark.parametrize(
+    ("job", "keep"), [(history.sync_history_table, False), (history.sync_history_keep_rewound_updates, True)]
+)
 def test_history_from_the_feed(spark, data_dir, job, keep):
     assert_rows(job(spark, data_dir), expected_history(data_dir, good_changes(data_dir, "policy_history"), keep))
 
@@ -86,14 +100,18 @@ def test_history_from_the_feed(spark, data_dir, job, keep):
 def test_find_skipped_history_updates(spark, data_dir):
     changes = good_changes(data_dir, "policy_history")
     _, skipped = apply_history(stored_rows(data_dir, "policy_history"), changes)
-    expected = [(change.seq, change.batch, *change.key, skipped[change.seq]) for change in changes if change.seq in skipped]
+    expected = [
+        (change.seq, change.batch, *change.key, skipped[change.seq]) for change in changes if change.seq in skipped
+    ]
     assert_rows(history.find_skipped_history_updates(spark, data_dir), expected)
 
 
 def test_sync_all_tables(spark, data_dir):
     def standing(table, feed, is_current):
         stored, changes = stored_rows(data_dir, table), good_changes(data_dir, table)
-        rows = apply_history(stored, changes)[0] if table == "policy_history" else apply_live(dict(stored), changes).items()
+        rows = apply_history(stored, changes)[0] if table == "policy_history" else apply_live(
+            dict(stored), changes
+        ).items()
         [(last_batch,)] = query(data_dir, f"SELECT max(batch_no) FROM {feed}")[1]
         bad = feed_changes(data_dir, table).count(None)
         return f"crm__{table}", last_batch, len(changes), bad, len(rows), sum(bool(is_current(row)) for _, row in rows)
@@ -108,6 +126,12 @@ def test_sync_all_tables(spark, data_dir):
     )
 
 
+def test_sync_all_tables_with_empty_feeds(spark, data_root, tmp_path):
+    for name in [*FEEDS, *FEEDS.values()]:
+        pq.write_table(pq.read_table(data_root / "sf0.001" / f"{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    assert_rows(sessions.sync_all_tables(spark, str(tmp_path)), [(f"crm__{name}", None, 0, 0, 0, 0) for name in FEEDS])
+
+
 def test_describe_table(spark, data_root):
     plain = (False, None, None, None)
     assert_rows(
@@ -165,9 +189,8 @@ def test_key_candidates_are_estimated_within_three_percent(spark, data_dir):
     assert len({row.candidate for row in result}) == 4
     for row in result:
         whole = " AND ".join(f"{name} IS NOT NULL" for name in row.candidate.split(","))
-        [(total, complete, distinct)] = query(
-            data_dir, f"SELECT count(*), count(*) FILTER ({whole}), count(DISTINCT ({row.candidate})) FILTER ({whole}) FROM lineitem"
-        )[1]
+        counts = f"count(*), count(*) FILTER ({whole}), count(DISTINCT ({row.candidate})) FILTER ({whole})"
+        [(total, complete, distinct)] = query(data_dir, f"SELECT {counts} FROM lineitem")[1]
         assert (row.total_rows, row.null_rows) == (total, total - complete)
         assert row.est_distinct == pytest.approx(distinct, rel=0.03, abs=3)
         assert row.plausible == (total == complete and row.est_distinct >= 0.97 * total - 3)
@@ -191,5 +214,6 @@ def test_predictions_hold_up_on_the_held_out_batch(spark, data_dir):
 
     result, base_rate = predictions.toPandas(), pd.DataFrame(rows, columns=names).changed_before.mean()
     assert result.chance.between(0, 1).all()
-    assert area_under_curve(result.chance, result.changed) >= area_under_curve(result.earlier_changes, result.changed) - 0.01
+    to_match = area_under_curve(result.earlier_changes, result.changed)
+    assert area_under_curve(result.chance, result.changed) >= to_match - 0.01
     assert np.mean((result.chance - result.changed) ** 2) <= np.mean((base_rate - result.changed) ** 2)

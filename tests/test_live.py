@@ -22,7 +22,10 @@ def test_partial_update_sets_only_modified_cells(spark):
 
 def test_upsert_takes_the_last_whole_row(spark):
     changes = [(2, "replace", 4, 0, "early"), (1, "replace", 4, None, SAME), (1, "replace", 5, 5, "new")]
-    assert_rows(live.upsert(table(spark, PAIRS, ROWS[:2]), good(spark, PAIRS, changes)), [ROWS[0], (4, None, SAME), (5, 5, "new")])
+    assert_rows(
+        live.upsert(table(spark, PAIRS, ROWS[:2]), good(spark, PAIRS, changes)),
+        [ROWS[0], (4, None, SAME), (5, 5, "new")],
+    )
 
 
 def test_delete_ignores_unknown_keys_and_other_cells(spark):
@@ -31,7 +34,12 @@ def test_delete_ignores_unknown_keys_and_other_cells(spark):
 
 
 def test_a_batch_replaces_then_updates_then_deletes(spark):
-    changes = [(1, "delete", 1, None, None), (1, "update", 2, 9, SAME), (1, "replace", 1, 0, "x"), (1, "replace", 2, 0, "x")]
+    changes = [
+        (1, "delete", 1, None, None),
+        (1, "update", 2, 9, SAME),
+        (1, "replace", 1, 0, "x"),
+        (1, "replace", 2, 0, "x"),
+    ]
     assert_rows(live.apply_batch(table(spark, PAIRS, []), good(spark, PAIRS, changes)), [(2, 9, "x")])
 
 
@@ -72,7 +80,9 @@ def backlog():
     for seq in rng.sample(range(-9999, 9999), 5000):
         kind = rng.choices(["replace", "update", "delete"], [2, 7, 1])[0]
         cells = {name: value for name, value in values().items() if kind == "replace" or rng.random() < 0.4}
-        changes.append(Change(rng.choice([-1, 0, 4, 9]), seq, kind, keys[0] if seq % 3 == 0 else rng.choice(keys), cells))
+        changes.append(
+            Change(rng.choice([-1, 0, 4, 9]), seq, kind, keys[0] if seq % 3 == 0 else rng.choice(keys), cells)
+        )
     return {key: values() for key in keys[::3]}, changes + changes[::9]
 
 
@@ -95,6 +105,8 @@ def test_totals_match_a_recount_after_every_batch(spark, backlog):
 
 
 def test_a_wide_table_with_a_wide_key(spark):
-    spec = TableSpec.of({f"c{n}": "LONG" if n % 2 else "DECIMAL(9,0)" for n in range(150)}, [f"c{n}" for n in range(30)])
+    spec = TableSpec.of(
+        {f"c{n}": "LONG" if n % 2 else "DECIMAL(9,0)" for n in range(150)}, [f"c{n}" for n in range(30)]
+    )
     changes = [(1, "replace", *range(150)), (2, "update", *range(30), *[SAME] * 119, -1)]
     assert_rows(live.apply_batches(table(spark, spec, []), good(spark, spec, changes)), [(*range(149), -1)])

@@ -111,6 +111,8 @@ def test_single_schema_operators_compose(spark):
         ("history_to_live", {}),
         ("copy_to_history", {"to": "u", "deleted_column": "z"}),
         ("shuffle_columns", {}),
+        ("copy_column", {"column": "a"}),
+        ("drop_table", {"cascade": True}),
     ],
 )
 def test_a_senseless_migration_changes_nothing(warehouse, kind, arguments):
@@ -127,7 +129,12 @@ def test_migrations_given_together_fail_together(warehouse):
 
 
 def test_a_renamed_key_stays_the_key_and_its_copy_does_not(warehouse):
-    migrate(warehouse, NAME, Migration("rename_column", column="id", to="n o"), Migration("copy_column", column="n o", to="id"))
+    migrate(
+        warehouse,
+        NAME,
+        Migration("rename_column", column="id", to="n o"),
+        Migration("copy_column", column="n o", to="id"),
+    )
     assert spec_of(warehouse) == TableSpec.of({"n o": "INT", "a": "INT", "b": "STRING", "id": "INT"}, ["n o"])
     assert_rows(warehouse.rows(NAME), [(*row, row[0]) for row in ROWS])
 
@@ -145,7 +152,11 @@ def test_a_renamed_key_stays_the_key_and_its_copy_does_not(warehouse):
 def test_a_default_lasts_but_never_replaces_a_null(spark, warehouse, column_type, text, value):
     migrate(warehouse, NAME, Migration("add_column_with_default", column="c", column_type=column_type, default=text))
     assert_rows(warehouse.rows(NAME).where("c IS NOT NULL").select("id", "c"), [(1, value), (2, value)])
-    sync_table(warehouse, NAME, feed(spark, spec_of(warehouse), [(1, "replace", 2, 0, "", NULL), (1, "replace", 3, 0, "", None)]))
+    sync_table(
+        warehouse,
+        NAME,
+        feed(spark, spec_of(warehouse), [(1, "replace", 2, 0, "", NULL), (1, "replace", 3, 0, "", None)]),
+    )
     assert_rows(warehouse.rows(NAME).select("id", "c"), [(1, value), (2, None), (3, value)])
 
 

@@ -24,7 +24,9 @@ def test_live_and_soft_delete(spark):
     assert flagged.spec.deleted == "gone"
     assert_rows(flagged, [(1, False)])
 
-    purged = modes.soft_delete_to_live(table(spark, FLAGGED, [(1, None, False), (2, None, True), (3, None, None)]), "gone")
+    purged = modes.soft_delete_to_live(
+        table(spark, FLAGGED, [(1, None, False), (2, None, True), (3, None, None)]), "gone"
+    )
     assert purged.spec.deleted is None
     assert_rows(purged, [(1, None), (3, None)])
 
@@ -41,7 +43,11 @@ def test_flagged_rows_end_before_history_and_count_for_its_start(spark):
     stored = table(spark, FLAGGED, [(1, day(0), False), (2, day(9), True), (3, None, None)])
     assert_rows(
         modes.soft_delete_to_history(stored, "gone"),
-        [(1, day(0), day(9), OPEN_END, True), (2, day(9), BEFORE_HISTORY, BEFORE_HISTORY, False), (3, None, day(9), OPEN_END, True)],
+        [
+            (1, day(0), day(9), OPEN_END, True),
+            (2, day(9), BEFORE_HISTORY, BEFORE_HISTORY, False),
+            (3, None, day(9), OPEN_END, True),
+        ],
     )
 
 
@@ -56,7 +62,9 @@ def test_leaving_history(spark):
     assert modes.history_to_live(stored).spec == TableSpec.of({"id": "INT", "data": "STRING"}, ["id"])
     assert_rows(modes.history_to_live(stored), [(1, "new"), (2, "second")])
     assert_rows(modes.history_to_live(stored, keep_deleted_rows=True), [(1, "new"), (2, None), (3, "deleted")])
-    assert_rows(modes.history_to_soft_delete(stored, "gone"), [(1, "new", False), (2, None, True), (3, "deleted", True)])
+    assert_rows(
+        modes.history_to_soft_delete(stored, "gone"), [(1, "new", False), (2, None, True), (3, "deleted", True)]
+    )
     assert_rows(modes.keys_with_several_active(stored).select("key.id", "active_versions"), [(2, 2)])
 
 

@@ -31,7 +31,9 @@ SEED = [
 
 
 def test_update_adds_versions_and_ignores_unknown_keys(spark):
-    changes = [(1, "update", key, data, day(n), None, None) for key, data, n in [(1, "f", 25), (2, SAME, 26), (5, SAME, 26)]]
+    changes = [
+        (1, "update", key, data, day(n), None, None) for key, data, n in [(1, "f", 25), (2, SAME, 26), (5, SAME, 26)]
+    ]
     result = replay.update(table(spark, VERSIONS, SEED), good(spark, VERSIONS, changes))
     assert_rows(
         result.table,

@@ -6,7 +6,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from instep import InvalidRequest, Report, SwitchFailed, Table, TableExists, TableName, TableNotFound, Warehouse, sync_table
+from instep import (
+    InvalidRequest,
+    Report,
+    SwitchFailed,
+    Table,
+    TableExists,
+    TableName,
+    TableNotFound,
+    Warehouse,
+    sync_table,
+)
 from instep.operators import live
 from instep.session import local_rows
 from instep.warehouse import Progress
@@ -96,6 +106,19 @@ def test_a_stop_during_the_switch_is_recovered(warehouse, stored, monkeypatch, m
     assert catalog_tables(warehouse) == ["t"]
 
 
+def test_reading_during_a_switch_sees_the_original_and_does_not_disturb_it(warehouse, stored, monkeypatch):
+    move, seen = Warehouse._move, []
+
+    def read_then_move(self, source, target):
+        seen.append((warehouse.exists(NAME), warehouse.rows(NAME).count()))
+        move(self, source, target)
+
+    monkeypatch.setattr(Warehouse, "_move", read_then_move)
+    warehouse.publish(stored, stored.table.where("id = 2"))
+    assert seen == [(True, 2), (True, 2)]
+    assert_rows(warehouse.rows(NAME), ROWS[1:])
+
+
 def test_reports_follow_their_table(spark, warehouse, stored):
     for part, notes in [("1", "a"), ("2", "b"), ("3", "x"), ("2", "cd"), ("3", "")]:
         warehouse.record(NAME, Report.REJECTED, local_rows(spark, "note string", list(notes)), part)
@@ -136,7 +159,11 @@ def test_a_large_table_is_bucketed_once_and_never_shuffled_again(spark, warehous
     warehouse = replace(warehouse, bucket_bytes=20_000)
     warehouse.store(NAME, Table(spark.range(50_000).selectExpr("int(id) AS id", "int(id) AS a", "'x' AS b"), PAIRS))
     for batch in (1, 2):
-        sync_table(warehouse, NAME, feed(spark, PAIRS, [(batch, "update", batch, -1, SAME), (batch, "replace", -batch, -2, "y")]))
+        sync_table(
+            warehouse,
+            NAME,
+            feed(spark, PAIRS, [(batch, "update", batch, -1, SAME), (batch, "replace", -batch, -2, "y")]),
+        )
 
     bucketed = warehouse.bucketed(warehouse.open(NAME))
     assert bucketed.buckets > 8
