@@ -44,7 +44,7 @@ from instep.changes import (
     of_kind,
     step_of,
 )
-from instep.functions.columns import col, cols
+from instep.functions.columns import col, cols, is_true
 from instep.functions.times import OPEN_END, time_literal
 from instep.operators import history, live, replay_task
 from instep.operators.skew import Lookup, broadcast_rows
@@ -179,13 +179,13 @@ def _versions_and_changes(table: Table, changes: DataFrame) -> DataFrame:
 
 
 def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool) -> Replayed:
+    """Take the steps one after the other. Only the versions that the changes can reach are carried through them."""
     changes, verdicts = checkpoint(changes), []
     batches = sorted(changes.groupBy(BATCH).agg(F.collect_set(KIND)).collect())
+    table, settled = _set_aside_settled(table, changes)
     with loop_storage(changes.sparkSession) as store:
-        for position, (number, kinds) in enumerate(batches):
-            batch = changes.where(col(BATCH) == number)
-            if position:
-                table = table.with_rows(store(table.rows))
+        for number, kinds in batches:
+            table, batch = table.with_rows(store(table.rows)), changes.where(col(BATCH) == number)
             if REWIND in kinds:
                 table = history.rewind(table, batch)
             if UPDATE in kinds:
@@ -195,7 +195,23 @@ def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool
                 table = live.upsert(table, batch)
             if DELETE in kinds:
                 table = history.delete(table, batch)
-        table = table.with_rows(checkpoint(table.rows))
+        table = table.with_rows(checkpoint(table.rows)).plus(settled.rows)
     if not verdicts:
         return Replayed(table, history.skip_report(changes.limit(0), table.spec, F.lit("")))
     return Replayed(table, history.skipped_updates(changes, reduce(DataFrame.unionByName, verdicts), table.spec))
+
+
+def _set_aside_settled(table: Table, changes: DataFrame) -> tuple[Table, Table]:
+    """The versions that matter to the changes, and the rest.
+
+    An inactive version can only be removed by a rewind or overwritten by a replace, so it is settled if it starts
+    before all of those. The newest settled version of a key still matters, since updates must start after it.
+    """
+    key, (start, _, active) = table.spec.business_key, cols(table.spec.history.names)
+    reaches = of_kind(changes, REWIND, REPLACE).groupBy(*cols(key)).agg(F.min(start).alias("__reach"))
+    inactive = Lookup.of(reaches, key).join_to(table.rows.where(~is_true(active)), salt=start)
+    settled = inactive.where(~is_true(start >= col("__reach")))
+    frontiers = settled.groupBy(*cols(key)).agg(F.max(start).alias("__newest"))
+    versions = table.with_rows(Lookup.of(frontiers, key).join_to(table.rows, salt=start))
+    is_behind = ~is_true(active) & is_true(start < col("__newest"))
+    return versions.where(~is_behind).project(), versions.where(is_behind).project()
