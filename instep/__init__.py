@@ -1,9 +1,10 @@
 """Change data capture on Spark: keep analytical tables in step with their sources."""
 
 from instep.errors import InvalidRequest, KeyConflict, SwitchFailed, SyncError, TableExists, TableNotFound
+from instep.plans.journal import Journal
 from instep.plans.loads import load_extract, resync, truncate
 from instep.plans.migrations import Migration, alter_table, migrate
-from instep.plans.requests import Destination, Journal, Outcome, Request
+from instep.plans.requests import Destination, Outcome, Request
 from instep.plans.sync import SyncResult, TableSync, sync_table, sync_tables
 from instep.routing import Routing, TableName
 from instep.schema import HistoryColumns, Table, TableSpec

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.columns import col, names_where
 from instep.schema import TableSpec
-from instep.session import checkpoint
+from instep.scratch import checkpoint
 
 REPLACE, UPDATE, DELETE, REWIND = "replace", "update", "delete", "earliest_start"
 

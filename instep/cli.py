@@ -16,8 +16,9 @@ from pyspark.sql import SparkSession
 
 from instep.errors import SyncError, explain
 from instep.jobs.directory import all_jobs
+from instep.plans.journal import Journal
 from instep.plans.request_json import request_from_json
-from instep.plans.requests import Destination, Journal
+from instep.plans.requests import Destination
 from instep.routing import Routing, TableName
 from instep.session import local_session
 from instep.streaming.deliveries import Inbox
@@ -25,6 +26,8 @@ from instep.streaming.ordering import Subscription
 from instep.streaming.requests import REQUEST_SCHEMA, send_requests, serve_requests
 from instep.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def list_jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
@@ -44,7 +47,7 @@ def run_job(options: argparse.Namespace) -> None:
 def run_session(options: argparse.Namespace) -> None:
     """Run a file of requests until one fails. Another run with the same journal resumes there."""
     journal = _journal(options)
-    spark = journal.destination.warehouse.spark
+    spark = journal.warehouse.spark
     for outcome in journal.run_session([request_from_json(spark, text) for text in _lines(options.requests)]):
         if not outcome.succeeded:
             raise SyncError(outcome.message)
@@ -59,7 +62,7 @@ def send(options: argparse.Namespace) -> None:
 def serve(options: argparse.Namespace) -> None:
     """Answer the requests that arrive in an inbox, in the journal."""
     journal = _journal(options)
-    requests = Inbox(options.inbox, REQUEST_SCHEMA).stream(journal.destination.warehouse.spark)
+    requests = Inbox(options.inbox, REQUEST_SCHEMA).stream(journal.warehouse.spark)
     serve_requests(Subscription(requests, options.checkpoint, options.every), journal).awaitTermination()
     journal.rows.orderBy("request_no", ascending=False).show(truncate=False)
 
@@ -68,6 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("instep").setLevel(logging.INFO)
     try:
         options.command(options)
     except SyncError as error:
@@ -112,8 +116,10 @@ def _session() -> SparkSession:
 
 
 def _journal(options: argparse.Namespace) -> Journal:
-    routing = Routing.from_settings(options.database, options.mapping)
-    return Journal(Destination(Warehouse(_session(), options.location), routing), options.journal)
+    spark, routing = _session(), Routing.from_settings(options.database, options.mapping)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("This session has no metastore, so a later run will not know the tables that it makes.")
+    return Journal(Destination(Warehouse(spark, options.location), routing), options.journal)
 
 
 def _lines(path: Path) -> list[str]:

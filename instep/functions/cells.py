@@ -15,11 +15,9 @@ from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
 from instep.functions.columns import null
 from instep.functions.times import time_text
+from instep.schema import NULL_WORD
 from instep.session import evaluate
 
-# The text that stands for null in the value of a migration request.
-NULL_WORD = "NULL"
-
 # The forms of cells. Spark's casts alone are too forgiving: they trim, accept '2024' as a date and drop offsets.
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = _INTEGER + r"(?:\.[0-9]+)?"

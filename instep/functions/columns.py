@@ -10,24 +10,12 @@ from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The dollar sign is escaped because Spark would otherwise substitute ${...} inside a literal.
-_STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
-
 
 def quote(name: str) -> str:
     """A name as an identifier. Source columns may have dots, spaces and backticks in their names."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def quoted(names: Iterable[str]) -> list[str]:
-    return [quote(name) for name in names]
-
-
-def sql_string(text: str) -> str:
-    """A text as a literal, for the catalog statements that take no parameters."""
-    return "'" + text.translate(_STRING_ESCAPES) + "'"
-
-
 def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
     """Reuse the expressions that a function builds, which a stream needs again for every micro-batch.
 
@@ -45,7 +33,7 @@ def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
 @built_once
 def col(name: str, *fields: str) -> Column:
     """The column with exactly this name, or one of its nested fields."""
-    return F.col(".".join(quoted([name, *fields])))
+    return F.col(".".join(map(quote, [name, *fields])))
 
 
 def cols(names: Iterable[str]) -> list[Column]:
@@ -71,7 +59,7 @@ def differ(one: Column, other: Column) -> Column:
 
 
 def any_null(names: Iterable[str]) -> Column:
-    return reduce(or_, map(F.isnull, quoted(names)))
+    return reduce(or_, map(F.isnull, cols(names)))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

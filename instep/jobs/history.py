@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from instep.changes import DELETE, REPLACE, REWIND, UPDATE, as_one_batch
 from instep.functions.times import BEFORE_HISTORY, times_as_text
 from instep.jobs.inputs import EXTRACT_STARTED_AT, POLICY_HISTORY, Inputs, bounds_as_text
-from instep.operators import dated_columns, history, live, replay
+from instep.operators import dated_changes, history, live, replay
 from instep.plans.loads import resync
 from instep.plans.migrations import Migration, migrate
 from instep.plans.revision import Revision
@@ -127,12 +127,12 @@ def history_drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_change(spark: SparkSession, data_dir: str, kind: str, **arguments: str) -> DataFrame:
     warehouse, name = Inputs(spark, data_dir).adopted("policy_history")
-    at = dated_columns.latest_start(warehouse.read(name).table) or BEFORE_HISTORY
+    at = dated_changes.latest_start(warehouse.read(name).table) or BEFORE_HISTORY
     migrate(warehouse, name, Migration(kind, at=at, **arguments))
     return bounds_as_text(warehouse.rows(name))
 
 
 def check_history_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell at which of some proposed times a dated column change of the history would be allowed."""
-    verdicts = dated_columns.check_cutoffs(Inputs(spark, data_dir).table("policy_history"), PROPOSED_CHANGE_TIMES)
+    verdicts = dated_changes.check_cutoffs(Inputs(spark, data_dir).table("policy_history"), PROPOSED_CHANGE_TIMES)
     return times_as_text(verdicts, "op_time", "max_start")

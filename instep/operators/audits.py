@@ -26,7 +26,7 @@ from instep.functions.columns import col, cols, differ, is_true, names_where, st
 from instep.operators.live import latest_rows, states_by_batch
 from instep.operators.skew import HotKeys, earlier, greatest_before
 from instep.schema import Table
-from instep.session import checkpoint
+from instep.scratch import checkpoint
 
 
 def reconcile(table: Table, extract: DataFrame, compared: Sequence[str]) -> DataFrame:

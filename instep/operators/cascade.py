@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.columns import col, is_true
 from instep.operators.skew import HotKeys, hot_key_rows
-from instep.session import checkpoint, loop_storage
+from instep.scratch import checkpoint, loop_storage
 
 
 def cascade_deletes(rows: DataFrame, key_column: str, parent_column: str, deleted: DataFrame) -> DataFrame:

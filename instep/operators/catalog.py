@@ -21,6 +21,7 @@ from instep.column_types import (
 )
 from instep.functions.columns import is_true, lookup
 from instep.routing import SCHEMA_SEPARATOR, Routing
+from instep.schema import TableSpec
 
 # The database types behind each logical type. Any other database type is UNSPECIFIED.
 DATABASE_TYPES = {
@@ -41,6 +42,19 @@ DATABASE_TYPES = {
 # Database types whose reported length says nothing about their text form.
 UNBOUNDED_TEXT_TYPES = ("GEOGRAPHY", "GEOGRAPHYPOINT")
 
+# The result of plan_schema_changes, for storing it.
+DECISIONS = TableSpec.of(
+    {
+        "table_id": "LONG",
+        "dropping": "BOOLEAN",
+        "decision": "STRING",
+        "added": "LONG",
+        "retyped": "LONG",
+        "unlisted": "LONG",
+    },
+    key=["table_id", "dropping"],
+)
+
 
 def describe_columns(stored: DataFrame) -> DataFrame:
     """Restate a database's catalog in logical types, keeping only the parameters that each type has."""

@@ -1,4 +1,4 @@
-"""Add or retire a column of a history table as a dated event, so that the past keeps what it had."""
+"""Change a whole history table from one moment on, so that its past keeps what it had."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
 from instep.functions.cells import constant
-from instep.functions.columns import col, cols, is_true, null, struct_of
-from instep.functions.times import just_before, time_literal
-from instep.operators.history import close, require_nothing_later
+from instep.functions.columns import col, cols, differ, is_true, null, struct_of
+from instep.functions.times import OPEN_END, just_before, time_literal
+from instep.operators.history import close
+from instep.operators.skew import HotKeys
 from instep.schema import ColumnSpec, Table
 
 
@@ -46,6 +47,36 @@ def drop_column(table: Table, column: str, at: datetime) -> Table:
     return _set_from(table, column, null(retired.type.spark), at, affected)
 
 
+def record_snapshot(table: Table, snapshot: DataFrame, compared: Sequence[str], at: datetime) -> Table:
+    """Bring a history table in line with the rows that its source held at ``at``, one per key.
+
+    An active version stays if the snapshot agrees with it in the ``compared`` columns, and is closed otherwise.
+    Snapshot rows without such a version become versions. Recording a time again replaces what it added before.
+    """
+    spec, key = table.spec, table.spec.require_key()
+    start, _, active = cols(spec.require_history().names)
+    moment = time_literal(at)
+    _require_nothing_later(table, at)
+
+    earlier = table.where(start < moment)
+    source = snapshot.select(*cols(key), struct_of(compared).alias("__source"))
+    current = earlier.rows.where(active)
+    matched = HotKeys.find(current, key).join(current, source, salt=start)
+    is_outdated = differ(struct_of(compared), col("__source"))
+
+    confirmed = matched.where(~is_outdated).select(*cols(key)).distinct()
+    bounds = dict(zip(spec.history.names, [moment, time_literal(OPEN_END), F.lit(True)], strict=True))
+    added = snapshot.join(confirmed, key, "left_anti").withColumns(bounds)
+    closed = close(table.with_rows(matched), is_outdated, just_before(moment))
+    return earlier.where(~is_true(active)).plus(closed.rows).plus(added)
+
+
+def _require_nothing_later(table: Table, at: datetime) -> None:
+    """Refuse a dated change that some versions would already lie beyond."""
+    if not table.rows.where(col(table.spec.history.start) > time_literal(at)).isEmpty():
+        raise InvalidRequest(f"the table cannot change at {at}: some versions start later")
+
+
 def _set_from(table: Table, column: str, value: Column, at: datetime, affected: Column) -> Table:
     """Close the affected versions, and give each of their keys a version that starts at ``at`` with the value.
 
@@ -54,7 +85,7 @@ def _set_from(table: Table, column: str, value: Column, at: datetime, affected:
     """
     spec, moment = table.spec, time_literal(at)
     start = col(spec.history.start)
-    require_nothing_later(table, at)
+    _require_nothing_later(table, at)
 
     heads = (
         table.rows.where(affected | (start == moment))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from instep.column_types import ColumnType
 from instep.errors import InvalidRequest
-from instep.functions.cells import NULL_WORD, constant, convert
+from instep.functions.cells import constant, convert
 from instep.functions.columns import col, differ
 from instep.operators.keys import require_usable_key
 from instep.schema import ColumnSpec, HistoryColumns, Table, TableSpec
@@ -111,7 +111,7 @@ def copy_column(table: Table, column: str, to: str) -> Table:
 
 def add_column_with_default(table: Table, column: str, column_type: str, default: str | None) -> Table:
     """Append a column whose default fills the existing rows, and later replaces that leave the column out."""
-    added = ColumnSpec(column, ColumnType.of(column_type), default=None if default == NULL_WORD else default)
+    added = ColumnSpec(column, ColumnType.of(column_type), default=default)
     return evolve_schema(table, table.spec.plus(added))
 
 

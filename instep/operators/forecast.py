@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from instep.functions.columns import col, cols
 from instep.schema import Table
-from instep.session import checkpoint
+from instep.scratch import checkpoint
 from instep.sources.feeds import Feed
 
 _UNINFORMED_CHANCE = 0.5
 
+# The fit is a staircase. This much of the chance keeps the keys on one stair in the order of their activity.
+_TIE_BREAK = 1e-6
+
 
 def predict_changed_keys(table: Table, feed: Feed) -> DataFrame:
     """Hold out a feed's last batch, and give each stored key the ``chance`` that this batch touches it.
@@ -34,7 +37,8 @@ def predict_changed_keys(table: Table, feed: Feed) -> DataFrame:
     )
     model = IsotonicRegression(featuresCol="__rate", labelCol="__share", weightCol="__keys", predictionCol="chance")
     rates = activity.withColumn("__rate", col("earlier_changes") / (len(batches) - 1))
-    return model.fit(points).transform(rates).select(*shown, "chance")
+    ordered = col("chance") * (1 - _TIE_BREAK) + _TIE_BREAK * col("__rate") / (col("__rate") + 1)
+    return model.fit(points).transform(rates).select(*shown, ordered.alias("chance"))
 
 
 def _activity(table: Table, feed: Feed, training: int | None, held_out: int | None) -> DataFrame:

@@ -1,32 +1,21 @@
-"""The steps of a batch on a history table (a type 2 slowly changing dimension), each as joins and windows.
+"""Rewinds and deletes on a history table (a type 2 slowly changing dimension).
 
-A version is *active* if its flag is true. *Closing* it clears the flag and ends it one microsecond before its
-successor starts. No step gathers the versions of a key in one place, so a key may hold any share of the table.
-Replaces are :func:`instep.operators.live.upsert`, and :mod:`instep.operators.replay` applies whole batches.
+A version is *active* if its flag is true. *Closing* it clears the flag and gives it an end, usually one microsecond
+before its successor starts. Neither step gathers the versions of a key, so a key may hold any share of the table.
+Replaces are :func:`instep.operators.live.upsert`, updates are in :mod:`instep.operators.history_updates`, and
+:mod:`instep.operators.replay` applies whole batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.changes import BATCH, DELETE, FILE, REWIND, SEQ, UPDATE, arrival, flag, of_kind, with_public_envelope
-from instep.errors import InvalidRequest
-from instep.functions.columns import col, cols, differ, is_true, struct_of
-from instep.functions.times import OPEN_END, just_before, time_literal
-from instep.operators.skew import HotKeys, Lookup, last_before, next_after, one_per_key
-from instep.schema import Table, TableSpec
-
-
-class Updated(NamedTuple):
-    """A table after the updates of one batch, and the ``verdicts`` from which :func:`skipped_updates` works."""
-
-    table: Table
-    verdicts: DataFrame
+from instep.changes import DELETE, REWIND, arrival, of_kind
+from instep.functions.columns import col, cols, is_true
+from instep.functions.times import just_before
+from instep.operators.skew import Lookup
+from instep.schema import Table
 
 
 def rewind(table: Table, changes: DataFrame) -> Table:
@@ -42,92 +31,15 @@ def rewind(table: Table, changes: DataFrame) -> Table:
         .agg(F.min(start).alias("__cut"), just_before(F.min_by(start, arrival())).alias("__end"))
     )
     versions = Lookup.of(announced, key).join_to(table.rows, salt=start)
-    return _end_active(table.with_rows(versions.where(~is_true(start >= col("__cut")))))
+    return end_active(table.with_rows(versions).where(~is_true(start >= col("__cut"))), col("__end"))
 
 
 def delete(table: Table, changes: DataFrame) -> Table:
     """Record deletions: active versions end exactly when the first delete of their key says. No row is removed."""
     key, history = table.spec.require_key(), table.spec.require_history()
     ends = of_kind(changes, DELETE).groupBy(*cols(key)).agg(F.min_by(col(history.end), arrival()).alias("__end"))
-    return _end_active(table.with_rows(Lookup.of(ends, key).join_to(table.rows, salt=col(history.start))))
-
-
-def update(table: Table, batch: DataFrame, keep_rewound_updates: bool = False) -> Updated:
-    """Turn the updates of one batch, by start and then arrival, into versions that inherit their unmodified cells.
-
-    An update needs its key to have exactly one active version, which it closes, and all versions to start earlier.
-    So a key takes a *chain* of updates: the first of each start after its newest version, up to the first that
-    clears the flag. With ``keep_rewound_updates``, a key that the batch has rewound, and so left without an active
-    version, takes a chain too. That one inherits from its newest version and has an open end.
-    """
-    spec, start = table.spec, col(table.spec.require_history().start)
-    updates = _first_at_each_start(of_kind(batch, UPDATE), spec).withColumn(spec.history.active, born_active(spec))
-    verdicts = Lookup.of(_judge(updates, _heads(table, batch, keep_rewound_updates), spec), spec.business_key)
-    versions = verdicts.join_to(table.rows, salt=start)
-    applied = verdicts.join_to(updates, salt=start).where(_in_chain(start))
-    added = _fill_chains(versions.where(start == col("__base")), applied, spec)
-    return Updated(_end_active(table.with_rows(versions)).plus(added), verdicts.rows)
-
-
-def record_snapshot(table: Table, snapshot: DataFrame, compared: Sequence[str], at: datetime) -> Table:
-    """Bring a history table in line with the rows that its source held at ``at``, one per key.
-
-    An active version stays if the snapshot agrees with it in the ``compared`` columns, and is closed otherwise.
-    Snapshot rows without such a version become versions. Recording a time again replaces what it added before.
-    """
-    spec, key = table.spec, table.spec.require_key()
-    start, _, active = cols(spec.require_history().names)
-    moment = time_literal(at)
-    require_nothing_later(table, at)
-
-    earlier = table.where(start < moment)
-    source = snapshot.select(*cols(key), struct_of(compared).alias("__source"))
-    current = earlier.rows.where(active)
-    matched = HotKeys.find(current, key).join(current, source, salt=start)
-    is_outdated = differ(struct_of(compared), col("__source"))
-
-    confirmed = matched.where(~is_outdated).select(*cols(key)).distinct()
-    bounds = dict(zip(spec.history.names, [moment, time_literal(OPEN_END), F.lit(True)], strict=True))
-    added = snapshot.join(confirmed, key, "left_anti").withColumns(bounds)
-    closed = close(table.with_rows(matched), is_outdated, just_before(moment))
-    return earlier.where(~is_true(active)).plus(closed.rows).plus(added)
-
-
-def require_nothing_later(table: Table, at: datetime) -> None:
-    """Refuse a dated change that some versions would already lie beyond."""
-    if not table.rows.where(col(table.spec.history.start) > time_literal(at)).isEmpty():
-        raise InvalidRequest(f"the table cannot change at {at}: some versions start later")
-
-
-def skipped_updates(changes: DataFrame, verdicts: DataFrame, spec: TableSpec) -> DataFrame:
-    """The updates of any number of batches that are in no chain, as :func:`skip_report` lists them."""
-    start, identity = col(spec.history.start), cols([*spec.business_key, spec.history.start, BATCH, FILE, SEQ])
-    sent = of_kind(changes, UPDATE).select(*identity).withColumn("__first", F.lit(False))
-    firsts = _first_at_each_start(sent, spec).withColumn("__first", F.lit(True))
-    once = sent.unionByName(firsts).groupBy(*identity).agg(F.bool_or("__first").alias("__first"))
-    judged = Lookup.of(verdicts, [*spec.business_key, BATCH]).join_to(once, salt=arrival())
-    reason = (
-        F.when(~_follows_base(start), F.coalesce("__refusal", F.lit("not_later")))
-        .when(start >= col("__stop"), "no_active")
-        .otherwise("not_later")
-    )
-    return skip_report(judged.where(~(col("__first") & _in_chain(start))), spec, reason)
-
-
-def skip_report(updates: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
-    """``batch_no``, ``file_id``, ``seq``, the business ``key`` as a struct, and the ``reason``."""
-    key = struct_of(spec.business_key).alias("key")
-    return with_public_envelope(updates.select(BATCH, FILE, SEQ, key, reason.alias("reason")))
-
-
-def heritable_columns(spec: TableSpec) -> list[str]:
-    """The columns that an update takes from the version before it unless it sets them, apart from the flag."""
-    return [name for name in spec.values if name not in (spec.history.start, spec.history.active)]
-
-
-def born_active(spec: TableSpec) -> Column:
-    """The flag of the version that a change adds. An update that leaves it alone inherits it from an active one."""
-    return F.when(col(flag(spec.history.active)), col(spec.history.active)).otherwise(True)
+    versions = Lookup.of(ends, key).join_to(table.rows, salt=col(history.start))
+    return end_active(table.with_rows(versions), col("__end"))
 
 
 def close(table: Table, condition: Column, end: Column) -> Table:
@@ -141,66 +53,6 @@ def close(table: Table, condition: Column, end: Column) -> Table:
     )
 
 
-def _end_active(table: Table) -> Table:
-    end = col("__end")
+def end_active(table: Table, end: Column) -> Table:
+    """Close the active versions for which ``end`` is not null."""
     return close(table, col(table.spec.history.active) & end.isNotNull(), end)
-
-
-def _first_at_each_start(updates: DataFrame, spec: TableSpec) -> DataFrame:
-    return one_per_key(updates, [*spec.require_key(), BATCH, spec.history.start], arrival(), pick=F.min_by)
-
-
-def _heads(table: Table, batch: DataFrame, keep_rewound_updates: bool) -> Lookup:
-    """Per key: its ``__newest`` start, that of the ``__base`` for a chain to inherit from, and any ``__refusal``."""
-    key, history = cols(table.spec.business_key), table.spec.history
-    start, active = col(history.start), col(history.active)
-    rewinds = of_kind(batch, REWIND).select(*key, F.lit(True).alias("__rewound"))
-    per_key = table.rows.select(*key, start, active).unionByName(rewinds, allowMissingColumns=True).groupBy(*key)
-
-    actives, rewound = F.count_if(active), F.bool_or("__rewound")
-    base = F.when(actives == 1, F.max(F.when(active, start))).when(rewound & keep_rewound_updates, F.max(start))
-    refusal = F.when(rewound, "rewound").when(actives > 1, "many_active")
-    heads = per_key.agg(F.max(start).alias("__newest"), base.alias("__base"), refusal.alias("__refusal"))
-    return Lookup.of(heads, table.spec.business_key)
-
-
-def _judge(updates: DataFrame, heads: Lookup, spec: TableSpec) -> DataFrame:
-    """Add to the head of every updated key the ``__end`` that its chain gives the base, and the chain's ``__stop``."""
-    start = col(spec.history.start)
-    chained = F.when(_follows_base(start), start)
-    verdicts = (
-        heads.join_to(updates, salt=start)
-        .groupBy(*cols(spec.business_key), BATCH, "__newest", "__base", "__refusal")
-        .agg(
-            just_before(F.min(chained)).alias("__end"),
-            F.min(F.when(~is_true(col(spec.history.active)), chained)).alias("__stop"),
-        )
-    )
-    return verdicts.withColumn("__refusal", F.coalesce("__refusal", F.when(F.isnull("__base"), "no_active")))
-
-
-def _follows_base(start: Column) -> Column:
-    return F.isnotnull("__base") & (start > col("__newest"))
-
-
-def _in_chain(start: Column) -> Column:
-    return _follows_base(start) & ~is_true(start > col("__stop"))
-
-
-def _fill_chains(bases: DataFrame, updates: DataFrame, spec: TableSpec) -> DataFrame:
-    """The updates as versions: unmodified cells come down the chain, and each is closed by the next."""
-    start, end, active = cols(spec.history.names)
-    heritable = heritable_columns(spec)
-    roots = bases.withColumns(
-        {spec.history.end: F.when(active, end).otherwise(time_literal(OPEN_END))}
-        | {flag(name): F.lit(True) for name in heritable}
-    )
-    columns = cols([*spec.names, *map(flag, heritable), "__base"])
-    links = roots.select(*columns).union(updates.select(*columns))
-
-    neighbours = {f"__had_{name}": last_before(F.when(col(flag(name)), struct_of([name]))) for name in heritable}
-    chains = HotKeys.find(links, spec.business_key).scan(links, [start], neighbours | {"__next": next_after(start)})
-    filled = chains.where(start > col("__base")).withColumns(
-        {name: F.when(col(flag(name)), col(name)).otherwise(col(f"__had_{name}", name)) for name in heritable}
-    )
-    return close(Table(filled, spec), F.isnotnull("__next"), just_before(col("__next"))).rows

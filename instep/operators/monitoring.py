@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from instep.changes import BATCH, ENVELOPE, FILE, KIND, REPLACE, SEQ, UPDATE, of_kind
 from instep.functions.columns import col
 from instep.functions.times import micros_between, start_of_hour
+from instep.operators.skew import Lookup
+from instep.scratch import checkpoint
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -22,13 +24,21 @@ def lag_quantiles(changes: DataFrame, changed_column: str, synced_column: str) -
     """Per batch, the microseconds from the source's change to the load: count, :data:`QUANTILES` and maximum."""
     lag = micros_between(col(changed_column), col(synced_column)).alias("lag")
     lags = of_kind(changes, REPLACE, UPDATE).select(BATCH, FILE, SEQ, lag).dropna(subset="lag").distinct()
-    per_batch = lags.groupBy(col(BATCH).alias("batch_no")).agg(
-        F.count("*").alias("lag_rows"),
-        F.percentile_approx("lag", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
-        F.max("lag").alias("max_lag"),
+    per_batch = checkpoint(
+        lags.groupBy(BATCH).agg(
+            F.count("*").alias("lag_rows"),
+            F.percentile_approx("lag", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+            F.max("lag").alias("max_lag"),
+        )
     )
-    quantiles = (col("quantiles")[position].alias(name) for position, name in enumerate(QUANTILES))
-    return per_batch.select("batch_no", "lag_rows", *quantiles, "max_lag")
+    result = per_batch.withColumns({name: col("quantiles")[position] for position, name in enumerate(QUANTILES)})
+    # Spark's sketch uses doubles, which cannot hold exactly the lags of centuries that placeholder times cause.
+    if not per_batch.where(F.exists("quantiles", lambda lag: F.abs(lag) >= 2**53)).isEmpty():
+        as_double = col("lag").cast("double")
+        occurring = (F.min(F.when(as_double == col(name), col("lag"))).alias(name) for name in QUANTILES)
+        beside_lags = Lookup.of(result, [BATCH]).join_to(lags, salt=col(SEQ))
+        result = beside_lags.groupBy(BATCH, "lag_rows", "max_lag").agg(*occurring)
+    return result.select(col(BATCH).alias("batch_no"), "lag_rows", *QUANTILES, "max_lag")
 
 
 def hourly_volume(changes: DataFrame, changed_column: str, synced_column: str) -> DataFrame:

@@ -12,7 +12,7 @@ Whether an update applies depends on every step before it, so a backlog cannot b
 taking it step by step would rewrite the table once per batch. Keys are therefore counted and sent two ways:
 
 * *Ordinary* keys are shuffled once, into small groups, where :mod:`instep.operators.replay_task` runs all batches.
-* *Heavy* keys, too large for one task, go batch by batch through the joins of :mod:`instep.operators.history`.
+* *Heavy* keys, too large for one task, go batch by batch, with each step as joins and windows that split them.
 
 If only a few keys change, the rest of the table takes neither way and is not shuffled at all.
 """
@@ -46,10 +46,11 @@ from instep.changes import (
 )
 from instep.functions.columns import col, cols, is_true
 from instep.functions.times import OPEN_END, time_literal
-from instep.operators import history, live, replay_task
+from instep.operators import history, history_updates, live, replay_task
 from instep.operators.skew import Lookup, broadcast_rows
 from instep.schema import Table, TableSpec
-from instep.session import checkpoint, loop_storage, run_together
+from instep.scratch import checkpoint, loop_storage
+from instep.session import run_together
 
 cloudpickle.register_pickle_by_value(replay_task)
 
@@ -154,14 +155,16 @@ def _in_groups(table: Table, changes: DataFrame, rows: int, keep_rewound_updates
     outcome = checkpoint(groups.groupBy("group").applyInArrow(replay_group, schema)).toDF(*returned, "__reason")
     reason = col("__reason")
     versions = table.with_rows(outcome.where(reason.isNull())).project()
-    return Replayed(versions, history.skip_report(outcome.where(reason.isNotNull()), spec, reason))
+    return Replayed(versions, history_updates.skip_report(outcome.where(reason.isNotNull()), spec, reason))
 
 
 def _roles(spec: TableSpec) -> dict[str, str]:
     """The names under which a task sees the columns. Arrow functions cannot take every name that a source can."""
     start, end, active = spec.history.names
     key = {name: f"key{number}" for number, name in enumerate(spec.business_key)}
-    cells = {name: f"cell{number}" for number, name in enumerate(history.heritable_columns(spec))} | {end: "end"}
+    cells = {
+        name: f"cell{number}" for number, name in enumerate(history_updates.heritable_columns(spec))
+    } | {end: "end"}
     flags = {flag(name): replay_task.FLAG_PREFIX + role for name, role in cells.items()}
     placing = {start: "start", active: "active", BATCH: "batch", "__step": "step", FILE: "file", SEQ: "seq"}
     return key | cells | flags | placing
@@ -174,7 +177,9 @@ def _versions_and_changes(table: Table, changes: DataFrame) -> DataFrame:
     stored = table.rows.withColumns({"__step": F.lit(replay_task.STORED_STEP)} | all_set)
     # An unmodified end is inherited. Its own value only counts in an update that carries on after a rewind.
     own_end = F.when(col(flag(end)), col(end)).otherwise(time_literal(OPEN_END))
-    sent = changes.withColumns({"__step": step_of(HISTORY_KINDS), active: history.born_active(spec), end: own_end})
+    sent = changes.withColumns(
+        {"__step": step_of(HISTORY_KINDS), active: history_updates.born_active(spec), end: own_end}
+    )
     return stored.unionByName(sent, allowMissingColumns=True)
 
 
@@ -189,7 +194,7 @@ def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool
             if REWIND in kinds:
                 table = history.rewind(table, batch)
             if UPDATE in kinds:
-                table, judged = history.update(table, batch, keep_rewound_updates)
+                table, judged = history_updates.update(table, batch, keep_rewound_updates)
                 verdicts.append(judged)
             if REPLACE in kinds:
                 table = live.upsert(table, batch)
@@ -197,8 +202,10 @@ def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool
                 table = history.delete(table, batch)
         table = table.with_rows(checkpoint(table.rows)).plus(settled.rows)
     if not verdicts:
-        return Replayed(table, history.skip_report(changes.limit(0), table.spec, F.lit("")))
-    return Replayed(table, history.skipped_updates(changes, reduce(DataFrame.unionByName, verdicts), table.spec))
+        return Replayed(table, history_updates.skip_report(changes.limit(0), table.spec, F.lit("")))
+    return Replayed(
+        table, history_updates.skipped_updates(changes, reduce(DataFrame.unionByName, verdicts), table.spec)
+    )
 
 
 def _set_aside_settled(table: Table, changes: DataFrame) -> tuple[Table, Table]:

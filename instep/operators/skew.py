@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col, cols, struct_of
-from instep.session import checkpoint, shuffle_partitions
+from instep.scratch import checkpoint
+from instep.session import shuffle_partitions
 
 # A key with up to this many rows is never split.
 HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS = "spark.instep.hotKeyRows", 100_000

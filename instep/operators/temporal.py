@@ -16,7 +16,7 @@ from instep.functions.columns import any_null, col, cols, is_true, struct_of
 from instep.functions.times import EPOCH, OPEN_END, just_before, micros_between, time_literal
 from instep.operators.skew import HotKeys, earlier, greatest_before, last_before, one_per_key
 from instep.schema import Table
-from instep.session import checkpoint
+from instep.scratch import checkpoint
 
 # Time is cut into aligned blocks of 2^0 to 2^57 microseconds. Two of the largest span 1970 to the year 9999.
 _LARGEST_BLOCK_BITS = 57

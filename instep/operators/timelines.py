@@ -13,7 +13,7 @@ from instep.functions.times import just_before
 from instep.operators.live import states_by_batch
 from instep.operators.skew import HotKeys, last_before, next_after
 from instep.schema import Table
-from instep.session import checkpoint
+from instep.scratch import checkpoint
 
 
 def audit(table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from instep.errors import InvalidRequest
-from instep.operators import dated_columns, evolve, modes
+from instep.operators import dated_changes, evolve, modes
 from instep.plans.revision import Revision
 from instep.routing import TableName
 from instep.schema import HistoryColumns, Table, TableSpec
@@ -29,6 +29,11 @@ class Migration:
             raise InvalidRequest(f"{kind}: {error}") from None
         self.kind, self.arguments = kind, arguments
 
+    @property
+    def new_table(self) -> str | None:
+        """The name of the table that this migration makes, if it makes one."""
+        return self.arguments["to"] if self.kind in ("rename_table", "copy_table", "copy_to_history") else None
+
 
 def alter_table(
     warehouse: Warehouse, name: TableName, spec: TableSpec, drop_columns: bool = False
@@ -59,7 +64,7 @@ def migrate(warehouse: Warehouse, name: TableName, *migrations: Migration) -> No
 
 def copy_table(warehouse: Warehouse, name: TableName, to: str) -> None:
     """Copy a table's rows, schema and key to a new, independent table in its database."""
-    warehouse.store(name.sibling(to), warehouse.open(name).table)
+    warehouse.store(name.sibling(to), warehouse.read(name).table)
 
 
 def copy_to_history(
@@ -72,7 +77,7 @@ def copy_to_history(
     history: HistoryColumns = HistoryColumns(),
 ) -> None:
     """Write a history-form copy: by the soft-delete rule if a flag is named, else with all rows active from ``at``."""
-    source = warehouse.open(name).table
+    source = warehouse.read(name).table
     if deleted_column:
         copy = modes.soft_delete_to_history(source, deleted_column, synced_column, history)
     else:
@@ -105,8 +110,8 @@ _ON_ROWS = {
     "copy_column": evolve.copy_column,
     "add_column_with_default": evolve.add_column_with_default,
     "set_column_value": evolve.set_column_value,
-    "history_add_column": dated_columns.add_column,
-    "history_drop_column": dated_columns.drop_column,
+    "history_add_column": dated_changes.add_column,
+    "history_drop_column": dated_changes.drop_column,
     "live_to_soft_delete": modes.live_to_soft_delete,
     "live_to_history": modes.live_to_history,
     "soft_delete_to_live": modes.soft_delete_to_live,

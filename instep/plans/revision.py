@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
@@ -14,6 +14,7 @@ from instep.changes import Changes, ChangeSource
 from instep.operators import live, replay
 from instep.routing import TableName
 from instep.schema import Table
+from instep.session import run_together
 from instep.warehouse import Report, Warehouse
 
 
@@ -67,20 +68,25 @@ class Revision:
         """Add rows to a report. Together they take the place of its ``report_part``."""
         self._reports[report].append(rows)
 
-    def publish(self) -> None:
-        """Write the reports, then switch to the new rows. A stop in between only has the reports written again."""
-        writes = [partial(self._write_report, report) for report in self._reports]
+    def publish(self) -> Counter[Report]:
+        """Write the reports, then switch to the new rows. Returns the number of rows added to each report.
+
+        A stop in between only has the reports written again.
+        """
+        reported: Counter[Report] = Counter()
+
+        def write(report: Report) -> None:
+            rows = reduce(DataFrame.unionByName, self._reports[report])
+            reported[report] = self._warehouse.record(self._stored.name, report, rows, self.report_part)
+
+        writes = [partial(write, report) for report in self._reports]
         if self.table is not self._stored.table:
             self._warehouse.publish(self._stored, self.table, self.progress, writes)
-            return
-        for write in writes:
-            write()
-        if self.progress != self._stored.progress:
-            self._warehouse.amend(self._stored, self.table.spec, self.progress)
-
-    def _write_report(self, report: Report) -> None:
-        rows = reduce(DataFrame.unionByName, self._reports[report])
-        self._warehouse.record(self._stored.name, report, rows, self.report_part)
+        else:
+            run_together(self._warehouse.spark, *writes)
+            if self.progress != self._stored.progress:
+                self._warehouse.amend(self._stored, self.table.spec, self.progress)
+        return reported
 
     def _for_merging(self) -> Table:
         return self._warehouse.bucketed(self._stored) if self.table is self._stored.table else self.table

@@ -14,6 +14,9 @@ from instep.functions.columns import cols, quote
 
 WORKING_PREFIX = "__"
 
+# The text that stands for null in a default, or in the value of a migration.
+NULL_WORD = "NULL"
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -24,6 +27,10 @@ class ColumnSpec:
     key: bool = False
     default: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.default == NULL_WORD:
+            object.__setattr__(self, "default", None)
+
 
 @dataclass(frozen=True)
 class HistoryColumns:
@@ -66,6 +73,8 @@ class TableSpec:
         for name in self.names:
             if not name or name.startswith(WORKING_PREFIX):
                 raise InvalidRequest(f"a column name cannot be empty or start with {WORKING_PREFIX!r}: {name!r}")
+            if "${" in name:
+                raise InvalidRequest(f"Spark would take part of the column name {name!r} for a variable")
             if name.lower() in seen:
                 raise InvalidRequest(f"the column name {name!r} is taken (Spark ignores the case of names)")
             seen.add(name.lower())

@@ -72,7 +72,7 @@ def read_records(data: bytes, codec: str) -> Iterator[list[str]]:
 
 
 def parse_file(data: bytes | None, codec: str, kind: str, rule: HeaderRule) -> ParsedFile:
-    """Judge a whole file before giving out any record. A long file is read twice rather than held in memory."""
+    """Check a whole file before giving out any record. A long file is read twice rather than held in memory."""
     if data is None:
         return ParsedFile("unreadable", "the file cannot be decrypted")
     try:

@@ -27,7 +27,8 @@ from instep.changes import (
 )
 from instep.functions.columns import col, cols, is_true, null, quote
 from instep.schema import TableSpec
-from instep.session import checkpoint, local_rows
+from instep.scratch import checkpoint
+from instep.session import local_rows
 from instep.sources import csv_records
 from instep.sources.csv_records import CODEC, CONTENT, DETAIL, STATUS
 from instep.sources.decode import NULL_MARKER, SAME_MARKER, decode_cells
@@ -133,7 +134,7 @@ def file_list(
 
 
 def check_files(files: ChangeFiles, specs: Mapping[str, TableSpec]) -> DataFrame:
-    """Judge a delivery for the tables in ``specs`` without loading it: one row per listed or delivered file.
+    """Check a delivery for the tables in ``specs`` without loading it: one row per listed or delivered file.
 
     ``status`` is the first of ``unlisted``, ``bad_entry``, ``missing``, ``unreadable``, ``empty``,
     ``bad_header`` and ``ok`` that applies. Sound files also have their ``data_rows`` and ``bad_rows``.

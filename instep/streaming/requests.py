@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from instep.errors import explain
+from instep.plans.journal import Journal
 from instep.plans.request_json import request_from_json
-from instep.plans.requests import Journal, Outcome
+from instep.plans.requests import Outcome
 from instep.session import local_rows
 from instep.streaming.deliveries import Inbox, list_batches
 from instep.streaming.ordering import Subscription, follow
@@ -31,7 +32,7 @@ def serve_requests(subscription: Subscription, journal: Journal) -> StreamingQue
     A request that fails or cannot be read is answered with the cause, and the next one goes ahead. Requests
     only name their data by path; all work on rows runs as Spark jobs.
     """
-    warehouse = journal.destination.warehouse
+    warehouse = journal.warehouse
 
     def answer(rows: DataFrame, _: list[int]) -> None:
         for number, text in rows.select("batch_no", "request").distinct().orderBy("batch_no").collect():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +58,13 @@ def stream_changes(
 
     def apply(rows: DataFrame, batches: list[int]) -> None:
         revision, source = Revision(warehouse, name), as_source(rows)
-        while batches:
-            _take_steps(revision, [step for step in steps if step.after_batch < batches[0]])
-            pause = min((step.after_batch for step in steps if step.after_batch >= batches[0]), default=batches[-1])
-            through = max(number for number in batches if number <= pause)
-            changes = revision.good_changes(source.between(revision.progress.last_batch, through))
+        for _, run in groupby(batches, lambda batch: [step.after_batch < batch for step in steps]):
+            uninterrupted = list(run)
+            _take_steps(revision, [step for step in steps if step.after_batch < uninterrupted[0]])
+            changes = revision.good_changes(source.between(revision.progress.last_batch, uninterrupted[-1]))
             revision.apply_batches(changes, keep_rewound_updates)
-            revision.advance(last_batch=through)
-            batches = [number for number in batches if number > through]
-        _take_steps(revision, [step for step in steps if step.after_batch <= revision.progress.last_batch])
+            revision.advance(last_batch=uninterrupted[-1])
+        _take_steps(revision, [step for step in steps if step.after_batch <= batches[-1]])
         revision.publish()
 
     warehouse.open(name).table.spec.require_key()

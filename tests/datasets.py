@@ -14,9 +14,9 @@ import duckdb
 import numpy as np
 import zstandard
 
-from instep.jobs.inputs import FEEDS, SPECS
-from tests.helpers import NULL, SAME, assert_rows
-from tests.models import Change
+from instep.jobs.inputs import FEEDS, POLICY_HISTORY, SPECS, TICKETS
+from tests.helpers import NULL, SAME, assert_rows, flat
+from tests.models import Change, apply_history, apply_live
 
 FILE_TARGETS = ("tickets", "policy_history")
 
@@ -214,3 +214,19 @@ def file_changes(spark, folder, table, strict=False):
     ]
     stop = min(damaged) if strict and damaged else math.inf
     return [change for *_, changes in files for change in changes if change and change.batch < stop]
+
+
+def good_changes(data_dir, table):
+    return list(filter(None, feed_changes(data_dir, table)))
+
+
+def expected_history(data_dir, changes, keep_rewound_updates=False):
+    versions, _ = apply_history(stored_rows(data_dir, "policy_history"), changes, keep_rewound_updates)
+    for _, version in versions:
+        for bound in ("valid_from", "valid_to"):
+            version[bound] = version[bound] and version[bound].isoformat(" ", "microseconds")
+    return flat(POLICY_HISTORY, versions)
+
+
+def expected_tickets(data_dir, changes):
+    return flat(TICKETS, apply_live(dict(stored_rows(data_dir, "tickets")), changes).items())

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from instep import InvalidRequest
 from instep.column_types import ColumnType
 from instep.functions.cells import constant, convert, parse_cell
-from instep.functions.columns import sql_string
 from instep.functions.times import BEFORE_HISTORY, OPEN_END, from_epoch, micros_between, time_literal, time_text
 from instep.session import evaluate, local_rows
+from instep.warehouse.catalog import sql_string
 from tests.datasets import parse_value
 
 ALL_BYTES = bytes(range(256))

@@ -14,10 +14,10 @@ from instep.operators import live
 from instep.plans.request_json import request_from_json
 from instep.session import local_rows
 from instep.sources import csv_records
-from instep.sources.files import BLOB_SCHEMA, LISTING_SCHEMA, check_files, file_list
+from instep.sources.files import LISTING_SCHEMA, check_files, file_list
+from tests.change_files import KEY, encrypt, entry, files
 from tests.helpers import NAME, PAIRS, VERSIONS, assert_rows, plan_of, table
 
-KEY = bytes(range(32))
 COMPRESS = {"off": bytes, "gzip": gzip.compress, "zstd": zstandard.compress}
 RULE = csv_records.HeaderRule(PAIRS.names, {"replace": ["id"]}, ["replace"])
 
@@ -26,22 +26,6 @@ AWKWARD = f'b,id\r\n"x,""y""\r\n\nz",1\n\nback\\slash\\,2\r\n,3\n"{LONG_TEXT}",4
 AWKWARD_CELLS = ['x,"y"\r\n\nz', "back\\slash\\", "", LONG_TEXT, " pad\x00  "]
 
 
-def encrypt(spark, content, key=KEY):
-    return local_rows(spark, "c binary, k binary", [(content, key)]).selectExpr("aes_encrypt(c, k, 'CBC')").first()[0]
-
-
-def entry(
-    content, kind="replace", codec="off", cipher="none", key=None, batch=1, target="pairs", name="misleading.csv.gz"
-):
-    return (batch, target, kind, name, codec, cipher, key, "NULL", "unm"), content
-
-
-def files(spark, *entries):
-    listing = [(number, *listed) for number, (listed, _) in enumerate(entries) if listed]
-    blobs = [(number, content) for number, (_, content) in enumerate(entries) if content is not None]
-    return ChangeFiles(local_rows(spark, LISTING_SCHEMA, listing), local_rows(spark, BLOB_SCHEMA, blobs))
-
-
 def test_text_survives_every_codec_and_key_length(spark):
     entries = []
     for codec, key in product(COMPRESS, [None, KEY[:16], KEY[:24], KEY]):

@@ -1,7 +1,7 @@
 import pytest
 
 from instep import InvalidRequest
-from instep.operators import dated_columns, history, live
+from instep.operators import dated_changes, history, live
 from tests.helpers import VERSIONS, assert_rows, before, day, good, table
 from tests.models import OPEN_END
 
@@ -59,7 +59,7 @@ DATED = [
 def test_adding_a_column_gives_current_keys_a_new_version(spark):
     end = before(day(5))
     assert_rows(
-        dated_columns.add_column(table(spark, VERSIONS, DATED), "n", "INT", "3", day(5)),
+        dated_changes.add_column(table(spark, VERSIONS, DATED), "n", "INT", "3", day(5)),
         [
             (*DATED[0], None),
             (2, "now", day(0), end, False, None),
@@ -78,7 +78,7 @@ def test_adding_a_column_gives_current_keys_a_new_version(spark):
 def test_retiring_a_column_keeps_its_past_values(spark):
     end = before(day(5))
     assert_rows(
-        dated_columns.drop_column(table(spark, VERSIONS, DATED), "data", day(5)),
+        dated_changes.drop_column(table(spark, VERSIONS, DATED), "data", day(5)),
         [
             DATED[0],
             (2, "now", day(0), end, False),
@@ -96,12 +96,12 @@ def test_retiring_a_column_keeps_its_past_values(spark):
 
 def test_a_dated_change_before_any_start_is_refused(spark):
     with pytest.raises(InvalidRequest, match="start later"):
-        dated_columns.add_column(table(spark, VERSIONS, DATED), "n", "INT", "3", before(day(5)))
+        dated_changes.add_column(table(spark, VERSIONS, DATED), "n", "INT", "3", before(day(5)))
     with pytest.raises(InvalidRequest, match="start later"):
-        dated_columns.drop_column(table(spark, VERSIONS, DATED), "data", before(day(5)))
+        dated_changes.drop_column(table(spark, VERSIONS, DATED), "data", before(day(5)))
 
 
 def test_dated_changes_of_an_empty_table(spark):
-    added = dated_columns.add_column(table(spark, VERSIONS, []), "n", "INT", "3", day(0))
+    added = dated_changes.add_column(table(spark, VERSIONS, []), "n", "INT", "3", day(0))
     assert added.spec.names == [*VERSIONS.names, "n"]
-    assert_rows(dated_columns.drop_column(added, "n", day(0)), [])
+    assert_rows(dated_changes.drop_column(added, "n", day(0)), [])

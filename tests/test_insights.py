@@ -1,4 +1,5 @@
 import random
+from datetime import datetime
 
 import pytest
 
@@ -7,7 +8,8 @@ from instep.operators import keys, monitoring
 from instep.operators.cascade import cascade_deletes
 from instep.operators.forecast import predict_changed_keys
 from instep.session import local_rows
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, day, good, table
+from tests.models import MICROSECOND
 
 IDS = TableSpec.of({"id": "INT"}, ["id"])
 
@@ -61,6 +63,14 @@ def test_a_true_key_is_plausible_and_others_are_not(spark):
     )
 
 
+def test_lag_quantiles_are_lags_that_occur_even_for_placeholder_times(spark):
+    spec = TableSpec.of({"id": "INT", "changed": "UTC_DATETIME", "synced": "UTC_DATETIME"}, ["id"])
+    changed = {1: datetime(1000, 1, 1, microsecond=1), 2: datetime.max, 3: day(0)}
+    changes = good(spark, spec, [(batch, "update", 1, time, day(9)) for batch, time in changed.items()])
+    expected = [(batch, 1, *[(day(9) - time) // MICROSECOND] * 4) for batch, time in changed.items()]
+    assert_rows(monitoring.lag_quantiles(changes, "changed", "synced"), expected)
+
+
 def test_a_batch_of_null_keys_touches_no_key(spark):
     rows = local_rows(spark, "batch int, id bigint", [(1, None), (2, 5), (2, 5), (3, None)])
     assert_rows(monitoring.estimate_changed_keys(rows, "batch", "id"), [(1, 1, 0, 0), (2, 2, 1, 1), (3, 1, 0, 1)])

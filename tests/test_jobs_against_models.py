@@ -9,28 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from instep.jobs import history, ingest, insights, live, schemas, sessions, tables
-from instep.jobs.inputs import FEEDS, POLICY_HISTORY, TICKETS
-from tests.datasets import delivered_files, feed_changes, file_changes, query, stored_rows
-from tests.helpers import assert_rows, flat
+from instep.jobs.inputs import FEEDS, TICKETS
+from tests.datasets import (
+    delivered_files,
+    expected_history,
+    expected_tickets,
+    feed_changes,
+    file_changes,
+    good_changes,
+    query,
+    stored_rows,
+)
+from tests.helpers import assert_rows
 from tests.models import MICROSECOND, apply_history, apply_live
 
 
-def good_changes(data_dir, table):
-    return list(filter(None, feed_changes(data_dir, table)))
-
-
-def expected_history(data_dir, changes, keep_rewound_updates=False):
-    versions, _ = apply_history(stored_rows(data_dir, "policy_history"), changes, keep_rewound_updates)
-    for _, version in versions:
-        for bound in ("valid_from", "valid_to"):
-            version[bound] = version[bound] and version[bound].isoformat(" ", "microseconds")
-    return flat(POLICY_HISTORY, versions)
-
-
-def expected_tickets(data_dir, changes):
-    return flat(TICKETS, apply_live(dict(stored_rows(data_dir, "tickets")), changes).items())
-
-
 @pytest.mark.parametrize(
     ("job", "selects"),
     [

@@ -40,6 +40,7 @@ def test_types_are_stored_and_described(declared, stored, spark_type, described)
         lambda: TableSpec.of({"a": "INT(4)"}),
         lambda: TableSpec.of({"a": "INT", "A": "INT"}),
         lambda: TableSpec.of({"__a": "INT"}),
+        lambda: TableSpec.of({"${env:HOME}": "INT"}),
         lambda: TableSpec.of({"a": "INT"}, key=["b"]),
         lambda: TableSpec.of({"a": "INT"}, deleted="a"),
         lambda: TableSpec.of({"a": "INT"}, history=HistoryColumns()),

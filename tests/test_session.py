@@ -4,7 +4,8 @@ from unittest import mock
 import pytest
 
 from instep import SyncError
-from instep.session import SHARED_FOLDER_SETTING, checkpoint, loop_storage, run_together, scratch_path, shared_folder
+from instep.scratch import SHARED_FOLDER_SETTING, checkpoint, loop_storage, scratch_path, shared_folder
+from instep.session import run_together
 
 
 def test_scratch_paths_lie_in_the_folder_that_the_session_names(spark, configure, tmp_path):

@@ -20,6 +20,7 @@ from instep import (
 from instep.operators import live
 from instep.session import local_rows
 from instep.warehouse import Progress
+from instep.warehouse.catalog import CatalogTable
 from tests.helpers import NAME, PAIRS, SAME, Stop, assert_rows, catalog_tables, feed, good, plan_of, table
 
 ROWS = [(1, 1, "x"), (2, None, "")]
@@ -36,15 +37,15 @@ def folders(warehouse):
 
 
 def interrupt_move(monkeypatch, number, error):
-    moves, move = [], Warehouse._move
+    moves, move = [], CatalogTable.rename
 
-    def counted(self, source, target):
+    def counted(source, target):
         moves.append(source)
         if len(moves) == number:
             raise error
-        move(self, source, target)
+        move(source, target)
 
-    monkeypatch.setattr(Warehouse, "_move", counted)
+    monkeypatch.setattr(CatalogTable, "rename", counted)
 
 
 def test_create_and_describe(warehouse):
@@ -85,11 +86,11 @@ def test_a_failed_load_keeps_the_original_and_leaves_nothing_behind(warehouse, s
 
 
 @pytest.mark.parametrize("move", [1, 2])
-def test_a_failed_switch_tells_where_the_data_is(spark, warehouse, stored, monkeypatch, move):
+def test_a_failed_switch_tells_where_the_data_is(warehouse, stored, monkeypatch, move):
     interrupt_move(monkeypatch, move, OSError())
     with pytest.raises(SwitchFailed, match="t__instep_staged"):
         warehouse.publish(stored, stored.table.where("id = 2"))
-    assert_rows(spark.table(warehouse.identifier(NAME, "staged")), ROWS[1:])
+    assert_rows(warehouse.entry(NAME, "staged").rows(), ROWS[1:])
     assert_rows(warehouse.rows(NAME), ROWS)
 
 
@@ -106,14 +107,23 @@ def test_a_stop_during_the_switch_is_recovered(warehouse, stored, monkeypatch, m
     assert catalog_tables(warehouse) == ["t"]
 
 
+def test_a_writer_that_tries_again_without_reopening_cannot_lose_the_original(warehouse, stored, monkeypatch):
+    interrupt_move(monkeypatch, 2, OSError())
+    with pytest.raises(SwitchFailed):
+        warehouse.publish(stored, stored.table.where("id = 2"))
+    with pytest.raises(TableNotFound, match="open it again"):
+        warehouse.publish(stored, stored.table.where("id = 2"))
+    assert_rows(warehouse.open(NAME).table, ROWS)
+
+
 def test_reading_during_a_switch_sees_the_original_and_does_not_disturb_it(warehouse, stored, monkeypatch):
-    move, seen = Warehouse._move, []
+    move, seen = CatalogTable.rename, []
 
-    def read_then_move(self, source, target):
+    def read_then_move(source, target):
         seen.append((warehouse.exists(NAME), warehouse.rows(NAME).count()))
-        move(self, source, target)
+        move(source, target)
 
-    monkeypatch.setattr(Warehouse, "_move", read_then_move)
+    monkeypatch.setattr(CatalogTable, "rename", read_then_move)
     warehouse.publish(stored, stored.table.where("id = 2"))
     assert seen == [(True, 2), (True, 2)]
     assert_rows(warehouse.rows(NAME), ROWS[1:])
