@@ -32,7 +32,7 @@ def update(table: Table, batch: DataFrame, keep_rewound_updates: bool = False) -
     """
     spec, start = table.spec, col(table.spec.require_history().start)
     updates = _first_at_each_start(of_kind(batch, UPDATE), spec).withColumn(spec.history.active, born_active(spec))
-    verdicts = Lookup.of(_judge(updates, _heads(table, batch, keep_rewound_updates), spec), spec.business_key)
+    verdicts = Lookup.of(_decide(updates, _heads(table, batch, keep_rewound_updates), spec), spec.business_key)
     versions = verdicts.join_to(table.rows, salt=start)
     applied = verdicts.join_to(updates, salt=start).where(_in_chain(start))
     added = _fill_chains(versions.where(start == col("__base")), applied, spec)
@@ -45,13 +45,13 @@ def skipped_updates(changes: DataFrame, verdicts: DataFrame, spec: TableSpec) ->
     sent = of_kind(changes, UPDATE).select(*identity).withColumn("__first", F.lit(False))
     firsts = _first_at_each_start(sent, spec).withColumn("__first", F.lit(True))
     once = sent.unionByName(firsts).groupBy(*identity).agg(F.bool_or("__first").alias("__first"))
-    judged = Lookup.of(verdicts, [*spec.business_key, BATCH]).join_to(once, salt=arrival())
+    decided = Lookup.of(verdicts, [*spec.business_key, BATCH]).join_to(once, salt=arrival())
     reason = (
         F.when(~_follows_base(start), F.coalesce("__refusal", F.lit("not_later")))
         .when(start >= col("__stop"), "no_active")
         .otherwise("not_later")
     )
-    return skip_report(judged.where(~(col("__first") & _in_chain(start))), spec, reason)
+    return skip_report(decided.where(~(col("__first") & _in_chain(start))), spec, reason)
 
 
 def skip_report(updates: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
@@ -88,7 +88,7 @@ def _heads(table: Table, batch: DataFrame, keep_rewound_updates: bool) -> Lookup
     return Lookup.of(heads, table.spec.business_key)
 
 
-def _judge(updates: DataFrame, heads: Lookup, spec: TableSpec) -> DataFrame:
+def _decide(updates: DataFrame, heads: Lookup, spec: TableSpec) -> DataFrame:
     """Add to the head of every updated key the ``__end`` that its chain gives the base, and the chain's ``__stop``."""
     start = col(spec.history.start)
     chained = F.when(_follows_base(start), start)

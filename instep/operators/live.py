@@ -120,6 +120,11 @@ def delete_by_key(table: Table, changes: DataFrame) -> Table:
     return table.with_rows(table.rows.join(_beside(table, doomed), key, "left_anti")).project()
 
 
+def has_rows_before(table: Table, synced_column: str, cutoff: datetime) -> bool:
+    """Whether a truncation would find any row. File statistics usually answer this without reading the rows."""
+    return not table.rows.where(_time_column(table.spec, synced_column) < time_literal(cutoff)).isEmpty()
+
+
 def truncate_before(table: Table, synced_column: str, cutoff: datetime) -> Table:
     """Remove the rows whose time is strictly before the cutoff. Rows without a time stay."""
     synced = _time_column(table.spec, synced_column)

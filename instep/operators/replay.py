@@ -194,8 +194,8 @@ def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool
             if REWIND in kinds:
                 table = history.rewind(table, batch)
             if UPDATE in kinds:
-                table, judged = history_updates.update(table, batch, keep_rewound_updates)
-                verdicts.append(judged)
+                table, decided = history_updates.update(table, batch, keep_rewound_updates)
+                verdicts.append(decided)
             if REPLACE in kinds:
                 table = live.upsert(table, batch)
             if DELETE in kinds:

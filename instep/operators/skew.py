@@ -28,8 +28,10 @@ BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS = "spark.instep.broadcastRows", 5
 # A hot key holds more than 1/MAX_HOT_KEYS of all rows, which bounds the list of hot keys that is broadcast.
 MAX_HOT_KEYS = 4096
 
-# Parts land in partitions by hash. Several small ones per partition even out better than one.
-_PARTS_PER_PARTITION = 4
+# The pieces of a hot key land in partitions by hash, which only evens out if there are several per partition.
+# A part in a join costs one more row on the other side, while a slice in a scan costs a task and a file.
+_PARTS_PER_PARTITION = 64
+_SLICES_PER_PARTITION = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -143,7 +145,7 @@ class HotKeys:
     def _scan_in_slices(self, rows: DataFrame, order: Sequence[Column], neighbours: Neighbours) -> DataFrame:
         """Cut keys into ranges of their order, scan within each, and let each hand one summary to the others."""
         key, piece = cols(self.key), [*cols(self.key), "__slice"]
-        slices = _PARTS_PER_PARTITION * min(MAX_HOT_KEYS, shuffle_partitions(rows.sparkSession))
+        slices = _SLICES_PER_PARTITION * min(MAX_HOT_KEYS, shuffle_partitions(rows.sparkSession))
         # Spark chooses the ranges anew for every job, so they are fixed by a checkpoint.
         sliced = checkpoint(rows.repartitionByRange(slices, *key, *order).withColumn("__slice", F.spark_partition_id()))
 

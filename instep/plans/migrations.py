@@ -55,7 +55,8 @@ def migrate(warehouse: Warehouse, name: TableName, *migrations: Migration) -> No
     for migration in migrations:
         if migration.kind not in _ON_ROWS:
             raise InvalidRequest(f"{migration.kind} must be run on its own")
-        if migration.kind == "history_to_live" and revision.table.spec.business_key:
+        picks_active = migration.kind == "history_to_live" and not migration.arguments.get("keep_deleted_rows")
+        if picks_active and revision.table.spec.business_key:
             several = modes.keys_with_several_active(revision.table)
             revision.report(Report.SEVERAL_ACTIVE, several.withColumn("key", F.to_json("key")))
         revision.change(_ON_ROWS[migration.kind], **migration.arguments)

@@ -24,12 +24,21 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One machine has few cores and small files. Smaller splits and shuffle partitions keep those cores busy.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def local_session(cores: int | str = "*", **settings: str) -> SparkSession:
     """A session for one machine, for tests and trials. On a cluster, use the cluster's own session."""
-    local = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": "8"}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("instep")
-    return builder.config(map=RECOMMENDED_SETTINGS | local | settings).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | LOCAL_SETTINGS | settings).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

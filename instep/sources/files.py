@@ -80,9 +80,12 @@ class ChangeFiles:
     listing: DataFrame
     store: DataFrame | str
 
-    @property
-    def blobs(self) -> DataFrame:
-        return read_listed_files(self.listing, self.store) if isinstance(self.store, str) else self.store
+    def fetch(self) -> DataFrame:
+        """The bytes of at least the listed files. Those of long applied batches are passed over in the scan."""
+        if isinstance(self.store, str):
+            return read_listed_files(self.listing, self.store)
+        first, last = self.listing.agg(F.min("file_id"), F.max("file_id")).first()
+        return self.store.where(col("file_id").between(first, last))
 
     def where(self, condition: Column | str) -> ChangeFiles:
         """The files whose list entry meets a condition."""
@@ -104,10 +107,10 @@ class ChangeFiles:
     def decode(self, spec: TableSpec) -> Changes:
         """Also type the records. A faulty file is rejected as one row without a ``seq``."""
         rows, status = _decoded(self, spec), col(STATUS)
-        judged = rows.where(status.isNull() | ~status.isin(*SOUND)).withColumns(
+        checked = rows.where(status.isNull() | ~status.isin(*SOUND)).withColumns(
             {GOOD: col(GOOD) & status.isNull(), FAULT: F.when(status.isNull(), col(FAULT)).otherwise(_file_fault())}
         )
-        return Changes(judged.drop(STATUS, DETAIL)).stored()
+        return Changes(checked.drop(STATUS, DETAIL)).stored()
 
 
 def file_list(
@@ -138,14 +141,16 @@ def check_files(files: ChangeFiles, specs: Mapping[str, TableSpec]) -> DataFrame
 
     ``status`` is the first of ``unlisted``, ``bad_entry``, ``missing``, ``unreadable``, ``empty``,
     ``bad_header`` and ``ok`` that applies. Sound files also have their ``data_rows`` and ``bad_rows``.
+    Unlisted files in a folder have no ``file_id``, and so no row.
     """
-    unlisted = files.blobs.join(files.listing, "file_id", "left_anti")
     strays = files.listing.where(~is_true(col("target_table").isin(*specs)))
     verdicts = [
         *(_count_rows(files.for_table(target), spec) for target, spec in specs.items()),
         strays.select("file_id", F.lit("bad_entry").alias("status")),
-        unlisted.select("file_id", F.lit("unlisted").alias("status")),
     ]
+    if isinstance(files.store, DataFrame):
+        unlisted = files.store.join(files.listing, "file_id", "left_anti")
+        verdicts.append(unlisted.select("file_id", F.lit("unlisted").alias("status")))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), verdicts)
 
 
@@ -189,8 +194,8 @@ def _decrypt(files: ChangeFiles, spec: TableSpec) -> DataFrame:
 
     Keys are only ever data of this projection. They reach no plan text, Python worker or result.
     """
+    listing, blobs = files.listing, files.fetch()
     # Unlike one outer join, these two let Spark send a short list to the bytes instead of shuffling them.
-    listing, blobs = files.listing, files.blobs
     delivered, lost = blobs.join(listing, "file_id"), listing.join(blobs, "file_id", "left_anti")
 
     kind, codec, cipher, content = cols(["kind", "codec", "cipher", "file_bytes"])

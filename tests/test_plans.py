@@ -53,6 +53,7 @@ def test_a_counted_lookup_leaves_the_history_where_it_is(inputs, step):
     assert "Exchange hash" not in plan_of(step(inputs.table("policy_history"), inputs.changes("policy_history")).rows)
 
 
-def test_file_bytes_are_read_once(inputs):
-    schemas = listed(check_files(inputs.files(), {"tickets": TICKETS}), "ReadSchema")
-    assert sum("file_bytes" in schema for schema in schemas) == 1
+def test_file_bytes_are_read_once_and_only_in_the_range_of_the_listed_ids(inputs):
+    checked = check_files(inputs.files(), {"tickets": TICKETS})
+    assert sum("file_bytes" in schema for schema in listed(checked, "ReadSchema")) == 1
+    assert any("GreaterThanOrEqual(file_id" in filters for filters in listed(checked, "PushedFilters"))

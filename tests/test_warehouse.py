@@ -14,7 +14,9 @@ from instep import (
     TableExists,
     TableName,
     TableNotFound,
+    TableSpec,
     Warehouse,
+    alter_table,
     sync_table,
 )
 from instep.operators import live
@@ -165,6 +167,28 @@ def test_adopted_files_are_never_touched(spark, warehouse, tmp_path):
     assert sorted(source.iterdir()) == files
 
 
+def test_names_may_have_capitals(spark, warehouse):
+    name = TableName("Shop", "Orders")
+    sync_table(warehouse, name, feed(spark, PAIRS, [(1, "replace", 1, 1, "x"), (1, "update", 1, "?", SAME)]), PAIRS)
+    warehouse.rename(name, "Sales")
+    assert_rows(warehouse.rows(name.sibling("Sales")), ROWS[:1])
+    assert warehouse.report(name.sibling("Sales"), Report.REJECTED).count() == 1
+
+
+def test_a_bucketed_table_stays_right_through_other_changes(spark, warehouse):
+    warehouse = replace(warehouse, bucket_bytes=2_000)
+    warehouse.store(NAME, Table(spark.range(2_000).selectExpr("int(id) AS id", "int(-id) AS a", "'x' AS b"), PAIRS))
+    sync_table(warehouse, NAME, feed(spark, PAIRS, [(1, "delete", 0, None, None)]))
+    assert warehouse.read(NAME).table.buckets
+
+    wider = PAIRS.plus(*TableSpec.of({"c": "INT"}, defaults={"c": "7"}).columns)
+    for batch, spec in enumerate([wider, wider.with_types({"id": "LONG"}), wider.with_key(["a"])], start=2):
+        alter_table(warehouse, NAME, spec)
+        sync_table(warehouse, NAME, feed(spark, spec, [(batch, "update", batch, -batch, "hit", SAME)]))
+    assert_rows(warehouse.rows(NAME).where("b != 'x' OR c != 7"), [(n, -n, "hit", 7) for n in (2, 3, 4)])
+    assert warehouse.rows(NAME).count() == 1_999
+
+
 def test_a_large_table_is_bucketed_once_and_never_shuffled_again(spark, warehouse):
     warehouse = replace(warehouse, bucket_bytes=20_000)
     warehouse.store(NAME, Table(spark.range(50_000).selectExpr("int(id) AS id", "int(id) AS a", "'x' AS b"), PAIRS))
