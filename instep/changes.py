@@ -13,14 +13,13 @@ underscores throughout the library, which no table column may.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.columns import col, names_where
+from instep.functions.columns import built_once, col, names_where
 from instep.schema import TableSpec
 from instep.scratch import checkpoint
 
@@ -94,7 +93,8 @@ def arrival() -> Column:
     return F.struct(FILE, SEQ)
 
 
-def step_of(kinds: Sequence[str]) -> Column:
+@built_once
+def step_of(kinds: tuple[str, ...]) -> Column:
     """A number that orders changes by batch, then by the turn of their kind."""
     kind = col(KIND)
     turn = F.coalesce(*(F.when(kind == name, number) for number, name in enumerate(kinds)))

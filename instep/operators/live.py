@@ -28,7 +28,7 @@ from instep.changes import (
     of_kind,
     step_of,
 )
-from instep.functions.columns import col, cols, differ, is_true, null, struct_of
+from instep.functions.columns import built_once, col, cols, differ, is_true, null, struct_of
 from instep.functions.times import time_literal
 from instep.operators.skew import one_per_key
 from instep.schema import Table, TableSpec
@@ -41,23 +41,23 @@ def net_changes(changes: DataFrame, spec: TableSpec, per: Sequence[str] = ()) ->
     order. The last replace or delete decides the kind. A replace sets every column, so each column simply
     takes the value that was set last.
     """
-    groups = cols([*spec.require_key(), *per])
+    per_key = changes.withColumn("__step", step_of(LIVE_KINDS)).groupBy(*cols([*spec.require_key(), *per]))
+    return per_key.agg(*_last_settings(spec)).withColumns(_as_change(spec))
 
-    def last(name: str, among: Column) -> Column:
-        return F.max(F.when(among, struct_of(["__step", FILE, SEQ, name]))).alias(name)
 
-    folded = (
-        changes.withColumn("__step", step_of(LIVE_KINDS))
-        .groupBy(*groups)
-        .agg(last(KIND, col(KIND) != UPDATE), *(last(name, col(flag(name))) for name in spec.values))
-    )
-    kind = F.coalesce(col(KIND, KIND), F.lit(UPDATE))
+@built_once
+def _last_settings(spec: TableSpec) -> list[Column]:
+    """For the kind and each column: its last value in a struct behind that change's turn, or null if none sets it."""
+    setters = {KIND: col(KIND) != UPDATE} | {name: col(flag(name)) for name in spec.values}
+    return [F.max(F.when(sets, struct_of(["__step", FILE, SEQ, name]))).alias(name) for name, sets in setters.items()]
+
+
+@built_once
+def _as_change(spec: TableSpec) -> dict[str, Column]:
+    kind = F.coalesce(col(KIND)[KIND], F.lit(UPDATE))
     has_values = kind != DELETE
-    return folded.withColumns(
-        {KIND: kind}
-        | {name: F.when(has_values, col(name, name)) for name in spec.values}
-        | {flag(name): F.isnotnull(col(name)) for name in spec.values}
-    )
+    values = {name: F.when(has_values, col(name)[name]) for name in spec.values}
+    return {KIND: kind} | values | {flag(name): F.isnotnull(col(name)) for name in spec.values}
 
 
 def merge(table: Table, net: DataFrame) -> Table:
@@ -69,9 +69,14 @@ def merge(table: Table, net: DataFrame) -> Table:
 
     kind = col("__change", KIND)
     remaining = joined.where((kind == REPLACE) | col("__stored") & ~is_true(kind == DELETE))
-    return table.with_rows(remaining).project(
-        {name: F.when(col("__change", flag(name)), col("__change", name)).otherwise(col(name)) for name in values}
-    )
+    return table.with_rows(remaining).project(_changed_cells(table.spec))
+
+
+@built_once
+def _changed_cells(spec: TableSpec) -> dict[str, Column]:
+    return {
+        name: F.when(col("__change", flag(name)), col("__change", name)).otherwise(col(name)) for name in spec.values
+    }
 
 
 def apply_batches(table: Table, changes: DataFrame) -> Table:

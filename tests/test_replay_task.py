@@ -39,7 +39,8 @@ def backlogs(kinds, most):
 
 def task_row(key, step, seq, values):
     own = values.get("valid_from"), values.get("valid_to", OPEN_END), values.get("is_active", True), values.get("cell")
-    return dict(zip(SCHEMA.names, [key, step, None, seq, *own, "valid_to" in values, "cell" in values], strict=True))
+    flags = "valid_to" in values, "cell" in values
+    return dict(zip(SCHEMA.names, [key, step, None, seq, *own, *flags], strict=True))
 
 
 @settings(max_examples=600, deadline=None, derandomize=True, database=None)
