@@ -13,6 +13,7 @@ from instep.functions.times import OPEN_END, just_before, time_literal
 from instep.operators.history import close, end_active
 from instep.operators.skew import HotKeys, Lookup, last_before, next_after, one_per_key
 from instep.schema import Table, TableSpec
+from instep.scratch import checkpoint
 
 
 class Updated(NamedTuple):
@@ -120,7 +121,7 @@ def _fill_chains(bases: DataFrame, updates: DataFrame, spec: TableSpec) -> DataF
         | {flag(name): F.lit(True) for name in heritable}
     )
     columns = cols([*spec.names, *map(flag, heritable), "__base"])
-    links = roots.select(*columns).union(updates.select(*columns))
+    links = checkpoint(roots.select(*columns).union(updates.select(*columns)))
 
     neighbours = {f"__had_{name}": last_before(F.when(col(flag(name)), struct_of([name]))) for name in heritable}
     chains = HotKeys.find(links, spec.business_key).scan(links, [start], neighbours | {"__next": next_after(start)})

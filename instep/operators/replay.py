@@ -185,12 +185,13 @@ def _versions_and_changes(table: Table, changes: DataFrame) -> DataFrame:
 
 def _batch_by_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool) -> Replayed:
     """Take the steps one after the other. Only the versions that the changes can reach are carried through them."""
-    changes, verdicts = checkpoint(changes), []
-    batches = sorted(changes.groupBy(BATCH).agg(F.collect_set(KIND)).collect())
-    table, settled = _set_aside_settled(table, changes)
+    verdicts = []
     with loop_storage(changes.sparkSession) as store:
-        for number, kinds in batches:
-            table, batch = table.with_rows(store(table.rows)), changes.where(col(BATCH) == number)
+        # Sorted Parquet lets each step skip the changes of all other steps.
+        by_step = store(changes.sortWithinPartitions(BATCH, KIND))
+        table, settled = _set_aside_settled(table, by_step)
+        for number, kinds in sorted(by_step.groupBy(BATCH).agg(F.collect_set(KIND)).collect()):
+            table, batch = table.with_rows(store(table.rows)), by_step.where(col(BATCH) == number)
             if REWIND in kinds:
                 table = history.rewind(table, batch)
             if UPDATE in kinds:
