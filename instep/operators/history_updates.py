@@ -16,14 +16,18 @@ from instep.schema import Table, TableSpec
 from instep.scratch import checkpoint
 
 
-class Updated(NamedTuple):
-    """A table after the updates of one batch, and the ``verdicts`` from which :func:`skipped_updates` works."""
+class Replayed(NamedTuple):
+    """The new table, and the updates that did not apply: ``batch_no, file_id, seq``, the ``key`` and a ``reason``.
+
+    The reason is the first of these that holds at the update's turn: the batch has ``rewound`` the key, the key
+    has ``no_active`` or ``many_active`` versions, or the update is ``not_later`` than all of them.
+    """
 
     table: Table
-    verdicts: DataFrame
+    skipped: DataFrame
 
 
-def update(table: Table, batch: DataFrame, keep_rewound_updates: bool = False) -> Updated:
+def update(table: Table, batch: DataFrame, keep_rewound_updates: bool = False) -> Replayed:
     """Turn the updates of one batch, by start and then arrival, into versions that inherit their unmodified cells.
 
     An update needs its key to have exactly one active version, which it closes, and all versions to start earlier.
@@ -37,22 +41,7 @@ def update(table: Table, batch: DataFrame, keep_rewound_updates: bool = False) -
     versions = verdicts.join_to(table.rows, salt=start)
     applied = verdicts.join_to(updates, salt=start).where(_in_chain(start))
     added = _fill_chains(versions.where(start == col("__base")), applied, spec)
-    return Updated(end_active(table.with_rows(versions), col("__end")).plus(added), verdicts.rows)
-
-
-def skipped_updates(changes: DataFrame, verdicts: DataFrame, spec: TableSpec) -> DataFrame:
-    """The updates of any number of batches that are in no chain, as :func:`skip_report` lists them."""
-    start, identity = col(spec.history.start), cols([*spec.business_key, spec.history.start, BATCH, FILE, SEQ])
-    sent = of_kind(changes, UPDATE).select(*identity).withColumn("__first", F.lit(False))
-    firsts = _first_at_each_start(sent, spec).withColumn("__first", F.lit(True))
-    once = sent.unionByName(firsts).groupBy(*identity).agg(F.bool_or("__first").alias("__first"))
-    decided = Lookup.of(verdicts, [*spec.business_key, BATCH]).join_to(once, salt=arrival())
-    reason = (
-        F.when(~_follows_base(start), F.coalesce("__refusal", F.lit("not_later")))
-        .when(start >= col("__stop"), "no_active")
-        .otherwise("not_later")
-    )
-    return skip_report(decided.where(~(col("__first") & _in_chain(start))), spec, reason)
+    return Replayed(end_active(table.with_rows(versions), col("__end")).plus(added), _skipped(batch, verdicts, spec))
 
 
 def skip_report(updates: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
@@ -72,7 +61,7 @@ def born_active(spec: TableSpec) -> Column:
 
 
 def _first_at_each_start(updates: DataFrame, spec: TableSpec) -> DataFrame:
-    return one_per_key(updates, [*spec.require_key(), BATCH, spec.history.start], arrival(), pick=F.min_by)
+    return one_per_key(updates, [*spec.require_key(), spec.history.start], arrival(), pick=F.min_by)
 
 
 def _heads(table: Table, batch: DataFrame, keep_rewound_updates: bool) -> Lookup:
@@ -95,7 +84,7 @@ def _decide(updates: DataFrame, heads: Lookup, spec: TableSpec) -> DataFrame:
     chained = F.when(_follows_base(start), start)
     verdicts = (
         heads.join_to(updates, salt=start)
-        .groupBy(*cols(spec.business_key), BATCH, "__newest", "__base", "__refusal")
+        .groupBy(*cols(spec.business_key), "__newest", "__base", "__refusal")
         .agg(
             just_before(F.min(chained)).alias("__end"),
             F.min(F.when(~is_true(col(spec.history.active)), chained)).alias("__stop"),
@@ -129,3 +118,18 @@ def _fill_chains(bases: DataFrame, updates: DataFrame, spec: TableSpec) -> DataF
         {name: F.when(col(flag(name)), col(name)).otherwise(col(f"__had_{name}", name)) for name in heritable}
     )
     return close(Table(filled, spec), F.isnotnull("__next"), just_before(col("__next"))).rows
+
+
+def _skipped(batch: DataFrame, verdicts: Lookup, spec: TableSpec) -> DataFrame:
+    """The updates that are in no chain, copies once."""
+    start, identity = col(spec.history.start), cols([*spec.business_key, spec.history.start, BATCH, FILE, SEQ])
+    sent = of_kind(batch, UPDATE).select(*identity).withColumn("__first", F.lit(False))
+    firsts = _first_at_each_start(sent, spec).withColumn("__first", F.lit(True))
+    once = sent.unionByName(firsts).groupBy(*identity).agg(F.bool_or("__first").alias("__first"))
+    decided = verdicts.join_to(once, salt=arrival())
+    reason = (
+        F.when(~_follows_base(start), F.coalesce("__refusal", F.lit("not_later")))
+        .when(start >= col("__stop"), "no_active")
+        .otherwise("not_later")
+    )
+    return skip_report(decided.where(~(col("__first") & _in_chain(start))), spec, reason)

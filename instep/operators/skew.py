@@ -103,10 +103,14 @@ def earlier(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The keys with more rows than one shuffle partition's share. ``hot`` lists each with its number of ``__parts``."""
+    """The keys with more rows than one shuffle partition's share.
+
+    ``hot`` lists each with its number of ``__parts`` in a join. A scan cuts all of them together into ``slices``.
+    """
 
     key: list[str]
     hot: DataFrame | None = None
+    slices: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, key: list[str]) -> HotKeys:
@@ -118,7 +122,8 @@ class HotKeys:
         if largest <= share:
             return cls(key)
         parts = F.ceil(size * _PARTS_PER_PARTITION / share).alias("__parts")
-        return cls(key, F.broadcast(checkpoint(sizes.where(size > share).select(*cols(key), parts))))
+        hot = checkpoint(sizes.where(size > share).select(*cols(key), parts))
+        return cls(key, F.broadcast(hot), math.ceil(total * _SLICES_PER_PARTITION / share))
 
     def join(self, rows: DataFrame, per_key: DataFrame, salt: Column, how: str = "left") -> DataFrame:
         """Join rows to at most one row per key. A hot key's rows are dealt to its parts by the hash of ``salt``."""
@@ -145,9 +150,9 @@ class HotKeys:
     def _scan_in_slices(self, rows: DataFrame, order: Sequence[Column], neighbours: Neighbours) -> DataFrame:
         """Cut keys into ranges of their order, scan within each, and let each hand one summary to the others."""
         key, piece = cols(self.key), [*cols(self.key), "__slice"]
-        slices = _SLICES_PER_PARTITION * min(MAX_HOT_KEYS, shuffle_partitions(rows.sparkSession))
+        ranges = rows.repartitionByRange(self.slices, *key, *order)
         # Spark chooses the ranges anew for every job, so they are fixed by a checkpoint.
-        sliced = checkpoint(rows.repartitionByRange(slices, *key, *order).withColumn("__slice", F.spark_partition_id()))
+        sliced = checkpoint(ranges.withColumn("__slice", F.spark_partition_id()))
 
         summaries = sliced.groupBy(*piece).agg(
             *(n.summary(n.value, F.struct(*order)).alias(name) for name, n in neighbours.items())

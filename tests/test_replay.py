@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from instep.operators import replay, skew
+from instep.operators import history_updates, replay, skew
 from instep.schema import HistoryColumns, TableSpec
-from tests.helpers import SAME, VERSIONS, assert_rows, before, day, feed_of, flat, good, plan_of, table
+from tests.helpers import SAME, VERSIONS, assert_rows, before, day, feed_of, flat, good, plan_of, stop_at, table
 from tests.models import OPEN_END, Change, apply_history
 
 COMPOSITE = TableSpec.of(
@@ -129,6 +129,20 @@ def test_heavy_keys_get_the_same_result_step_by_step(spark, configure, keep):
     assert_matches_model(spark, *random_history(1, [-3, 0, 2**31 - 1]), keep)
 
 
+def test_heavy_keys_whose_single_batches_fit_need_no_joins_and_windows(spark, configure):
+    configure(replay.HEAVY_KEY_ROWS_SETTING, 700)
+    with stop_at(history_updates, "update"):
+        assert_matches_model(spark, *random_history(4, range(12)), keep=True)
+
+
+def test_a_heavy_key_without_changes_stays_as_it_is(spark, configure):
+    configure(replay.HEAVY_KEY_ROWS_SETTING, 2)
+    stored = [(0, "busy", day(n), None, True) for n in range(3)]
+    changes = [(1, "replace", key, "new", day(0), None, None) for key in range(1, 5)]
+    result = replay.apply_batches(table(spark, VERSIONS, stored), good(spark, VERSIONS, changes))
+    assert_rows(result.table, stored + [change[2:] for change in changes])
+
+
 def test_many_heavy_keys_with_many_stops_need_no_broadcast_and_no_whole_key_in_a_task(spark, configure):
     configure(replay.HEAVY_KEY_ROWS_SETTING, 6)
     configure(skew.HOT_KEY_ROWS_SETTING, 2)

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from instep.changes import HISTORY_KINDS
-from instep.operators.replay_task import STORED_STEP, replay
+from instep.operators.replay.task import STORED_STEP, replay
 from tests.helpers import day
 from tests.models import OPEN_END, Change, apply_history
 
