@@ -19,6 +19,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instep.errors import InvalidRequest
 from instep.functions.columns import built_once, col, names_where
 from instep.schema import TableSpec
 from instep.scratch import checkpoint
@@ -115,7 +116,10 @@ def with_public_envelope(changes: DataFrame) -> DataFrame:
 
 
 def batch_numbers(rows: DataFrame, batch_column: str) -> list[int]:
-    return sorted(number for (number,) in rows.select(col(batch_column)).distinct().collect() if number is not None)
+    numbers = [number for (number,) in rows.select(col(batch_column)).distinct().collect()]
+    if None in numbers:
+        raise InvalidRequest("changes without a batch number cannot be put in order")
+    return sorted(numbers)
 
 
 def batches_between(rows: DataFrame, batch_column: str, after: int | None, through: int | None = None) -> DataFrame:

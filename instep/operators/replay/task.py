@@ -32,8 +32,10 @@ def replay(rows: pa.Table, key: Sequence[str], keep_rewound_updates: bool) -> pa
     ``rows`` holds stored versions and changes: the ``key``, ``step``, ``file``, ``seq``, ``start``, ``end``,
     ``active`` and any further cells. Updates inherit the cells whose flag ``sets_<cell>`` is false.
     """
-    rows = _in_turn(rows)
-    keys = _Timelines(rows, key)
+    key_numbers = _ranks(*(pc.rank(rows[name], tiebreaker="dense").to_numpy() for name in key))
+    in_turn = _in_turn(rows, key_numbers)
+    rows = rows.take(in_turn)
+    keys = _Timelines(rows, key_numbers[in_turn])
     steps, firsts = np.unique(rows["step"].to_numpy(), return_index=True)
     for step, changes in zip(steps, np.split(np.arange(len(rows)), firsts[1:]), strict=True):
         turn = step % len(TURNS)
@@ -48,11 +50,11 @@ def replay(rows: pa.Table, key: Sequence[str], keep_rewound_updates: bool) -> pa
     return _gather(rows, keys)
 
 
-def _in_turn(rows: pa.Table) -> pa.Table:
-    """The rows in the order in which they apply, without copies."""
+def _in_turn(rows: pa.Table, key: np.ndarray) -> np.ndarray:
+    """The numbers of the rows in the order in which they apply, without copies."""
     step, file, seq = (_numbers(rows[name]) for name in ("step", "file", "seq"))
     position = np.where(step == STORED_STEP, np.arange(len(rows)), seq)
-    return rows.take(np.unique(_ranks(step, file, position), return_index=True)[1])
+    return np.unique(_ranks(step, key, file, position), return_index=True)[1]
 
 
 class _Timelines:
@@ -63,9 +65,9 @@ class _Timelines:
     and ``reopens`` tells that this one was not active. ``closed_by`` is the change that ended a version.
     """
 
-    def __init__(self, rows: pa.Table, key: Sequence[str]) -> None:
+    def __init__(self, rows: pa.Table, key: np.ndarray) -> None:
         count = len(rows)
-        self.key = _ranks(*(pc.rank(rows[name], tiebreaker="dense").to_numpy() for name in key))
+        self.key = key
         self.start = _numbers(rows["start"])
         self.place = _ranks(self.key, self.start)
         self.active = rows["active"].fill_null(False).to_numpy().copy()
@@ -77,12 +79,14 @@ class _Timelines:
         self.rewound_at = np.full(self.key.max() + 1, _EARLIEST)
 
     def rewind(self, changes: np.ndarray, step: int) -> None:
+        """Remove a key's versions from its least announced start on, and close the active ones that remain."""
         cut = self._per_key(np.minimum, changes, self.start[changes], _LATEST)
         self.present &= self.start < cut[self.key]
         self.close_active(changes)
         self.rewound_at[self.key[changes]] = step
 
     def replace(self, changes: np.ndarray) -> None:
+        """The last change for a place takes it over."""
         last = np.full(self.place.max() + 1, _NO_ROW)
         np.maximum.at(last, self.place[changes], changes)
         self.present &= last[self.place] == _NO_ROW
@@ -95,18 +99,20 @@ class _Timelines:
         self._close(closing, closer[closing])
 
     def update(self, changes: np.ndarray, step: int, keep_rewound_updates: bool) -> None:
-        changes = changes[np.argsort(self.place[changes], kind="stable")]
-        key, start = self.key[changes], self.start[changes]
+        """A key takes the first update of each start after its newest version, up to the first that clears the flag."""
         versions = np.flatnonzero(self.present)
+        owner, is_active = self.key[versions], self.active[versions]
         newest = self._per_key(np.maximum, versions, self.start[versions], _EARLIEST)
-        actives = self._per_key(np.add, versions[self.active[versions]], 1, 0)
-        rewound = self.rewound_at == step - 1
+        actives = self._per_key(np.add, versions[is_active], 1, 0)
+        rewound = self.rewound_at == step - UPDATE + REWIND
 
-        owner = self.key[versions]
-        resumed = keep_rewound_updates & rewound[owner] & (self.start[versions] == newest[owner])
-        bases = versions[self.active[versions] & (actives[owner] == 1) | resumed]
+        # The chain needs a base to inherit from: the only active version, or the newest one after a rewind.
+        is_resumed = keep_rewound_updates & rewound[owner] & (self.start[versions] == newest[owner])
+        bases = versions[is_active & (actives[owner] == 1) | is_resumed]
         base = self._per_key(np.maximum, bases, bases, _NO_ROW)
 
+        changes = changes[np.argsort(self.place[changes], kind="stable")]
+        key, start = self.key[changes], self.start[changes]
         follows_base = (base[key] != _NO_ROW) & (start > newest[key])
         chained = follows_base & _starts_run(self.place[changes])
         stops = changes[chained & ~self.active[changes]]

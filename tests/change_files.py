@@ -1,5 +1,9 @@
 """Builders of small change files."""
 
+import gzip
+
+import zstandard
+
 from instep import ChangeFiles
 from instep.session import local_rows
 from instep.sources.files import BLOB_SCHEMA, LISTING_SCHEMA
@@ -7,6 +11,8 @@ from instep.sources.files import BLOB_SCHEMA, LISTING_SCHEMA
 # This key is made up for the tests.
 KEY = bytes(range(32))
 
+COMPRESS = {"off": bytes, "gzip": gzip.compress, "zstd": zstandard.compress}
+
 
 def encrypt(spark, content, key=KEY):
     return local_rows(spark, "c binary, k binary", [(content, key)]).selectExpr("aes_encrypt(c, k, 'CBC')").first()[0]

@@ -6,6 +6,7 @@ import pytest
 from instep.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from instep.session import local_session
 from instep.warehouse import Warehouse
+from tests.built_tables import build_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +53,13 @@ def slicing(request, configure):
         configure(BROADCAST_ROWS_SETTING, 0)
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root):
-    """The regular tables, and their copy with nulls and repeated rows where that is provided."""
+@pytest.fixture(scope="session", params=["built", "sf0.01", "odd"])
+def data_dir(request, spark, data_root, tmp_path_factory):
+    """Small odd tables built here, the regular tables, and their copy with nulls and repeats where that is provided."""
+    if request.param == "built":
+        folder = tmp_path_factory.mktemp("tables")
+        build_tables(spark, folder)
+        return str(folder)
     if request.param == "odd" and not (data_root / "odd").is_dir():
         pytest.skip("this data folder has no odd tables")
     return str(data_root / request.param)

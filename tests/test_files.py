@@ -15,10 +15,9 @@ from instep.plans.request_json import request_from_json
 from instep.session import local_rows
 from instep.sources import csv_records
 from instep.sources.files import LISTING_SCHEMA, check_files, file_list
-from tests.change_files import KEY, encrypt, entry, files
+from tests.change_files import COMPRESS, KEY, encrypt, entry, files
 from tests.helpers import NAME, PAIRS, VERSIONS, assert_rows, plan_of, table
 
-COMPRESS = {"off": bytes, "gzip": gzip.compress, "zstd": zstandard.compress}
 RULE = csv_records.HeaderRule(PAIRS.names, {"replace": ["id"]}, ["replace"])
 
 LONG_TEXT = "é\n" * 100_000
