@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.changes import BATCH, DELETE, KIND, REPLACE, REWIND, SEQ, UPDATE, as_one_batch, of_kind
+from instep.errors import InvalidRequest
 from instep.functions.columns import col, cols, is_true
 from instep.operators import history, history_updates, live
 from instep.operators.history_updates import Replayed
@@ -38,7 +39,8 @@ def apply_batches(table: Table, changes: DataFrame, keep_rewound_updates: bool =
     A rewind leaves no active version, so a key loses the updates of the batch that rewinds it. With
     ``keep_rewound_updates`` they instead carry on from the key's latest surviving version, with an open end.
     """
-    table.spec.require_history()
+    if table.spec.require_history().start not in table.spec.key:
+        raise InvalidRequest("the primary key of a history table must include the start of its versions")
     key, census = table.spec.require_key(), _take_census(table, changes)
     if census.changed_keys > broadcast_rows(changes.sparkSession) or census.changed_rows * 2 >= census.rows:
         return _replay_by_size(table, changes, census, keep_rewound_updates)

@@ -64,8 +64,9 @@ def migrate(warehouse: Warehouse, name: TableName, *migrations: Migration) -> No
 
 
 def copy_table(warehouse: Warehouse, name: TableName, to: str) -> None:
-    """Copy a table's rows, schema and key to a new, independent table in its database."""
-    warehouse.store(name.sibling(to), warehouse.read(name).table)
+    """Copy a table's rows, schema, key and progress to a new, independent table in its database."""
+    source = warehouse.read(name)
+    warehouse.store(name.sibling(to), source.table, source.progress)
 
 
 def copy_to_history(

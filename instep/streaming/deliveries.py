@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from instep.session import local_rows
 
@@ -46,9 +47,10 @@ class Inbox:
     def deliver(self, rows: DataFrame, batches: Sequence[Batch]) -> None:
         """Deliver some whole batches out of ``rows``. Delivering a batch again is harmless."""
         delivery = uuid.uuid4().hex
-        labels = [(batch.number, delivery, batch.follows, batch.rows) for batch in batches]
+        one_per_batch = [(batch.number, delivery, batch.follows, batch.rows) for batch in batches]
+        labels = local_rows(rows.sparkSession, f"batch_no int, {LABEL_SCHEMA}", one_per_batch)
         chosen = rows.where(rows["batch_no"].isin([batch.number for batch in batches]))
-        labelled = chosen.join(local_rows(rows.sparkSession, f"batch_no int, {LABEL_SCHEMA}", labels), "batch_no")
+        labelled = chosen.join(F.broadcast(labels), "batch_no")
         labelled.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self.folder}/{delivery}")
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:

@@ -59,6 +59,9 @@ class CatalogTable:
     def overwrite_partition(self, column: str, value: str, rows: DataFrame) -> None:
         self.spark.sql(f"INSERT OVERWRITE {self} PARTITION ({column} = {sql_string(value)}) TABLE {{rows}}", rows=rows)
 
+    def drop_partition(self, column: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS PARTITION ({column} = {sql_string(value)})")
+
     def rename(self, target: CatalogTable) -> None:
         self.spark.sql(f"ALTER TABLE {self} RENAME TO {target}")
 

@@ -111,10 +111,10 @@ class Warehouse:
         """Create an empty table, and its database if that is missing."""
         self._claim(name, spec).create(spec.ddl, properties=self._state(spec, None, Progress()))
 
-    def store(self, name: TableName, table: Table, alongside: SideJobs = ()) -> None:
+    def store(self, name: TableName, table: Table, progress: Progress = Progress(), alongside: SideJobs = ()) -> None:
         """Create a table with rows. It appears only once they are all written, and ``alongside`` has run."""
         target = self._claim(name, table.spec)
-        self._stage(name, table, Progress(), alongside).rename(target)
+        self._stage(name, table, progress, alongside).rename(target)
 
     def adopt(self, name: TableName, spec: TableSpec, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is never changed or removed."""
@@ -200,6 +200,8 @@ class Warehouse:
         entry.overwrite_partition("part", part, rows)
         if count := entry.rows().where(col("part") == part).count():
             log.info("Wrote %d rows to %s, part %s.", count, entry, part)
+        else:
+            entry.drop_partition("part", part)
         return count
 
     def report(self, name: TableName, report: Report) -> DataFrame | None:

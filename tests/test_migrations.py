@@ -172,6 +172,12 @@ def test_a_copy_outlives_its_source(warehouse):
     assert_rows(warehouse.rows(NAME.sibling("u")), ROWS)
 
 
+def test_a_copy_knows_which_batches_it_reflects(spark, warehouse):
+    sync_table(warehouse, NAME, feed(spark, PAIRS, [(3, "delete", 1, None, None)]))
+    migrate(warehouse, NAME, Migration("copy_table", to="u"))
+    assert warehouse.read(NAME.sibling("u")).progress.last_batch == 3
+
+
 def test_a_table_goes_through_every_mode_and_back(warehouse):
     for migration in [
         Migration("live_to_history", at=day(0)),

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from instep import InvalidRequest
 from instep.operators import history_updates, replay, skew
 from instep.schema import HistoryColumns, TableSpec
 from tests.helpers import SAME, VERSIONS, assert_rows, before, day, feed_of, flat, good, plan_of, stop_at, table
@@ -70,6 +71,12 @@ def test_no_changes_leave_the_table_alone(spark):
     assert result.skipped.isEmpty()
 
 
+@pytest.mark.parametrize("key", [[], ["id"], ["valid_from"]])
+def test_the_key_must_tell_versions_apart(spark, key):
+    with pytest.raises(InvalidRequest, match="primary key"):
+        replay.apply_batches(table(spark, VERSIONS.with_key(key), []), good(spark, VERSIONS, []))
+
+
 def random_history(seed, batches):
     """Many small keys whose starts collide often, and a few keys that hold most of the rows."""
     rng = random.Random(seed)

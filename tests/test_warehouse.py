@@ -134,6 +134,7 @@ def test_reading_during_a_switch_sees_the_original_and_does_not_disturb_it(wareh
 def test_reports_follow_their_table(spark, warehouse, stored):
     for part, notes in [("1", "a"), ("2", "b"), ("3", "x"), ("2", "cd"), ("3", "")]:
         warehouse.record(NAME, Report.REJECTED, local_rows(spark, "note string", list(notes)), part)
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.entry(NAME, Report.REJECTED)}").count() == 2
     warehouse.rename(NAME, "u")
     renamed = NAME.sibling("u")
     assert not warehouse.exists(NAME)
