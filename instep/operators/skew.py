@@ -115,8 +115,12 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: list[str]) -> HotKeys:
         """Count the rows of every key, which reads only the key columns."""
-        spark, size = rows.sparkSession, col("__rows")
-        sizes = rows.groupBy(*cols(key)).agg(F.count("*").alias("__rows"))
+        return cls.among(rows.groupBy(*cols(key)).agg(F.count("*").alias("__rows")), key, col("__rows"))
+
+    @classmethod
+    def among(cls, sizes: DataFrame, key: list[str], size: Column) -> HotKeys:
+        """The hot keys by counts that are known already, with a row per key."""
+        spark = sizes.sparkSession
         total, largest = sizes.agg(F.sum(size), F.max(size)).fillna(0).first()
         share = max(hot_key_rows(spark), math.ceil(total / min(MAX_HOT_KEYS, shuffle_partitions(spark))))
         if largest <= share:

@@ -11,8 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from instep.errors import SyncError
+from instep.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,13 +46,15 @@ def loop_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
     """A function that stores the rows of one turn of a loop and reads them back. They last as long as the block.
 
     A checkpoint would keep the size estimate of the plan behind it, which every turn's joins multiply until
-    planning stalls. Rows read back from Parquet have their true size.
+    planning stalls. Rows read back from Parquet have their true size. The shuffle files behind them are freed at once,
+    where they would otherwise pile up until the next garbage collection.
     """
     folder, turns = scratch_path(spark, "loop"), count()
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(turns)}"
-        rows.write.parquet(path)
+        with setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+            rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
