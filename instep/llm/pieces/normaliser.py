@@ -12,6 +12,9 @@ from instep.llm.pieces.model import NormaliserSettings
 _SPACE = ord(" ")
 _SPACE_SYMBOL = "\N{LOWER ONE EIGHTH BLOCK}".encode()
 
+# By offset in a source: how many bytes a rule consumes there, and what it puts in their place.
+Rules = dict[int, tuple[int, bytes]]
+
 
 class Aligned(NamedTuple):
     """Bytes, and for each the offset in the source at which its character or rule began.
@@ -35,10 +38,11 @@ class CharacterMap:
         self._values = units & 0x7FFFFFFF
         self._replacements = compiled[trie_end:]
 
-    def longest_rules(self, data: np.ndarray, starts: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """The length and replacement of the longest rule at each start that has one. All starts descend together."""
+    def longest_rules(self, data: np.ndarray) -> Rules:
+        """The longest rule at each character that has one. All characters descend the trie together."""
         if not len(self._labels):
             return {}
+        starts = np.flatnonzero(_starts_character(data))
         rules, nodes, length = {}, np.full(len(starts), self._offsets[0]), 0
         while len(starts):
             labels = data[starts + length]
@@ -60,43 +64,72 @@ class Normaliser:
         self._protected = re.compile(b"(?=(%s))" % symbols) if symbols else None
 
     def __call__(self, source: bytes) -> Aligned:
-        settings, text = self._settings, self._rewrite(source)
+        settings, rules = self._settings, self._rules(source)
+        text, begin = _rewritten(source, rules), 0
+        if settings.remove_extra_spaces:
+            text, begin = _without_repeated_spaces(text), _leading_spaces(source, rules)
+        has_dummy = settings.add_dummy_space and begin < len(source)
+        if has_dummy and not settings.space_as_suffix:
+            text = _with_space(text, 0, begin)
+        if settings.escape_spaces:
+            text = _with_spaces_escaped(text)
         if settings.remove_extra_spaces:
-            text = _without_extra_spaces(text, (b" ", _SPACE_SYMBOL) if settings.escape_spaces else (b" ",))
-        is_empty = not len(text.data) if settings.remove_extra_spaces else not source
-        if settings.add_dummy_space and not is_empty:
-            at = len(text.data) if settings.space_as_suffix else 0
-            text = Aligned(np.insert(text.data, at, _SPACE), np.insert(text.origins, at, text.origins[at]))
-        return _with_spaces_escaped(text) if settings.escape_spaces else text
-
-    def _rewrite(self, source: bytes) -> Aligned:
-        """From left to right, keep a user-defined symbol, else apply the longest rule, else copy a character."""
-        data = np.frombuffer(source, np.uint8)
-        is_start = np.append(data & 0xC0 != 0x80, True)
-        origins = np.maximum.accumulate(np.arange(len(is_start), dtype=np.int32) * is_start)
-        rules = self._map.longest_rules(data, np.flatnonzero(is_start[:-1]))
+            text = _without_trailing(text, _SPACE_SYMBOL if settings.escape_spaces else b" ")
+        if has_dummy and settings.space_as_suffix:
+            text = _with_space(text, len(text.data), text.origins[-1])
+            return _with_spaces_escaped(text) if settings.escape_spaces else text
+        return text
+
+    def _rules(self, source: bytes) -> Rules:
+        """A user-defined symbol stays as it is, whatever the character map says."""
+        rules = self._map.longest_rules(np.frombuffer(source, np.uint8))
         if self._protected:
             rules |= {found.start(): (len(found[1]), found[1]) for found in self._protected.finditer(source)}
+        return rules
+
+
+def _starts_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 != 0x80
+
 
-        parts, part_origins, done = [], [], 0
-        for start, (length, replacement) in sorted(rules.items()):
-            if start >= done:
-                parts += source[done:start], replacement
-                part_origins += origins[done:start], np.full(len(replacement), start, np.int32)
-                done = start + length
-        rewritten = np.frombuffer(b"".join([*parts, source[done:]]), np.uint8)
-        return Aligned(rewritten, np.concatenate([*part_origins, origins[done:]]))
+def _rewritten(source: bytes, rules: Rules) -> Aligned:
+    """From left to right, apply the rule that starts at the next byte, or else copy a character."""
+    is_start = np.append(_starts_character(np.frombuffer(source, np.uint8)), True)
+    origins = np.maximum.accumulate(np.arange(len(is_start), dtype=np.int32) * is_start)
+    parts, part_origins, done = [], [], 0
+    for start, (length, replacement) in sorted(rules.items()):
+        if start >= done:
+            parts += source[done:start], replacement
+            part_origins += origins[done:start], np.full(len(replacement), start, np.int32)
+            done = start + length
+    data = np.frombuffer(b"".join([*parts, source[done:]]), np.uint8)
+    return Aligned(data, np.concatenate([*part_origins, origins[done:]]))
 
 
-def _without_extra_spaces(text: Aligned, spaces: tuple[bytes, ...]) -> Aligned:
-    """Drop leading and repeated blanks, and any of the ``spaces`` from the end."""
+def _leading_spaces(source: bytes, rules: Rules) -> int:
+    """How many bytes at the start of the source turn into single spaces."""
+    at = 0
+    while (rule := rules.get(at, (1, source[at : at + 1])))[1] == b" ":
+        at += rule[0]
+    return at
+
+
+def _without_repeated_spaces(text: Aligned) -> Aligned:
+    """Drop every space that follows another, or the start."""
     is_space = text.data == _SPACE
     kept = ~(np.append(is_space, False) & np.append(True, is_space))
-    data = text.data[kept[:-1]]
-    raw, end = data.tobytes(), len(data)
-    while last := next((space for space in spaces if raw.endswith(space, 0, end)), None):
-        end -= len(last)
-    return Aligned(data[:end], text.origins[kept][: end + 1])
+    return Aligned(text.data[kept[:-1]], text.origins[kept])
+
+
+def _without_trailing(text: Aligned, space: bytes) -> Aligned:
+    raw, end = text.data.tobytes(), len(text.data)
+    while raw.endswith(space, 0, end):
+        end -= len(space)
+    return Aligned(text.data[:end], text.origins[: end + 1])
+
+
+def _with_space(text: Aligned, at: int, origin: int) -> Aligned:
+    return Aligned(np.insert(text.data, at, _SPACE), np.insert(text.origins, at, origin))
 
 
 def _with_spaces_escaped(text: Aligned) -> Aligned:
