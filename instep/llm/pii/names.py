@@ -25,7 +25,7 @@ SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Mx Prof Sr Sra Srta".split()
 TITLES = "Frau Herr Herrn Madame Miss Monsieur Señor Señora господин госпожа κυρία κύριος".split()
 
 # Endings that show the gender of a name. A surrogate keeps them.
-GENDERED_ENDINGS = "a o ová ska ski ев ева ин ина ов ова ская ский ας ης ος ου".split()
+GENDERED_ENDINGS = "a o ová ska ski а вич вна ев ева ин ина ов ова ская ский α ας άς η ης ής ος ός ου".split()
 
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
@@ -39,5 +39,5 @@ _TITLE_INITIALS = "".join(sorted({title[0] for title in TITLES}))
 # A name follows a title, or starts with a known given name and goes on with a capitalised word. Group 1 is the name.
 PERSON = (
     rf"(?=[\p{{Lu}}{_TITLE_INITIALS}])(?<![\p{{L}}\p{{N}}])(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN} \p{{Lu}}[\p{{Ll}}.'’]))"
-    rf"({NAME_WORD}(?: {_SECOND_NAME}{NAME_WORD})?)(?![\p{{L}}\p{{N}}])"
+    rf"(?!{_TITLE})({NAME_WORD}(?: {_SECOND_NAME}{NAME_WORD})?)(?![\p{{L}}\p{{N}}])"
 )
