@@ -97,7 +97,9 @@ class SuffixSorter:
                 pair = suffix[open_], starts[order[left_run[open_] + middle]]
                 before = self._precedes(*pair, extension(*pair, limit[open_]), limit[open_])
                 high[open_[before]], low[open_[~before]] = middle[before], middle[~before] + 1
-            targets, is_free = right - width + low, np.ones(len(order), bool)
+            # Ranks ascend within a run. Insisting on that keeps the order a permutation even after a collision.
+            ranks = np.maximum.accumulate(left_run + low) - left_run
+            targets, is_free = right - width + ranks, np.ones(len(order), bool)
             is_free[targets] = False
             order[targets], order[unsorted[is_free[unsorted]]] = order[right], order[left]
             width *= 2
