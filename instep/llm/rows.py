@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from instep.functions.columns import col, cols, struct_of
 
-IDENTITY_SCHEMA = "identity struct<doc_id: long, content: long>"
+_IDENTITY_TYPE = "struct<doc_id: long, content: long>"
+IDENTITY_SCHEMA = f"identity {_IDENTITY_TYPE}"
 
 
 def identity(docs: DataFrame) -> Column:
@@ -21,7 +22,8 @@ def identity(docs: DataFrame) -> Column:
     """
     columns = cols(docs.columns)
     content = F.xxhash64(*(column.cast("string") for column in columns), *map(F.isnull, columns))
-    return F.struct(col("doc_id").cast("long").alias("doc_id"), content.alias("content")).alias("identity")
+    # The fields are nullable, as in stored rows. A join would otherwise cast one side, and shuffle it once more.
+    return F.struct("doc_id", content).cast(_IDENTITY_TYPE).alias("identity")
 
 
 def packed(docs: DataFrame) -> DataFrame:

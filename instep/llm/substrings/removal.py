@@ -58,7 +58,8 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_size: int, store: Stor
     end = (col("start") + col("windows") + (length - 1)).alias("end")
     yield anchored.where(col("key").isNull()).select("identity", "start", end).distinct()
 
-    segments = _with_bytes(texts, _with_shared_keys(anchored.where(col("key").isNotNull()), bucket_size, store), length)
+    shared = _with_shared_keys(anchored.where(col("key").isNotNull()), bucket_size, store)
+    segments = _cut_out(texts, store(_by_document(shared)), length)
     reach = anchor_places(length)
     for level in count():
         reach = math.ceil(reach / _NARROWING)
@@ -77,11 +78,15 @@ def _with_shared_keys(segments: DataFrame, bucket_size: int, store: Store) -> Da
     return HotKeys.among(sizes, ["key"], col("count")).join(segments, parts, F.struct("identity", "start"), "inner")
 
 
-def _with_bytes(texts: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """Cut segments out of their texts. Those of a repeated row are cut twice, however often it repeats."""
+def _by_document(segments: DataFrame) -> DataFrame:
+    """The segments ``wanted`` from each text. Those of a repeated row are listed twice, however often it repeats."""
     distinct = F.collect_set(F.struct("start", "windows", "lead", "key", "parts"))
     times = F.when(F.count("*") > F.size(distinct), 2).otherwise(1)
-    wanted = segments.groupBy("identity").agg(F.flatten(F.array_repeat(distinct, times)).alias("wanted"))
+    return segments.groupBy("identity").agg(F.flatten(F.array_repeat(distinct, times)).alias("wanted"))
+
+
+def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The wanted segments with their ``bytes``."""
 
     def cut_from(data: Column) -> Column:
         def cut(segment: Column) -> Column:
