@@ -27,8 +27,9 @@ def identity(docs: DataFrame) -> Column:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The ``identity`` of each document, and all its columns as the struct ``row``."""
-    return docs.select(identity(docs), struct_of(docs.columns).alias("row"))
+    """All columns of each document as the struct ``row``, and its ``identity``."""
+    # With the identity first, Catalyst would restate it as a constraint for every subset of the unpacked columns.
+    return docs.select(struct_of(docs.columns).alias("row"), identity(docs))
 
 
 def fetch(docs: DataFrame, chosen: DataFrame) -> DataFrame:
