@@ -110,8 +110,7 @@ def resync_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_skipped_history_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that a sync of the history would not apply, with the reason, so that they can be sent again."""
     inputs = Inputs(spark, data_dir)
-    changes = inputs.feed("policy_history").decode(POLICY_HISTORY).stored()
-    skipped = replay.apply_batches(inputs.table("policy_history"), changes.good).skipped
+    skipped = replay.skipped_updates(inputs.table("policy_history"), inputs.changes("policy_history"))
     return skipped.select("seq", "batch_no", "key.policy_id", "reason")
 
 

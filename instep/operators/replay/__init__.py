@@ -9,15 +9,16 @@ A batch has four steps:
 4. ``delete`` ends the key's active versions.
 
 Whether an update applies depends on every step before it, so a backlog cannot be folded by an aggregate, and
-taking it step by step would rewrite the table once per batch. Keys are therefore counted and sent two ways:
+taking it step by step would rewrite the table once per batch. Keys without changes, and the past that no change
+reaches, are therefore set aside: they enter neither Python nor a checkpoint. The rest is counted and sent two ways:
 
 * *Ordinary* keys are shuffled once, into small groups, and a task runs all batches on each group.
-* *Heavy* keys are too large for that. Their settled past is set aside, and their backlog is halved until what is
-  left does fit. A single batch that is still too large goes through joins and windows that split the key.
+* *Heavy* keys are too large for that. Their backlog is halved until the parts do fit. A single batch that is
+  still too large goes through joins and windows that split the key.
 
-If only a few keys change, the rest of the table takes neither way and is not shuffled at all.
+If the changed keys are few enough to broadcast, what is set aside is not shuffled either.
 """
 
-from instep.operators.replay.batches import HEAVY_KEY_ROWS_SETTING, apply_batch, apply_batches, update
+from instep.operators.replay.batches import HEAVY_KEY_ROWS_SETTING, apply_batch, apply_batches, skipped_updates, update
 
-__all__ = ["HEAVY_KEY_ROWS_SETTING", "apply_batch", "apply_batches", "update"]
+__all__ = ["HEAVY_KEY_ROWS_SETTING", "apply_batch", "apply_batches", "skipped_updates", "update"]

@@ -1,4 +1,4 @@
-"""Count the keys of a history table and its changes, and replay each the way that its size allows."""
+"""Set aside the versions that no change reaches, and replay the rest of each key the way that its size allows."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.changes import BATCH, DELETE, KIND, REPLACE, REWIND, SEQ, UPDATE, as_one_batch, of_kind
+from instep.changes import BATCH, DELETE, ENVELOPE, KIND, REPLACE, REWIND, SEQ, UPDATE, as_one_batch, flag, of_kind
 from instep.errors import InvalidRequest
 from instep.functions.columns import col, cols, is_true
 from instep.operators import history, history_updates, live
 from instep.operators.history_updates import Replayed
 from instep.operators.replay.groups import replay_in_groups
-from instep.operators.skew import Lookup, broadcast_rows
+from instep.operators.skew import Lookup
 from instep.schema import Table
 from instep.scratch import checkpoint, loop_storage
 from instep.session import run_together
@@ -23,14 +23,16 @@ from instep.session import run_together
 HEAVY_KEY_ROWS_SETTING, DEFAULT_HEAVY_KEY_ROWS = "spark.instep.heavyKeyRows", 500_000
 
 
-class _Census(NamedTuple):
-    """Counts of versions and changes, in all and for the changed keys, and the ``heavy`` keys with their number."""
+class _Split(NamedTuple):
+    """The versions that some changes have ``reached``, and the ``settled`` rest.
 
+    ``rows`` counts those versions and the changes, and ``heavy`` has the keys with too many of them, if there are any.
+    """
+
+    reached: Table
+    settled: Table
     rows: int
-    changed_rows: int
-    changed_keys: int
-    heavy_keys: int
-    heavy: DataFrame
+    heavy: DataFrame | None
 
 
 def apply_batches(table: Table, changes: DataFrame, keep_rewound_updates: bool = False) -> Replayed:
@@ -41,14 +43,9 @@ def apply_batches(table: Table, changes: DataFrame, keep_rewound_updates: bool =
     """
     if table.spec.require_history().start not in table.spec.key:
         raise InvalidRequest("the primary key of a history table must include the start of its versions")
-    key, census = table.spec.require_key(), _take_census(table, changes)
-    if census.changed_keys > broadcast_rows(changes.sparkSession) or census.changed_rows * 2 >= census.rows:
-        return _replay_by_size(table, changes, census, keep_rewound_updates)
-
-    changed = F.broadcast(changes.select(*cols(key)).distinct())
-    touched, untouched = (table.with_rows(table.rows.join(changed, key, how)) for how in ("left_semi", "left_anti"))
-    replayed = _replay_by_size(touched, changes, census._replace(rows=census.changed_rows), keep_rewound_updates)
-    return Replayed(replayed.table.plus(untouched.rows), replayed.skipped)
+    split = _set_aside_settled(table, changes)
+    replayed = _replay_by_size(split, changes, keep_rewound_updates)
+    return Replayed(split.settled.plus(replayed.table.rows), replayed.skipped)
 
 
 def apply_batch(table: Table, changes: DataFrame, keep_rewound_updates: bool = False) -> Replayed:
@@ -61,23 +58,19 @@ def update(table: Table, changes: DataFrame) -> Replayed:
     return apply_batch(table, of_kind(changes, UPDATE))
 
 
-def _take_census(table: Table, changes: DataFrame) -> _Census:
-    key, size, is_changed = table.spec.business_key, col("__rows"), col("__changed")
-    sizes = (
-        table.rows.select(*cols(key), F.lit(False).alias("__changed"))
-        .union(changes.select(*cols(key), F.lit(True)))
-        .groupBy(*cols(key))
-        .agg(F.count("*").alias("__rows"), F.bool_or(is_changed).alias("__changed"))
-    )
-    is_heavy = size > int(changes.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    totals = sizes.agg(F.sum(size), F.sum(F.when(is_changed, size)), F.count_if(is_changed), F.count_if(is_heavy))
-    return _Census(*totals.fillna(0).first(), heavy=sizes.where(is_heavy).select(*cols(key)))
+def skipped_updates(table: Table, changes: DataFrame) -> DataFrame:
+    """What :func:`apply_batches` would skip. That depends only on keys, bounds and flags, so nothing else is moved."""
+    needed = {*table.spec.key, *table.spec.require_history().names}
+    spec = table.spec.with_columns(column for column in table.spec.columns if column.name in needed)
+    narrow = checkpoint(changes.select(*cols([*ENVELOPE, *spec.names, *map(flag, spec.values)])))
+    return apply_batches(table.project(spec=spec), narrow).skipped
 
 
-def _replay_by_size(table: Table, changes: DataFrame, census: _Census, keep_rewound_updates: bool) -> Replayed:
-    if not census.heavy_keys:
-        return replay_in_groups(table, changes, census.rows, keep_rewound_updates)
-    heavy_keys = Lookup.of(census.heavy, table.spec.business_key)
+def _replay_by_size(split: _Split, changes: DataFrame, keep_rewound_updates: bool) -> Replayed:
+    table = split.reached
+    if split.heavy is None:
+        return replay_in_groups(table, changes, split.rows, keep_rewound_updates)
+    heavy_keys = Lookup.of(split.heavy, table.spec.business_key)
 
     def side(how: str) -> tuple[Table, DataFrame]:
         versions = heavy_keys.join_to(table.rows, col(table.spec.history.start), how)
@@ -85,39 +78,35 @@ def _replay_by_size(table: Table, changes: DataFrame, census: _Census, keep_rewo
 
     ordinary, heavy = run_together(
         changes.sparkSession,
-        lambda: replay_in_groups(*side("left_anti"), census.rows, keep_rewound_updates),
+        lambda: replay_in_groups(*side("left_anti"), split.rows, keep_rewound_updates),
         lambda: _replay_heavy_keys(*side("left_semi"), keep_rewound_updates),
     )
     return Replayed(ordinary.table.plus(heavy.table.rows), ordinary.skipped.unionByName(heavy.skipped))
 
 
 def _replay_heavy_keys(table: Table, changes: DataFrame, keep_rewound_updates: bool) -> Replayed:
-    """Most of a heavy key is usually its settled past, which is neither shuffled nor stored on the way."""
-    reached, settled = _set_aside_settled(table, changes)
     with loop_storage(changes.sparkSession) as store:
         # Sorted Parquet lets each part of the backlog skip the changes of all other parts.
         by_step = store(changes.sortWithinPartitions(BATCH, KIND))
-        reached, skipped = _replay_by_halves(table.with_rows(store(reached.rows)), by_step, keep_rewound_updates, store)
-        return Replayed(settled.plus(checkpoint(reached.rows)), checkpoint(skipped))
+        table, skipped = _replay_by_halves(table.with_rows(store(table.rows)), by_step, keep_rewound_updates, store)
+        return Replayed(table.with_rows(checkpoint(table.rows)), checkpoint(skipped))
 
 
 def _replay_by_halves(
     table: Table, changes: DataFrame, keep_rewound_updates: bool, store: Callable[[DataFrame], DataFrame]
 ) -> Replayed:
-    census = _take_census(table, changes)
-    if not census.heavy_keys:
-        return replay_in_groups(table, changes, census.rows, keep_rewound_updates)
-    kinds = dict(changes.groupBy(BATCH).agg(F.collect_set(KIND)).collect())
-    if len(kinds) <= 1:
-        return _replay_step_by_step(table, changes, next(iter(kinds.values()), ()), keep_rewound_updates)
-
-    is_early, skipped = col(BATCH) < sorted(kinds)[len(kinds) // 2], []
-    for half in (changes.where(is_early), changes.where(~is_early)):
-        reached, settled = _set_aside_settled(table, half)
-        replayed = _replay_by_halves(reached, half, keep_rewound_updates, store)
-        table = table.with_rows(store(settled.plus(replayed.table.rows).rows))
-        skipped.append(replayed.skipped)
-    return Replayed(table, skipped[0].unionByName(skipped[1]))
+    table, settled, rows, heavy = _set_aside_settled(table, changes)
+    if heavy is None:
+        table, skipped = replay_in_groups(table, changes, rows, keep_rewound_updates)
+    elif len(kinds := dict(changes.groupBy(BATCH).agg(F.collect_set(KIND)).collect())) == 1:
+        table, skipped = _replay_step_by_step(table, changes, *kinds.values(), keep_rewound_updates)
+    else:
+        is_early = col(BATCH) < sorted(kinds)[len(kinds) // 2]
+        early = _replay_by_halves(table, changes.where(is_early), keep_rewound_updates, store)
+        halfway = table.with_rows(store(early.table.rows))
+        table, skipped = _replay_by_halves(halfway, changes.where(~is_early), keep_rewound_updates, store)
+        skipped = early.skipped.unionByName(skipped)
+    return Replayed(settled.plus(table.rows), skipped)
 
 
 def _replay_step_by_step(
@@ -133,17 +122,26 @@ def _replay_step_by_step(
     return Replayed(table, skipped)
 
 
-def _set_aside_settled(table: Table, changes: DataFrame) -> tuple[Table, Table]:
-    """The versions that matter to the changes, and the rest.
+def _set_aside_settled(table: Table, changes: DataFrame) -> _Split:
+    """Find the versions that matter to the changes, reading only keys, starts and flags.
 
-    An inactive version can only be removed by a rewind or overwritten by a replace, so it is settled if it starts
-    before all of those. The newest settled version of a key still matters, since updates must start after it.
+    A key without changes is settled altogether. An inactive version can only be removed by a rewind or overwritten
+    by a replace, so it is settled if it starts before all of those. The newest of them still matters, since updates
+    must start after it.
     """
-    key, (start, _, active) = table.spec.business_key, cols(table.spec.history.names)
-    reaches = of_kind(changes, REWIND, REPLACE).groupBy(*cols(key)).agg(F.min(start).alias("__reach"))
-    inactive = Lookup.of(reaches, key).join_to(table.rows.where(~is_true(active)), salt=start)
-    settled = inactive.where(~is_true(start >= col("__reach")))
-    frontiers = settled.groupBy(*cols(key)).agg(F.max(start).alias("__newest"))
-    versions = table.with_rows(Lookup.of(frontiers, key).join_to(table.rows, salt=start))
-    is_behind = ~is_true(active) & is_true(start < col("__newest"))
-    return versions.where(~is_behind).project(), versions.where(is_behind).project()
+    key, (start, _, active) = table.spec.require_key(), cols(table.spec.history.names)
+    reach = F.min(F.when(col(KIND).isin(REWIND, REPLACE), start)).alias("__reach")
+    changed = Lookup.of(changes.groupBy(*cols(key)).agg(reach, F.count("*").alias("__rows")), key)
+    is_past = ~is_true(active | (start >= col("__reach")))
+    frontier = F.max(F.when(is_past, start)).alias("__newest"), (F.count_if(~is_past) + 1).alias("__rows")
+    frontiers = Lookup.of(changed.join_to(table.rows, start, "inner").groupBy(*cols(key)).agg(*frontier), key)
+
+    size = col("__rows")
+    sizes = changed.rows.union(frontiers.rows).groupBy(*cols(key)).agg(F.sum(size).alias("__rows"))
+    is_heavy = size > int(changes.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    rows, heavy_keys = sizes.agg(F.sum(size), F.count_if(is_heavy)).fillna(0).first()
+
+    versions = table.with_rows(frontiers.join_to(table.rows, salt=start))
+    is_settled = size.isNull() | ~is_true(active) & is_true(start < col("__newest"))
+    heavy = sizes.where(is_heavy).select(*cols(key)) if heavy_keys else None
+    return _Split(versions.where(~is_settled).project(), versions.where(is_settled).project(), rows, heavy)

@@ -8,22 +8,24 @@ exactly the rows that the plain operation gives, and is the plain operation when
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from instep.functions.columns import col, cols, struct_of
-from instep.scratch import checkpoint
+from instep.scratch import checkpoint, measured_checkpoint
 from instep.session import shuffle_partitions
 
 # A key with up to this many rows is never split.
 HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS = "spark.instep.hotKeyRows", 100_000
 
-# Up to this many narrow rows, a key and a few times each, are broadcast.
+# Rows are broadcast only if they are measured to be within both of these limits.
 BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS = "spark.instep.broadcastRows", 500_000
+BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.instep.broadcastBytes", 64 * 2**20
 
 # A hot key holds more than 1/MAX_HOT_KEYS of all rows, which bounds the list of hot keys that is broadcast.
 MAX_HOT_KEYS = 4096
@@ -33,15 +35,13 @@ MAX_HOT_KEYS = 4096
 _PARTS_PER_PARTITION = 64
 _SLICES_PER_PARTITION = 4
 
+_BYTES_PER_VALUE = 8
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
 def one_per_key(
     rows: DataFrame, key: Sequence[str], order: Column, pick: Callable[[Column, Column], Column] = F.max_by
 ) -> DataFrame:
@@ -171,7 +171,7 @@ class HotKeys:
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """At most one narrow row per key, computed once, for joining to tables in which a key has many rows."""
+    """At most one row per key, computed and measured once, for joining to tables in which a key has many rows."""
 
     key: list[str]
     rows: DataFrame
@@ -179,11 +179,26 @@ class Lookup:
 
     @classmethod
     def of(cls, per_key: DataFrame, key: list[str]) -> Lookup:
-        rows = checkpoint(per_key)
-        return cls(key, rows, rows.count() <= broadcast_rows(rows.sparkSession))
+        conf, lengths = per_key.sparkSession.conf, list(_value_lengths(per_key.schema))
+        varying = [F.sum(length) for length in lengths if length is not None]
+        rows, (count, *sums) = measured_checkpoint(per_key, F.count("*"), *varying)
+        size = count * len(lengths) * _BYTES_PER_VALUE + sum(filter(None, sums))
+        is_few = count <= int(conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+        return cls(key, rows, is_few and size <= int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))))
 
     def join_to(self, rows: DataFrame, salt: Column, how: str = "left") -> DataFrame:
         """A small lookup is broadcast, so that ``rows`` stay where they are. A large one takes a salted join."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
         return HotKeys.find(rows, self.key).join(rows, self.rows, salt, how)
+
+
+def _value_lengths(data_type: DataType, *path: str) -> Iterator[Column | None]:
+    """For every value in a row, its length in bytes if that varies, and else None."""
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _value_lengths(field.dataType, *path, field.name)
+    elif isinstance(data_type, StringType | BinaryType) or not isinstance(data_type, AtomicType):
+        yield F.octet_length(col(*path).cast("string"))
+    else:
+        yield None

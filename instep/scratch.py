@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from instep.errors import SyncError
 from instep.session import setting
@@ -16,6 +18,8 @@ from instep.session import setting
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -38,7 +42,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several readers, into storage that outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _temporary_folders.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Sequence[Any]]:
+    """A checkpoint, and some aggregates of its rows, which are taken on the way and so need no job of their own."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, *(value.alias(f"_{n}") for n, value in enumerate(measures))))
+    return stored, list(observation.get.values())
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that are made within a block when it ends. Its results must be stored by then."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made:
+            _remove(spark, folder)
 
 
 @contextmanager
@@ -60,5 +87,9 @@ def loop_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
     try:
         yield store
     finally:
-        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, made_here: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(made_here)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

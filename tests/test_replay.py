@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import pytest
 
@@ -169,4 +170,14 @@ def test_a_small_batch_leaves_the_other_keys_unshuffled(spark):
     changes = good(spark, VERSIONS, [(1, "delete", 0, None, None, day(1), None)])
     result = replay.apply_batches(table(spark, VERSIONS, stored), changes)
     assert_rows(result.table, [(0, "old", day(0), day(1), False), *stored[1:]])
-    assert "LeftAnti, BuildRight" in plan_of(result.table.rows)
+    plan = plan_of(result.table.rows)
+    assert "BroadcastHashJoin" in plan and "Exchange hash" not in plan and "Sort" not in plan
+
+
+def test_only_versions_that_a_change_can_reach_are_replayed(spark, slicing):
+    stored = [(key, "old", day(n), day(n + 1), n == 9) for key in range(1, 4) for n in range(10)]
+    changes = [(1, "delete", 1, None, None, day(10), None), (2, "earliest_start", 2, None, day(7), None, None)]
+    with mock.patch.object(replay.batches, "replay_in_groups", wraps=replay.batches.replay_in_groups) as in_tasks:
+        result = replay.apply_batches(table(spark, VERSIONS, stored), good(spark, VERSIONS, changes))
+    assert_rows(in_tasks.call_args.args[0], stored[8:10] + stored[16:20])
+    assert_rows(result.table, [*stored[:9], (1, "old", day(9), day(10), False), *stored[10:17], *stored[20:]])
