@@ -3,6 +3,7 @@
 However many batches are waiting, they are folded into one net change per key by a single aggregation, and
 meet the table in a single join. The aggregation combines on the map side, so a key that holds much of the
 feed costs no more than any other, and redelivered copies need no removal: they cannot alter a maximum.
+Net changes that are measured to be small are broadcast, so that the table is neither shuffled nor sorted.
 """
 
 from __future__ import annotations
@@ -30,8 +31,12 @@ from instep.changes import (
 )
 from instep.functions.columns import built_once, col, cols, differ, is_true, null, struct_of
 from instep.functions.times import time_literal
-from instep.operators.skew import one_per_key
+from instep.operators.skew import Lookup, one_per_key
 from instep.schema import Table, TableSpec
+from instep.session import estimated_bytes
+
+# The changes to a table of fewer bytes than this are joined to it without being measured first.
+TINY_TABLE_SETTING, DEFAULT_TINY_TABLE = "spark.instep.tinyTableBytes", 2 * 2**20
 
 
 def net_changes(changes: DataFrame, spec: TableSpec, per: Sequence[str] = ()) -> DataFrame:
@@ -62,14 +67,21 @@ def _as_change(spec: TableSpec) -> dict[str, Column]:
 
 def merge(table: Table, net: DataFrame) -> Table:
     """Apply at most one change per key. Updates and deletes of absent keys do nothing."""
+    spec, kind = table.spec, col("__change", KIND)
+    net, is_small = _measured(table, net)
+    if is_small:
+        staying = _join_changes(table, F.broadcast(net), "left").where(kind.isNull() | (kind == UPDATE))
+        return _with_new_rows(staying.project(_changed_cells(spec)), of_kind(net, REPLACE))
+
+    stored = table.with_rows(table.rows.withColumn("__stored", F.lit(True)))
+    joined = _join_changes(stored, _beside(table, net), "full")
+    return joined.where((kind == REPLACE) | col("__stored") & ~is_true(kind == DELETE)).project(_changed_cells(spec))
+
+
+def _join_changes(table: Table, net: DataFrame, how: str) -> Table:
     key, values = table.spec.require_key(), table.spec.values
     change = struct_of([KIND, *values, *map(flag, values)]).alias("__change")
-    stored = table.rows.withColumn("__stored", F.lit(True))
-    joined = stored.join(_beside(table, net).select(*cols(key), change), key, "full")
-
-    kind = col("__change", KIND)
-    remaining = joined.where((kind == REPLACE) | col("__stored") & ~is_true(kind == DELETE))
-    return table.with_rows(remaining).project(_changed_cells(table.spec))
+    return table.with_rows(table.rows.join(net.select(*cols(key), change), key, how))
 
 
 @built_once
@@ -91,7 +103,9 @@ def apply_batch(table: Table, changes: DataFrame) -> Table:
 
 def partial_update(table: Table, changes: DataFrame) -> Table:
     """Apply the updates alone: each sets only its modified cells, possibly to null, and never inserts."""
-    return apply_batch(table, of_kind(changes, UPDATE))
+    net, is_small = _measured(table, net_changes(as_one_batch(of_kind(changes, UPDATE)), table.spec))
+    updates = F.broadcast(net) if is_small else _beside(table, net)
+    return _join_changes(table, updates, "left").project(_changed_cells(table.spec))
 
 
 def upsert(table: Table, changes: DataFrame) -> Table:
@@ -101,8 +115,14 @@ def upsert(table: Table, changes: DataFrame) -> Table:
     """
     spec = table.spec
     spec.require_key()
-    latest = _beside(table, latest_rows(changes, spec)).select(*cols(spec.key), struct_of(spec.names).alias("__new"))
-    return table.with_rows(table.rows.join(latest, spec.key, "full")).project(
+    latest, is_small = _measured(table, latest_rows(changes, spec))
+    if is_small:
+        staying = table.rows.join(F.broadcast(latest.select(*cols(spec.key))), spec.key, "left_anti")
+        return _with_new_rows(table.with_rows(staying).project(), latest)
+
+    # Unlike an anti join and a union, this reads changes that are not stored only once.
+    new = _beside(table, latest).select(*cols(spec.key), struct_of(spec.names).alias("__new"))
+    return table.with_rows(table.rows.join(new, spec.key, "full")).project(
         {name: F.nvl2("__new", col("__new", name), col(name)) for name in spec.names if name not in spec.key}
     )
 
@@ -121,8 +141,9 @@ def distinct_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def delete_by_key(table: Table, changes: DataFrame) -> Table:
     """Apply the deletes alone. Rows are removed, not flagged, in soft-delete tables too."""
     key = table.spec.require_key()
-    doomed = of_kind(changes, DELETE).select(*cols(key)).distinct()
-    return table.with_rows(table.rows.join(_beside(table, doomed), key, "left_anti")).project()
+    doomed, is_small = _measured(table, of_kind(changes, DELETE).select(*cols(key)).distinct())
+    keys = F.broadcast(doomed) if is_small else _beside(table, doomed)
+    return table.with_rows(table.rows.join(keys, key, "left_anti")).project()
 
 
 def has_rows_before(table: Table, synced_column: str, cutoff: datetime) -> bool:
@@ -168,6 +189,18 @@ def states_by_batch(table: Table, changes: DataFrame, columns: Sequence[str]) ->
     return steps.where(differ(col("__state"), col("__earlier")))
 
 
+def _measured(table: Table, per_key: DataFrame) -> tuple[DataFrame, bool]:
+    """The same rows, and whether they may be broadcast. A tiny table is shuffled faster than they are measured."""
+    if estimated_bytes(table.rows) < int(per_key.sparkSession.conf.get(TINY_TABLE_SETTING, str(DEFAULT_TINY_TABLE))):
+        return per_key, False
+    lookup = Lookup.of(per_key, table.spec.key)
+    return lookup.rows, lookup.is_small
+
+
+def _with_new_rows(table: Table, rows: DataFrame) -> Table:
+    return table.with_rows(table.rows.union(_beside(table, rows.select(*cols(table.spec.names)))))
+
+
 def _beside(table: Table, per_key: DataFrame) -> DataFrame:
     """Bring rows into a bucketed table's buckets, so that joining them leaves the table where it is."""
     return per_key.repartition(table.buckets, *cols(table.spec.key)) if table.buckets else per_key

@@ -6,21 +6,41 @@ import pytest
 
 from instep import InvalidRequest, TableSpec
 from instep.functions.times import from_epoch
-from instep.operators import audits, live
-from tests.helpers import NULL, PAIRS, SAME, assert_rows, feed_of, flat, good, table
+from instep.operators import audits, live, skew
+from tests.helpers import NULL, PAIRS, SAME, assert_rows, feed_of, flat, good, plan_of, table
 from tests.models import Change, apply_live
 
 ROWS = [(1, 2, "3"), (4, 5, "6"), (7, 8, "9"), (10, 11, "12")]
 ODD_NAMES = TableSpec.of({"id": "INT", "site.code": "STRING", "a b": "INT", "`select`": "STRING"}, ["id", "site.code"])
 
 
-def test_partial_update_sets_only_modified_cells(spark):
+@pytest.fixture(params=["unmeasured", "broadcast", "too large to broadcast"])
+def any_size(request, configure):
+    """Run a test with each way in which changes can meet a table."""
+    if request.param != "unmeasured":
+        configure(live.TINY_TABLE_SETTING, 0)
+    if request.param == "too large to broadcast":
+        configure(skew.BROADCAST_ROWS_SETTING, 0)
+
+
+@pytest.mark.parametrize("operator", [live.apply_batches, live.partial_update, live.upsert, live.delete_by_key])
+def test_only_a_batch_that_is_small_in_bytes_too_is_brought_to_the_table(spark, configure, operator):
+    configure(live.TINY_TABLE_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    changes = good(spark, PAIRS, [(1, kind, 4, 0, "x") for kind in ("replace", "update", "delete")])
+    plan = plan_of(operator(table(spark, PAIRS, ROWS), changes).rows)
+    assert "BroadcastHashJoin" in plan and "Exchange hash" not in plan and "Sort" not in plan
+    configure(skew.BROADCAST_BYTES_SETTING, 7)
+    assert "Broadcast" not in plan_of(operator(table(spark, PAIRS, ROWS), changes).rows)
+
+
+def test_partial_update_sets_only_modified_cells(spark, any_size):
     changes = [(4, SAME, 1), (7, 10, SAME), (10, SAME, SAME), (1, NULL, ""), (1, SAME, None), (100, 1, 1), (None, 1, 1)]
     updated = live.partial_update(table(spark, PAIRS, ROWS), good(spark, PAIRS, [(1, "update", *c) for c in changes]))
     assert_rows(updated, [(1, None, ""), (4, 5, "1"), (7, 10, "9"), (10, 11, "12")])
 
 
-def test_upsert_takes_the_last_whole_row(spark):
+def test_upsert_takes_the_last_whole_row(spark, any_size):
     changes = [(2, "replace", 4, 0, "early"), (1, "replace", 4, None, SAME), (1, "replace", 5, 5, "new")]
     assert_rows(
         live.upsert(table(spark, PAIRS, ROWS[:2]), good(spark, PAIRS, changes)),
@@ -28,7 +48,7 @@ def test_upsert_takes_the_last_whole_row(spark):
     )
 
 
-def test_delete_ignores_unknown_keys_and_other_cells(spark):
+def test_delete_ignores_unknown_keys_and_other_cells(spark, any_size):
     changes = [(1, "delete", key, SAME, SAME) for key in (4, 7, 7, 100)]
     assert_rows(live.delete_by_key(table(spark, PAIRS, ROWS), good(spark, PAIRS, changes)), [ROWS[0], ROWS[3]])
 
@@ -43,7 +63,7 @@ def test_a_batch_replaces_then_updates_then_deletes(spark):
     assert_rows(live.apply_batch(table(spark, PAIRS, []), good(spark, PAIRS, changes)), [(2, 9, "x")])
 
 
-def test_keys_compare_byte_for_byte_and_may_be_all_there_is(spark):
+def test_keys_compare_byte_for_byte_and_may_be_all_there_is(spark, any_size):
     spec, every_byte = TableSpec.of({"raw": "BINARY", "name": "STRING"}, ["raw", "name"]), bytes(range(256))
     rows = [(every_byte, name) for name in ["é", "é", "É", "é "]]
     changes = [(1, "delete", *rows[0]), (1, "update", *rows[1]), (1, "replace", b"", "")]
@@ -86,7 +106,7 @@ def backlog():
     return {key: values() for key in keys[::3]}, changes + changes[::9]
 
 
-def test_batches_match_row_at_a_time_application(spark, backlog):
+def test_batches_match_row_at_a_time_application(spark, any_size, backlog):
     stored, changes = backlog
     decoded = feed_of(spark, ODD_NAMES, changes).decode(ODD_NAMES).good
     result = live.apply_batches(table(spark, ODD_NAMES, flat(ODD_NAMES, stored.items())), decoded)
