@@ -1,36 +1,29 @@
 """Split the bytes of change files into rows of cells, inside Spark tasks.
 
 Spark's own CSV source cannot do this job: it picks the codec by file name, cannot read decrypted bytes,
-and binds all files of a scan to one header. This module is sent to the workers by value, so it must not
-import the rest of the package.
+and binds all files of a scan to one header. This module is sent to the workers by value, so it must import
+nothing of the package but :mod:`csv_text`.
 """
 
 from __future__ import annotations
 
-import csv
-import gzip
-import io
-import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
-# The codecs that a file list may name, with the function that opens each.
-CODECS = {
-    "off": io.BytesIO,
-    "gzip": lambda data: gzip.GzipFile(fileobj=io.BytesIO(data)),
-    "zstd": lambda data: pa.CompressedInputStream(pa.BufferReader(data), "zstd"),
-}
+from instep.sources.csv_text import BLOCK_BYTES, READ_ERRORS, read_tables
 
-# The columns that describe a file to read, and those that give the verdict on it.
-CODEC, CONTENT = "__codec", "__content"
+# The columns that describe a piece of a file to read, and those that give the verdict on the file.
+CODEC, CONTENT, IS_LAST = "__codec", "__content", "__is_last"
 STATUS, DETAIL = "__status", "__detail"
 
+# This many consecutive records of a file stay together when they are dealt out.
 CHUNK_ROWS = 4096
-_MAX_CELL_CHARS = 2**31 - 1
-_READ_ERRORS = (OSError, EOFError, zlib.error, UnicodeDecodeError, csv.Error, pa.ArrowInvalid)
+
+_PARTS_PER_BATCH = 512
 
 
 class HeaderRule(NamedTuple):
@@ -51,97 +44,99 @@ class HeaderRule(NamedTuple):
         return None
 
 
-class ParsedFile(NamedTuple):
+class Verdict(NamedTuple):
     status: str
     detail: str | None = None
-    header: Sequence[str] = ()
-    records: Iterable[list[str]] = ()
-
-
-def read_records(data: bytes, codec: str) -> Iterator[list[str]]:
-    """The header and the records of one file, decompressed as they are read."""
-    if not data and codec != "off":
-        raise EOFError("the compressed stream has no bytes")
-    text = io.TextIOWrapper(CODECS[codec](data), encoding="utf-8", newline="\n")
-    width = None
-    for number, record in enumerate(filter(None, csv.reader(text, strict=True))):
-        width = width or len(record)
-        if len(record) != width:
-            raise csv.Error(f"record {number} has {len(record)} cells, the header {width}")
-        yield record
-
-
-def parse_file(data: bytes | None, codec: str, kind: str, rule: HeaderRule) -> ParsedFile:
-    """Check a whole file before giving out any record. A long file is read twice rather than held in memory."""
-    if data is None:
-        return ParsedFile("unreadable", "the file cannot be decrypted")
+
+
+def parse_file(pieces: Iterable[bytes | None], codec: str, kind: str, rule: HeaderRule) -> Iterator[pa.Table | Verdict]:
+    """The records of a file under the table's column names, as they are read, and then the verdict on the whole."""
+    header = objection = None
     try:
-        records = read_records(data, codec)
-        header = next(records, None)
-        body = list(islice(records, CHUNK_ROWS))
-        further = sum(1 for _ in records)
-    except _READ_ERRORS as error:
-        return ParsedFile("unreadable", str(error))
-    if header is None:
-        return ParsedFile("empty")
-    if objection := rule.objection(header, kind):
-        return ParsedFile("bad_header", objection)
-    return ParsedFile("ok", None, header, islice(read_records(data, codec), 1, None) if further else body)
+        for table in read_tables(pieces, codec):
+            if header is None:
+                header, table = [cells[0].as_py() for cells in table.columns], table.slice(1)
+                objection = rule.objection(header, kind)
+            if not objection:
+                yield table.rename_columns(header).select([name for name in header if name in rule.columns])
+    except READ_ERRORS as error:
+        yield Verdict("unreadable", str(error))
+    else:
+        yield Verdict("bad_header", objection) if objection else Verdict("ok" if header else "empty")
 
 
-class _Output:
-    """Collects the rows of many small files into one Arrow batch."""
+def split_files(batches: Iterable[pa.RecordBatch], rule: HeaderRule) -> Iterator[pa.RecordBatch]:
+    """For each file give its records, with ``__seq`` counting from 1, and a row with its verdict.
 
-    def __init__(self, carried: pa.RecordBatch, columns: Sequence[str]) -> None:
-        self._carried = carried
-        self._names = [STATUS, DETAIL, *columns]
-        self._reset()
+    A file is read once, so a long one may turn out faulty after some records have gone out. Its verdict then has the
+    last of their numbers as its ``__seq``. Files that already carry a status are not read. Every row inherits the
+    other columns of its file.
+    """
+    output = _Output(rule.columns)
+    for carried, entry, pieces in _files(batches):
+        given = 0
+        for part in [Verdict(entry[STATUS])] if entry[STATUS] else parse_file(pieces, entry[CODEC], entry["__kind"], rule):
+            if isinstance(part, Verdict):
+                output.add_verdict(carried, part, given if given and part.status != "ok" else None)
+            else:
+                output.add_records(carried, part, given + 1)
+                given += len(part)
+            if output.is_full:
+                yield from output.flush()
+    yield from output.flush()
 
-    def _reset(self) -> None:
-        self._sources: list[int] = []
-        self._positions: list[int | None] = []
-        self._texts: dict[str, list[str | None]] = {name: [] for name in self._names}
 
-    def __len__(self) -> int:
-        return len(self._sources)
+def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict, Iterator[bytes | None]]]:
+    """For each file: the columns to carry along, how to read it, and its pieces, which are only good until the next."""
 
-    def add(self, source: int, positions: Sequence[int | None], given: Mapping[str, Sequence[str | None]]) -> None:
-        self._sources += [source] * len(positions)
-        self._positions += positions
-        for name, texts in self._texts.items():
-            texts += given.get(name) or [None] * len(positions)
+    def all_pieces() -> Iterator[tuple[pa.RecordBatch, dict, bytes | None]]:
+        for batch in batches:
+            carried = batch.drop_columns([STATUS, CODEC, CONTENT, IS_LAST])
+            for row, entry in enumerate(batch.select([STATUS, CODEC, IS_LAST, "__kind"]).to_pylist()):
+                yield carried.slice(row, 1), entry, batch[CONTENT][row].as_py()
 
-    def flush(self) -> pa.RecordBatch:
-        arrays = [
-            *self._carried.take(self._sources).columns,
-            pa.array(self._positions, pa.int64()),
-            *(pa.array(texts, pa.string()) for texts in self._texts.values()),
-        ]
-        self._reset()
-        return pa.RecordBatch.from_arrays(arrays, [*self._carried.column_names, "__seq", *self._names])
+    def following(entry: dict) -> Iterator[bytes | None]:
+        while not entry[IS_LAST]:
+            _, entry, piece = next(pieces)
+            yield piece
 
+    pieces = all_pieces()
+    for carried, entry, first in pieces:
+        rest = following(entry)
+        yield carried, entry, chain([first], rest)
+        for _ in rest:
+            pass
 
-def split_files(batches: Iterable[pa.RecordBatch], rule: HeaderRule) -> Iterator[pa.RecordBatch]:
-    """For each file give a row with its verdict and, if it is sound, its records with ``__seq`` counting from 1.
 
-    Files that already carry a status are not opened. Every row inherits the other columns of its file.
-    """
-    csv.field_size_limit(_MAX_CELL_CHARS)
-    known = set(rule.columns)
-    for files in batches:
-        output = _Output(files.drop_columns([STATUS, CODEC, CONTENT]), rule.columns)
-        for source, entry in enumerate(files.select([STATUS, CODEC, "__kind"]).to_pylist()):
-            if entry[STATUS]:
-                parsed = ParsedFile(entry[STATUS])
-            else:
-                parsed = parse_file(files[CONTENT][source].as_py(), entry[CODEC], entry["__kind"], rule)
-            output.add(source, [None], {STATUS: [parsed.status], DETAIL: [parsed.detail]})
-            records, position = iter(parsed.records), 1
-            while chunk := list(islice(records, CHUNK_ROWS)):
-                cells = {name: column for name, column in zip(parsed.header, zip(*chunk)) if name in known}
-                output.add(source, range(position, position + len(chunk)), cells)
-                position += len(chunk)
-                if len(output) >= CHUNK_ROWS:
-                    yield output.flush()
-        if len(output):
-            yield output.flush()
+class _Output:
+    """Collects the records and verdicts of many small files into a few Arrow batches."""
+
+    def __init__(self, columns: Sequence[str]) -> None:
+        self._no_texts = pa.schema(dict.fromkeys([STATUS, DETAIL, *columns], pa.string())).empty_table()
+        self._records, self._verdicts, self._bytes = [], [], 0
+
+    @property
+    def is_full(self) -> bool:
+        return self._bytes >= BLOCK_BYTES or len(self._verdicts) >= _PARTS_PER_BATCH
+
+    def add_records(self, carried: pa.RecordBatch, cells: pa.Table, first: int) -> None:
+        self._records.append((carried, cells, np.arange(first, first + len(cells))))
+        self._bytes += cells.get_total_buffer_size()
+
+    def add_verdict(self, carried: pa.RecordBatch, verdict: Verdict, position: int | None) -> None:
+        self._verdicts.append((carried, *verdict, position))
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        if self._records:
+            files, cells, positions = zip(*self._records, strict=True)
+            owners = np.repeat(np.arange(len(files)), list(map(len, cells)))
+            yield from self._rows(pa.Table.from_batches(files).take(owners), np.concatenate(positions), cells)
+        if self._verdicts:
+            files, statuses, details, positions = zip(*self._verdicts, strict=True)
+            yield from self._rows(pa.Table.from_batches(files), positions, [pa.table({STATUS: statuses, DETAIL: details})])
+        self._records, self._verdicts, self._bytes = [], [], 0
+
+    def _rows(self, carried: pa.Table, positions: Sequence[int | None], texts: Sequence[pa.Table]) -> list[pa.RecordBatch]:
+        filled = pa.concat_tables([self._no_texts, *texts], promote_options="default")
+        columns = [*carried.columns, pa.array(positions, pa.int64()), *filled.columns]
+        return pa.table(columns, [*carried.column_names, "__seq", *filled.column_names]).combine_chunks().to_batches()

@@ -49,6 +49,9 @@ class Feed:
     def batches(self) -> list[int]:
         return batch_numbers(self.rows, self.batch_column)
 
+    def is_empty(self) -> bool:
+        return self.rows.isEmpty()
+
     def between(self, after: int | None, through: int | None = None) -> Feed:
         return replace(self, rows=batches_between(self.rows, self.batch_column, after, through))
 

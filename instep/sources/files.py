@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from instep.changes import (
     BATCH,
@@ -26,16 +27,19 @@ from instep.changes import (
     needed_columns,
 )
 from instep.functions.columns import col, cols, is_true, null, quote
+from instep.operators.skew import Lookup
 from instep.schema import TableSpec
-from instep.scratch import checkpoint
-from instep.session import local_rows
-from instep.sources import csv_records
-from instep.sources.csv_records import CODEC, CONTENT, DETAIL, STATUS
+from instep.scratch import measured_checkpoint
+from instep.session import local_rows, shuffle_partitions
+from instep.sources import csv_records, csv_text, folders
+from instep.sources.csv_records import CODEC, CONTENT, DETAIL, IS_LAST, STATUS
+from instep.sources.csv_text import CODECS
 from instep.sources.decode import NULL_MARKER, SAME_MARKER, decode_cells
 from instep.sources.feeds import Feed
-from instep.sources.folders import read_listed_files
+from instep.sources.folders import AES_BLOCK_BYTES, HAS_MORE
 
-cloudpickle.register_pickle_by_value(csv_records)
+for task_module in (csv_records, csv_text, folders):
+    cloudpickle.register_pickle_by_value(task_module)
 
 LISTING_SCHEMA = (
     "file_id bigint, batch_no int, target_table string, kind string, file_name string, "
@@ -46,8 +50,10 @@ BLOB_SCHEMA = "file_id bigint, file_bytes binary"
 CIPHERS = ("none", "aes")
 SOUND = ("ok", "empty")
 
-# An AES file holds at least its 16-byte IV and one padded block.
-_MIN_AES_BYTES = 32
+# Files in a folder are read and decrypted this many bytes at a time.
+PIECE_BYTES_SETTING, DEFAULT_PIECE_BYTES = "spark.instep.filePieceBytes", 4 * 2**20
+
+_AES_KEY_BYTES = (16, 24, 32)
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,18 +80,31 @@ class ChangeFiles:
     """A file list (:data:`LISTING_SCHEMA`), and the ``store`` of the bytes: a folder or a table (:data:`BLOB_SCHEMA`).
 
     ``file_id`` gives the order of the files. Each has its own codec, cipher, key, markers and header;
-    its name says nothing about them. Files that are not listed are never opened.
+    its name says nothing about them. With a folder, ``file_name`` is a path below it, a full path or a URI, in a file
+    system that Arrow can open on every executor. No folder is ever listed, and a file may have any size.
     """
 
     listing: DataFrame
     store: DataFrame | str
 
-    def fetch(self) -> DataFrame:
-        """The bytes of at least the listed files. Those of long applied batches are passed over in the scan."""
+    def pieces(self) -> DataFrame:
+        """The list entries with ``file_bytes``: a row per piece of each file, in order within a partition."""
         if isinstance(self.store, str):
-            return read_listed_files(self.listing, self.store)
+            return self._pieces_from_folder()
+        # The bytes of long applied batches are passed over in the scan.
         first, last = self.listing.agg(F.min("file_id"), F.max("file_id")).first()
-        return self.store.where(col("file_id").between(first, last))
+        blobs = self.store.where(col("file_id").between(first, last))
+        # Unlike one outer join, these two let Spark send a short list to the bytes instead of shuffling them.
+        delivered, lost = blobs.join(self.listing, "file_id"), self.listing.join(blobs, "file_id", "left_anti")
+        return delivered.unionByName(lost, allowMissingColumns=True).withColumn(HAS_MORE, F.lit(False))
+
+    def _pieces_from_folder(self) -> DataFrame:
+        spark = self.listing.sparkSession
+        blocks = max(int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES))) // AES_BLOCK_BYTES, 1)
+        entries = self.listing.select(StructType.fromDDL(LISTING_SCHEMA).names)
+        schema = entries.schema.toNullable().add("file_bytes", "binary").add(HAS_MORE, "boolean")
+        read = partial(folders.read_pieces, folder=self.store, piece_bytes=blocks * AES_BLOCK_BYTES)
+        return entries.repartition(shuffle_partitions(spark), "file_id").mapInArrow(read, schema)
 
     def where(self, condition: Column | str) -> ChangeFiles:
         """The files whose list entry meets a condition."""
@@ -97,12 +116,15 @@ class ChangeFiles:
     def batches(self) -> list[int]:
         return batch_numbers(self.listing, "batch_no")
 
+    def is_empty(self) -> bool:
+        return self.listing.isEmpty()
+
     def between(self, after: int | None, through: int | None = None) -> ChangeFiles:
         return replace(self, listing=batches_between(self.listing, "batch_no", after, through))
 
     def parse(self, spec: TableSpec) -> ParsedFiles:
         """Decrypt, decompress and split every listed file, once for all later readers."""
-        return ParsedFiles(checkpoint(_split(self, spec)), spec)
+        return ParsedFiles(_stored_without_faulty_records(_split(self, spec)), spec)
 
     def decode(self, spec: TableSpec) -> Changes:
         """Also type the records. A faulty file is rejected as one row without a ``seq``."""
@@ -110,7 +132,7 @@ class ChangeFiles:
         checked = rows.where(status.isNull() | ~status.isin(*SOUND)).withColumns(
             {GOOD: col(GOOD) & status.isNull(), FAULT: F.when(status.isNull(), col(FAULT)).otherwise(_file_fault())}
         )
-        return Changes(checked.drop(STATUS, DETAIL)).stored()
+        return Changes(_stored_without_faulty_records(checked).drop(STATUS, DETAIL), is_stored=True)
 
 
 def file_list(
@@ -176,38 +198,51 @@ def _decoded(files: ChangeFiles, spec: TableSpec) -> DataFrame:
 
 
 def _split(files: ChangeFiles, spec: TableSpec) -> DataFrame:
-    """One row with the ``__status`` of each listed file, and one without for each record of a sound file."""
+    """One row with the ``__status`` of each listed file, and one without for each record that was read."""
     rule = csv_records.HeaderRule(
         columns=spec.names,
         needed={kind: needed_columns(spec, kind) for kind in kinds_of(spec)},
         closed_kinds=[REPLACE] if spec.history else [REPLACE, UPDATE],
     )
     decrypted = _decrypt(files, spec)
-    carried = [f"{name} {spark_type}" for name, spark_type in decrypted.drop(STATUS, CODEC, CONTENT).dtypes]
+    carried = [f"{name} {type_name}" for name, type_name in decrypted.drop(STATUS, CODEC, CONTENT, IS_LAST).dtypes]
     texts = [f"{quote(name)} string" for name in [STATUS, DETAIL, *spec.names]]
     schema = ", ".join([*carried, f"{SEQ} bigint", *texts])
     return decrypted.mapInArrow(partial(csv_records.split_files, rule=rule), schema)
 
 
 def _decrypt(files: ChangeFiles, spec: TableSpec) -> DataFrame:
-    """Each listed file with its decrypted bytes, or with the status that rules it out unread.
+    """The decrypted pieces of each listed file, with any status that rules it out unread.
 
-    Keys are only ever data of this projection. They reach no plan text, Python worker or result.
+    Keys are only ever data, and end with this projection. They reach no plan text, stored row or result.
     """
-    listing, blobs = files.listing, files.fetch()
-    # Unlike one outer join, these two let Spark send a short list to the bytes instead of shuffling them.
-    delivered, lost = blobs.join(listing, "file_id"), listing.join(blobs, "file_id", "left_anti")
-
-    kind, codec, cipher, content = cols(["kind", "codec", "cipher", "file_bytes"])
-    is_valid = kind.isin(*kinds_of(spec)) & codec.isin(*csv_records.CODECS) & cipher.isin(*CIPHERS)
-    decrypted = F.try_aes_decrypt(content, "aes_key", F.lit("CBC"), F.lit("PKCS"))
-    return delivered.unionByName(lost, allowMissingColumns=True).select(
+    kind, codec, cipher, key, piece = cols(["kind", "codec", "cipher", "aes_key", "file_bytes"])
+    is_valid = kind.isin(*kinds_of(spec)) & codec.isin(*CODECS) & cipher.isin(*CIPHERS)
+
+    # Spark only decrypts what ends in padding. Encrypting nothing after a piece's last block makes a block of it.
+    mode, size = (F.lit("CBC"), F.lit("PKCS")), F.octet_length(piece)
+    padding = F.aes_encrypt(F.lit(b""), key, *mode, F.substring(piece, -AES_BLOCK_BYTES, AES_BLOCK_BYTES))
+    padded = F.when(col(HAS_MORE), F.overlay(piece, padding, size - (AES_BLOCK_BYTES - 1))).otherwise(piece)
+    is_decryptable = (size >= 2 * AES_BLOCK_BYTES) & F.octet_length(key).isin(*_AES_KEY_BYTES)
+    return files.pieces().select(
         col("file_id").cast("bigint").alias(FILE),
         col("batch_no").cast("int").alias(BATCH),
         kind.alias(KIND),
         col("null_marker").alias(NULL_MARKER),
         col("same_marker").alias(SAME_MARKER),
         codec.alias(CODEC),
-        F.when(~is_true(is_valid), "bad_entry").when(content.isNull(), "missing").alias(STATUS),
-        F.when(cipher == "none", content).when(F.octet_length(content) >= _MIN_AES_BYTES, decrypted).alias(CONTENT),
+        F.when(~is_true(is_valid), "bad_entry").when(piece.isNull(), "missing").alias(STATUS),
+        F.when(cipher == "none", piece).when(is_decryptable, F.try_aes_decrypt(padded, key, *mode)).alias(CONTENT),
+        (~col(HAS_MORE)).alias(IS_LAST),
     )
+
+
+def _stored_without_faulty_records(rows: DataFrame) -> DataFrame:
+    """Store split files, and take back the records of the long ones that turned out faulty part of the way in."""
+    is_recall = F.isnotnull(STATUS) & F.isnotnull(SEQ)
+    stored, (recalls,) = measured_checkpoint(rows, F.count_if(is_recall))
+    if not recalls:
+        return stored
+    recalled = Lookup.of(stored.where(is_recall).select(BATCH, FILE).distinct(), [BATCH, FILE])
+    records = recalled.join_to(stored.where(F.isnull(STATUS)), col(SEQ), "left_anti")
+    return records.unionByName(stored.where(F.isnotnull(STATUS)).withColumn(SEQ, null("bigint")))

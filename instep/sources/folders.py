@@ -1,27 +1,74 @@
-"""Fetch the bytes of listed files from a folder."""
+"""Read listed files where they lie, in pieces, inside Spark tasks.
+
+Spark's own file sources list folders on one machine, pass over names that start with ``_`` or ``.``, and hold a file
+as one value. This module is sent to the workers by value, so it must not import the rest of the package.
+"""
 
 from __future__ import annotations
 
+import posixpath
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyarrow import fs
+
+# The column that tells whether another piece of the same file follows.
+HAS_MORE = "__has_more"
+
+AES_BLOCK_BYTES = 16
 
+_LOCATION = re.compile(r"(?:([a-z][a-z0-9+.-]*://[^/]*)|file:(?=/))?(.*)", re.DOTALL)
 
-def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
-    """``file_id`` and ``file_bytes`` of the listed files that lie directly in ``folder``, matched by ``file_name``.
 
-    No other file is opened. Only names are collected for that, which Spark's file index holds already.
+def read_pieces(listings: Iterable[pa.RecordBatch], folder: str, piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Repeat each list entry for every piece of its file, in order. A missing file has one piece without bytes.
+
+    A piece of an encrypted file begins with the last block of the piece before, which is its initialisation vector.
+    A store that cannot be reached or read fails the task, so that its files are not written off as faulty.
     """
-    spark = listing.sparkSession
-    scan = spark.read.format("binaryFile").load(folder)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    encoded_name = F.substring_index("uri", "/", -1)
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    found = uris.select(encoded_name.alias("encoded_name"), name.alias("file_name")).join(listing, "file_name")
-
-    wanted = [row.encoded_name for row in found.select("encoded_name").collect()]
-    contents = scan.select(F.col("_metadata.file_name").alias("encoded_name"), "content")
-    contents = contents.where(F.col("encoded_name").isin(wanted))
-    filled = contents.join(found, "encoded_name").select("file_id", F.col("content").alias("file_bytes"))
-    # The scan passes over files of no bytes, which are empty rather than missing.
-    return filled.union(found.join(contents, "encoded_name", "left_anti").select("file_id", F.lit(b"")))
+    connect = cache(_connect)
+    for listing in listings:
+        entries, pieces, has_more, held = [], [], [], 0
+        for entry, file in enumerate(listing.select(["file_name", "cipher"]).to_pylist()):
+            overlap = AES_BLOCK_BYTES if file["cipher"] == "aes" else 0
+            for piece, is_followed in _pieces(_open(folder, file["file_name"], connect), piece_bytes, overlap):
+                if held >= piece_bytes:
+                    yield _with_pieces(listing.take(entries), pieces, has_more)
+                    entries, pieces, has_more, held = [], [], [], 0
+                entries.append(entry)
+                pieces.append(piece)
+                has_more.append(is_followed)
+                held += len(piece or b"")
+        if entries:
+            yield _with_pieces(listing.take(entries), pieces, has_more)
+
+
+def _open(folder: str, name: str | None, connect: Callable[[str | None], tuple[fs.FileSystem, str]]) -> pa.NativeFile | None:
+    """A name is a path below the folder, a full path in the folder's store, or a URI. Nothing in it is escaped."""
+    if not name or "\0" in name:
+        return None
+    (own_store, path), (store, base) = (_LOCATION.fullmatch(text).groups() for text in (name, folder))
+    files, root = connect(own_store or store)
+    path = root.rstrip("/") + posixpath.join(base, path)
+    return files.open_input_file(path) if files.get_file_info(path).is_file else None
+
+
+def _connect(store: str | None) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{re.sub('^s3a:', 's3:', store)}/") if store else (fs.LocalFileSystem(), "")
+
+
+def _pieces(file: pa.NativeFile | None, piece_bytes: int, overlap: int) -> Iterator[tuple[bytes | None, bool]]:
+    if file is None:
+        yield None, False
+        return
+    with file:
+        size = file.size()
+        for start in range(0, max(size - overlap, 1), piece_bytes):
+            end = min(start + piece_bytes + overlap, size)
+            yield file.read_at(end - start, start), end < size
+
+
+def _with_pieces(entries: pa.RecordBatch, pieces: list[bytes | None], has_more: list[bool]) -> pa.RecordBatch:
+    return entries.append_column("file_bytes", pa.array(pieces, pa.binary())).append_column(HAS_MORE, pa.array(has_more))

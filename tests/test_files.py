@@ -3,18 +3,21 @@
 import base64
 import gzip
 import json
+import re
 from itertools import product
 
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from instep import ChangeFiles, Destination
 from instep.changes import unmodified_names
 from instep.operators import live
 from instep.plans.request_json import request_from_json
 from instep.session import local_rows
-from instep.sources import csv_records
-from instep.sources.files import LISTING_SCHEMA, check_files, file_list
+from instep.sources import csv_records, csv_text
+from instep.sources.files import LISTING_SCHEMA, PIECE_BYTES_SETTING, check_files, file_list
 from tests.change_files import COMPRESS, KEY, encrypt, entry, files
 from tests.helpers import NAME, PAIRS, VERSIONS, assert_rows, plan_of, table
 
@@ -25,6 +28,14 @@ AWKWARD = f'b,id\r\n"x,""y""\r\n\nz",1\n\nback\\slash\\,2\r\n,3\n"{LONG_TEXT}",4
 AWKWARD_CELLS = ['x,"y"\r\n\nz', "back\\slash\\", "", LONG_TEXT, " pad\x00  "]
 
 
+def verdict_on(content, codec):
+    return list(csv_records.parse_file([content], codec, "replace", RULE))[-1]
+
+
+def records_of(pieces, codec="off", **options):
+    return [list(row.values()) for part in csv_text.read_tables(pieces, codec, **options) for row in part.to_pylist()]
+
+
 def test_text_survives_every_codec_and_key_length(spark):
     entries = []
     for codec, key in product(COMPRESS, [None, KEY[:16], KEY[:24], KEY]):
@@ -41,14 +52,36 @@ def test_text_survives_every_codec_and_key_length(spark):
 @pytest.mark.parametrize("codec", ["gzip", "zstd"])
 def test_every_cut_of_a_compressed_stream_is_noticed(codec):
     packed = COMPRESS[codec](b"id\n" + b"".join(b"%d\n" % n for n in range(300)))
-    statuses = {csv_records.parse_file(packed[:cut], codec, "replace", RULE).status for cut in range(len(packed))}
+    statuses = {verdict_on(packed[:cut], codec).status for cut in range(len(packed))}
     assert statuses == {"unreadable"}
 
 
 @pytest.mark.parametrize("codec", ["gzip", "zstd"])
 def test_a_stream_may_have_several_members(codec):
     packed = COMPRESS[codec](b"id\n1") + COMPRESS[codec](b"\n2\n")
-    assert list(csv_records.parse_file(packed, codec, "replace", RULE).records) == [["1"], ["2"]]
+    assert records_of([packed], codec) == [["id"], ["1"], ["2"]]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.data(), st.integers(1, 3), st.integers(1, 40))
+def test_records_survive_any_quoting_line_end_and_block_size(data, width, block_bytes):
+    records = data.draw(st.lists(st.lists(st.text('aé",\r\n\\\ufeff'), min_size=width, max_size=width), max_size=6))
+
+    def spelled(cell):
+        may_be_bare = re.fullmatch(r'(?!")[^,\n]*(?<!\r)', cell) and (cell or width > 1)
+        return cell if may_be_bare and data.draw(st.booleans()) else '"' + cell.replace('"', '""') + '"'
+
+    line_ends = st.sampled_from(["\n", "\r\n", "\n\r\n"])
+    text = "".join(data.draw(line_ends) + ",".join(map(spelled, record)) for record in records).removeprefix("\n")
+    content = (text + data.draw(line_ends | st.just(""))).encode()
+    assert records_of([content[:5], b"", content[5:]], block_bytes=block_bytes) == records
+
+
+@pytest.mark.parametrize("block_bytes", [3, 1000])
+@pytest.mark.parametrize("ending", [b'1,"open\n2,x\n', b'1,"a"b\n', b'1,"a""', b"1,\xc3", b"1,\xff\r2", b"1\n", b"1,2,3"])
+def test_damage_is_noticed_in_any_block(ending, block_bytes):
+    with pytest.raises(ValueError):
+        records_of([b"id,b\n" + b"0,x\n" * 5 + ending], block_bytes=block_bytes)
 
 
 def test_each_file_gets_the_first_status_that_applies(spark):
@@ -121,6 +154,50 @@ def test_files_are_also_read_from_a_folder(spark, tmp_path):
     assert_rows(parsed.faulty.select("file_id", "cause"), [(3, "missing")])
 
 
+def test_every_listed_path_is_opened_whatever_its_name(spark, tmp_path):
+    folder, outside = tmp_path / "in", tmp_path / "e [1]*?#.csv"
+    (folder / "sub").mkdir(parents=True)
+    names = ["a.csv", "_b.csv", ".c.csv", "sub/d.csv", str(outside)]
+    for number, name in enumerate(names, start=1):
+        (folder / name).write_text(f"id\n{number}\n")
+    listing = file_list(spark, 1, {"replace": [*names, f"file://{outside}", "sub", "a.csv/x", ""]})
+    parsed = ChangeFiles(listing, f"file:{folder}").parse(PAIRS)
+    assert_rows(parsed.records.select("file_id", "id"), [*((n, str(n)) for n in range(1, 6)), (6, "5")])
+    assert_rows(parsed.faulty.select("file_id", "cause"), [(n, "missing") for n in (7, 8, 9)])
+
+
+@pytest.mark.parametrize("piece_bytes", [16, 1000])
+def test_files_are_read_and_decrypted_in_pieces(spark, configure, tmp_path, piece_bytes):
+    configure(PIECE_BYTES_SETTING, piece_bytes)
+    text = b"id\n" + b"".join(b"%d\n" % n for n in range(900))
+    sealed = encrypt(spark, text)
+    cases = [
+        (entry(text), "ok"),
+        (entry(sealed, cipher="aes", key=KEY), "ok"),
+        (entry(encrypt(spark, zstandard.compress(text)), codec="zstd", cipher="aes", key=KEY), "ok"),
+        (entry(sealed[:-16], cipher="aes", key=KEY), "unreadable"),
+        (entry(sealed + b"x", cipher="aes", key=KEY), "unreadable"),
+        (entry(sealed, cipher="aes", key=KEY[::-1]), "unreadable"),
+        (entry(sealed, cipher="aes", key=KEY[:5]), "unreadable"),
+        (entry(sealed, codec="lz4"), "bad_entry"),
+    ] * 3
+    for number, ((_, content), _) in enumerate(cases):
+        (tmp_path / str(number)).write_bytes(content)
+    listing = [(number, *listed[:3], str(number), *listed[4:]) for number, ((listed, _), _) in enumerate(cases)]
+    source = ChangeFiles(local_rows(spark, LISTING_SCHEMA, listing), str(tmp_path))
+    expected = [(number, status, 900 if status == "ok" else None) for number, (_, status) in enumerate(cases)]
+    assert_rows(check_files(source, {"pairs": PAIRS}).drop("bad_rows"), expected)
+    assert source.pieces().where(f"length(file_bytes) > {piece_bytes} + 16").isEmpty()
+
+
+def test_a_long_file_that_is_damaged_at_its_end_gives_no_rows(spark):
+    source = files(spark, entry(b"id,b\n" + (b"1," + b"x" * 999 + b"\n") * 4000 + b"2"), entry(b"id\n3\n"))
+    changes = source.decode(PAIRS)
+    assert_rows(changes.good.select("id"), [(3,)])
+    assert_rows(changes.rejected.select("file_id", "seq"), [(0, None)])
+    assert_rows(source.parse(PAIRS).records.select("id"), [("3",)])
+
+
 def test_other_files_in_a_folder_are_not_opened(spark, configure, tmp_path):
     configure("spark.sql.sources.binaryFile.maxLength", 10)
     (tmp_path / "wanted").write_text("id\n1\n")
