@@ -13,6 +13,7 @@ underscores throughout the library, which no table column may.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -45,11 +46,15 @@ class Changes:
     def good(self) -> DataFrame:
         return self.checked.where(GOOD).drop(GOOD, FAULT)
 
+    @property
+    def bad(self) -> DataFrame:
+        """The other rows, with null for each cell that is invalid."""
+        return self.checked.where(~col(GOOD))
+
     @property
     def rejected(self) -> DataFrame:
         """What cannot be applied, copies once, with its ``cause``, ``bad_columns`` and original ``cells`` as JSON."""
-        bad = self.checked.where(~col(GOOD)).select(BATCH, FILE, SEQ, KIND, f"{FAULT}.*")
-        return with_public_envelope(bad.distinct())
+        return with_public_envelope(self.bad.select(BATCH, FILE, SEQ, KIND, f"{FAULT}.*").distinct())
 
     def stored(self) -> Changes:
         """The same changes, decoded once for all later readers."""
@@ -62,8 +67,11 @@ class ChangeSource(Protocol):
     def batches(self) -> list[int]:
         """The batch numbers, in ascending order."""
 
+    def is_empty(self) -> bool:
+        """Whether there is no batch at all."""
+
     def between(self, after: int | None, through: int | None = None) -> ChangeSource:
-        """The batches above ``after`` and up to ``through``. None leaves that side open."""
+        """The batches above ``after`` and up to ``through``, as :func:`batches_between` has it."""
 
     def decode(self, spec: TableSpec) -> Changes:
         """Type and check the changes for a table."""
@@ -116,14 +124,21 @@ def with_public_envelope(changes: DataFrame) -> DataFrame:
 
 
 def batch_numbers(rows: DataFrame, batch_column: str) -> list[int]:
-    numbers = [number for (number,) in rows.select(col(batch_column)).distinct().collect()]
+    return in_batch_order({number for (number,) in rows.select(col(batch_column)).distinct().collect()})
+
+
+def in_batch_order(numbers: Collection[int | None]) -> list[int]:
     if None in numbers:
         raise InvalidRequest("changes without a batch number cannot be put in order")
     return sorted(numbers)
 
 
 def batches_between(rows: DataFrame, batch_column: str, after: int | None, through: int | None = None) -> DataFrame:
-    """The rows of the batches above ``after`` and up to ``through``. None leaves that side open."""
+    """The rows of the batches above ``after`` and up to ``through``. None leaves that side open.
+
+    Rows without a batch number stay, so that they are refused later on instead of vanishing here.
+    """
+    batch = col(batch_column)
     if after is not None:
-        rows = rows.where(col(batch_column) > after)
-    return rows if through is None else rows.where(col(batch_column) <= through)
+        rows = rows.where(batch.isNull() | (batch > after))
+    return rows if through is None else rows.where(batch.isNull() | (batch <= through))

@@ -62,8 +62,8 @@ def send(options: argparse.Namespace) -> None:
 def serve(options: argparse.Namespace) -> None:
     """Answer the requests that arrive in an inbox, in the journal."""
     journal = _journal(options)
-    requests = Inbox(options.inbox, REQUEST_SCHEMA).stream(journal.warehouse.spark)
-    serve_requests(Subscription(requests, options.checkpoint, options.every), journal).awaitTermination()
+    inbox = Inbox(options.inbox, REQUEST_SCHEMA)
+    serve_requests(Subscription(inbox, options.checkpoint, options.every), journal).awaitTermination()
     journal.rows.orderBy("request_no", ascending=False).show(truncate=False)
 
 

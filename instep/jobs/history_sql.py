@@ -108,7 +108,9 @@ CUTOFF_VERDICTS = f"""
 
 RESYNCED_ACCOUNT_VERSIONS = f"""
     WITH source AS ({LOADED_EXTRACT}),
-    unchanged AS (SELECT * EXCLUDE (synced_at) FROM accounts INTERSECT SELECT * EXCLUDE (synced_at) FROM source)
+    confirmed AS (SELECT * EXCLUDE (synced_at) FROM accounts INTERSECT SELECT * EXCLUDE (synced_at) FROM source),
+    unread AS (SELECT account_id FROM account_extract EXCEPT SELECT account_id FROM source),
+    unchanged AS (SELECT account_id FROM confirmed UNION SELECT account_id FROM unread)
     SELECT *, '2025-02-01 00:00:00.000000' AS valid_from, '9999-12-31 23:59:59.999999' AS valid_to, true AS is_active
     FROM accounts SEMI JOIN unchanged USING (account_id)
     UNION ALL SELECT *, '2025-02-01 00:00:00.000000', '2025-02-28 23:59:59.999999', false

@@ -47,11 +47,13 @@ def drop_column(table: Table, column: str, at: datetime) -> Table:
     return _set_from(table, column, null(retired.type.spark), at, affected)
 
 
-def record_snapshot(table: Table, snapshot: DataFrame, compared: Sequence[str], at: datetime) -> Table:
+def record_snapshot(table: Table, snapshot: DataFrame, unread: DataFrame, compared: Sequence[str], at: datetime) -> Table:
     """Bring a history table in line with the rows that its source held at ``at``, one per key.
 
     An active version stays if the snapshot agrees with it in the ``compared`` columns, and is closed otherwise.
     Snapshot rows without such a version become versions. Recording a time again replaces what it added before.
+    ``unread`` has the keys of source rows that could not be read. Such a key has not vanished, and stays as it is
+    unless the snapshot has a row for it.
     """
     spec, key = table.spec, table.spec.require_key()
     start, _, active = cols(spec.require_history().names)
@@ -59,10 +61,12 @@ def record_snapshot(table: Table, snapshot: DataFrame, compared: Sequence[str],
     _require_nothing_later(table, at)
 
     earlier = table.where(start < moment)
-    source = snapshot.select(*cols(key), struct_of(compared).alias("__source"))
+    unknown = unread.select(*cols(key)).distinct().join(snapshot, key, "left_anti").withColumn("__unread", F.lit(True))
+    known = snapshot.select(*cols(key), struct_of(compared).alias("__source"))
+    source = known.unionByName(unknown, allowMissingColumns=True)
     current = earlier.rows.where(active)
     matched = HotKeys.find(current, key).join(current, source, salt=start)
-    is_outdated = differ(struct_of(compared), col("__source"))
+    is_outdated = differ(struct_of(compared), col("__source")) & F.isnull("__unread")
 
     confirmed = matched.where(~is_outdated).select(*cols(key)).distinct()
     bounds = dict(zip(spec.history.names, [moment, time_literal(OPEN_END), F.lit(True)], strict=True))

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.changes import BATCH, ENVELOPE, FILE, KIND, REPLACE, SEQ, UPDATE, of_kind
+from instep.changes import BATCH, FILE, KIND, REPLACE, SEQ, UPDATE, arrival, of_kind
 from instep.functions.columns import col
 from instep.functions.times import micros_between, start_of_hour
 from instep.operators.skew import Lookup
@@ -41,15 +41,23 @@ def lag_quantiles(changes: DataFrame, changed_column: str, synced_column: str) -
     return result.select(col(BATCH).alias("batch_no"), "lag_rows", *QUANTILES, "max_lag")
 
 
-def hourly_volume(changes: DataFrame, changed_column: str, synced_column: str) -> DataFrame:
-    """Replaces and updates per hour of source time, and how many of them took over an hour to load."""
+def timed_changes(changes: DataFrame, changed_column: str, synced_column: str) -> DataFrame:
+    """Each replace and update once, with its hour of source time and whether it was over an hour ``late``."""
     changed = col(changed_column)
-    is_late = col(synced_column) > changed + F.expr("INTERVAL 1 HOUR")
     timed = of_kind(changes, REPLACE, UPDATE).where(changed.isNotNull())
-    once = timed.select(*ENVELOPE, start_of_hour(changed).alias("hour_start"), is_late.alias("late")).distinct()
-    return once.groupBy("hour_start", col(KIND).alias("kind")).agg(
-        F.count("*").alias("changes"), F.count_if("late").alias("late_changes")
-    )
+    return timed.select(
+        col(BATCH).alias("batch_no"),
+        arrival().alias("arrival"),
+        col(KIND).alias("kind"),
+        start_of_hour(changed).alias("hour_start"),
+        (col(synced_column) > changed + F.expr("INTERVAL 1 HOUR")).alias("late"),
+    ).distinct()
+
+
+def hourly_volume(timed: DataFrame) -> DataFrame:
+    """The number of :func:`timed_changes` per hour and kind, and of the late ones among them."""
+    counts = F.count("*").alias("changes"), F.count_if("late").alias("late_changes")
+    return timed.groupBy("hour_start", "kind").agg(*counts)
 
 
 def estimate_changed_keys(feed: DataFrame, batch_column: str, key_column: str) -> DataFrame:

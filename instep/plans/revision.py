@@ -16,6 +16,7 @@ from instep.routing import TableName
 from instep.schema import Table
 from instep.session import run_together
 from instep.warehouse import Report, Warehouse
+from instep.warehouse.buckets import in_buckets, touched_partitions
 
 
 def part_after(last_batch: int | None) -> str:
@@ -33,6 +34,8 @@ class Revision:
         self.table = self._stored.table
         self.progress = self._stored.progress
         self.report_part = part_after(self.progress.last_batch)
+        # A cheaper way to store one particular state of the table, which any further change leaves behind.
+        self._shortcuts: dict[Table, Callable[..., None]] = {}
 
     def decode(self, source: ChangeSource) -> Changes:
         """Decode changes by the table's present schema. Those of a history table are read too often to redo that."""
@@ -51,15 +54,16 @@ class Revision:
 
     def apply_batches(self, changes: DataFrame, keep_rewound_updates: bool = False) -> None:
         """Apply good changes by the rules of the table's mode."""
-        if self.table.spec.history:
-            replayed = replay.apply_batches(self.table, changes, keep_rewound_updates)
-            self.table = replayed.table
+
+        def replay_batches(table: Table, batches: DataFrame) -> Table:
+            replayed = replay.apply_batches(table, batches, keep_rewound_updates)
             self.report(Report.SKIPPED, replayed.skipped.withColumn("key", F.to_json("key")))
-        else:
-            self.table = live.apply_batches(self._for_merging(), changes)
+            return replayed.table
+
+        self._merge(replay_batches if self.table.spec.history else live.apply_batches, changes)
 
     def upsert(self, changes: DataFrame) -> None:
-        self.table = live.upsert(self._for_merging(), changes)
+        self._merge(live.upsert, changes)
 
     def advance(self, **progress: object) -> None:
         self.progress = replace(self.progress, **progress)
@@ -80,7 +84,9 @@ class Revision:
             reported[report] = self._warehouse.record(self._stored.name, report, rows, self.report_part)
 
         writes = [partial(write, report) for report in self._reports]
-        if self.table is not self._stored.table:
+        if self.table in self._shortcuts:
+            self._shortcuts[self.table](self.progress, writes)
+        elif self.table is not self._stored.table:
             self._warehouse.publish(self._stored, self.table, self.progress, writes)
         else:
             run_together(self._warehouse.spark, *writes)
@@ -88,5 +94,20 @@ class Revision:
                 self._warehouse.amend(self._stored, self.table.spec, self.progress)
         return reported
 
-    def _for_merging(self) -> Table:
-        return self._warehouse.bucketed(self._stored) if self.table is self._stored.table else self.table
+    def _merge(self, operator: Callable[[Table, DataFrame], Table], changes: DataFrame) -> None:
+        """Run an operator that alters only the keys of the changes, on just their partitions if those are few.
+
+        The first such batch finds a large table without partitions, and gives it them for the sake of the next.
+        """
+        warehouse, stored = self._warehouse, self._stored
+        parts = warehouse.parts_wanted(stored) if self.table is stored.table else None
+        touched = touched_partitions(changes, stored.table.spec, parts) if parts else None
+        if touched is not None and parts == stored.layout.parts:
+            inside, outside = stored.split(touched)
+            merged = operator(inside, changes)
+            self.table = outside.plus(merged.rows)
+            self._shortcuts[self.table] = partial(warehouse.patch, stored, touched, merged)
+        else:
+            self.table = operator(in_buckets(self.table, parts), changes)
+            if touched is not None:
+                self._shortcuts[self.table] = partial(warehouse.publish, stored, self.table, parts=parts)

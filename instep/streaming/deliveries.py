@@ -2,19 +2,21 @@
 
 A file source promises neither order nor that all files of one write show up together, and batch numbers may
 have gaps. So every row carries a label with its ``__delivery``, the batch that its own ``__follows``, and the
-``__batch_rows`` to expect. Any streaming source whose rows have ``batch_no`` and these columns will do.
+``__batch_rows`` to expect.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.changes import in_batch_order
 from instep.session import local_rows
 
 LABEL_SCHEMA = "__delivery string, __follows int, __batch_rows bigint"
@@ -30,16 +32,18 @@ class Batch(NamedTuple):
     rows: int
 
 
-def list_batches(rows: DataFrame, follows: int | None = None) -> list[Batch]:
-    """The batches in ``rows``, in order. ``follows`` is the last batch sent before them, if any."""
-    sizes = sorted(rows.groupBy("batch_no").count().collect())
-    earlier = [follows, *(number for number, _ in sizes)]
-    return [Batch(number, before, size) for before, (number, size) in zip(earlier, sizes)]
+def list_batches(rows: DataFrame, *, follows: int | None) -> list[Batch]:
+    """The batches in ``rows``, in order. ``follows`` is the last one sent before, or None if these are the first ever."""
+    sizes = dict(rows.groupBy("batch_no").count().collect())
+    return [Batch(number, before, sizes[number]) for before, number in pairwise([follows, *in_batch_order(sizes)])]
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A shared folder of Parquet deliveries, whose rows have the declared ``schema`` and the label."""
+    """A shared folder of Parquet deliveries, whose rows have the declared ``schema`` and the label.
+
+    A delivery must stay until its batches are applied, since no copy is made of those that have to wait.
+    """
 
     folder: str
     schema: str
@@ -56,3 +60,10 @@ class Inbox:
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """The deliveries as a stream. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""
         return spark.readStream.schema(f"{self.schema}, {LABEL_SCHEMA}").options(**options).parquet(f"{self.folder}/*")
+
+    def read(self, spark: SparkSession, deliveries: Mapping[int, str]) -> DataFrame:
+        """The rows of some batches, each out of the one delivery named for it."""
+        folders = sorted(f"{self.folder}/{delivery}" for delivery in set(deliveries.values()))
+        rows = spark.read.schema(f"{self.schema}, {LABEL_SCHEMA}").parquet(*folders)
+        batch, named = F.col("batch_no"), F.map_from_arrays(F.lit(list(deliveries)), F.lit(list(deliveries.values())))
+        return rows.where(batch.isin(*deliveries) & (F.col(DELIVERY) == named[batch])).drop(*LABEL)

@@ -3,31 +3,50 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import logging
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from instep.changes import batches_between
+from instep.changes import batches_between, in_batch_order
 from instep.routing import TableName
-from instep.session import in_session
-from instep.streaming.deliveries import BATCH_ROWS, DELIVERY, FOLLOWS, LABEL
+from instep.scratch import temporary_checkpoints
+from instep.session import in_session, local_rows
+from instep.streaming.deliveries import LABEL, LABEL_SCHEMA, Inbox
 from instep.warehouse import Report, Warehouse
 
+log = logging.getLogger(__name__)
+
+_HELD_SCHEMA = f"batch_no int, {LABEL_SCHEMA}, arrived_rows bigint"
+
 
 @dataclass(frozen=True, eq=False)
 class Subscription:
-    """A stream of labelled rows and the shared folder for its checkpoint.
+    """An inbox to follow, and the shared folder for the stream's checkpoint.
 
     With ``every``, an interval such as ``"1 minute"``, the query stays up. Without it, the query ends when it
-    has caught up, and can be started again later.
+    has caught up, and can be started again later. ``options`` go to the file source, such as ``maxBytesPerTrigger``.
     """
 
-    rows: DataFrame
+    inbox: Inbox
     checkpoint: str
     every: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def start(self, spark: SparkSession, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call ``handle(rows, epoch)`` for every micro-batch. Its intermediate results are removed when it returns."""
+
+        def on_micro_batch(arrived: DataFrame, epoch: int) -> None:
+            with temporary_checkpoints(spark):
+                handle(in_session(spark, arrived), epoch)
+
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = self.inbox.stream(spark, **self.options).writeStream.option("checkpointLocation", self.checkpoint)
+        return writer.foreachBatch(on_micro_batch).trigger(**trigger).start()
 
 
 def follow(
@@ -41,49 +60,53 @@ def follow(
 
     ``apply`` must record the last of the numbers together with its effect, for ``last_applied`` to read; by
     default that is the named table's last batch. This one number is all the state needed to ignore repeated
-    deliveries and replayed micro-batches. Rows that are early or whose batch is incomplete wait in the table's
-    ``HELD`` report. There is no watermark, so no row is ever too late.
+    deliveries and replayed micro-batches. There is no watermark, so no row is ever too late.
+
+    A batch that is early or incomplete waits in the inbox, and only its label and count go to the table's ``HELD``
+    report. So does one that claims to be the first although the table has had others, until it is delivered again
+    with the batch that it follows. A row without a batch number stops the query.
     """
+    spark = warehouse.spark
     last_applied = last_applied or (lambda: warehouse.open(name).progress.last_batch)
     stream_id = hashlib.sha256(subscription.checkpoint.encode()).hexdigest()[:16]
 
-    def on_micro_batch(arrived: DataFrame, epoch: int) -> None:
+    def on_micro_batch(rows: DataFrame, epoch: int) -> None:
         part, last = f"{stream_id}_{epoch}", last_applied()
-        pending = arrived = in_session(warehouse.spark, arrived)
+        counts = arrived = batches_between(rows, "batch_no", last).groupBy("batch_no", *LABEL).count().collect()
         if (held := warehouse.report(name, Report.HELD)) is not None:
-            earlier = held.where(F.col("part").startswith(stream_id) & (F.col("part") != part))
-            pending = arrived.unionByName(earlier.drop("part"), allowMissingColumns=True)
-        counts = batches_between(pending, "batch_no", last).groupBy("batch_no", *LABEL).count().collect()
+            earlier = held.where(F.col("part").startswith(stream_id) & (F.col("part") != part)).drop("part")
+            counts = arrived + batches_between(earlier, "batch_no", last).collect()
         ready = _next_whole_batches(counts, last)
-        last = max(ready, default=last)
 
-        some_must_wait = any(last is None or count.batch_no > last for count in counts)
+        some_must_wait = any(count.batch_no not in ready for count in counts)
         if some_must_wait:
-            warehouse.record(name, Report.HELD, batches_between(arrived, "batch_no", last), part)
+            waiting = [count for count in arrived if count.batch_no not in ready]
+            warehouse.record(name, Report.HELD, local_rows(spark, _HELD_SCHEMA, waiting), part)
         if ready:
-            apply(_rows_of(pending, ready), list(ready))
+            apply(subscription.inbox.read(spark, ready), list(ready))
         if not some_must_wait:
             warehouse.clear(name, Report.HELD)
 
-    trigger = {"processingTime": subscription.every} if subscription.every else {"availableNow": True}
-    writer = subscription.rows.writeStream.option("checkpointLocation", subscription.checkpoint)
-    return writer.foreachBatch(on_micro_batch).trigger(**trigger).start()
+    return subscription.start(spark, on_micro_batch)
 
 
 def _next_whole_batches(counts: Iterable[Row], last: int | None) -> dict[int, str]:
     """The unbroken run of complete batches after ``last``, each with a delivery that holds all of it."""
-    whole = {arrived.batch_no: arrived for arrived in counts if arrived["count"] >= arrived[BATCH_ROWS]}
+    arrived: dict[int, Counter] = defaultdict(Counter)
+    for number, *label, rows in counts:
+        arrived[number][*label] += rows
+
     ready = {}
-    for number in sorted(whole):
-        follows = whole[number][FOLLOWS]
-        if follows is not None and (last is None or follows > last):
+    for number in in_batch_order(arrived):
+        whole = [(delivery, follows) for (delivery, follows, size), rows in arrived[number].items() if rows >= size]
+        due = [delivery for delivery, follows in whole if _is_due(follows, last)]
+        if not due:
+            if any(follows is None for _, follows in whole):
+                log.error("Batch %s claims to be the first, but batch %s came before it. It is held.", number, last)
             break
-        ready[number], last = whole[number][DELIVERY], number
+        ready[number], last = due[0], number
     return ready
 
 
-def _rows_of(pending: DataFrame, deliveries: dict[int, str]) -> DataFrame:
-    """The rows of some batches, each out of the one delivery named for it."""
-    named = F.map_from_arrays(F.lit(list(deliveries)), F.lit(list(deliveries.values())))
-    batch = F.col("batch_no")
-    return pending.where(batch.isin(*deliveries) & (F.col(DELIVERY) == named[batch])).drop(*LABEL)
+def _is_due(follows: int | None, last: int | None) -> bool:
+    return follows is last if None in (follows, last) else follows <= last

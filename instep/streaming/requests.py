@@ -35,7 +35,7 @@ def serve_requests(subscription: Subscription, journal: Journal) -> StreamingQue
     warehouse = journal.warehouse
 
     def answer(rows: DataFrame, _: list[int]) -> None:
-        for number, text in rows.select("batch_no", "request").distinct().orderBy("batch_no").collect():
+        for number, text in rows.select("batch_no", "request").distinct().orderBy("batch_no").toLocalIterator():
             try:
                 request = request_from_json(warehouse.spark, text)
             except Exception as error:

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from instep.changes import ChangeSource
 from instep.operators.audits import totals_by_batch
-from instep.operators.monitoring import hourly_volume
+from instep.operators.monitoring import hourly_volume, timed_changes
 from instep.plans.revision import Revision
 from instep.routing import TableName
 from instep.schema import Table, TableSpec
+from instep.scratch import checkpoint
 from instep.sources.feeds import Feed
 from instep.streaming.ordering import Subscription, follow
 from instep.warehouse import Report, Warehouse
@@ -120,18 +121,25 @@ def stream_volume(
 ) -> StreamingQuery:
     """Count the changes for a table of schema ``spec`` per hour of source time, in the table ``name``.
 
-    A copy has its original's batch number, so it is either counted with it or ignored with that whole batch.
-    No record of the rows seen is needed, however long the stream runs.
+    Rows count as they arrive, in whole batches or not, and however late. To tell copies, the arrival numbers of those
+    counted are kept in the ``COUNTED`` report. Only the batches that a micro-batch spans are read from it again.
     """
 
-    def apply(rows: DataFrame, batches: list[int]) -> None:
-        revision = Revision(warehouse, name)
-        new = hourly_volume(as_source(rows).decode(spec).good, changed_column, synced_column)
-        hours = revision.table.rows.unionByName(new).groupBy(*VOLUME.key)
-        revision.table = Table(hours.agg(*(F.sum(count).alias(count) for count in VOLUME.values)), VOLUME)
-        revision.advance(last_batch=batches[-1])
+    def count(rows: DataFrame, _: int) -> None:
+        revision, source = Revision(warehouse, name), as_source(rows)
+        # A part that was written before a stop, but never added to the counts, is written again under the same name.
+        revision.report_part = f"update_{revision.progress.updates}"
+        new = timed_changes(source.decode(spec).good, changed_column, synced_column)
+        if (batches := source.batches()) and (counted := warehouse.report(name, Report.COUNTED)) is not None:
+            earlier = counted.where(F.col("batch_no").isin(batches) & (F.col("part") != revision.report_part))
+            new = new.join(earlier, ["batch_no", "arrival"], "left_anti")
+        new = checkpoint(new)
+        hours = revision.table.rows.unionByName(hourly_volume(new)).groupBy(*VOLUME.key)
+        revision.table = Table(hours.agg(*(F.sum(total).alias(total) for total in VOLUME.values)), VOLUME)
+        revision.report(Report.COUNTED, new.select("batch_no", "arrival").sortWithinPartitions("batch_no"))
+        revision.advance(updates=revision.progress.updates + 1)
         revision.publish()
 
     if not warehouse.exists(name):
         warehouse.create(name, VOLUME)
-    return follow(subscription, warehouse, name, apply)
+    return subscription.start(warehouse.spark, count)

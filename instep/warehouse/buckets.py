@@ -1,32 +1,59 @@
-"""When a table is worth keeping in hash buckets of its key, and in how many."""
+"""When a table is worth dividing by the hash of its business key, and into how many parts.
+
+A large live table lies in Spark's buckets, so that no merge shuffles it, and each bucket in a partition, so that a
+small batch rewrites only a few. A history table gets only the partitions, because one key could fill a bucket.
+"""
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from instep.functions.columns import cols
-from instep.schema import Table
+from instep.schema import Table, TableSpec
 from instep.session import estimated_bytes, shuffle_partitions
 
-# Spark's default limit on the buckets of one table.
+PARTITION = "__partition"
+
+# Spark's default limit on the buckets of one table, and as many partitions as a metastore handles with ease.
 MAX_BUCKETS = 100_000
+MAX_PARTITIONS = 10_000
 
-# Buckets may be this many times smaller or larger than their target size.
+# Parts may be this many times smaller or larger than their target size.
 _SIZE_SLACK = 4
 
+# Touched partitions are written twice, so from this share on it is as cheap to write the whole table once.
+_MOST_TOUCHED_SHARE = 1 / 3
 
-def laid_out_for_merging(table: Table, bucket_bytes: int) -> Table:
-    """A stored table, in buckets of about ``bucket_bytes`` once that gives every shuffle partition a sizeable one.
 
-    Bucketing it is the shuffle which this merge needs anyway, and later merges need none until it outgrows its
-    buckets. History tables are left alone, because one business key could fill a bucket.
+def parts_wanted(table: Table, present: int | None, part_bytes: int) -> int | None:
+    """How many parts of about ``part_bytes`` a stored table should have, once each shuffle partition gets a fair one.
+
+    The ``present`` number stays until the table has clearly outgrown it.
     """
-    if table.spec.history or not table.spec.key:
-        return table
-    full_buckets = estimated_bytes(table.rows) / bucket_bytes
+    if not table.spec.business_key:
+        return None
+    full_parts = estimated_bytes(table.rows) / part_bytes
     partitions = shuffle_partitions(table.rows.sparkSession)
-    worthwhile_from = table.buckets * _SIZE_SLACK if table.buckets else partitions / _SIZE_SLACK
-    buckets = min(MAX_BUCKETS, max(partitions, math.ceil(full_buckets)))
-    if full_buckets < worthwhile_from or buckets == table.buckets:
+    worthwhile_from = present * _SIZE_SLACK if present else partitions / _SIZE_SLACK
+    return present if full_parts < worthwhile_from else min(MAX_BUCKETS, max(partitions, math.ceil(full_parts)))
+
+
+def in_buckets(table: Table, buckets: int | None) -> Table:
+    """Bucketing a live table is the shuffle that a large merge needs anyway, and later ones then need none."""
+    if table.spec.history or buckets in (None, table.buckets):
         return table
     return Table(table.rows.repartition(buckets, *cols(table.spec.key)), table.spec, buckets)
+
+
+def partition_of(spec: TableSpec, parts: int) -> Column:
+    """The hash is the one that Spark's buckets use, so that no bucket is spread over several partitions."""
+    return (F.pmod(F.hash(*cols(spec.business_key)), F.lit(parts)) % MAX_PARTITIONS).alias(PARTITION)
+
+
+def touched_partitions(changes: DataFrame, spec: TableSpec, parts: int) -> list[int] | None:
+    """The partitions that hold the keys of some changes, or None if they are too many to be worth singling out."""
+    touched = sorted(number for (number,) in changes.select(partition_of(spec, parts)).distinct().collect())
+    return touched if len(touched) <= _MOST_TOUCHED_SHARE * min(parts, MAX_PARTITIONS) else None

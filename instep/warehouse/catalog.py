@@ -59,8 +59,13 @@ class CatalogTable:
     def overwrite_partition(self, column: str, value: str, rows: DataFrame) -> None:
         self.spark.sql(f"INSERT OVERWRITE {self} PARTITION ({column} = {sql_string(value)}) TABLE {{rows}}", rows=rows)
 
-    def drop_partition(self, column: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS PARTITION ({column} = {sql_string(value)})")
+    def add_partitions(self, column: str, values: Sequence[str | int]) -> None:
+        if values:
+            self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(_partitions(column, values))}")
+
+    def drop_partitions(self, column: str, values: Sequence[str | int]) -> None:
+        if values:
+            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {', '.join(_partitions(column, values))}")
 
     def rename(self, target: CatalogTable) -> None:
         self.spark.sql(f"ALTER TABLE {self} RENAME TO {target}")
@@ -86,6 +91,10 @@ def clustered_by(key: Sequence[str], buckets: int | None) -> str:
     return f"CLUSTERED BY ({', '.join(map(quote, key))}) INTO {buckets} BUCKETS" if buckets else ""
 
 
+def _partitions(column: str, values: Sequence[str | int]) -> list[str]:
+    return [f"PARTITION ({column} = {sql_string(str(value))})" for value in values]
+
+
 def _property_list(properties: Mapping[str, str] | None) -> str:
     pairs = [f"{sql_string(name)} = {sql_string(value)}" for name, value in (properties or {}).items()]
     return f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""

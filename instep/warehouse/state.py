@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from instep.errors import SyncError
+from instep.functions.columns import col
 from instep.routing import TableName
 from instep.schema import Table, TableSpec
+from instep.warehouse.buckets import PARTITION
 from instep.warehouse.catalog import CatalogTable
 
 # The state is JSON in hexadecimal. Spark blanks out a plain property that names a column such as "url" or "token".
@@ -17,24 +19,38 @@ STATE_PROPERTY = "instep.state"
 
 @dataclass(frozen=True)
 class Progress:
-    """What a table's rows reflect: the last batch, the scheduled steps done, and the last numbered request."""
+    """What a table's rows reflect: the last batch, the scheduled steps done, and the last numbered request.
+
+    A table that does not go by batches counts its ``updates`` instead.
+    """
 
     last_batch: int | None = None
     steps: Sequence[str] = ()
     request: str | None = None
+    updates: int = 0
 
 
-@dataclass(frozen=True, eq=False)
-class StoredTable:
-    """A table as it was when opened. Its rows cannot be read once it has been replaced.
+@dataclass(frozen=True)
+class Layout:
+    """How the rows lie: partitioned by a hash into so many ``parts``, in ``buckets`` too, or in ``adopted`` files.
 
-    An ``adopted`` table still lies in files that the warehouse did not write.
+    A table with the new rows for some partitions of another names those that it ``replaces``.
     """
 
+    parts: int | None = None
+    buckets: int | None = None
+    adopted: bool = False
+    replaces: Sequence[int] = ()
+
+
+@dataclass(frozen=True, eq=False)
+class StoredTable:
+    """A table as it was when opened. Its rows cannot be read once it has been replaced."""
+
     name: TableName
     table: Table
     progress: Progress
-    adopted: bool
+    layout: Layout
 
     @classmethod
     def read(cls, name: TableName, entry: CatalogTable) -> StoredTable:
@@ -42,11 +58,19 @@ class StoredTable:
         if recorded is None:
             raise SyncError(f"{name} has no recorded schema: it was not made by this library")
         state = json.loads(bytes.fromhex(recorded))
-        table = Table(entry.rows(), TableSpec.from_dict(state["spec"]), state["buckets"])
-        return cls(name, table.project(), Progress(**state["progress"]), state["adopted"])
+        spec, progress = TableSpec.from_dict(state.pop("spec")), Progress(**state.pop("progress"))
+        layout = Layout(**state)
+        # Only a filter on the partitions makes Spark look up the size of their files.
+        rows = entry.rows().where(col(PARTITION) >= 0) if layout.parts else entry.rows()
+        return cls(name, Table(rows, spec, layout.buckets).project(), progress, layout)
+
+    def split(self, partitions: Sequence[int]) -> tuple[Table, Table]:
+        """The rows in some partitions, and those in all others. Each side reads only its own files."""
+        is_inside = col(PARTITION).isin(partitions)
+        return tuple(Table(self.table.rows.where(side), self.table.spec) for side in (is_inside, ~is_inside))
 
 
-def state_properties(spec: TableSpec, buckets: int | None, progress: Progress, adopted: bool) -> dict[str, str]:
+def state_properties(spec: TableSpec, progress: Progress, layout: Layout) -> dict[str, str]:
     """The table properties from which :meth:`StoredTable.read` gets these back."""
-    state = {"spec": spec.to_dict(), "buckets": buckets, "progress": asdict(progress), "adopted": adopted}
+    state = {"spec": spec.to_dict(), "progress": asdict(progress), **asdict(layout)}
     return {STATE_PROPERTY: json.dumps(state).encode().hex()}

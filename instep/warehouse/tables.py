@@ -1,7 +1,9 @@
 """Create, read, replace and drop destination tables.
 
 Parquet cannot be updated in place. New rows are written to a *staged* table; then comes the *switch*, in which
-the old table is renamed to *retired* and the staged one takes its name. Each table must have one writer at a time.
+the old table is renamed to *retired* and the staged one takes its name. If only a few partitions change, just
+their new rows are staged. Renaming those to *patch* decides the change, and they are then copied over the partitions,
+again if need be. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
@@ -21,18 +24,21 @@ from instep.functions.columns import col
 from instep.routing import TableName
 from instep.schema import Table, TableSpec
 from instep.scratch import scratch_path
-from instep.session import run_together
-from instep.warehouse.buckets import laid_out_for_merging
+from instep.session import run_together, setting
+from instep.warehouse.buckets import PARTITION, in_buckets, partition_of, parts_wanted
 from instep.warehouse.catalog import CatalogTable, clustered_by, located_at
-from instep.warehouse.state import Progress, StoredTable, state_properties
+from instep.warehouse.state import Layout, Progress, StoredTable, state_properties
 
 log = logging.getLogger(__name__)
 
 # A table's companions carry its name, this mark and their role: a report, its new rows, or its old rows.
 _COMPANION_MARK = "__instep_"
-_STAGED, _RETIRED = "staged", "retired"
+_STAGED, _PATCH, _RETIRED = "staged", "patch", "retired"
 _CATALOG_NAME = re.compile(r"[A-Za-z0-9_]+")
 
+# Unless this is off, Spark reads a bucket's files in separate tasks, and writes ever more of them.
+_SPLIT_BUCKETS_SETTING = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+
 SideJobs = Sequence[Callable[[], object]]
 
 
@@ -40,7 +46,8 @@ class Report(StrEnum):
     """Side tables that belong to a table, and are renamed and dropped with it.
 
     They hold its bad rows and faulty files, its history updates that did not apply, the keys that had several
-    active versions when it left history form, its totals after each batch, and streamed rows that wait their turn.
+    active versions when it left history form, its totals after each batch, the labels of streamed batches that wait
+    their turn, and which streamed rows it has counted.
     """
 
     REJECTED = "rejected"
@@ -48,6 +55,7 @@ class Report(StrEnum):
     SEVERAL_ACTIVE = "several_active"
     TOTALS = "totals"
     HELD = "held"
+    COUNTED = "counted"
 
 
 @dataclass(frozen=True)
@@ -81,24 +89,37 @@ class Warehouse:
         return self._holder(name) is not None
 
     def read(self, name: TableName) -> StoredTable:
-        """Look at a table without touching it. During a switch, or after an interrupted one, this is the original."""
+        """Look at a table without touching it. An unfinished switch shows the old rows, an unfinished patch the new."""
         if (holder := self._holder(name)) is None:
             raise TableNotFound(f"{name} does not exist")
-        return StoredTable.read(name, holder)
+        stored = StoredTable.read(name, holder)
+        if patch := self._unfinished_patch(stored):
+            _, others = stored.split(patch.layout.replaces)
+            return replace(stored, table=others.plus(patch.table.rows), progress=patch.progress)
+        return stored
 
     def open(self, name: TableName) -> StoredTable:
-        """Take up a table as its writer. If the last one stopped during a switch, this first restores the original."""
-        if self._holder(name) == (retired := self.entry(name, _RETIRED)):
+        """Take up a table as its writer. This first undoes a switch, or completes a patch, that was interrupted."""
+        if (holder := self._holder(name)) is None:
+            raise TableNotFound(f"{name} does not exist")
+        if holder == (retired := self.entry(name, _RETIRED)):
             log.warning("Restoring %s, whose replacement was interrupted.", name)
             retired.rename(self.entry(name))
             self.entry(name, _STAGED).drop()
-        return self.read(name)
+        stored = StoredTable.read(name, self.entry(name))
+        if patch := self._unfinished_patch(stored):
+            self._complete(patch, stored)
+            return self.read(name)
+        return stored
 
     def rows(self, name: TableName) -> DataFrame:
         return self.read(name).table.rows
 
+    def parts_wanted(self, stored: StoredTable) -> int | None:
+        return parts_wanted(stored.table, stored.layout.parts or stored.layout.buckets, self.bucket_bytes)
+
     def bucketed(self, stored: StoredTable) -> Table:
-        return laid_out_for_merging(stored.table, self.bucket_bytes)
+        return in_buckets(stored.table, self.parts_wanted(stored))
 
     def describe(self, name: TableName) -> TableSpec | None:
         """The stored schema in the source's terms, or None if there is no such table."""
@@ -109,30 +130,37 @@ class Warehouse:
 
     def create(self, name: TableName, spec: TableSpec) -> None:
         """Create an empty table, and its database if that is missing."""
-        self._claim(name, spec).create(spec.ddl, properties=self._state(spec, None, Progress()))
+        self._claim(name, spec).create(spec.ddl, properties=self._state(spec, Progress(), Layout()))
 
     def store(self, name: TableName, table: Table, progress: Progress = Progress(), alongside: SideJobs = ()) -> None:
         """Create a table with rows. It appears only once they are all written, and ``alongside`` has run."""
         target = self._claim(name, table.spec)
-        self._stage(name, table, progress, alongside).rename(target)
+        self._stage(name, table, progress, alongside, Layout(table.buckets, table.buckets)).rename(target)
 
     def adopt(self, name: TableName, spec: TableSpec, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is never changed or removed."""
-        self._claim(name, spec).create(spec.ddl, located_at(path), self._state(spec, None, Progress(), adopted=True))
+        self._claim(name, spec).create(spec.ddl, located_at(path), self._state(spec, Progress(), Layout(adopted=True)))
 
     def publish(
-        self, stored: StoredTable, table: Table, progress: Progress | None = None, alongside: SideJobs = ()
+        self,
+        stored: StoredTable,
+        table: Table,
+        progress: Progress | None = None,
+        alongside: SideJobs = (),
+        parts: int | None = None,
     ) -> None:
         """Replace a table with rows that may be computed from it. After a failure it is as it was.
 
-        The ``alongside`` jobs run while the rows are written, and must succeed for the switch to happen.
+        The ``alongside`` jobs run while the rows are written, and must succeed for the switch to happen. A table that
+        is not in buckets is only partitioned if ``parts`` asks for it.
         """
         name = stored.name
         current, retired = self.entry(name), self.entry(name, _RETIRED)
         if self._holder(name) != current:
             raise TableNotFound(f"{name} has gone since it was opened; open it again")
         retired.drop()
-        staged = self._stage(name, table, progress or stored.progress, alongside)
+        layout = Layout(table.buckets or parts, table.buckets)
+        staged = self._stage(name, table, progress or stored.progress, alongside, layout)
         try:
             current.rename(retired)
             staged.rename(current)
@@ -144,27 +172,35 @@ class Warehouse:
         retired.drop()
         log.info("Replaced %s.", current)
 
+    def patch(
+        self, stored: StoredTable, partitions: Sequence[int], table: Table, progress: Progress, alongside: SideJobs = ()
+    ) -> None:
+        """Like :meth:`publish`, but the rows replace only some partitions. The files of all others stay as they are."""
+        staged = self._stage(stored.name, table, progress, alongside, Layout(replaces=partitions))
+        staged.rename(self.entry(stored.name, _PATCH))
+        self._complete(self._unfinished_patch(stored), stored)
+
     def amend(self, stored: StoredTable, spec: TableSpec, progress: Progress | None = None) -> None:
         """Record progress, or a schema that :meth:`can_amend` allows, without rewriting any rows."""
         entry = self.entry(stored.name)
         if added := spec.columns[len(stored.table.spec.columns) :]:
             entry.add_columns(added)
-        entry.set_properties(self._state(spec, stored.table.buckets, progress or stored.progress, stored.adopted))
+        entry.set_properties(self._state(spec, progress or stored.progress, stored.layout))
 
     def can_amend(self, stored: StoredTable, spec: TableSpec) -> bool:
         """Whether the table's present files can be read under ``spec``, which may append columns and move the key.
 
         They cannot if they might hold unrecorded columns, as adopted data and an interrupted amendment do, if they
-        are in buckets of another key, or if a new column has a binary default, which Spark's reader cannot fill in.
+        are divided by another key, or if a new column has a binary default, which Spark's reader cannot fill in.
         """
         old = stored.table.spec
         kept, added = spec.columns[: len(old.columns)], spec.columns[len(old.columns) :]
         return (
             [(column.name, column.type) for column in kept] == [(column.name, column.type) for column in old.columns]
-            and not stored.adopted
-            and not (stored.table.buckets and spec.key != old.key)
+            and not stored.layout.adopted
+            and not ((stored.layout.parts or stored.layout.buckets) and spec.business_key != old.business_key)
             and not any(column.type.spark == "binary" and column.default is not None for column in added)
-            and self.entry(stored.name).rows().columns == old.names
+            and self.entry(stored.name).rows().drop(PARTITION).columns == old.names
         )
 
     def append(self, stored: StoredTable, rows: DataFrame) -> None:
@@ -188,7 +224,7 @@ class Warehouse:
 
     def drop(self, name: TableName) -> None:
         """Drop a table and its reports from the catalog. A missing table is fine."""
-        for companion in [*Report, _STAGED, _RETIRED, None]:
+        for companion in [*Report, _STAGED, _RETIRED, None, _PATCH]:
             self.entry(name, companion).drop()
 
     def record(self, name: TableName, report: Report, rows: DataFrame, part: str = "all") -> int:
@@ -201,7 +237,7 @@ class Warehouse:
         if count := entry.rows().where(col("part") == part).count():
             log.info("Wrote %d rows to %s, part %s.", count, entry, part)
         else:
-            entry.drop_partition("part", part)
+            entry.drop_partitions("part", [part])
         return count
 
     def report(self, name: TableName, report: Report) -> DataFrame | None:
@@ -224,21 +260,48 @@ class Warehouse:
                 constant(self.spark, column.default, column.type)
         entry = self.entry(name)
         entry.create_database(self._database_location(name))
+        self.entry(name, _PATCH).drop()
         return entry
 
-    def _stage(self, name: TableName, table: Table, progress: Progress, alongside: SideJobs) -> CatalogTable:
+    def _stage(self, name: TableName, table: Table, progress: Progress, alongside: SideJobs, layout: Layout) -> CatalogTable:
         staged, spec = self.entry(name, _STAGED), table.spec
         staged.drop()
-        staged.create(spec.ddl, clustered_by(spec.key, table.buckets), self._state(spec, table.buckets, progress))
+        partitioned = f"PARTITIONED BY ({PARTITION} int) " if layout.parts else ""
+        staged.create(spec.ddl, partitioned + clustered_by(spec.key, layout.buckets), self._state(spec, progress, layout))
         try:
-            run_together(self.spark, lambda: staged.append(table.project().rows), *alongside)
+            with setting(self.spark, _SPLIT_BUCKETS_SETTING, "false") if layout.buckets else nullcontext():
+                run_together(self.spark, lambda: staged.append(_with_partitions(table, layout.parts)), *alongside)
         except Exception:
             staged.drop()
             raise
         return staged
 
-    def _state(self, spec: TableSpec, buckets: int | None, progress: Progress, adopted: bool = False) -> dict[str, str]:
-        return state_properties(spec, buckets, replace(progress, request=self.request or progress.request), adopted)
+    def _unfinished_patch(self, stored: StoredTable) -> StoredTable | None:
+        entry = self.entry(stored.name, _PATCH)
+        return StoredTable.read(stored.name, entry) if stored.layout.parts and entry.exists() else None
+
+    def _complete(self, patch: StoredTable, stored: StoredTable) -> None:
+        """These steps can be repeated from the first after a stop anywhere. An emptied partition does not come back."""
+        entry = self.entry(stored.name)
+        # An interrupted insert may have left files in partitions that the catalog does not know yet.
+        entry.add_partitions(PARTITION, patch.layout.replaces)
+        entry.drop_partitions(PARTITION, patch.layout.replaces)
+        entry.append(_with_partitions(patch.table, stored.layout.parts))
+        entry.set_properties(state_properties(stored.table.spec, patch.progress, stored.layout))
+        self.entry(stored.name, _PATCH).drop()
+        log.info("Replaced %d partitions of %s.", len(patch.layout.replaces), entry)
+
+    def _state(self, spec: TableSpec, progress: Progress, layout: Layout) -> dict[str, str]:
+        return state_properties(spec, replace(progress, request=self.request or progress.request), layout)
 
     def _database_location(self, name: TableName) -> str | None:
         return self.location and f"{self.location}/{name.database.lower()}"
+
+
+def _with_partitions(table: Table, parts: int | None) -> DataFrame:
+    """The rows as they are stored. Unless they are in buckets, each partition is gathered, or split if it is hot."""
+    rows = table.project().rows
+    if not parts:
+        return rows
+    rows = rows.select("*", partition_of(table.spec, parts))
+    return rows if table.buckets else rows.hint("rebalance", col(PARTITION))
