@@ -47,7 +47,9 @@ def drop_column(table: Table, column: str, at: datetime) -> Table:
     return _set_from(table, column, null(retired.type.spark), at, affected)
 
 
-def record_snapshot(table: Table, snapshot: DataFrame, unread: DataFrame, compared: Sequence[str], at: datetime) -> Table:
+def record_snapshot(
+    table: Table, snapshot: DataFrame, unread: DataFrame, compared: Sequence[str], at: datetime
+) -> Table:
     """Bring a history table in line with the rows that its source held at ``at``, one per key.
 
     An active version stays if the snapshot agrees with it in the ``compared`` columns, and is closed otherwise.

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from instep.errors import SyncError
 from instep.session import setting
@@ -50,9 +50,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Sequence[Any]]:
     """A checkpoint, and some aggregates of its rows, which are taken on the way and so need no job of their own."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(value.alias(f"_{n}") for n, value in enumerate(measures))))
-    return stored, list(observation.get.values())
+    observed = rows.observe("measures", *(value.alias(f"_{n}") for n, value in enumerate(measures)))
+    stored = checkpoint(observed)
+    # An Observation would wait for a listener event, which a busy cluster may drop.
+    values = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, [values.get(n) for n in range(len(measures))]
 
 
 @contextmanager

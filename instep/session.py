@@ -45,7 +45,7 @@ def local_session(cores: int | str = "*", **settings: str) -> SparkSession:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
+    """Change a setting of the session for the length of a block. Of overlapping blocks, the first restores it."""
     before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
@@ -53,7 +53,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(name)
-        else:
+        elif before != value:
             spark.conf.set(name, before)
 
 

@@ -74,8 +74,8 @@ def split_files(batches: Iterable[pa.RecordBatch], rule: HeaderRule) -> Iterator
     """
     output = _Output(rule.columns)
     for carried, entry, pieces in _files(batches):
-        given = 0
-        for part in [Verdict(entry[STATUS])] if entry[STATUS] else parse_file(pieces, entry[CODEC], entry["__kind"], rule):
+        status, given = entry[STATUS], 0
+        for part in [Verdict(status)] if status else parse_file(pieces, entry[CODEC], entry["__kind"], rule):
             if isinstance(part, Verdict):
                 output.add_verdict(carried, part, given if given and part.status != "ok" else None)
             else:
@@ -133,10 +133,11 @@ class _Output:
             yield from self._rows(pa.Table.from_batches(files).take(owners), np.concatenate(positions), cells)
         if self._verdicts:
             files, statuses, details, positions = zip(*self._verdicts, strict=True)
-            yield from self._rows(pa.Table.from_batches(files), positions, [pa.table({STATUS: statuses, DETAIL: details})])
+            verdicts = pa.table({STATUS: statuses, DETAIL: details})
+            yield from self._rows(pa.Table.from_batches(files), positions, [verdicts])
         self._records, self._verdicts, self._bytes = [], [], 0
 
-    def _rows(self, carried: pa.Table, positions: Sequence[int | None], texts: Sequence[pa.Table]) -> list[pa.RecordBatch]:
+    def _rows(self, carried: pa.Table, positions: Sequence, texts: Sequence[pa.Table]) -> list[pa.RecordBatch]:
         filled = pa.concat_tables([self._no_texts, *texts], promote_options="default")
         columns = [*carried.columns, pa.array(positions, pa.int64()), *filled.columns]
         return pa.table(columns, [*carried.column_names, "__seq", *filled.column_names]).combine_chunks().to_batches()

@@ -45,7 +45,9 @@ def read_pieces(listings: Iterable[pa.RecordBatch], folder: str, piece_bytes: in
             yield _with_pieces(listing.take(entries), pieces, has_more)
 
 
-def _open(folder: str, name: str | None, connect: Callable[[str | None], tuple[fs.FileSystem, str]]) -> pa.NativeFile | None:
+def _open(
+    folder: str, name: str | None, connect: Callable[[str | None], tuple[fs.FileSystem, str]]
+) -> pa.NativeFile | None:
     """A name is a path below the folder, a full path in the folder's store, or a URI. Nothing in it is escaped."""
     if not name or "\0" in name:
         return None
@@ -71,4 +73,5 @@ def _pieces(file: pa.NativeFile | None, piece_bytes: int, overlap: int) -> Itera
 
 
 def _with_pieces(entries: pa.RecordBatch, pieces: list[bytes | None], has_more: list[bool]) -> pa.RecordBatch:
-    return entries.append_column("file_bytes", pa.array(pieces, pa.binary())).append_column(HAS_MORE, pa.array(has_more))
+    filled = entries.append_column("file_bytes", pa.array(pieces, pa.binary()))
+    return filled.append_column(HAS_MORE, pa.array(has_more))

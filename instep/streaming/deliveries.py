@@ -33,7 +33,7 @@ class Batch(NamedTuple):
 
 
 def list_batches(rows: DataFrame, *, follows: int | None) -> list[Batch]:
-    """The batches in ``rows``, in order. ``follows`` is the last one sent before, or None if these are the first ever."""
+    """The batches in ``rows``, in order. ``follows`` is the last one sent before, or None for the very first."""
     sizes = dict(rows.groupBy("batch_no").count().collect())
     return [Batch(number, before, sizes[number]) for before, number in pairwise([follows, *in_batch_order(sizes)])]
 

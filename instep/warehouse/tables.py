@@ -263,11 +263,14 @@ class Warehouse:
         self.entry(name, _PATCH).drop()
         return entry
 
-    def _stage(self, name: TableName, table: Table, progress: Progress, alongside: SideJobs, layout: Layout) -> CatalogTable:
+    def _stage(
+        self, name: TableName, table: Table, progress: Progress, alongside: SideJobs, layout: Layout
+    ) -> CatalogTable:
         staged, spec = self.entry(name, _STAGED), table.spec
         staged.drop()
         partitioned = f"PARTITIONED BY ({PARTITION} int) " if layout.parts else ""
-        staged.create(spec.ddl, partitioned + clustered_by(spec.key, layout.buckets), self._state(spec, progress, layout))
+        clustered = clustered_by(spec.key, layout.buckets)
+        staged.create(spec.ddl, partitioned + clustered, self._state(spec, progress, layout))
         try:
             with setting(self.spark, _SPLIT_BUCKETS_SETTING, "false") if layout.buckets else nullcontext():
                 run_together(self.spark, lambda: staged.append(_with_partitions(table, layout.parts)), *alongside)

@@ -78,7 +78,7 @@ def test_records_survive_any_quoting_line_end_and_block_size(data, width, block_
 
 
 @pytest.mark.parametrize("block_bytes", [3, 1000])
-@pytest.mark.parametrize("ending", [b'1,"open\n2,x\n', b'1,"a"b\n', b'1,"a""', b"1,\xc3", b"1,\xff\r2", b"1\n", b"1,2,3"])
+@pytest.mark.parametrize("ending", [b'1,"a\n2,x\n', b'1,"a"b\n', b'1,"a""', b"1,\xc3", b"1,\xff\r2", b"1\n", b"1,2,3"])
 def test_damage_is_noticed_in_any_block(ending, block_bytes):
     with pytest.raises(ValueError):
         records_of([b"id,b\n" + b"0,x\n" * 5 + ending], block_bytes=block_bytes)
