@@ -42,7 +42,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int, depth: int, seed: int) -> BoostedTrees:
-        """Newton steps on the logistic loss. Each tree sees some features, and rows drawn by how wrong they still are."""
+        """Newton steps on the logistic loss. Each tree sees some features, and rows drawn by their error so far."""
         random, scores, grown = np.random.default_rng(seed), np.zeros(len(labels)), []
         edges = np.array([_bin_edges(values) for values in features])
         binned = np.array([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, features, strict=True)])

@@ -47,7 +47,7 @@ _BLOCKS = {tag: MARKS[mark] for mark, tags in TAG_MARKS.items() for tag in tags.
 _TOKENS = {token: MARKS[mark] for mark, tokens in TOKEN_MARKS.items() for token in tokens.split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = set("button input select textarea".split())
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = _CONTROLS | set("audio canvas iframe noscript object script style svg template title video".split())
 _WHOLE_PAGE = set("html head body".split())
 _NAMING_ATTRIBUTES = set("class id role itemprop".split())
 
@@ -126,7 +126,10 @@ class Forest:
 
 
 class _TreeBuilder(HTMLParser):
-    """Builds the rows of a :class:`Forest`. Like a browser, it forgives missing and stray end tags."""
+    """Builds the rows of a :class:`Forest`. Like a browser, it forgives missing and stray end tags.
+
+    One line break is white space, and two in a row end a block.
+    """
 
     _END, _CONTROL_COUNT = 1, 6
 
@@ -138,9 +141,9 @@ class _TreeBuilder(HTMLParser):
         self.reset()
         # The open elements, each with its node, or with None if it is not read.
         self._open, self._open_tags = [], Counter()
-        self._run, self._run_link_chars, self._link_level = [], 0, 0
+        self._run, self._run_link_chars, self._link_level, self._follows_break = [], 0, 0, False
         self._push("html", self._add_node(0, 0))
-        self.feed(_MARKED_SECTION.sub("<! [", _ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿"))))
+        self.feed(_MARKED_SECTION.sub("<! [", _ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))))
         self.close()
         while self._open:
             self._pop()
@@ -149,15 +152,17 @@ class _TreeBuilder(HTMLParser):
         node = self._open[-1][1]
         if tag in _CONTROLS and node is not None:
             self.nodes[node][self._CONTROL_COUNT] += 1
+        # A custom element is a block, unless it comes in the middle of some text.
         is_block = tag in _BLOCKS or "-" in tag and not self._run
         if is_block:
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ()):
                 self._pop()
 
-        if tag == "br":
-            self.handle_data(" ")
-        elif tag == "hr" and node is not None:
+        if node is not None and (tag == "hr" or tag == "br" and self._follows_break):
             self._end_run()
+        elif tag == "br":
+            self.handle_data(" ")
+            self._follows_break = True
         elif tag in _VOID or tag in _WHOLE_PAGE:
             return
         elif self._open[-1][1] is None or tag in _UNREAD or attrs and _is_hidden(attrs):
@@ -180,6 +185,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._open[-1][1] is not None and (self._run or not data.isspace()):
             self._run.append(data)
+            self._follows_break = self._follows_break and data.isspace()
             if self._link_level:
                 self._run_link_chars += len(data.strip())
 

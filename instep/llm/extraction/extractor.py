@@ -31,7 +31,8 @@ def fit_extractor(
         pages = zip(htmls.to_pylist(), main_texts.to_pylist(), seeds.to_pylist(), strict=True)
         return pa.array([_labelled_nodes(*page, nodes_per_page).ravel() for page in pages], pa.list_(pa.float32()))
 
-    known = checkpoint(examples.select(*(F.make_valid_utf8(name).alias(name) for name in ("html", "main_text"))).dropna())
+    mended = [F.make_valid_utf8(name).alias(name) for name in ("html", "main_text")]
+    known = checkpoint(examples.select(*mended)).dropna()
     sample = sample_pages(known, max_pages, seed).withColumn("seed", F.xxhash64(F.lit(seed), "html", "main_text"))
     nodes = F.arrow_udf(describe, "array<float>")("html", "main_text", "seed").alias("nodes")
     spread = sample.repartition(examples.sparkSession.sparkContext.defaultParallelism)

@@ -10,7 +10,7 @@ import numpy as np
 from instep.llm.extraction.dom import MARKS, Forest
 
 CHROME_MARKS = ("chrome_tag", "chrome_token", "aside_token", "comment_token")
-_INHERITED_MARKS = (*CHROME_MARKS, "header", "header_token", "form", "article", "main", "content_token", "list", "table")
+_INHERITED_MARKS = (*CHROME_MARKS, *"header header_token form article main content_token list table".split())
 _SENTENCE_ENDS = tuple(".!?。")
 _ABSENT = -1
 
@@ -60,7 +60,7 @@ def node_features(forest: Forest) -> np.ndarray:
 def _sibling_features(forest: Forest, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
     nodes, parent = np.arange(len(chars)), forest.parent
     count = np.bincount(parent, forest.depth > 0, len(nodes))[parent]
-    _, kind, alike = np.unique(parent * (len(nodes) + 1) + forest.signature, return_inverse=True, return_counts=True)
+    _, kind, alike = np.unique(_sibling_kinds(forest), return_inverse=True, return_counts=True)
     following = np.where(forest.end < forest.end[parent], forest.end, _ABSENT)
     preceding = np.full(len(nodes), _ABSENT)
     preceding[following[following != _ABSENT]] = nodes[following != _ABSENT]
@@ -77,16 +77,22 @@ def _landmark_features(forest: Forest, own_chars: np.ndarray, blocks: np.ndarray
     headline = forest.best_of_page(forest.has("headline") * nodes)
     headed = np.isin(nodes, group[headline])
 
-    features = []
+    features, kinds = [], _sibling_kinds(forest)
     for landmark in (densest, headed):
         passed = np.cumsum(landmark)
         steps_down = np.where(forest.within(landmark), forest.depth - forest.depth[forest.nearest(landmark)], _ABSENT)
         fork = forest.nearest(forest.subtree_sums(landmark) > 0)
         steps_up = forest.subtree_sums(landmark * forest.depth)[root] - forest.depth[fork]
         features += steps_down, steps_up, forest.depth - forest.depth[fork], passed > passed[root], landmark[group]
+        features.append(forest.within(np.isin(kinds, kinds[landmark])))
     return features
 
 
+def _sibling_kinds(forest: Forest) -> np.ndarray:
+    """A number that siblings with the same tag and names share."""
+    return forest.parent * (len(forest.parent) + 1) + forest.signature
+
+
 def _of_nearest(forest: Forest, chosen: np.ndarray, value: np.ndarray) -> np.ndarray:
     return np.where(chosen, value, _ABSENT)[forest.nearest(chosen)]
 

@@ -7,6 +7,7 @@ or with meaningless ones, and so teach it to go by density and position.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +52,17 @@ class _Layout:
     def article(self) -> str:
         headline = self.main("h1", self.words(1, 12)) if self.chance(0.85) else ""
         parts = [self.main_part() for _ in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 30]))]
-        for _ in range(self.random.choice([0, 0, 0, 1, 2])):
-            intruder = self.random.choice([self.advert, self.links, self.form, self.teasers])()
-            parts.insert(self.random.randint(1, len(parts)), intruder)
-        if self.chance(0.15):
-            parts = [self.box("section", "part section", "".join(parts[at : at + 3])) for at in range(0, len(parts), 3)]
         if self.chance(0.2):
             headline = self.box("header", "entry-header title", headline)
-        body = self.box("div", "entry-content article-body text", "".join(parts)) if self.chance(0.3) else "".join(parts)
+        if self.chance(0.3):
+            headline, parts[0] = "", headline + parts[0]
+        if self.chance(0.25):
+            frame, size = self.box("section", "part section text", "{}"), self.random.randint(1, 6)
+            parts = [frame.format("".join(some)) for some in batched(parts, size)]
+        for _ in range(self.random.choice([0, 0, 1, 1, 2, 3])):
+            intruder = self.random.choice([self.advert, self.links, self.form, self.teasers, self.marked_aside])()
+            parts.insert(self.random.randint(1, len(parts)), intruder)
+        body = self.maybe_in("div", "entry-content article-body text", "".join(parts), chance=0.3)
         return self.box("article", "post story article content", headline + body + self.some(self.comments, chance=0.1))
 
     def main_part(self) -> str:
@@ -66,9 +70,9 @@ class _Layout:
             return self.repeat(2, 4, lambda: self.main(tag, self.words(1, longest)))
 
         makers = {
-            lambda: self.paragraph(): 20,
+            self.paragraph: 20,
             lambda: self.main(self.random.choice(["h2", "h3"]), self.words(1, 8)) + self.paragraph(): 3,
-            lambda: self.paragraph() + f"<ul>{several('li', 20)}</ul>": 2,
+            lambda: self.paragraph() + f"<ul>{several('li', 50)}</ul>": 2,
             lambda: self.paragraph() + f"<table><tr>{several('th', 2)}<tr>{several('td', 5)}</table>": 1,
             lambda: self.paragraph() + f"<figure><img>{self.main('figcaption', self.words(3, 15))}</figure>": 1,
             lambda: f"<blockquote>{self.paragraph()}</blockquote>": 1,
@@ -79,7 +83,8 @@ class _Layout:
     def paragraph(self) -> str:
         opening, closing = self.words(1, self.random.choice([5, 30, 60, 150])), self.words(1, 4) + self.stop
         self.main_blocks.append(f"{opening} {closing}")
-        return f"<{self.paragraph_tag}>{opening} {self.link(closing) if self.chance(0.2) else closing}</{self.paragraph_tag}>"
+        closing = self.link(closing) if self.chance(0.2) else closing
+        return f"<{self.paragraph_tag}>{opening} {closing}</{self.paragraph_tag}>"
 
     def main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
@@ -88,7 +93,8 @@ class _Layout:
     def header(self) -> str:
         name = self.link(self.words(1, 3)) if self.chance(0.6) else self.words(1, 3)
         logo = f"<h1>{name}</h1>" if self.chance(0.3) else f"<div>{name}</div>"
-        return self.box("header", "header masthead top", logo + self.some(self.remark, self.menu, self.form, chance=0.4))
+        extras = self.some(self.remark, self.menu, self.form, chance=0.4)
+        return self.box("header", "header masthead top", logo + extras)
 
     def menu(self) -> str:
         return self.box("nav", "menu nav navbar breadcrumbs", self.link_list(2))
@@ -103,30 +109,38 @@ class _Layout:
     def teasers(self) -> str:
         tag = self.random.choice(["div", "div", "article"]) if self.tags_mean else "div"
         told = self.repeat(1, 4, lambda: f"<{tag}><h3>{self.link(self.words(3, 9))}</h3>{self.remark(40)}</{tag}>")
-        return self.box("aside", "related recommended", self.some(self.heading) + self.random.choice([told, self.link_list(9)]))
+        listed = self.random.choice([told, self.link_list(9)])
+        return self.box("aside", "related recommended", self.some(self.heading) + listed)
 
     def advert(self) -> str:
-        """One without a link has to be marked, or nobody could tell it from a paragraph."""
-        if self.names_mean and self.chance(0.6):
-            return f'<div class="{self.random.choice(["ad", "advert", "sponsored"])}">{self.words(2, 40)}{self.stop}</div>'
-        return self.box("aside", "ad promo banner", self.some(self.remark) + self.link(self.words(3, 12)))
+        pitch = self.some(self.remark) + self.link(self.words(3, 12))
+        return self.some(self.marked_aside) or self.box("aside", "ad promo banner", pitch)
+
+    def marked_aside(self) -> str:
+        """Plain prose that only its tag or name tells from the article. An author who uses neither has none."""
+        frames = [f"<{tag}>{{}}</{tag}>" for tag in ("aside", "footer") if self.tags_mean]
+        frames += [f'<div class="{name}">{{}}</div>' for name in ("ad", "notice", "widget") if self.names_mean]
+        prose = self.random.choice([self.words(2, 60) + self.stop, self.repeat(1, 3, lambda: self.remark(80))])
+        return self.random.choice(frames).format(prose) if frames else ""
 
     def notice(self) -> str:
         answer = self.random.choice(["<button>ok</button>", self.link(self.words(1, 2)), ""])
         return self.box("dialog", "cookie consent notice alert", self.remark(45) + answer)
 
     def form(self) -> str:
-        fields = self.some(self.heading, self.remark) + f"<label>{self.words(1, 4)}</label><input><button>ok</button>"
+        controls = self.random.choice(["<input>", f"<label>{self.words(1, 4)}</label><input><button>ok</button>"])
+        fields = self.some(self.heading, lambda: self.remark(40)) + controls
         return self.maybe_in("div", "newsletter search signup", f"<form>{fields}</form>")
 
     def comments(self) -> str:
-        frame, reply = self.box("article", "comment reply", "{}"), self.some(lambda: self.link("reply"))
+        frame = self.box(self.random.choice(["article", "li"]), "comment reply item", "{}")
+        reply = self.some(lambda: self.link("reply"))
         byline = self.random.choice([self.box("div", "author meta", "{}"), self.link("{}"), "<b>{}</b>"])
         body = self.maybe_in("div", "comment-body content text", "{}")
 
         def comment() -> str:
             said = self.repeat(1, 2, lambda: self.remark(self.random.choice([15, 50, 120])))
-            return frame.format(byline.format(self.words(1, 4)) + body.format(said))
+            return frame.format(byline.format(self.words(1, 4)) + body.format(said) + reply)
 
         thread = self.some(self.heading, chance=0.7) + self.repeat(1, 7, comment) + self.some(self.form, chance=0.3)
         return self.box("section", "comments discussion responses", thread)
@@ -153,8 +167,8 @@ class _Layout:
         name = self.random.choice(names.split() if self.chance(self.names_mean) else ["", "xq", "kz", "wv"])
         return f'<{tag} class="{name}">{content}</{tag}>'
 
-    def maybe_in(self, tag: str, names: str, content: str) -> str:
-        return self.box(tag, names, content) if self.chance(0.5) else content
+    def maybe_in(self, tag: str, names: str, content: str, chance: float = 0.5) -> str:
+        return self.box(tag, names, content) if self.chance(chance) else content
 
     def some(self, *parts: Callable[[], str], chance: float = 0.5) -> str:
         return "".join(part() for part in parts if self.chance(chance))

@@ -40,11 +40,12 @@ HAND_WRITTEN = {
     """,
     "bare": f"""
         <div class="x1"><ul>{LINKS}</ul></div><div class="x2"><div class="x3">{STORY}</div>
-        <div class="x4"><h3>More</h3><ul>{LINKS}</ul></div></div><div class="x5">&copy; 2024 <a href="/">Imprint</a></div>
+        <div class="x4"><h3>More</h3><ul>{LINKS}</ul></div></div>
+        <div class="x5">&copy; 2024 <a href="/">Imprint</a></div>
     """,
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href='/'>Home</a> | <a href='/a'>About</a></table>",
     "in a form": f"<form><nav><ul>{LINKS}</ul></nav><div id=content>{STORY}</div><footer>Bye</footer></form>",
-    "flat": f"<body><nav><ul>{LINKS}</ul></nav>{STORY}<form><p>Get our letter.</p><input></form><footer>{REMARK}</footer>",
+    "flat": f"<nav><ul>{LINKS}</ul></nav>{STORY}<form><p>Get our letter.</p><input></form><footer>{REMARK}</footer>",
     "only the story": STORY,
 }
 
@@ -70,11 +71,11 @@ def article_of(page):
     ("page", "blocks"),
     [
         ("<p> a\n\t<b>b</b>c<br>d&nbsp;&amp;lt; &#x41;&copy<p>e</div>f", ["a bc d &lt; A©", "ef"]),
-        ("a<div>b<hr>c</div>d</p>e", ["a", "b", "c", "d", "e"]),
+        ("a<div>b<hr>c</div>d</p>e<br> <br>f", ["a", "b", "c", "d", "e", "f"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c --><svg><text>s</text></svg>x", ["x"]),
         ("<p>a<span hidden><span>b</span>c</span>d<p style='display: none'>e<p>f<button>g", ["ad", "f"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f", ["a", "b", "c", "d", "e", "f"]),
-        ("<![bad]>a < b &#" + "9" * 5000 + ";", ["a < b �"]),
+        ("<![bad]>a < b &#" + "9" * 5000 + ";", ["a < b \ufffd"]),
     ],
     ids=["inline", "runs", "unread", "hidden", "implied ends", "hostile"],
 )
