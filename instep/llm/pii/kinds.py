@@ -136,7 +136,7 @@ PATTERNED = (
         "phone",
         # North American numbers, national ones with a leading zero, and any that follow a country code.
         r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}"
-        r"|(?<=\+\d{1,3}[ .-]?)(?=(?:[ .()-]{0,2}\d){7})(?:\(\d{1,4}\) ?)?\d{1,12}(?:[ .-]\d{2,8}){0,4}",
+        r"|(?<=\+\d{1,3}[ .-]?)\(?\d(?:\)?[ .-]?\d){6,13}",
         lead=r"\+\d{1,3}[ .-]|\+\d|",
         grouped=True,
         template=_number_template,
@@ -153,7 +153,10 @@ FAMILY_NAME = Kind(
     completed=F.initcap,
 )
 
-KINDS = (*PATTERNED, GIVEN_NAME, FAMILY_NAME)
+# What was found only by its surroundings, such as a phone number whose country code is stuck to a word.
+OTHER = Kind("other", "(?s).+")
+
+KINDS = (*PATTERNED, GIVEN_NAME, FAMILY_NAME, OTHER)
 
 
 def by_kind(expression: Callable[[Kind], Column]) -> Column:

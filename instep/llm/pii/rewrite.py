@@ -36,7 +36,8 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     edits = replaced.groupBy("identity").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
 
     text, made = col("row", "text"), col("edits")
-    rewritten = F.when(made.isNull(), text).otherwise(interleave(F.split(text, mention_pattern(text)), made.replacement))
+    between_mentions = F.split(text, mention_pattern(text))
+    rewritten = F.when(made.isNull(), text).otherwise(interleave(between_mentions, made.replacement))
     columns = {name: rewritten if name.lower() == "text" else col("row", name) for name in docs.columns}
     if report:
         columns[report] = F.coalesce(F.transform(made, lambda one: one.dropFields("position")), F.array())

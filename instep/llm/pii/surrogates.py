@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col
-from instep.llm.pii.kinds import GIVEN_NAME, by_kind
+from instep.llm.pii.kinds import FAMILY_NAME, GIVEN_NAME, by_kind
 from instep.llm.pii.mentions import Digest
 from instep.llm.pii.names import GIVEN_NAMES
 from instep.llm.pii.templates import filled
@@ -28,11 +28,13 @@ def assign_surrogates(mentions: DataFrame, digest: Digest, store: Callable[[Data
     """
     originals = store(mentions.where(col("kind") != GIVEN_NAME.name).select("entity", "kind", "template").distinct())
     assigned = _swapped_given_names(mentions.sparkSession, digest)
-    waiting, taken = originals, originals.select(col("entity").alias("claim"))
+    as_family_names = assigned.withColumn("kind", F.lit(FAMILY_NAME.name)).select(digest(col("surrogate")))
+    waiting, taken = originals, originals.select(col("entity").alias("claim")).union(as_family_names)
     for turn in count():
         if waiting.isEmpty():
             return assigned
-        free = _candidates(waiting, turn).withColumn("claim", digest(col("surrogate"))).join(taken, "claim", "left_anti")
+        drawn = _candidates(waiting, turn).withColumn("claim", digest(col("surrogate")))
+        free = drawn.join(taken, "claim", "left_anti")
         awarded = free.groupBy("claim", "surrogate").agg(F.min("entity").alias("entity"))
         chosen = awarded.groupBy("entity").agg(F.min(F.struct("claim", "surrogate")).alias("choice"))
         settled = store(chosen.select("entity", "choice.*"))
