@@ -19,7 +19,7 @@ def anchor_places(length: int) -> int:
     return length - max(length // 4, 1) + 1
 
 
-def segments_of(text: Column, length: int) -> Column:
+def segments_of(text: Column | str, length: int) -> Column:
     """The segments that hold all windows of some bytes.
 
     Each is a number of ``windows`` from ``start`` on, whose anchor has the hash ``key`` and lies ``lead`` bytes into

@@ -42,8 +42,9 @@ def sort_buckets(segments: pa.RecordBatch, length: int, finer_reach: int) -> Ite
         numbers = start + low, start + high, segments["lead"].to_numpy()[owners] - low
         cuts = zip(firsts[owners] + low, firsts[owners] + high, strict=True)
         content = [data[a:b].tobytes() for a, b in cuts] if with_bytes else [None] * len(owners)
-        columns = segments["identity"].take(owners), *(pa.array(n, pa.int32()) for n in numbers)
-        return pa.record_batch([*columns, pa.array(content, pa.binary())], ["identity", "start", "end", "lead", "bytes"])
+        columns = [segments["identity"].take(owners), *(pa.array(n, pa.int32()) for n in numbers)]
+        names = ["identity", "start", "end", "lead", "bytes"]
+        return pa.record_batch([*columns, pa.array(content, pa.binary())], names)
 
     def extents(windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows of a segment all overlap in its anchor, so any choice of them covers one stretch."""

@@ -47,14 +47,13 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 200, bucket_size:
         removed = checkpoint(spans.groupBy("identity").agg(*edges).select("identity", _merged().alias("removed")))
 
     data, spans = col("row", "bytes"), F.coalesce("removed", F.array())
-    return packed(texts).join(removed, "identity", "left").select(
-        "row.doc_id", F.length(data).cast("long").alias("n_bytes"), spans.alias("removed"), _cut(data, spans).alias("kept")
-    )
+    results = {"n_bytes": F.length(data).cast("long"), "removed": spans, "kept": _between(data, spans)}
+    return packed(texts).join(removed, "identity", "left").withColumns(results).select("row.doc_id", *results)
 
 
 def _repeated_spans(texts: DataFrame, length: int, bucket_size: int, store: Store) -> Iterator[DataFrame]:
     """Spans ``(identity, start, end)`` that may overlap, level by level."""
-    anchored = store(texts.select(identity(texts), "bytes").select("identity", F.inline(segments_of(col("bytes"), length))))
+    anchored = store(texts.select(identity(texts), "bytes").select("identity", F.inline(segments_of("bytes", length))))
     end = (col("start") + col("windows") + (length - 1)).alias("end")
     yield anchored.where(col("key").isNull()).select("identity", "start", end).distinct()
 
@@ -127,11 +126,11 @@ def _merged() -> Column:
     return let(col("starts"), lambda starts: let(col("ends"), lambda ends: merge(starts, ends)))
 
 
-def _cut(data: Column, spans: Column) -> Column:
+def _between(data: Column, spans: Column) -> Column:
     """The bytes between the spans. They are joined as strings, which Spark neither checks nor changes."""
 
-    def between(whole: Column) -> Column:
+    def pieces(whole: Column) -> Column:
         starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(whole))
         return F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start).cast("string"))
 
-    return F.array_join(let(data, between), "").cast("binary")
+    return F.array_join(let(data, pieces), "").cast("binary")

@@ -38,7 +38,7 @@ ODD_ROWS = [
     (7, prose(6, 80), None),
     (None, prose(8, 70), "b"),
     (None, None, None),
-    (-9, "😀 日本語 \x00 é İ ▁ " + prose(9, 40), "é"),
+    (-9, "😀 日本語 \x00 e\u0301\u00a0İ ▁ " + prose(9, 40), "é"),
     (2**62, prose(10, 60_000), "a"),
     (11, "na " * 5000, "B"),
 ]

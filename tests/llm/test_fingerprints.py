@@ -42,7 +42,8 @@ def test_empty_sketches_are_only_like_each_other(spark):
 def test_sketches_merge_coarsen_and_survive_as_text(spark):
     texts = prose(1, 400), prose(1, 500), prose(2, 300)
     one, *others = (sketch(F.lit(text)) for text in texts)
-    merged, coarse, restored = spark.range(1).select(merge(one, *others), coarsen(one, 1 / 32), from_hex(to_hex(one))).first()
+    derived = merge(one, *others), coarsen(one, 1 / 32), from_hex(to_hex(one))
+    merged, coarse, restored = spark.range(1).select(*derived).first()
     assert merged == sorted({value for text in texts for value in expected_sketch(text)})
     assert (coarse, restored) == (expected_sketch(texts[0], 32), expected_sketch(texts[0]))
 

@@ -60,8 +60,8 @@ def test_every_prefix_of_the_schedule_is_close_to_the_weights(spark):
 
 def test_blocks_are_full_and_epochs_take_each_token_once(spark, configure, slicing):
     docs = documents(spark, ROWS)
-    blocks = sorted(mix_sources(docs, weights(spark, hot=1, b=1, c=9, gone=5), 0.8, 2.5, block_size=64).blocks().collect())
-    filled = Counter()
+    mixture = mix_sources(docs, weights(spark, hot=1, b=1, c=9, gone=5), 0.8, 2.5, block_size=64)
+    blocks, filled = sorted(mixture.blocks().collect()), Counter()
     for piece in blocks:
         assert piece.offset == filled[piece.slot]
         filled[piece.slot] += piece.length

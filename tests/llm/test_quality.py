@@ -29,7 +29,7 @@ def test_measures_at_their_edges(spark):
         "x " * 5,
         "x " * 6,
         "a b c d e f z a b c d e y b c d e f",
-        "same\n\nsame\n \n \nsame \nsame\r\nSame\n<#*$%&|> @ x y",
+        "same\n\nsame\n \n \nsame \nsame\r\nSame\n<#*$%&|> @\u00a0x y",
         prose(2, 9),
         prose(2, 10),
     ]
@@ -38,7 +38,8 @@ def test_measures_at_their_edges(spark):
 
 
 def test_a_bad_host_takes_its_good_pages_along_but_a_small_one_gets_the_benefit_of_the_doubt(spark, slicing):
-    records = {f"fine{n}": (36 + n % 3, 4 - n % 3) for n in range(30)} | {"spam": (10, 70), "small": (1, 2), None: (1, 9)}
+    records = {f"fine{n}": (36 + n % 3, 4 - n % 3) for n in range(30)}
+    records |= {"spam": (10, 70), "small": (1, 2), None: (1, 9)}
     spam = " ".join(f"{word}$$$" for word in words(prose(0, 30)))
     rows = [(1, text, host) for host, (good, bad) in records.items() for text in [prose(1, 30)] * good + [spam] * bad]
     judged = judge_documents(documents(spark, rows))

@@ -62,7 +62,8 @@ def clustered(count, seed=0):
 def test_vertical_counters_find_exactly_the_close_lanes(radius):
     values = clustered(128)
     probes, blocks = np.repeat(values, 2), np.tile([0, 1], len(values))
-    close = lanes_within(to_planes(np.array(values)), probes, blocks, np.full(len(probes), 2**64 - 1, np.uint64), radius)
+    all_lanes = np.full(len(probes), 2**64 - 1, np.uint64)
+    close = lanes_within(to_planes(np.array(values)), probes, blocks, all_lanes, radius)
     assert close.tolist() == [
         sum(1 << lane for lane in range(64) if distance(probe, values[64 * block + lane]) <= radius)
         for probe, block in zip(probes.tolist(), blocks.tolist())

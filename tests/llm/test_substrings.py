@@ -32,7 +32,7 @@ def brute_force(rows, length):
 
 def assert_like_brute_force(docs, rows, length, **options):
     found = remove_repeated_substrings(docs, length, **options).collect()
-    assert Counter((n, size, tuple(spans), kept) for n, size, spans, kept in found) == Counter(brute_force(rows, length))
+    assert Counter((*row[:2], tuple(row.removed), row.kept) for row in found) == Counter(brute_force(rows, length))
 
 
 @settings(deadline=None)
