@@ -35,18 +35,8 @@ def replay(rows: pa.Table, key: Sequence[str], keep_rewound_updates: bool) -> pa
     key_numbers = _ranks(*(pc.rank(rows[name], tiebreaker="dense").to_numpy() for name in key))
     in_turn = _in_turn(rows, key_numbers)
     rows = rows.take(in_turn)
-    keys = _Timelines(rows, key_numbers[in_turn])
-    steps, firsts = np.unique(rows["step"].to_numpy(), return_index=True)
-    for step, changes in zip(steps, np.split(np.arange(len(rows)), firsts[1:]), strict=True):
-        turn = step % len(TURNS)
-        if turn == REWIND:
-            keys.rewind(changes, step)
-        elif turn == UPDATE:
-            keys.update(changes, step, keep_rewound_updates)
-        elif turn == REPLACE:
-            keys.replace(changes)
-        else:
-            keys.close_active(changes)
+    keys = _Timelines(rows, key_numbers[in_turn], keep_rewound_updates)
+    keys.apply(np.arange(len(rows)))
     return _gather(rows, keys)
 
 
@@ -60,54 +50,62 @@ def _in_turn(rows: pa.Table, key: np.ndarray) -> np.ndarray:
 class _Timelines:
     """The state of a group, as arrays with one entry per row. Each step is given the row numbers of its changes.
 
-    Any stored row, replace or update may be a version of the table, and ``present`` tells which are now. Rows with
-    the same ``place`` have the same key and start. ``parent`` is the version that an applied update inherits from,
+    Any stored row, replace or update may be a version of the table, and ``versions`` are those that now are. Rows
+    with the same ``place`` have the same key and start. ``parent`` is the version that an applied update inherits from,
     and ``reopens`` tells that this one was not active. ``closed_by`` is the change that ended a version.
     """
 
-    def __init__(self, rows: pa.Table, key: np.ndarray) -> None:
+    def __init__(self, rows: pa.Table, key: np.ndarray, keep_rewound_updates: bool) -> None:
         count = len(rows)
-        self.key = key
-        self.start = _numbers(rows["start"])
+        self.key, self.keep_rewound_updates = key, keep_rewound_updates
+        self.step, self.start = _numbers(rows["step"]), _numbers(rows["start"])
         self.place = _ranks(self.key, self.start)
         self.active = rows["active"].fill_null(False).to_numpy().copy()
-        self.present = np.zeros(count, bool)
+        self.versions = np.empty(0, np.int64)
         self.closed_by = np.full(count, _NO_ROW)
         self.parent = np.arange(count)
         self.reopens = np.zeros(count, bool)
         self.reason = np.full(count, _APPLIED)
         self.rewound_at = np.full(self.key.max() + 1, _EARLIEST)
 
-    def rewind(self, changes: np.ndarray, step: int) -> None:
+    def apply(self, changes: np.ndarray) -> None:
+        """Take some steps. Each half sees only the versions that it can reach, so a long backlog is not quadratic."""
+        steps = self.step[changes]
+        if steps[0] == steps[-1]:
+            [self.rewind, self.update, self.replace, self.close_active][steps[0] % len(TURNS)](changes)
+            return
+        settled = self._set_aside_settled(changes)
+        for half in np.split(changes, [np.searchsorted(steps, max(steps[len(steps) // 2], steps[0] + 1))]):
+            self.apply(half)
+        self.versions = np.append(self.versions, settled)
+
+    def rewind(self, changes: np.ndarray) -> None:
         """Remove a key's versions from its least announced start on, and close the active ones that remain."""
-        cut = self._per_key(np.minimum, changes, self.start[changes], _LATEST)
-        self.present &= self.start < cut[self.key]
+        self.versions = self.versions[self._start_before(changes)]
         self.close_active(changes)
-        self.rewound_at[self.key[changes]] = step
+        self.rewound_at[self.key[changes]] = self.step[changes]
 
     def replace(self, changes: np.ndarray) -> None:
         """The last change for a place takes it over."""
-        last = np.full(self.place.max() + 1, _NO_ROW)
-        np.maximum.at(last, self.place[changes], changes)
-        self.present &= last[self.place] == _NO_ROW
-        self.present[last[last != _NO_ROW]] = True
+        places, last = np.unique(self.place[changes[::-1]], return_index=True)
+        self.versions = np.append(self.versions[~np.isin(self.place[self.versions], places)], changes[::-1][last])
 
     def close_active(self, changes: np.ndarray) -> None:
         """The first of a key's changes closes its active versions."""
-        closer = self._per_key(np.minimum, changes, changes, _LATEST)[self.key]
-        closing = np.flatnonzero(self.present & self.active & (closer != _LATEST))
-        self._close(closing, closer[closing])
+        closer = self._per_key(np.minimum, changes, changes, _LATEST)[self.key[self.versions]]
+        is_closing = self.active[self.versions] & (closer != _LATEST)
+        self._close(self.versions[is_closing], closer[is_closing])
 
-    def update(self, changes: np.ndarray, step: int, keep_rewound_updates: bool) -> None:
+    def update(self, changes: np.ndarray) -> None:
         """A key takes the first update of each start after its newest version, up to the first that clears the flag."""
-        versions = np.flatnonzero(self.present)
+        versions, step = self.versions, self.step[changes[0]]
         owner, is_active = self.key[versions], self.active[versions]
         newest = self._per_key(np.maximum, versions, self.start[versions], _EARLIEST)
         actives = self._per_key(np.add, versions[is_active], 1, 0)
         rewound = self.rewound_at == step - UPDATE + REWIND
 
         # The chain needs a base to inherit from: the only active version, or the newest one after a rewind.
-        is_resumed = keep_rewound_updates & rewound[owner] & (self.start[versions] == newest[owner])
+        is_resumed = self.keep_rewound_updates & rewound[owner] & (self.start[versions] == newest[owner])
         bases = versions[is_active & (actives[owner] == 1) | is_resumed]
         base = self._per_key(np.maximum, bases, bases, _NO_ROW)
 
@@ -129,9 +127,23 @@ class _Timelines:
         """Each added version inherits from the one before it, and closes that one if it is active."""
         parents = np.where(_starts_run(self.key[added]), base[self.key[added]], np.roll(added, 1))
         closing = self.active[parents]
-        self.present[added], self.parent[added], self.reopens[added] = True, parents, ~closing
+        self.versions, self.parent[added], self.reopens[added] = np.append(self.versions, added), parents, ~closing
         self._close(parents[closing], added[closing])
 
+    def _set_aside_settled(self, changes: np.ndarray) -> np.ndarray:
+        """Take out the inactive versions that start before all rewinds and replaces, except each key's newest."""
+        versions, reaching = self.versions, np.isin(self.step[changes] % len(TURNS), [REWIND, REPLACE])
+        is_past = ~self.active[versions] & self._start_before(changes[reaching])
+        newest = self._per_key(np.maximum, versions[is_past], self.start[versions[is_past]], _EARLIEST)
+        is_settled = is_past & (self.start[versions] < newest[self.key[versions]])
+        self.versions = versions[~is_settled]
+        return versions[is_settled]
+
+    def _start_before(self, changes: np.ndarray) -> np.ndarray:
+        """Which versions start before all of the changes to their key."""
+        earliest = self._per_key(np.minimum, changes, self.start[changes], _LATEST)
+        return self.start[self.versions] < earliest[self.key[self.versions]]
+
     def _close(self, versions: np.ndarray, changes: np.ndarray) -> None:
         self.active[versions], self.closed_by[versions] = False, changes
 
@@ -142,7 +154,7 @@ class _Timelines:
 
 
 def _gather(rows: pa.Table, keys: _Timelines) -> pa.Table:
-    kept, cells = np.flatnonzero(keys.present | (keys.reason != _APPLIED)), {}
+    kept, cells = np.sort(np.append(keys.versions, np.flatnonzero(keys.reason != _APPLIED))), {}
     for name in rows.column_names:
         if FLAG_PREFIX + name in rows.column_names:
             has_own = rows[FLAG_PREFIX + name].to_numpy() | (keys.reopens if name == "end" else False)
