@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col
+from instep.llm.rows import identity
 from instep.llm.text import let, shingle_hashes
+from instep.operators.skew import Lookup
 
 DEFAULT_FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -51,9 +53,17 @@ def merge(*sketches: Column) -> Column:
     return F.sort_array(F.array_distinct(F.concat(*sketches)))
 
 
-def merge_by(sketched: DataFrame, key: str) -> DataFrame:
-    """The merged ``sketch`` of each ``key``, as one row per ``hash``, since that of a large group fits in no row."""
-    return sketched.select(col(key).alias("key"), F.explode("sketch").alias("hash")).distinct()
+def containment_in(sketched: DataFrame, collection: DataFrame) -> DataFrame:
+    """For each distinct sketched row, the estimated share of its shingles that occur anywhere in a ``collection``.
+
+    The merged sketch of a collection fits in no row, so it is a table of hashes. The result has ``doc_id``, the
+    ``shared`` hashes and the ``containment``, which is 0 for an empty sketch or collection.
+    """
+    merged = Lookup.of(collection.select(F.explode("sketch").alias("hash"), F.lit(1).alias("hit")).distinct(), ["hash"])
+    hashes = sketched.select(identity(sketched), "sketch").dropDuplicates(["identity"])
+    found = merged.join_to(hashes.select("identity", F.explode_outer("sketch").alias("hash")), salt=col("identity"))
+    share = F.count("hit").alias("shared"), (F.count("hit") / F.count("*")).alias("containment")
+    return found.groupBy("identity").agg(*share).select("identity.doc_id", "shared", "containment")
 
 
 def compare(one: Column, other: Column) -> Column:

@@ -2,9 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from instep.llm.fingerprints import coarsen, compare, fingerprint_documents, from_hex, merge, merge_by, sketch, to_hex
+from instep.llm.fingerprints import (
+    coarsen,
+    compare,
+    containment_in,
+    fingerprint_documents,
+    from_hex,
+    merge,
+    sketch,
+    to_hex,
+)
 from tests.helpers import assert_rows, plan_of
-from tests.llm.corpora import ODD_ROWS, prose, words
+from tests.llm.corpora import ODD_ROWS, of_texts, prose, words
 
 
 def expected_sketch(text, scale=8):
@@ -48,6 +57,9 @@ def test_sketches_merge_coarsen_and_survive_as_text(spark):
     assert (coarse, restored) == (expected_sketch(texts[0], 32), expected_sketch(texts[0]))
 
 
-def test_groups_merge_into_rows(odd_docs):
-    expected = {(source, value) for _, text, source in ODD_ROWS for value in expected_sketch(text)}
-    assert_rows(merge_by(fingerprint_documents(odd_docs), "source"), expected)
+def test_documents_are_looked_for_in_a_whole_collection(spark, odd_docs, slicing):
+    texts = [prose(6, 40), prose(10, 45_000), prose(10, 100), None]
+    merged = {value for text in texts for value in expected_sketch(text)}
+    sketches = [(doc_id, set(expected_sketch(text))) for doc_id, text, _ in set(ODD_ROWS)]
+    expected = [(doc_id, len(own & merged), len(own & merged) / max(len(own), 1)) for doc_id, own in sketches]
+    assert_rows(containment_in(*map(fingerprint_documents, [odd_docs, of_texts(spark, texts)])), expected)
