@@ -66,6 +66,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def resolved_uri(spark: SparkSession, folder: str) -> str:
+    """Where an existing folder really is, given the cluster's default file system and mount table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).resolvePath(path).toString()
+
+
 def local_rows(spark: SparkSession, schema: str | StructType, rows: Sequence[Sequence]) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow makes them part of the plan, with no Python worker involved."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

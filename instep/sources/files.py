@@ -30,7 +30,7 @@ from instep.functions.columns import col, cols, is_true, null, quote
 from instep.operators.skew import Lookup
 from instep.schema import TableSpec
 from instep.scratch import measured_checkpoint
-from instep.session import local_rows, shuffle_partitions
+from instep.session import local_rows, resolved_uri, shuffle_partitions
 from instep.sources import csv_records, csv_text, folders
 from instep.sources.csv_records import CODEC, CONTENT, DETAIL, IS_LAST, STATUS
 from instep.sources.csv_text import CODECS
@@ -100,10 +100,11 @@ class ChangeFiles:
 
     def _pieces_from_folder(self) -> DataFrame:
         spark = self.listing.sparkSession
-        blocks = max(int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES))) // AES_BLOCK_BYTES, 1)
+        wanted_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+        piece_bytes = max(wanted_bytes // AES_BLOCK_BYTES, 1) * AES_BLOCK_BYTES
         entries = self.listing.select(StructType.fromDDL(LISTING_SCHEMA).names)
         schema = entries.schema.toNullable().add("file_bytes", "binary").add(HAS_MORE, "boolean")
-        read = partial(folders.read_pieces, folder=self.store, piece_bytes=blocks * AES_BLOCK_BYTES)
+        read = partial(folders.read_pieces, folder=resolved_uri(spark, self.store), piece_bytes=piece_bytes)
         return entries.repartition(shuffle_partitions(spark), "file_id").mapInArrow(read, schema)
 
     def where(self, condition: Column | str) -> ChangeFiles:

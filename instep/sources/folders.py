@@ -54,7 +54,11 @@ def _open(
     (own_store, path), (store, base) = (_LOCATION.fullmatch(text).groups() for text in (name, folder))
     files, root = connect(own_store or store)
     path = root.rstrip("/") + posixpath.join(base, path)
-    return files.open_input_file(path) if files.get_file_info(path).is_file else None
+    if files.get_file_info(path).is_file:
+        return files.open_input_file(path)
+    if not store and not posixpath.isdir(base):
+        raise FileNotFoundError(f"this executor cannot see {folder}")
+    return None
 
 
 def _connect(store: str | None) -> tuple[fs.FileSystem, str]:

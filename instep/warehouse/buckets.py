@@ -54,6 +54,12 @@ def partition_of(spec: TableSpec, parts: int) -> Column:
 
 
 def touched_partitions(changes: DataFrame, spec: TableSpec, parts: int) -> list[int] | None:
-    """The partitions that hold the keys of some changes, or None if they are too many to be worth singling out."""
-    touched = sorted(number for (number,) in changes.select(partition_of(spec, parts)).distinct().collect())
-    return touched if len(touched) <= _MOST_TOUCHED_SHARE * min(parts, MAX_PARTITIONS) else None
+    """The partitions that hold the keys of some changes, or None if they are too many to be worth singling out.
+
+    The first rows of a widely spread backlog already show that, which spares a pass over the rest.
+    """
+    partitions, numbers = min(parts, MAX_PARTITIONS), changes.select(partition_of(spec, parts))
+    touched, most = numbers.take(partitions), _MOST_TOUCHED_SHARE * partitions
+    if len(touched) == partitions and len(set(touched)) <= most:
+        touched = numbers.distinct().collect()
+    return sorted(number for (number,) in set(touched)) if len(set(touched)) <= most else None

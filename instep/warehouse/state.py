@@ -66,6 +66,7 @@ class StoredTable:
 
     def split(self, partitions: Sequence[int]) -> tuple[Table, Table]:
         """The rows in some partitions, and those in all others. Each side reads only its own files."""
+        # A filter can still use the column that the table's projection has left out.
         is_inside = col(PARTITION).isin(partitions)
         return tuple(Table(self.table.rows.where(side), self.table.spec) for side in (is_inside, ~is_inside))
 

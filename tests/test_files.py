@@ -16,7 +16,7 @@ from instep.changes import unmodified_names
 from instep.operators import live
 from instep.plans.request_json import request_from_json
 from instep.session import local_rows
-from instep.sources import csv_records, csv_text
+from instep.sources import csv_records, csv_text, folders
 from instep.sources.files import LISTING_SCHEMA, PIECE_BYTES_SETTING, check_files, file_list
 from tests.change_files import COMPRESS, KEY, encrypt, entry, files
 from tests.helpers import NAME, PAIRS, VERSIONS, assert_rows, plan_of, table
@@ -166,6 +166,12 @@ def test_every_listed_path_is_opened_whatever_its_name(spark, tmp_path):
     assert_rows(parsed.faulty.select("file_id", "cause"), [(n, "missing") for n in (7, 8, 9)])
 
 
+def test_a_folder_that_an_executor_cannot_see_is_not_taken_for_missing_files(spark, tmp_path):
+    listing = file_list(spark, 1, {"replace": ["a.csv"]}).toArrow().to_batches()
+    with pytest.raises(FileNotFoundError, match="cannot see"):
+        list(folders.read_pieces(listing, str(tmp_path / "not mounted"), piece_bytes=16))
+
+
 @pytest.mark.parametrize("piece_bytes", [16, 1000])
 def test_files_are_read_and_decrypted_in_pieces(spark, configure, tmp_path, piece_bytes):
     configure(PIECE_BYTES_SETTING, piece_bytes)
