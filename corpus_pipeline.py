@@ -14,7 +14,7 @@ from instep.llm.pieces import encode_documents, read_model
 from instep.llm.pii import replace_personal_data
 from instep.llm.quality import keep_good_documents
 from instep.llm.simhash import drop_near_duplicates
-from instep.scratch import scratch_path
+from instep.scratch import loop_storage, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder. They hand over through Parquet in the shared folder."""
-    folder, docs = scratch_path(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = spark.read.parquet(f"{folder}/{name}.parquet")
-    return docs
+    """Apply all stages to the table ``documents`` of a folder. They hand over through Parquet in the shared folder.
+
+    Only the result stays there. The tables in between, two of which still hold personal data, are removed.
+    """
+    docs, result = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
+    *earlier, last = (stage for _, stage in STAGES)
+    with loop_storage(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(result)
+    return spark.read.parquet(result)
