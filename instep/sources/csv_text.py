@@ -33,8 +33,9 @@ BLOCK_BYTES = 1 << 20
 # A Spark row cannot hold much more. Without a bound, an unclosed quote would draw the rest of its file into memory.
 _MAX_RECORD_BYTES = 1 << 30
 
-_QUOTED = rb'(?<![^,\n])"(?:[^"]++|"")*+"'
-_CELLS = rb'(?:[^"\n]++|%s(?=,|\r?\n)|(?<=[^,\n])")*+' % _QUOTED
+# A quote opens a cell only at its start. The first choices of _CELLS and _WHOLE_RECORDS are just shortcuts.
+_QUOTED = rb'(?<![^,\n])(?:"[^"]*+")++(?!")'
+_CELLS = rb'(?:(?<![^,\n])(?:"[^"]*+",)++|[^"\n]++|%s(?=,|\r?\n)|(?<=[^,\n])")*+' % _QUOTED
 _WHOLE_RECORDS = re.compile(rb'(?:[^"]*\n|%s\n)*+' % _CELLS)
 _FIRST_RECORD = re.compile(rb"(?:\r?\n)*+%s" % _CELLS)
 _TEXT_AFTER_QUOTE = re.compile(rb"%s%s(?:[^\r]|\r[^\n])" % (_CELLS, _QUOTED))

@@ -25,7 +25,7 @@ from instep.routing import TableName
 from instep.schema import Table, TableSpec
 from instep.scratch import scratch_path
 from instep.session import run_together, setting
-from instep.warehouse.buckets import PARTITION, in_buckets, partition_of, parts_wanted
+from instep.warehouse.buckets import PARTITION, partition_of, parts_wanted
 from instep.warehouse.catalog import CatalogTable, clustered_by, located_at
 from instep.warehouse.state import Layout, Progress, StoredTable, state_properties
 
@@ -118,9 +118,6 @@ class Warehouse:
     def parts_wanted(self, stored: StoredTable) -> int | None:
         return parts_wanted(stored.table, stored.layout.parts or stored.layout.buckets, self.bucket_bytes)
 
-    def bucketed(self, stored: StoredTable) -> Table:
-        return in_buckets(stored.table, self.parts_wanted(stored))
-
     def describe(self, name: TableName) -> TableSpec | None:
         """The stored schema in the source's terms, or None if there is no such table."""
         if not self.exists(name):

@@ -200,7 +200,7 @@ def test_a_large_table_is_bucketed_once_and_never_shuffled_again(spark, warehous
             feed(spark, PAIRS, [(batch, "update", batch, -1, SAME), (batch, "replace", -batch, -2, "y")]),
         )
 
-    bucketed = warehouse.bucketed(warehouse.open(NAME))
+    bucketed = warehouse.open(NAME).table
     assert bucketed.buckets > 8
     assert len(bucketed.rows.inputFiles()) == bucketed.buckets
     assert bucketed.rows.count() == 50_002
