@@ -68,6 +68,11 @@ class Revision:
     def advance(self, **progress: object) -> None:
         self.progress = replace(self.progress, **progress)
 
+    def count_update(self) -> None:
+        """Number a revision that does not go by batches. If it is stopped, the next reuses its part of the reports."""
+        self.report_part = f"update_{self.progress.updates}"
+        self.advance(updates=self.progress.updates + 1)
+
     def report(self, report: Report, rows: DataFrame) -> None:
         """Add rows to a report. Together they take the place of its ``report_part``."""
         self._reports[report].append(rows)

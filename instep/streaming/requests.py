@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from instep.errors import explain
 from instep.plans.journal import Journal
 from instep.plans.request_json import request_from_json
-from instep.plans.requests import Outcome
 from instep.session import local_rows
 from instep.streaming.deliveries import Inbox, list_batches
 from instep.streaming.ordering import Subscription, follow
@@ -36,11 +35,6 @@ def serve_requests(subscription: Subscription, journal: Journal) -> StreamingQue
 
     def answer(rows: DataFrame, _: list[int]) -> None:
         for number, text in rows.select("batch_no", "request").distinct().orderBy("batch_no").toLocalIterator():
-            try:
-                request = request_from_json(warehouse.spark, text)
-            except Exception as error:
-                journal.record(number, None, Outcome(False, explain(error)))
-            else:
-                journal.answer(number, request)
+            journal.read_and_answer(number, partial(request_from_json, warehouse.spark, text))
 
     return follow(subscription, warehouse, journal.name, answer, journal.last_request)

@@ -127,8 +127,7 @@ def stream_volume(
 
     def count(rows: DataFrame, _: int) -> None:
         revision, source = Revision(warehouse, name), as_source(rows)
-        # A part that was written before a stop, but never added to the counts, is written again under the same name.
-        revision.report_part = f"update_{revision.progress.updates}"
+        revision.count_update()
         new = timed_changes(source.decode(spec).good, changed_column, synced_column)
         if (batches := source.batches()) and (counted := warehouse.report(name, Report.COUNTED)) is not None:
             earlier = counted.where(F.col("batch_no").isin(batches) & (F.col("part") != revision.report_part))
@@ -137,7 +136,6 @@ def stream_volume(
         hours = revision.table.rows.unionByName(hourly_volume(new)).groupBy(*VOLUME.key)
         revision.table = Table(hours.agg(*(F.sum(total).alias(total) for total in VOLUME.values)), VOLUME)
         revision.report(Report.COUNTED, new.select("batch_no", "arrival").sortWithinPartitions("batch_no"))
-        revision.advance(updates=revision.progress.updates + 1)
         revision.publish()
 
     if not warehouse.exists(name):

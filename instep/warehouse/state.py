@@ -21,7 +21,7 @@ STATE_PROPERTY = "instep.state"
 class Progress:
     """What a table's rows reflect: the last batch, the scheduled steps done, and the last numbered request.
 
-    A table that does not go by batches counts its ``updates`` instead.
+    Changes that do not go by batches are counted as ``updates``.
     """
 
     last_batch: int | None = None
