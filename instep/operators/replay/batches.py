@@ -129,19 +129,26 @@ def _set_aside_settled(table: Table, changes: DataFrame) -> _Split:
     by a replace, so it is settled if it starts before all of those. The newest of them still matters, since updates
     must start after it.
     """
-    key, (start, _, active) = table.spec.require_key(), cols(table.spec.history.names)
+    key, (start, _, active), size = table.spec.require_key(), cols(table.spec.history.names), col("__rows")
+    total_and_largest = F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))
+
     reach = F.min(F.when(col(KIND).isin(REWIND, REPLACE), start)).alias("__reach")
-    changed = Lookup.of(changes.groupBy(*cols(key)).agg(reach, F.count("*").alias("__rows")), key)
+    changed = Lookup.of(changes.groupBy(*cols(key)).agg(reach, F.count("*").alias("__rows")), key, *total_and_largest)
     is_past = ~is_true(active | (start >= col("__reach")))
     frontier = F.max(F.when(is_past, start)).alias("__newest"), (F.count_if(~is_past) + 1).alias("__rows")
-    frontiers = Lookup.of(changed.join_to(table.rows, start, "inner").groupBy(*cols(key)).agg(*frontier), key)
-
-    size = col("__rows")
-    sizes = changed.rows.union(frontiers.rows).groupBy(*cols(key)).agg(F.sum(size).alias("__rows"))
-    is_heavy = size > int(changes.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    rows, heavy_keys = sizes.agg(F.sum(size), F.count_if(is_heavy)).fillna(0).first()
+    touched = changed.join_to(table.rows, start, "inner")
+    frontiers = Lookup.of(touched.groupBy(*cols(key)).agg(*frontier), key, *total_and_largest)
 
     versions = table.with_rows(frontiers.join_to(table.rows, salt=start))
     is_settled = size.isNull() | ~is_true(active) & is_true(start < col("__newest"))
-    heavy = sizes.where(is_heavy).select(*cols(key)) if heavy_keys else None
-    return _Split(versions.where(~is_settled).project(), versions.where(is_settled).project(), rows, heavy)
+    reached, settled = (versions.where(side).project() for side in (~is_settled, is_settled))
+    rows, largest = map(sum, zip(changed.measures, frontiers.measures, strict=True))
+    return _Split(reached, settled, rows, _heavy_keys(changed.rows.union(frontiers.rows), key, largest))
+
+
+def _heavy_keys(counts: DataFrame, key: list[str], largest_possible: int) -> DataFrame | None:
+    limit = int(counts.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    if largest_possible <= limit:
+        return None
+    heavy = counts.groupBy(*cols(key)).agg(F.sum("__rows").alias("__rows")).where(col("__rows") > limit)
+    return None if heavy.isEmpty() else heavy.select(*cols(key))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -176,15 +176,18 @@ class Lookup:
     key: list[str]
     rows: DataFrame
     is_small: bool
+    measures: Sequence[Any]
 
     @classmethod
-    def of(cls, per_key: DataFrame, key: list[str]) -> Lookup:
+    def of(cls, per_key: DataFrame, key: list[str], *measures: Column) -> Lookup:
+        """``measures`` are further aggregates to take on the way."""
         conf, lengths = per_key.sparkSession.conf, list(_value_lengths(per_key.schema))
-        varying = [F.sum(length) for length in lengths if length is not None]
-        rows, (count, *sums) = measured_checkpoint(per_key, F.count("*"), *varying)
-        size = count * len(lengths) * _BYTES_PER_VALUE + sum(filter(None, sums))
+        varying = (F.zeroifnull(length) for length in lengths if length is not None)
+        row_bytes = sum(varying, F.lit(len(lengths) * _BYTES_PER_VALUE))
+        rows, (count, size, *measured) = measured_checkpoint(per_key, F.count("*"), F.sum(row_bytes), *measures)
         is_few = count <= int(conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        return cls(key, rows, is_few and size <= int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))))
+        is_light = (size or 0) <= int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return cls(key, rows, is_few and is_light, measured)
 
     def join_to(self, rows: DataFrame, salt: Column, how: str = "left") -> DataFrame:
         """A small lookup is broadcast, so that ``rows`` stay where they are. A large one takes a salted join."""

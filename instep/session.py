@@ -36,6 +36,8 @@ LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
+_SMALL_BYTES_PER_CORE = 4 * 2**20
+
 
 def local_session(cores: int | str = "*", **settings: str) -> SparkSession:
     """A session for one machine, for tests and trials. On a cluster, use the cluster's own session."""
@@ -66,6 +68,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """A small table is often a single row group, which one task would have to itself. Deal it out to all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+
+
 def resolved_uri(spark: SparkSession, folder: str) -> str:
     """Where an existing folder really is, given the cluster's default file system and mount table."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

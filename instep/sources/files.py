@@ -30,7 +30,7 @@ from instep.functions.columns import col, cols, is_true, null, quote
 from instep.operators.skew import Lookup
 from instep.schema import TableSpec
 from instep.scratch import measured_checkpoint
-from instep.session import local_rows, resolved_uri, shuffle_partitions
+from instep.session import local_rows, resolved_uri, shuffle_partitions, spread_if_small
 from instep.sources import csv_records, csv_text, folders
 from instep.sources.csv_records import CODEC, CONTENT, DETAIL, IS_LAST, STATUS
 from instep.sources.csv_text import CODECS
@@ -95,7 +95,8 @@ class ChangeFiles:
         first, last = self.listing.agg(F.min("file_id"), F.max("file_id")).first()
         blobs = self.store.where(col("file_id").between(first, last))
         # Unlike one outer join, these two let Spark send a short list to the bytes instead of shuffling them.
-        delivered, lost = blobs.join(self.listing, "file_id"), self.listing.join(blobs, "file_id", "left_anti")
+        delivered = spread_if_small(blobs).join(self.listing, "file_id")
+        lost = self.listing.join(blobs, "file_id", "left_anti")
         return delivered.unionByName(lost, allowMissingColumns=True).withColumn(HAS_MORE, F.lit(False))
 
     def _pieces_from_folder(self) -> DataFrame:
