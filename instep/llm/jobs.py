@@ -32,16 +32,10 @@ _SMALL_BYTES_PER_CORE = 4 << 20
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, among sixteen shards with equal numbers of rows and the same mixture."""
-    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
-        "doc_id",
-        (F.length(utf8("text")).cast("long") + 1).alias("size"),
-        F.crc32(utf8("text")).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        null("int").alias("grown_shard"),
-        "source",
-    )
+    digests = {"size": F.length(utf8("text")).cast("long") + 1, "text_crc32": F.crc32(utf8("text"))}
+    docs = read_table(spark, data_dir, "documents").withColumns(digests).select("doc_id", "source", *digests)
+    placed = assign_shards(docs, SHARDS).withColumns({"law": F.lit("rows"), "grown_shard": null("int")})
+    return placed.select("doc_id", *digests, "law", "shard", "slot", "grown_shard", "source")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +93,8 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model fitted to a sample of these pages and to generated layouts."""
     pages = read_table(spark, data_dir, "pages")
     model = fit_extractor(marked_up_examples(pages).union(generated_examples(spark)))
-    return extract_main_text(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    extracted = extract_main_text(pages, model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
