@@ -19,7 +19,7 @@ from instep.llm.simhash import near_duplicate_groups
 from instep.llm.substrings import remove_repeated_substrings
 from instep.llm.text import sha256, utf8
 from instep.llm.token_counts import length_histogram
-from instep.session import estimated_bytes
+from instep.session import spread_if_small
 
 SHARDS = 16
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -27,8 +27,6 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 # Spark hides settings with "secret" in their name from its logs. The fallback is public, and only fit for trials.
 SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY = "spark.instep.surrogateSecret", "trial key"
 
-_SMALL_BYTES_PER_CORE = 4 << 20
-
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, among sixteen shards with equal numbers of rows and the same mixture."""
@@ -112,6 +110,4 @@ def surrogate_key(spark: SparkSession) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A small table is often a single row group, which one task would have to itself. It is dealt out to all cores."""
-    rows, cores = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+    return spread_if_small(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))

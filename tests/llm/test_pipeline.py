@@ -39,9 +39,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(ADDRESS not in row.text and row.n_chars == len(row.text) for row in outputs[2])
     assert mixed <= private + private and mixed.total() > private.total()
 
-    decoder = SentencePieceProcessor(model_proto=read_model())
+    library = SentencePieceProcessor(model_proto=read_model())
     assert encoded == mixed
-    assert Counter(decoder.decode(row.ids) for row in outputs[4]) == Counter(row.text for row in outputs[3])
+    assert sorted(row.ids for row in outputs[4]) == sorted(library.encode(row.text) for row in outputs[3])
 
 
 def test_an_empty_table_goes_through(spark, tmp_path):
