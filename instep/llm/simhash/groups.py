@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col
-from instep.llm.rows import fetch, identity, unpacked
+from instep.llm.rows import fetch, unpacked
 from instep.llm.simhash.components import connected_components
 from instep.llm.simhash.fingerprint import simhashes
 from instep.llm.simhash.links import find_links
