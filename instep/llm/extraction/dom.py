@@ -144,7 +144,8 @@ class _TreeBuilder(HTMLParser):
         self._run, self._run_link_chars, self._link_level, self._follows_break = [], 0, 0, False
         self._push("html", self._add_node(0, 0))
         self.feed(_MARKED_SECTION.sub("<! [", _ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))))
-        self.close()
+        # This flushes the last text. A tag or comment that never ends is dropped; close() would take quadratic time.
+        self.feed(" ")
         while self._open:
             self._pop()
 

@@ -76,8 +76,11 @@ def article_of(page):
         ("<p>a<span hidden><span>b</span>c</span>d<p style='display: none'>e<p>f<button>g", ["ad", "f"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f", ["a", "b", "c", "d", "e", "f"]),
         ("<![bad]>a < b &#" + "9" * 5000 + ";", ["a < b \ufffd"]),
+        ("<p>a" + "<a " * 50_000, ["a"]),
+        ("<p>a" + "<!--" * 50_000, ["a"]),
+        ("<p>a &amp", ["a &"]),
     ],
-    ids=["inline", "runs", "unread", "hidden", "implied ends", "hostile"],
+    ids=["inline", "runs", "unread", "hidden", "implied ends", "hostile", "open tags", "open comments", "cut off"],
 )
 def test_blocks_of_broken_markup(page, blocks):
     assert all_text(page) == blocks
