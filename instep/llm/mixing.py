@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col
-from instep.llm.rows import fetch, identity, unpacked
+from instep.llm.rows import MEMBER, Roster, unpacked
 from instep.llm.running import bucket_count, bucket_of, divide, draw, running_totals
 from instep.llm.text import word_count
 from instep.operators.skew import Lookup
@@ -27,14 +27,14 @@ _STRIDES_TRIED = 64
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """A planned mix of ``docs``.
+    """A planned mix of the documents on a ``roster``.
 
     ``members`` has a row per input row, with its ``size`` and its source's ``source_size`` and ``target``.
     ``pieces`` has a row per part of a member in a block: the ``slot``, the ``offset`` in it, the ``epoch``, and the
-    ``length`` tokens from ``first_token`` of the document. Both have the ``identity`` and a ``member`` number.
+    ``length`` tokens from ``first_token`` of the document. Both have the ``identity`` and the ``repeat`` number.
     """
 
-    docs: DataFrame
+    roster: Roster
     members: DataFrame
     pieces: DataFrame
 
@@ -44,8 +44,8 @@ class Mixture:
 
     def usage(self) -> DataFrame:
         """For each input row, how many of its tokens are ``taken``, counting repeats."""
-        taken = self.pieces.groupBy("member").agg(F.sum("length").alias("taken"))
-        used = self.members.join(taken, "member", "left").fillna({"taken": 0})
+        taken = self.pieces.groupBy(*MEMBER).agg(F.sum("length").alias("taken"))
+        used = self.members.join(taken, MEMBER, "left").fillna({"taken": 0})
         return used.select("identity.doc_id", "size", "source_size", "target", "taken", "source.*")
 
     def documents(self) -> DataFrame:
@@ -53,11 +53,11 @@ class Mixture:
 
         The one document in which a source's target ends is included if at least half of it is taken.
         """
-        passes = self.pieces.groupBy("member", "epoch", "identity", "size").agg(
+        passes = self.pieces.groupBy(*MEMBER, "epoch", "size").agg(
             F.min(F.struct("slot", "offset")).alias("place"), F.sum("length").alias("taken")
         )
-        chosen = passes.where(2 * col("taken") >= col("size")).select("identity", "place")
-        return unpacked(fetch(self.docs, chosen).orderBy("place"))
+        chosen = passes.where(2 * col("taken") >= col("size")).select(*MEMBER, "place")
+        return unpacked(self.roster.fetch(chosen).orderBy("place"))
 
 
 def mix_sources(
@@ -83,19 +83,18 @@ def mix_sources(
     tokens = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     # In a struct, the null source joins like any other.
     source = F.struct(col("source").alias("source")).alias("source")
-    member = F.monotonically_increasing_id().alias("member")
-    sized = checkpoint(docs.select(member, identity(docs), source, tokens.alias("size")))
+    roster = Roster.of(docs, source, tokens.alias("size"))
 
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = roster.rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = weights.select(source, "weight").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = Lookup.of(sizes.join(weighed.where("weight > 0"), "source", "left").fillna({"weight": 0}), ["source"])
     target = _target(sources.rows, budget, max_epochs)
     goals = {"target": target, "quota": F.floor(target)}
 
-    members = sources.join_to(sized, salt=col("member"), how="inner").withColumns(goals)
+    members = sources.join_to(roster.rows, salt=F.struct(*MEMBER), how="inner").withColumns(goals)
     blocks = divide(F.floor(target) + (block_size - 1), block_size).alias("blocks")
     slots = schedule(sources.rows.select("source", blocks))
-    return Mixture(docs, members, _cut_into_blocks(members, block_size, seed).join(slots, ["source", "block"]))
+    return Mixture(roster, members, _cut_into_blocks(members, block_size, seed).join(slots, ["source", "block"]))
 
 
 def repeating_weights(docs: DataFrame, pattern: list[float]) -> DataFrame:
@@ -166,8 +165,8 @@ def _cut_into_blocks(members: DataFrame, block_size: int, seed: int) -> DataFram
     """Shuffle each source anew for every epoch, and cut the run of its tokens, up to its quota, into blocks."""
     last_epoch = divide(col("quota") - 1, col("source_size"))
     passes = members.where("size > 0 AND quota > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    shuffled = draw(seed, "identity", "epoch")
-    bucket, order = bucket_of(members.sparkSession, shuffled), [shuffled, "identity", "member"]
+    shuffled = draw(seed, *MEMBER, "epoch")
+    bucket, order = bucket_of(members.sparkSession, shuffled), [shuffled, *MEMBER]
     lined_up = running_totals(passes, {"tokens": col("size")}, bucket, order, by=["source", "epoch"])
 
     start = col("epoch") * col("source_size") + col("tokens_before")
@@ -177,4 +176,4 @@ def _cut_into_blocks(members: DataFrame, block_size: int, seed: int) -> DataFram
     low, high = F.greatest(start, block_start), F.least(end, block_start + block_size)
     extent = {"offset": low - block_start, "first_token": low - start, "length": high - low}
     cut = lined_up.where(start < end).withColumn("block", F.explode(blocks)).withColumns(extent)
-    return cut.select("member", "identity", "size", "source", "block", "epoch", *extent)
+    return cut.select(*MEMBER, "size", "source", "block", "epoch", *extent)

@@ -6,14 +6,24 @@ result. Meanwhile the input columns are packed into one struct, where no working
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col, cols, struct_of
+from instep.operators.skew import HotKeys, hot_key_rows
+from instep.scratch import checkpoint
+from instep.session import shuffle_partitions
 
 _IDENTITY_TYPE = "struct<doc_id: long, content: long>"
 IDENTITY_SCHEMA = f"identity {_IDENTITY_TYPE}"
 
+# The columns that tell every row of a roster from all others.
+MEMBER = ["identity", "repeat"]
+
+_REPEATS_AT_ONCE = 1 << 12
+
 
 def identity(docs: DataFrame) -> Column:
     """The ``identity`` of a row: its id and a hash of all its columns.
@@ -34,10 +44,44 @@ def packed(docs: DataFrame) -> DataFrame:
 
 def fetch(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Add to each row of ``chosen`` the packed ``row`` that its ``identity`` names. Repeated rows do not multiply."""
-    return packed(docs).dropDuplicates(["identity"]).join(chosen, "identity")
+    return _packed_once(docs).join(chosen, "identity")
 
 
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     """The columns of the packed ``row``, then the ``added`` ones, which replace any of the same name."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     return rows.select(*(col("row", name) for name in kept), *added)
+
+
+@dataclass(frozen=True, eq=False)
+class Roster:
+    """A narrow row for each of ``docs``: its ``identity``, some facts, and a ``repeat`` number from 0.
+
+    That number tells repeated rows apart, so that a seeded shuffle scatters them like any others. They are counted
+    and then listed anew in batches, which spares any one task a row that makes up much of the table.
+    """
+
+    docs: DataFrame
+    rows: DataFrame
+    frequent: HotKeys
+
+    @classmethod
+    def of(cls, docs: DataFrame, *facts: Column) -> Roster:
+        spark, narrow, repeats = docs.sparkSession, docs.select(identity(docs), *facts), col("count")
+        counted = checkpoint(narrow.groupBy(*narrow.columns).count())
+        frequent = HotKeys.among(counted, ["identity"], repeats)
+
+        step = min(_REPEATS_AT_ONCE, hot_key_rows(spark))
+        batches = counted.withColumn("first", F.explode(F.sequence(F.lit(0), repeats - 1, F.lit(step))))
+        if frequent.hot is not None:
+            batches = batches.repartition(shuffle_partitions(spark), "identity", "first")
+        numbers = F.sequence("first", F.least(col("first") + step, repeats) - 1)
+        return cls(docs, batches.select(*narrow.columns, F.explode(numbers).alias("repeat")), frequent)
+
+    def fetch(self, chosen: DataFrame) -> DataFrame:
+        """Add the packed ``row`` to each chosen member. The repeats of a frequent row take a salted join."""
+        return self.frequent.join(chosen, _packed_once(self.docs), col("repeat"), "inner")
+
+
+def _packed_once(docs: DataFrame) -> DataFrame:
+    return packed(docs).dropDuplicates(["identity"])

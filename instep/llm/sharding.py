@@ -10,36 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col
-from instep.llm.rows import fetch, identity, unpacked
+from instep.llm.rows import MEMBER, Roster, unpacked
 from instep.llm.running import bucket_of, divide, draw, running_totals
-from instep.scratch import checkpoint
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source: str = "source") -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` in that shard, gapless from 0.
 
     Shard sizes are at most one row apart. The result depends on the rows and the seed, not on their order or
-    partitioning. Null is a source like any other. Every row gets a slot of its own, also a repeated one and one with
-    a null id or text. With fewer rows than shards some shards stay empty. Input columns named ``shard`` or ``slot``
-    are replaced.
+    partitioning. Null is a source like any other. Every row gets a slot of its own, also one with a null id or text,
+    and the repeats of a row are shuffled apart. With fewer rows than shards some shards stay empty. Input columns
+    named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark, one = docs.sparkSession, F.lit(1)
-    narrow = checkpoint(docs.select(identity(docs), col(source).alias("source")))
+    roster = Roster.of(docs, col(source).alias("source"))
 
-    shuffled = draw(seed, "identity")
-    ranked = running_totals(narrow, {"peers": one}, bucket_of(spark, shuffled), [shuffled, "identity"], by=["source"])
+    shuffled = draw(seed, *MEMBER)
+    ranked = running_totals(roster.rows, {"peers": one}, bucket_of(spark, shuffled), [shuffled, *MEMBER], by=["source"])
     # Each source has a phase of its own, or all the small ones would meet in the middle shard.
     fraction = (col("peers_before") + draw(seed, "source")) / col("peers_total")
-    spread = ranked.select("identity", "source", fraction.alias("fraction"))
+    spread = ranked.select(*MEMBER, "source", fraction.alias("fraction"))
     placed = running_totals(spread, {"rows": one}, bucket_of(spark, col("fraction")), ["fraction", "source"])
 
     position, total = col("rows_before"), col("rows_total")
     shard = divide(position * shards, total)
     first_position = divide(shard * total + (shards - 1), shards)
-    cut = placed.select("identity", shard.cast("int").alias("shard"), (position - first_position).alias("slot"))
-    return unpacked(fetch(docs, cut), "shard", "slot")
+    cut = placed.select(*MEMBER, shard.cast("int").alias("shard"), (position - first_position).alias("slot"))
+    return unpacked(roster.fetch(cut), "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, source: str = "source") -> None:

@@ -1,7 +1,7 @@
 import math
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle
+from itertools import batched, cycle
 
 import numpy as np
 import pytest
@@ -85,6 +85,13 @@ def test_documents_come_whole_and_in_the_order_of_the_blocks(spark):
     assert mixture.documents().collect() == expected
 
 
+def test_the_repeats_of_a_row_are_shuffled_among_the_others(spark, slicing):
+    rows = [(n, "some words", "a") for n in range(400)] + [(None, "once more", "a")] * 200
+    mixed = mix_sources(documents(spark, rows), weights(spark, a=1)).documents().collect()
+    assert Counter(map(tuple, mixed)) == Counter(rows)
+    assert all(30 < sum(row.doc_id is None for row in quarter) < 70 for quarter in batched(mixed, 150))
+
+
 def test_odd_rows(odd_docs, no_docs):
     mixture = jobs.standard_mixture(odd_docs)
     assert_standard_mixture(mixture.usage(), ODD_ROWS)

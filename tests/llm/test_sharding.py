@@ -2,9 +2,11 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from instep.llm import jobs
 from instep.llm.sharding import assign_shards, write_shards
+from instep.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.helpers import assert_rows, plan_of
 from tests.llm.corpora import ODD_ROWS, documents, stored_rows
 
@@ -41,6 +43,19 @@ def test_sources_of_one_row_are_spread_over_the_shards(spark):
     assert min(small[shard] for shard in range(4)) > 170
 
 
+def test_a_row_that_is_half_the_table_is_spread_over_shards_and_tasks(spark, configure):
+    configure(HOT_KEY_ROWS_SETTING, 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = SKEWED + [(None, "again", "hot")] * 2000
+    placed = assign_shards(documents(spark, rows), 8).withColumn("task", F.spark_partition_id()).collect()
+    assert_even_and_gapless(placed, 8)
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    repeats = [row for row in placed if row.text]
+    assert all(200 < sum(row.shard == shard for row in repeats) < 300 for shard in range(8))
+    assert max(Counter(row.task for row in repeats).values()) < 500
+
+
 def test_odd_rows_each_get_a_slot(odd_docs, no_docs):
     sharded = assign_shards(odd_docs, 20)
     placed = sharded.collect()
