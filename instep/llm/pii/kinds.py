@@ -9,12 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col
-from instep.llm.pii.names import ALL_GIVEN_NAMES, GENDERED_ENDINGS, NAME_WORD
+from instep.llm.pii.names import ALL_GIVEN_NAMES, GENDERED_ENDINGS, NAME_WORD, STREET_WORDS_AFTER, STREET_WORDS_BEFORE
 from instep.llm.pii.templates import PLACEHOLDER, masked, with_iban_digits, with_luhn_digit
 
 _DIGIT, _LEADING_DIGIT = PLACEHOLDER["digit"], PLACEHOLDER["leading digit"]
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_HEX_PAIR = "[0-9A-Fa-f]{2}"
+_KEY_LABEL = "(?:[A-Z]{2,9} )?PRIVATE KEY-----"
+_STREET_WORD = f" (?:{'|'.join(STREET_WORDS_AFTER)})"
 _SECRET_CHARACTER = r"""[^\s"',;\p{Co}]"""
 
 
@@ -28,13 +31,14 @@ class Kind:
 
     Mentions whose values have the same ``canonical`` form are one entity. Its surrogate is drawn from the
     ``template`` of that form, and then ``completed``. A ``grouped`` value has separators, which are no part of the
-    entity and stay where each mention has them.
+    entity and stay where each mention has them. What a mention must be ``followed_by`` is no part of it.
     """
 
     name: str
     value: str
     lead: str = ""
     ending: str = ""
+    followed_by: str = ""
     grouped: bool = False
     canonical: Callable[[Column], Column] = _as_it_is
     template: Callable[[Column], Column] = masked
@@ -44,6 +48,10 @@ class Kind:
     def pattern(self) -> str:
         return f"(?:{self.lead})(?:{self.value})" if self.lead else self.value
 
+    @property
+    def pattern_in_text(self) -> str:
+        return f"(?:{self.pattern})(?={self.followed_by})" if self.followed_by else self.pattern
+
 
 def _email_template(address: Column) -> Column:
     """The address lies under a domain that is reserved for examples, so that it cannot be anyone's."""
@@ -75,6 +83,18 @@ def _hex_template(value: Column) -> Column:
     return F.regexp_replace(value, "[0-9a-f]", PLACEHOLDER["hex"])
 
 
+def _encoded_template(value: Column) -> Column:
+    """In base 64, even the case of each character would give away a part of the key."""
+    return F.regexp_replace(value, r"[\w+/-]", PLACEHOLDER["letter or digit"])
+
+
+def _street_template(address: Column) -> Column:
+    """The house number and the capitalised words change, and words like "rue de la" stay."""
+    consonant, vowel, final = (PLACEHOLDER[f"Latin {part}"] for part in ("consonant", "vowel", "final"))
+    street = F.regexp_replace(address, NAME_WORD, PLACEHOLDER["upper"] + vowel + consonant + vowel + final)
+    return F.regexp_replace(F.regexp_replace(street, r"^\d", _LEADING_DIGIT), r"\d", _DIGIT)
+
+
 def _secret_template(secret: Column) -> Column:
     return F.when(secret.rlike("^[0-9]*+[a-f][0-9a-f]*+$"), _hex_template(secret)).otherwise(masked(secret))
 
@@ -100,6 +120,21 @@ PATTERNED = (
         canonical=F.lower,
         template=_email_template,
     ),
+    Kind(
+        "private_key",
+        rf"[A-Za-z0-9+/]{{16}}[A-Za-z0-9+/=\s]*+-----END {_KEY_LABEL}",
+        lead=rf"-----BEGIN {_KEY_LABEL}\s*+",
+        ending=f"-----END {_KEY_LABEL}",
+        template=_encoded_template,
+    ),
+    Kind("web_token", r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="(?:Bearer )?eyJ", template=_encoded_template),
+    Kind(
+        "url_password",
+        r"(?=[^\s/@]{0,127}?[\p{L}\p{N}])[\w!$%&*+.=^~-]{1,128}+",
+        lead=r"[a-z][a-z0-9+]{1,23}+://[\w%.-]{0,64}+:",
+        followed_by="@",
+        template=_secret_template,
+    ),
     Kind("access_key", "[A-Z0-9]{16}", lead="AKIA|ASIA"),
     Kind("api_token", r"(?=[\w-]{0,255}\d)[\w-]{20,}+", lead="gh[oprsu]_|sk-|sk_live_|xox[abpr]-|Bearer "),
     Kind(
@@ -132,6 +167,20 @@ PATTERNED = (
         canonical=F.lower,
         template=_hex_template,
     ),
+    Kind(
+        "mac_address",
+        f"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})",
+        grouped=True,
+        canonical=F.lower,
+        template=_hex_template,
+    ),
+    Kind(
+        "street_address",
+        rf"[1-9]\d{{0,4}}+(?:(?: {NAME_WORD}){{1,3}}?{_STREET_WORD}"
+        rf"|,? (?:{'|'.join(STREET_WORDS_BEFORE)})(?: d[eu]s?)?(?: la)?(?: {NAME_WORD}){{1,2}})",
+        ending=_STREET_WORD,
+        template=_street_template,
+    ),
     Kind(
         "phone",
         # North American numbers, national ones with a leading zero, and any that follow a country code.
@@ -143,12 +192,13 @@ PATTERNED = (
     ),
 )
 
-# These are looked for only in the documents that name a person with them.
-GIVEN_NAME = Kind("given_name", "|".join(ALL_GIVEN_NAMES))
+# These are looked for only in the documents that name a person with them, and there also in capitals.
+GIVEN_NAME = Kind("given_name", f"(?iu:{'|'.join(ALL_GIVEN_NAMES)})", canonical=F.initcap)
 FAMILY_NAME = Kind(
     "family_name",
-    NAME_WORD,
-    ending=rf"(?<=\p{{L}}\p{{L}})(?:{'|'.join(GENDERED_ENDINGS)})",
+    rf"{NAME_WORD}|\p{{Lu}}[\p{{Lu}}\p{{M}}'’-]++",
+    ending=rf"(?<=\p{{L}}\p{{L}})(?iu:{'|'.join(GENDERED_ENDINGS)})",
+    canonical=F.initcap,
     template=_name_template,
     completed=F.initcap,
 )

@@ -13,7 +13,7 @@ from instep.llm.pii.kinds import KINDS, PATTERNED, Kind, by_kind
 from instep.llm.pii.names import NAME_WORD, PERSON
 from instep.llm.pii.templates import characters
 from instep.llm.rows import identity
-from instep.llm.text import interleave
+from instep.llm.text import interleave, let
 from instep.session import local_rows
 
 Digest = Callable[[Column], Column]
@@ -23,7 +23,7 @@ _NOTHING = "(?!)"
 _SEPARATOR = r"[^\p{L}\p{N}]"
 # No patterned kind but a bearer token starts with a plain word, which spares most words all further tests.
 _NO_PLAIN_WORD = r"(?!(?!Bearer )\p{L}*+[.,]?\s(?![=:]))"
-_ANY_PATTERNED = f"{_NO_PLAIN_WORD}(?:{'|'.join(kind.pattern for kind in PATTERNED)})"
+_ANY_PATTERNED = f"{_NO_PLAIN_WORD}(?:{'|'.join(kind.pattern_in_text for kind in PATTERNED)})"
 
 
 def keyed_digest(spark: SparkSession, key: str) -> Digest:
@@ -40,7 +40,9 @@ def mention_pattern(text: Column) -> Column:
     """What is replaced in this text: all patterned kinds, and each part of a name in it, also where it stands alone."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(PERSON), 1), " ")
     parts = F.reverse(F.sort_array(F.array_distinct(F.regexp_extract_all(people, F.lit(NAME_WORD), 0))))
-    names = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(F.array_append(parts, _NOTHING), "|"), F.lit(")"))
+    as_written = F.array_join(F.array_append(parts, _NOTHING), "|")
+    spellings = let(as_written, lambda written: F.concat_ws("|", written, F.upper(written)))
+    names = F.concat(F.lit(r"|(?=\p{Lu})(?:"), spellings, F.lit(")"))
     return F.concat(F.lit(f"(?<!{_ALPHANUMERIC})(?:{_ANY_PATTERNED}"), names, F.lit(f")(?!{_ALPHANUMERIC})"))
 
 

@@ -1,4 +1,4 @@
-"""How the names of people are recognised."""
+"""How the names of people and streets are recognised."""
 
 from __future__ import annotations
 
@@ -24,6 +24,13 @@ GIVEN_NAMES = {
 SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Mx Prof Sr Sra Srta".split()
 TITLES = "Frau Herr Herrn Madame Miss Monsieur Señor Señora господин госпожа κυρία κύριος".split()
 
+# Phrases with which people give their name.
+INTRODUCTIONS = ["ich heiße", "je m'appelle", "me llamo", "mein name ist", "my name is", "меня зовут", "με λένε"]
+
+# Words for a street: English ones follow its name, and French ones come before it.
+STREET_WORDS_AFTER = "Ave Avenue Blvd Boulevard Lane Rd Road Street Terrace".split()
+STREET_WORDS_BEFORE = "allée avenue boulevard chemin impasse quai rue".split()
+
 # Endings that show the gender of a name. A surrogate keeps them.
 GENDERED_ENDINGS = "a o ová ska ski а вич вна ев ева ин ина ов ова ская ский α ας άς η ης ής ος ός ου".split()
 
@@ -34,10 +41,13 @@ NAME_WORD = r"(?:[OD]['’]|Ma?c(?=\p{Lu}))?\p{Lu}[\p{Ll}\p{M}]{1,40}+(?:-\p{Lu}
 _TITLE = rf"(?:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(TITLES)}) "
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _SECOND_NAME = rf"(?:(?:{_GIVEN}|\p{{Lu}}\.|\p{{Lu}}\p{{Ll}}{{1,40}}(?:вич|вна)) )?"
+_INTRODUCED = rf"(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 _TITLE_INITIALS = "".join(sorted({title[0] for title in TITLES}))
 
-# A name follows a title, or starts with a known given name and goes on with a capitalised word. Group 1 is the name.
+# A name follows a title or an introduction, or starts with a known given name and goes on with a capitalised word.
+# Group 1 is the name.
 PERSON = (
-    rf"(?=[\p{{Lu}}{_TITLE_INITIALS}])(?<![\p{{L}}\p{{N}}])(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN} \p{{Lu}}[\p{{Ll}}.'’]))"
+    rf"(?=[\p{{Lu}}{_TITLE_INITIALS}])(?<![\p{{L}}\p{{N}}])"
+    rf"(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN} \p{{Lu}}[\p{{Ll}}.'’])|(?<=\p{{Ll}} ){_INTRODUCED})"
     rf"(?!{_TITLE})({NAME_WORD}(?: {_SECOND_NAME}{NAME_WORD})?)(?![\p{{L}}\p{{N}}])"
 )

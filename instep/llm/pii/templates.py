@@ -15,6 +15,7 @@ ALPHABETS = {
     "digit": string.digits,
     "leading digit": "2345678",
     "hex": "0123456789abcdef",
+    "letter or digit": string.ascii_letters + string.digits,
     "upper": string.ascii_uppercase,
     "Latin": string.ascii_lowercase,
     "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя",
