@@ -62,6 +62,11 @@ _ENDED_BY = {
 }
 
 _WORDS_IN_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names like "has-sidebar" or "category-social" tell the state or topic of an element, and not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|\S*[-_](?:enabled|open)(?!\S))")
+# Tokens are also run together, as in "commentlist" or "topnav". Most short ones would turn up in other words.
+_JOINABLE = "|".join(token for token in _TOKENS if len(token) > 5 or token in ("menu", "nav"))
+_JOINED_TOKEN = re.compile(f"^(?:ads|{_JOINABLE})(?!ary)|(?:{_JOINABLE})$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The standard parser raises on a number of thousands of digits, and on a marked section that browsers skip.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -192,9 +197,10 @@ class _TreeBuilder(HTMLParser):
 
     def _marks_and_signature(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, int]:
         names = " ".join([value for name, value in attrs if value and name in _NAMING_ATTRIBUTES])
-        kind = (tag, *_WORDS_IN_NAME.findall(names))
+        kind = (tag, *_WORDS_IN_NAME.findall(_DESCRIBING_NAME.sub("", names)))
         if kind not in self._kinds:
-            marks = {_BLOCKS.get(tag, MARKS["box"]), *(_TOKENS.get(word.lower(), 0) for word in kind[1:])}
+            tokens = [token for word in map(str.lower, kind[1:]) for token in (word, *_JOINED_TOKEN.findall(word))]
+            marks = {_BLOCKS.get(tag, MARKS["box"]), *(_TOKENS.get(token, 0) for token in tokens)}
             self._kinds[kind] = sum(marks), len(self._kinds) + 1
         return self._kinds[kind]
 

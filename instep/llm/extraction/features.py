@@ -5,11 +5,14 @@ No feature looks at the words of the text, so one model serves all languages.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 
 from instep.llm.extraction.dom import MARKS, Forest
 
-CHROME_MARKS = ("chrome_tag", "chrome_token", "aside_token", "comment_token")
+_CHROME_TOKENS = ("chrome_token", "aside_token", "comment_token")
+CHROME_MARKS = ("chrome_tag", *_CHROME_TOKENS)
 _INHERITED_MARKS = (*CHROME_MARKS, *"header header_token form article main content_token list table".split())
 _SENTENCE_ENDS = tuple(".!?。")
 _ABSENT = -1
@@ -21,6 +24,7 @@ def node_features(forest: Forest) -> np.ndarray:
     chars, blocks = forest.subtree_sums(own_chars), forest.subtree_sums(forest.has("text"))
     root = forest.nearest(forest.depth == 0)
     share = _ratio(chars, chars[root])
+    forest = _with_frames_unnamed(forest, share)
     link_density = _ratio(forest.subtree_sums(forest.link_chars), chars)
     subtree = [
         chars,
@@ -48,7 +52,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *(feature[unit[group]] for feature in siblings),
         *(forest.has(mark) | forest.has(mark)[element] for mark in MARKS),
         *(_of_nearest(forest, forest.has(mark), share) for mark in _INHERITED_MARKS),
-        forest.nearest(forest.has(*CHROME_MARKS)) > forest.nearest(forest.has("article", "main")),
+        *_enclosure_features(forest),
         *_landmark_features(forest, own_chars, blocks, root),
         forest.depth,
         _ratio(before - before[root], chars[root]),
@@ -57,6 +61,20 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(features, np.float32)
 
 
+def _with_frames_unnamed(forest: Forest, share: np.ndarray) -> Forest:
+    """An element around the headline and the bulk of the text frames the page, though its name be "sidebar-left"."""
+    is_frame = (forest.subtree_sums(forest.has("headline")) > 0) & ((share > 0.5) | forest.has("article", "main"))
+    return replace(forest, marks=forest.marks & ~(is_frame * sum(MARKS[mark] for mark in _CHROME_TOKENS)))
+
+
+def _enclosure_features(forest: Forest) -> list[np.ndarray]:
+    """Whether chrome, or a form that is not the whole page, lies closer around a node than any article does."""
+    article = forest.nearest(forest.has("article", "main"))
+    is_chrome, is_form = forest.has(*CHROME_MARKS), forest.has("form")
+    is_inset = is_form & (forest.subtree_sums(forest.has("headline", "article", "main", "chrome_tag")) == 0)
+    return [forest.nearest(enclosure) > article for enclosure in (is_chrome, is_inset, is_chrome | is_inset)]
+
+
 def _sibling_features(forest: Forest, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
     nodes, parent = np.arange(len(chars)), forest.parent
     count = np.bincount(parent, forest.depth > 0, len(nodes))[parent]

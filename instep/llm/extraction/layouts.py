@@ -37,14 +37,17 @@ class _Layout:
         self.stop = random.choice([".", ".", ".", ""])
 
     def page(self) -> str:
-        column = self.some(self.menu, self.advert, chance=0.2) + self.article()
+        column = self.some(self.menu, self.advert, chance=0.2)
+        # Without any markup, a page that lacks an article could not be told from one with a short article.
+        column += self.some(self.article, chance=0.9 if self.names_mean > 0.8 else 1)
         column += self.some(self.links, self.teasers, self.advert, self.form, chance=0.2) + self.some(self.comments)
         columns = [self.maybe_in("main", "main content primary", column), self.some(self.sidebar)]
         self.random.shuffle(columns)
         if self.chance(0.1):
             columns = [f"<table><tr><td>{columns[0]}<td>{columns[1]}</table>"]
         top = self.some(self.header, self.menu, chance=0.7) + self.some(self.notice, self.advert, chance=0.3)
-        bottom = self.some(self.comments, self.advert, self.teasers, chance=0.15) + self.some(self.footer, chance=0.9)
+        bottom = self.some(self.comments, self.advert, self.teasers, chance=0.15)
+        bottom += self.some(self.notice, chance=0.4) + self.some(self.footer, chance=0.9)
         whole = top + self.maybe_in("div", "container row content has-sidebar", "".join(columns)) + bottom
         whole = self.maybe_in("div", "page wrapper site", whole) + self.some(self.notice, chance=0.2)
         return f"<form><input>{whole}</form>" if self.chance(0.04) else whole
@@ -52,8 +55,11 @@ class _Layout:
     def article(self) -> str:
         headline = self.main("h1", self.words(1, 12)) if self.chance(0.85) else ""
         parts = [self.main_part() for _ in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 30]))]
-        if self.chance(0.2):
-            headline = self.box("header", "entry-header title", headline)
+        if self.chance(0.1):
+            wrapper = self.box("div", "block module", self.maybe_in("div", "inner text", "{}"))
+            parts = list(map(wrapper.format, parts))
+        if self.chance(0.25):
+            headline = self.box(self.random.choice(["header", "section"]), "entry-header title hero", headline)
         if self.chance(0.3):
             headline, parts[0] = "", headline + parts[0]
         if self.chance(0.25):
@@ -63,6 +69,7 @@ class _Layout:
             intruder = self.random.choice([self.advert, self.links, self.form, self.teasers, self.marked_aside])()
             parts.insert(self.random.randint(1, len(parts)), intruder)
         body = self.maybe_in("div", "entry-content article-body text", "".join(parts), chance=0.3)
+        body = self.maybe_in("div", "container", self.maybe_in("div", "row", body, chance=0.1), chance=0.1)
         return self.box("article", "post story article content", headline + body + self.some(self.comments, chance=0.1))
 
     def main_part(self) -> str:
@@ -129,7 +136,7 @@ class _Layout:
 
     def form(self) -> str:
         controls = self.random.choice(["<input>", f"<label>{self.words(1, 4)}</label><input><button>ok</button>"])
-        fields = self.some(self.heading, lambda: self.remark(40)) + controls
+        fields = self.some(self.heading, lambda: self.remark(self.random.choice([20, 40, 100]))) + controls
         return self.maybe_in("div", "newsletter search signup", f"<form>{fields}</form>")
 
     def comments(self) -> str:

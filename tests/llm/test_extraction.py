@@ -49,6 +49,14 @@ HAND_WRITTEN = {
     "only the story": STORY,
 }
 
+MISLEADING = {
+    "state of the page": f'<div class="layout with-sidebar comments-open"><div>{STORY}</div><ul>{LINKS}</ul></div>',
+    "named after its sidebar": f'<div class="sidebar-left"><ul>{LINKS}</ul><div>{STORY}</div></div>',
+    "topics of the post": f'<article class="post category-social tag-ads author-jo">{STORY}</article>',
+    "joined names": f"<div id=maincontent>{STORY}<div class=commentlist><p>{REMARK}</p><p>{REMARK}</p></div></div>",
+    "prose in a form": f"<article>{STORY}<form><p>{REMARK} {REMARK}</p><input></form></article>",
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -119,6 +127,17 @@ def test_hand_written_layouts(model, layout):
     assert main_texts([HAND_WRITTEN[layout]], model)[0].split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_markup(model, layout):
+    page = f"<nav><ul>{LINKS}</ul></nav>{MISLEADING[layout]}<footer>All rights reserved.</footer>"
+    assert main_texts([page], model)[0].split("\n\n") == BLOCKS
+
+
+def test_a_page_of_notices_and_asides_has_no_main_text(model):
+    page = f"<nav><ul>{LINKS}</ul></nav><div class=cookie-notice><p>{REMARK}</p></div><aside><p>{FIRST}</p></aside>"
+    assert main_texts([page], model) == [""]
+
+
 def test_accuracy_on_a_crawl_that_the_model_has_not_seen(model, corpus_dir):
     pages = [page or "" for (page,) in stored_rows(corpus_dir, "pages", ["html"])]
     assert np.mean([text == article_of(page) for text, page in zip(main_texts(pages, model), pages)]) > 0.97
