@@ -33,7 +33,8 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
 
     edit = F.struct("position", "kind", laid_out(col("surrogate"), col("layout")).alias("replacement"))
     replaced = surrogates.join_to(mentions, salt=col("identity"), how="inner")
-    edits = replaced.groupBy("identity").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+    # Adaptive execution splits the partition of a much repeated row only if no aggregate lies right below the join.
+    edits = checkpoint(replaced.groupBy("identity").agg(F.sort_array(F.collect_set(edit)).alias("edits")))
 
     text, made = col("row", "text"), col("edits")
     between_mentions = F.split(text, mention_pattern(text))
