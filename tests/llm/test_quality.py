@@ -1,9 +1,10 @@
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
-from instep.llm import jobs
+from instep.llm import jobs, jobs_sql
 from instep.llm.quality import BetaPrior, host_of, judge_documents, keep_good_documents
 from instep.session import local_rows
 from tests.helpers import assert_rows
@@ -75,6 +76,18 @@ def test_odd_rows(odd_docs, no_docs):
     assert keep_good_documents(no_docs).isEmpty()
 
 
+def test_the_job_and_its_sql_condemn_the_same_hosts(spark, tmp_path):
+    records = {f"fine{n}": (30 - n, n % 4) for n in range(20)} | {"spam": (5, 40), "small": (1, 2)}
+    rows = [(0, text, host) for host, (good, bad) in records.items() for text in [prose(1, 30)] * good + ["buy"] * bad]
+    documents(spark, rows + ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    with duckdb.connect() as database:
+        database.read_parquet(str(tmp_path / "documents.parquet" / "*.parquet")).create_view("documents")
+        stated = database.sql(jobs_sql.QUALITY_VERDICTS)
+        judged = jobs.judge_quality(spark, str(tmp_path))
+        assert judged.columns == stated.columns and judged.where("NOT kept AND NOT base_failed").count() == 5
+        assert_rows(judged, stated.fetchall())
+
+
 def test_the_job_measures_every_document_and_condemns_no_ordinary_source(spark, corpus_dir):
     expected = [expected_measures(*row) for row in stored_rows(corpus_dir)]
     assert_rows(jobs.judge_quality(spark, corpus_dir).select(*MEASURES, "kept"), [(*m, not m[-1]) for m in expected])
