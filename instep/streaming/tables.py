@@ -62,8 +62,8 @@ def stream_changes(
         for _, run in groupby(batches, lambda batch: [step.after_batch < batch for step in steps]):
             uninterrupted = list(run)
             _take_steps(revision, [step for step in steps if step.after_batch < uninterrupted[0]])
-            changes = revision.good_changes(source.between(revision.progress.last_batch, uninterrupted[-1]))
-            revision.apply_batches(changes, keep_rewound_updates)
+            pending = source.between(revision.progress.last_batch, uninterrupted[-1])
+            revision.apply_batches(revision.good_changes(pending, may_fold=True), keep_rewound_updates)
             revision.advance(last_batch=uninterrupted[-1])
         _take_steps(revision, [step for step in steps if step.after_batch <= batches[-1]])
         revision.publish()
