Shuffle only texts that may hold personal data in pseudonymise_documents

Symptom: Every text was shuffled and sorted to meet its replacements, although most texts have none.
Evidence: On 0.51 GB of documents the query wrote and read 583 MB of shuffle. 570 MB of that was the join of all 256,410 texts with the edits of 17,838.
Fix: A quick screen, which every mention trips, splits the texts at the scan. Only those with a clue are searched and joined, and the others go straight to the result. No broadcast is added. The pipeline's pii stage uses the same code.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 390 -> 292 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1944 -> 1439 s, shuffle 7.10 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 18.21 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 0.6 GB of input CPU 242 -> 244 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,6 +19,11 @@ _HEX_PAIR = "[0-9A-Fa-f]{2}"
 _KEY_LABEL = "(?:[A-Z]{2,9} )?PRIVATE KEY-----"
 _STREET_WORD = f" (?:{'|'.join(STREET_WORDS_AFTER)})"
 _SECRET_CHARACTER = r"""[^\s"',;\p{Co}]"""
+_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:]"""
+_TOKEN_PREFIX = "gh[oprsu]_|sk-|sk_live_|xox[abpr]-|Bearer "
+
+# Texts are screened only at these characters. The digits are spelled out, which Java tests faster than a range.
+CLUE_START = r"[\p{Lu}0123456789@:=_+(-]"
 
 
 def _as_it_is(value: Column) -> Column:
@@ -32,6 +37,9 @@ class Kind:
     Mentions whose values have the same ``canonical`` form are one entity. Its surrogate is drawn from the
     ``template`` of that form, and then ``completed``. A ``grouped`` value has separators, which are no part of the
     entity and stay where each mention has them. What a mention must be ``followed_by`` is no part of it.
+
+    Only texts with a ``clue`` are searched: a pattern that starts with a character of :data:`CLUE_START`, and matches
+    somewhere in every mention. A kind that always starts with one of the digits or signs there is its own clue.
     """
 
     name: str
@@ -39,6 +47,7 @@ class Kind:
     lead: str = ""
     ending: str = ""
     followed_by: str = ""
+    clue: str = ""
     grouped: bool = False
     canonical: Callable[[Column], Column] = _as_it_is
     template: Callable[[Column], Column] = masked
@@ -117,6 +126,7 @@ PATTERNED = (
     Kind(
         "email",
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}",
+        clue=r"@[\p{L}\p{N}-]{1,63}+\.",
         canonical=F.lower,
         template=_email_template,
     ),
@@ -127,27 +137,41 @@ PATTERNED = (
         ending=f"-----END {_KEY_LABEL}",
         template=_encoded_template,
     ),
-    Kind("web_token", r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="(?:Bearer )?eyJ", template=_encoded_template),
+    Kind(
+        "web_token",
+        r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]{8,}+",
+        lead="(?:Bearer )?eyJ",
+        clue=r"J(?<=eyJ)[\w-]{8}",
+        template=_encoded_template,
+    ),
     Kind(
         "url_password",
         r"(?=[^\s/@]{0,127}?[\p{L}\p{N}])[\w!$%&*+.=^~-]{1,128}+",
         lead=r"[a-z][a-z0-9+]{1,23}+://[\w%.-]{0,64}+:",
         followed_by="@",
+        clue=r"://[\w%.-]{0,64}+:",
         template=_secret_template,
     ),
-    Kind("access_key", "[A-Z0-9]{16}", lead="AKIA|ASIA"),
-    Kind("api_token", r"(?=[\w-]{0,255}\d)[\w-]{20,}+", lead="gh[oprsu]_|sk-|sk_live_|xox[abpr]-|Bearer "),
+    Kind("access_key", "[A-Z0-9]{16}", lead="AKIA|ASIA", clue="A[KS]IA[A-Z0-9]{16}"),
+    Kind(
+        "api_token",
+        r"(?=[\w-]{0,255}\d)[\w-]{20,}+",
+        lead=_TOKEN_PREFIX,
+        clue=rf"(?:[_-]|Bearer )(?<={_TOKEN_PREFIX})[\w-]{{20}}",
+    ),
     Kind(
         "secret",
         # After a colon, a plain word is more likely prose than a secret.
         rf"""(?:(?<=[="']|= )|(?={_SECRET_CHARACTER}{{0,255}}\d))(?={_SECRET_CHARACTER}{{0,255}}[\p{{L}}\p{{N}}])"""
         rf"{_SECRET_CHARACTER}{{6,}}(?<![.)])",
-        lead=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""",
+        lead=rf"""{_SECRET_LABEL} ?["']?""",
+        clue=f"[=:](?<={_SECRET_LABEL})",
         template=_secret_template,
     ),
     Kind(
         "iban",
         r"[A-Z]{2}\d\d ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){1,5}(?: ?\d{1,3})?",
+        clue=r"\d(?<=[A-Z]{2}\d)\d ?[A-Z0-9]{4} ?\d{4}",
         grouped=True,
         template=_iban_template,
         completed=with_iban_digits,
@@ -164,12 +188,14 @@ PATTERNED = (
     Kind(
         "ipv6",
         rf"{_HEXTET}(?::{_HEXTET}){{7}}|[23Ff][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
+        clue=f"(?::{_HEXTET}){{7}}|::{_HEXTET}",
         canonical=F.lower,
         template=_hex_template,
     ),
     Kind(
         "mac_address",
         f"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})",
+        clue=f"(?:[:-]{_HEX_PAIR}){{5}}",
         grouped=True,
         canonical=F.lower,
         template=_hex_template,

@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.functions.columns import col
-from instep.llm.pii.kinds import KINDS, PATTERNED, Kind, by_kind
-from instep.llm.pii.names import NAME_WORD, PERSON
+from instep.functions.columns import col, is_true
+from instep.llm.pii.kinds import CLUE_START, KINDS, PATTERNED, Kind, by_kind
+from instep.llm.pii.names import NAME_WORD, PERSON, PERSON_CLUE
 from instep.llm.pii.templates import characters
 from instep.llm.rows import identity
 from instep.llm.text import interleave, let
@@ -36,6 +36,14 @@ def keyed_digest(spark: SparkSession, key: str) -> Digest:
     return lambda value: F.left(F.sha2(F.concat_ws(":", secret, col("kind"), value), 256), F.lit(32))
 
 
+def may_have_mentions(text: Column) -> Column:
+    """True for every text with a mention, and for few others. It costs a fraction of the search itself."""
+    clues = "|".join(kind.clue for kind in PATTERNED if kind.clue)
+    own_clues = "|".join(kind.pattern_in_text for kind in PATTERNED if not kind.clue)
+    word_start = rf"(?<!{_ALPHANUMERIC})(?:(?=\p{{Lu}})(?:{PERSON_CLUE})|(?!\p{{Lu}})(?:{own_clues}))"
+    return is_true(text.rlike(f"(?={CLUE_START})(?:{clues}|{word_start})"))
+
+
 def mention_pattern(text: Column) -> Column:
     """What is replaced in this text: all patterned kinds, and each part of a name in it, also where it stands alone."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(PERSON), 1), " ")

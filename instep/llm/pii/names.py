@@ -51,3 +51,9 @@ PERSON = (
     rf"(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN} \p{{Lu}}[\p{{Ll}}.'’])|(?<=\p{{Ll}} ){_INTRODUCED})"
     rf"(?!{_TITLE})({NAME_WORD}(?: {_SECOND_NAME}{NAME_WORD})?)(?![\p{{L}}\p{{N}}])"
 )
+
+# The last letters of what may stand in lower case before a name. A look-behind is cheaper if it has only one length.
+_LEAD_ENDINGS = "|".join(lead[-5:] for lead in [*INTRODUCTIONS, *filter(str.islower, TITLES)])
+
+# Matches at some capitalised word of every PERSON. It tries titles and given names only if another such word follows.
+PERSON_CLUE = rf"(?=\p{{L}}{{1,40}}+\.? \p{{Lu}})(?:{_TITLE}|{_GIVEN} )|(?<=\p{{Ll}} )(?<=(?iu:{_LEAD_ENDINGS}) )"

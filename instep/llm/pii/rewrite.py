@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.columns import col
-from instep.llm.pii.mentions import find_mentions, keyed_digest, laid_out, mention_pattern
+from instep.llm.pii.mentions import find_mentions, keyed_digest, laid_out, may_have_mentions, mention_pattern
 from instep.llm.pii.surrogates import assign_surrogates
 from instep.llm.rows import packed
 from instep.llm.text import interleave
@@ -26,8 +26,12 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     without mentions stays as it is, also a null or empty one. Repeated rows and null ids are kept, and no rows give
     no rows.
     """
+    # Only texts that may have a mention are searched and shuffled. All others go from the scan straight to the result.
+    is_suspect = may_have_mentions(col("text"))
+    suspects, clean = docs.where(is_suspect), docs.where(~is_suspect)
+
     digest = keyed_digest(docs.sparkSession, key)
-    mentions = checkpoint(find_mentions(docs, digest))
+    mentions = checkpoint(find_mentions(suspects, digest))
     with loop_storage(docs.sparkSession) as store:
         surrogates = Lookup.of(assign_surrogates(mentions, digest, store), ["entity"])
 
@@ -42,4 +46,5 @@ def replace_personal_data(docs: DataFrame, key: str, report: str | None = None)
     columns = {name: rewritten if name.lower() == "text" else col("row", name) for name in docs.columns}
     if report:
         columns[report] = F.coalesce(F.transform(made, lambda one: one.dropFields("position")), F.array())
-    return packed(docs).join(edits, "identity", "left").select(*(value.alias(name) for name, value in columns.items()))
+    rows = packed(suspects).join(edits, "identity", "left").unionByName(packed(clean), allowMissingColumns=True)
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
